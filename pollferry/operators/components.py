@@ -10,14 +10,14 @@ from pollferry.sources.formats import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(one, other)`` a ``component``, named after one of its nodes.
 
-    In each pass every node merges into the one with the lowest hash among itself and its neighbours. A new hash
-    each pass shrinks the graph by a constant factor on average, so even a chain takes logarithmically many
-    passes. Neighbours are only ever aggregated, never listed, so a hub may have any number of them.
+    In each pass every node takes the name of its neighbour with the lowest hash, and nodes of one name merge.
+    A new hash each pass shrinks the graph by a constant factor on average, so even a chain takes logarithmically
+    many passes. Neighbours are only ever aggregated, never listed, so a hub may have any number of them.
     """
     merges = []
     edges = materialize(edges.select("one", "other").distinct())
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(materialize(_lowest_neighbours(edges, len(merges))))
         renamed = _renamed(_renamed(edges, "one", merges[-1]), "other", merges[-1])
         crossing = renamed.where(F.col("one") != F.col("other"))
         ends = [F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")]
@@ -30,10 +30,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in edges.columns]
-    offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ranked).alias("lower_end"))
-    return offers.groupBy("node").agg(F.min("lower_end")["node"].alias("component"))
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    """A node counts as its own neighbour in every other pass: pairs merge only then, a hub's leaves only otherwise."""
+    one, other = (F.struct(F.xxhash64(F.lit(pass_no), end).alias("hash"), F.col(end).alias("node")) for end in edges.columns)
+    offered = [F.least(one, other)] * 2 if pass_no % 2 == 0 else [other, one]
+    offers = edges.select(F.inline(F.arrays_zip(F.array(*edges.columns).alias("node"), F.array(*offered).alias("offer"))))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

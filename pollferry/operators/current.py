@@ -7,7 +7,7 @@ The consultation key always comes back as ``consultation_key``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollferry.functions.answers import answer_fields, english_text
+from pollferry.functions.answers import answer_fields, answer_values, english_text
 from pollferry.functions.text import is_blank
 from pollferry.operators.selection import newest
 from pollferry.schemas import CORES, KEY, QUESTION_KEY, QUESTIONS, RESPONSES, STATISTICS, Collection
@@ -20,6 +20,16 @@ def key_of(collection: Collection) -> Column:
     return F.col(collection.key).alias(KEY)
 
 
+def response_keys(responses: DataFrame) -> DataFrame:
+    """The consultation key of every delivered response: the cheapest way to learn which keys are hot."""
+    return responses.select(key_of(RESPONSES))
+
+
+def answer_keys(responses: DataFrame) -> DataFrame:
+    """The consultation key and question number of every delivered answer, for the same purpose."""
+    return responses.select(key_of(RESPONSES), F.explode(answer_values("question_number")).alias("question_number"))
+
+
 def distinct_responses(responses: DataFrame, *columns: Column | str) -> DataFrame:
     """Each response once, with its ``_id``, its consultation key and ``columns``. Streams work too."""
     return responses.select("_id", key_of(RESPONSES), *columns).dropDuplicates(["_id"])

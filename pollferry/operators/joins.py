@@ -11,48 +11,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from pollferry.operators.sizing import fits_broadcast
+from pollferry.operators.sizing import fits_broadcast, shuffle_partitions, spread_for_fan_out
 from pollferry.sources.formats import materialize
 
-# A key that joins to more rows than this is cut into tiles of about this many.
-TILE_ROWS_SETTING = "spark.pollferry.join.tileRows"
-DEFAULT_TILE_ROWS = 50_000
-MAX_TILES_PER_KEY = 65_536
+# A tile is this part of a shuffle partition's fair share of a join, so a few of them may land together.
+TILES_PER_PARTITION = 4
 
-# Bounds the broadcast list of hot keys at 16 bytes each. A key beyond it is still joined in full, in one
-# piece, and has less than a 100,000th of the work.
-MAX_HOT_KEYS = 100_000
 
-
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An ``inner`` or ``left`` join that broadcasts ``lookup`` if its size allows, and salts hot keys if not."""
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+) -> DataFrame:
+    """An ``inner`` or ``left`` join that broadcasts ``lookup`` if its size allows, and is a ``salted_join`` if not."""
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how)
+    return salted_join(facts, lookup, on, how, keys_like)
 
 
-def join_lookups(facts: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
-    """Inner joins to several lookups on the same key that shuffle ``facts`` at most once.
+def fan_out_join(facts: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+    """Inner joins on one key to lookups that may each have many rows for it.
 
-    The lookups that are too large to broadcast are joined to each other first.
+    ``facts`` is shuffled at most once, and before it multiplies: lookups that are too large to broadcast are
+    joined to each other first.
     """
     small, large = [], []
     for lookup in lookups:
         (small if fits_broadcast(lookup) else large).append(lookup)
     if large:
-        facts = salted_join(facts, reduce(lambda left, right: salted_join(left, right, on), large), on)
-    return reduce(lambda joined, lookup: joined.join(F.broadcast(lookup), list(on)), small, facts)
+        placed = salted_join(facts, reduce(lambda left, right: salted_join(left, right, on), large), on)
+    else:
+        placed = spread_for_fan_out(facts)
+    return reduce(lambda joined, lookup: joined.join(F.broadcast(lookup), list(on)), small, placed)
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+) -> DataFrame:
     """An ``inner`` or ``left`` shuffle join that cuts each hot key into a grid of tiles.
 
     A left row falls into one row of its key's grid and is copied along it; a right row likewise into one
     column. Every pair therefore meets in exactly one tile. Other keys have one tile and are not copied.
+
+    Finding the hot keys takes a pass over both sides' key columns. Where ``left`` is costly to compute,
+    ``keys_like`` is a cheaper frame with about the same keys to count instead. It affects balance, never the result.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
-    grids = materialize(_hot_key_grids(left, right, on, split_right=how == "inner"))
+    counted = left if keys_like is None else keys_like
+    grids = materialize(_hot_key_grids(counted, right, on, split_right=how == "inner"))
     if grids.isEmpty():
         return left.join(right, list(on), how)
     salts = ["_left_salt", "_right_salt"]
@@ -62,8 +67,10 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
 
 
 def _hot_key_grids(left: DataFrame, right: DataFrame, on: Sequence[str], split_right: bool) -> DataFrame:
-    """For the hash of each hot key, into how many parts each side is cut. Only key columns are read."""
-    tile_rows = int(left.sparkSession.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
+    """For the hash of each key that joins to more rows than a tile holds, into how many parts each side is cut.
+
+    There are fewer such keys than tiles, whatever the size of the data, so the result is safe to broadcast.
+    """
     key_hash = F.xxhash64(*on).alias("_key_hash")
     sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
     counts = sides.groupBy("_key_hash").agg(
@@ -71,13 +78,14 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, on: Sequence[str], split_r
         F.greatest(F.count_if(~F.col("is_left")), F.lit(1.0)).alias("right_rows"),
     )
     joined_rows = F.col("left_rows") * F.col("right_rows")
-    tiles = F.least(F.ceil(joined_rows / tile_rows), F.lit(MAX_TILES_PER_KEY))
+    share = joined_rows / counts.agg(F.sum(joined_rows)).scalar()
+    tiles = F.col("tiles")
+    hot = counts.withColumn("tiles", F.ceil(share * TILES_PER_PARTITION * shuffle_partitions(left))).where(tiles > 1)
     # Square tiles need the fewest copies. A left join keeps the right side whole, or an empty tile would
     # make a matched row look unmatched.
     square = F.floor(F.sqrt(tiles * F.col("right_rows") / F.col("left_rows")))
     right_parts = F.greatest(F.least(square, tiles), F.lit(1)) if split_right else F.lit(1)
-    hottest = counts.where(joined_rows > tile_rows).orderBy(joined_rows.desc()).limit(MAX_HOT_KEYS)
-    return hottest.select(
+    return hot.select(
         "_key_hash",
         F.ceil(tiles / right_parts).cast("int").alias("_left_parts"),
         right_parts.cast("int").alias("_right_parts"),

@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-# A usual Parquet row group, which one task has to read alone.
-ROW_GROUP_BYTES = 128 * 2**20
+# Spark does not cut files into smaller pieces than this, however many cores are idle.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+# The input for one task whose output is many times as large, and up to how many such tasks a core is dealt.
+FAN_OUT_TASK_BYTES = 16 * 2**20
+MAX_FAN_OUT_WAVES = 32
 
 
 def stored_bytes(frame: DataFrame) -> int:
@@ -24,10 +28,25 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return stored_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that a shuffle of ``frame`` starts out with."""
+    return frame.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Deal out an input with too few row groups to keep every core busy, ahead of costly work per row.
+    """Deal out an input that is too small to be read by every core, ahead of costly work per row.
 
     A larger input is read by enough tasks as it is, and is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if stored_bytes(frame) < cores * ROW_GROUP_BYTES // 2 else frame
+    return frame.repartition(cores) if stored_bytes(frame) < cores * SMALLEST_SPLIT_BYTES else frame
+
+
+def spread_for_fan_out(frame: DataFrame) -> DataFrame:
+    """Deal rows out evenly before they multiply, since those that multiply most tend to be stored together.
+
+    An input that already gives every core several tasks evens out by itself, and is not shuffled.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    waves = stored_bytes(frame) // (cores * FAN_OUT_TASK_BYTES) + 1
+    return frame.repartition(cores * waves) if waves <= MAX_FAN_OUT_WAVES else frame

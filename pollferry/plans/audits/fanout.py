@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pollferry.functions.answers import answer_count
 from pollferry.functions.lists import list_length
-from pollferry.operators.current import distinct_responses, key_of
+from pollferry.operators.current import distinct_responses, key_of, response_keys
 from pollferry.operators.joins import join_lookup
 from pollferry.operators.selection import stack
 from pollferry.schemas import CORES, KEY, QUESTIONS, RESPONSES, STATISTICS
@@ -34,7 +34,8 @@ def forecast_fanout(cores: DataFrame, responses: DataFrame, questions: DataFrame
 def lost_responses(cores: DataFrame, responses: DataFrame, questions: DataFrame, statistics: DataFrame) -> DataFrame:
     """Each response that gives a migration no record, with that ``target`` and the first ``reason`` for it."""
     totals = _sum_per_key(_lookup_terms(cores, questions, statistics))
-    matched = join_lookup(distinct_responses(responses, answer_count().alias("answers")), totals, [KEY], "left")
+    submitted = distinct_responses(responses, answer_count().alias("answers"))
+    matched = join_lookup(submitted, totals, [KEY], "left", keys_like=response_keys(responses))
     for_all = F.when(F.col("core_rows").isNull(), "no_core").when(F.col("answers") == 0, "no_answers")
     with_questions = for_all.when(F.col("question_rows") == 0, "no_questions")
     with_statistics = with_questions.when(F.col("statistics_rows") == 0, "no_statistics")
@@ -54,7 +55,7 @@ def hot_consultations(responses: DataFrame, min_share: float) -> DataFrame:
 
     Counting one column with map-side totals costs no more than a sketch would, so the estimates are exact.
     """
-    keyed = responses.select(key_of(RESPONSES)).where(F.col(KEY).isNotNull())
+    keyed = response_keys(responses).where(F.col(KEY).isNotNull())
     counts = keyed.groupBy(KEY).agg(F.count("*").alias("estimated_rows"))
     with_total = counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar())
     return with_total.where(F.col("estimated_rows") / F.col("total_rows") >= min_share)

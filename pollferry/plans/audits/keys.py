@@ -10,6 +10,7 @@ from pollferry.operators.joins import join_lookup
 from pollferry.operators.selection import stack
 from pollferry.schemas import CORES, KEY, QUESTION_KEY, QUESTIONS, RESPONSES, STATISTICS, TEXT, Collection
 from pollferry.sources.export import Export
+from pollferry.sources.formats import materialize
 
 
 def find_orphans(cores: DataFrame, responses: DataFrame, questions: DataFrame, statistics: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def find_orphans(cores: DataFrame, responses: DataFrame, questions: DataFrame, s
     known = cores.select(key_of(CORES)).where(F.col(KEY).isNotNull()).distinct()
     loose_key = F.lower(F.trim(KEY)).alias("loose_key")
     spellings = known.groupBy(loose_key).agg(F.when(F.count("*") == 1, F.min(KEY)).alias("suggested_key"))
-    orphans = per_key.join(known, KEY, "left_anti").select("*", loose_key)
+    orphans = materialize(per_key.join(known, KEY, "left_anti")).select("*", loose_key)
     return join_lookup(orphans, spellings, ["loose_key"], "left").select(*per_key.columns, "suggested_key")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollferry.operators.selection import newest
+from pollferry.operators.selection import newest, stack
 from pollferry.plans.exports.loading import parse_documents
 from pollferry.schemas import CORES
 from pollferry.sources.export import Export
@@ -18,23 +18,20 @@ def core_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def incoming_cores(lines: DataFrame) -> DataFrame:
     """The last readable version of each core that has an id, from raw lines of that collection."""
-    identified = parse_documents(lines, CORES).where(F.col("_id").isNotNull())
+    identified = parse_documents(lines, CORES, "line_id").where(F.col("_id").isNotNull())
     return newest(identified, ["_id"], "line_id").drop("line_id")
 
 
 def upsert_cores(table: KeyedTable, incoming: DataFrame) -> DataFrame:
     """Store the incoming cores, and return all stored ones with the ``outcome`` that this had for each."""
     version = table.upsert(incoming)
+    stored = table.read_versioned(as_of=version)
     body = F.struct(*CORES.body.names)
     before = table.read(as_of=version - 1).select("_id", body.alias("before"))
-    outcome = (
-        F.when(F.col(VERSION) < version, "kept")
-        .when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") == body, "unchanged")
-        .otherwise("updated")
-    )
-    compared = table.read_versioned(as_of=version).join(before, "_id", "left")
-    return compared.select(F.col("_id").alias("document_id"), outcome.alias("outcome"), *CORES.body.names)
+    outcome = F.when(F.col("before").isNull(), "inserted").when(F.col("before") == body, "unchanged").otherwise("updated")
+    arrived = stored.where(F.col(VERSION) == version).join(before, "_id", "left").withColumn("outcome", outcome)
+    kept = stored.where(F.col(VERSION) < version).withColumn("outcome", F.lit("kept"))
+    return stack([kept, arrived]).select(F.col("_id").alias("document_id"), "outcome", *CORES.body.names)
 
 
 def upsert_cores_from_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

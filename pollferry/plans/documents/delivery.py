@@ -8,7 +8,7 @@ from pollferry.functions.consultations import kind
 from pollferry.functions.lists import list_sum
 from pollferry.functions.respondents import language, user_type
 from pollferry.functions.text import byte_count
-from pollferry.operators.current import current_cores, distinct_responses
+from pollferry.operators.current import current_cores, distinct_responses, response_keys
 from pollferry.operators.joins import join_lookup
 from pollferry.operators.ordered import with_total_before
 from pollferry.operators.selection import top_rows
@@ -39,7 +39,7 @@ def stratified_sample(cores: DataFrame, responses: DataFrame, per_stratum: int)
     """The first ``per_stratum`` responses of each kind, language and user type, by the SHA-256 of their ids."""
     described = distinct_responses(responses, language(), user_type().alias("user_type"))
     # Inside a struct, nulls compare equal in the join below.
-    population = join_lookup(described, current_cores(cores, kind()), [KEY]).select(
+    population = join_lookup(described, current_cores(cores, kind()), [KEY], keys_like=response_keys(responses)).select(
         "_id", KEY, F.struct("kind", "language", "user_type").alias("stratum")
     )
     sizes = population.groupBy("stratum").agg(F.count(KEY).alias("stratum_size"))

@@ -8,7 +8,7 @@ from pollferry.functions.attachments import attachment_path
 from pollferry.functions.consultations import consultation_id, kind, question_type
 from pollferry.functions.lists import present
 from pollferry.functions.respondents import full_name, language, user_type
-from pollferry.operators.current import current_cores, current_questions, distinct_responses
+from pollferry.operators.current import answer_keys, current_cores, current_questions, distinct_responses, response_keys
 from pollferry.operators.joins import join_lookup
 from pollferry.schemas import KEY, QUESTION_KEY
 from pollferry.sources.export import Export
@@ -65,12 +65,13 @@ def feedback_documents(spark: SparkSession, source: str, output: str | None = No
 def _contexts(cores: DataFrame, responses: DataFrame, questions: DataFrame) -> DataFrame:
     """For each response id its consultation, and a map from the numbers that it answers to those ``questions``."""
     numbers = distinct_responses(responses, F.array_distinct(answer_values("question_number")).alias("numbers"))
-    placed = join_lookup(numbers, current_cores(cores, consultation_id(), kind()), [KEY])
+    described = current_cores(cores, consultation_id(), kind())
+    placed = join_lookup(numbers, described, [KEY], keys_like=response_keys(responses))
     wanted = placed.withColumn("question_number", F.explode_outer("numbers")).drop("numbers")
     asked = current_questions(questions, F.struct("question_text", question_type()).alias("question"))
     entry = F.when(F.col("question").isNotNull(), F.struct("question_number", "question"))
     return (
-        join_lookup(wanted, asked, QUESTION_KEY, "left")
+        join_lookup(wanted, asked, QUESTION_KEY, "left", keys_like=answer_keys(responses))
         .groupBy("_id")
         .agg(
             F.first("consultationId").alias("consultationId"),

@@ -17,12 +17,19 @@ from pollferry.functions.consultations import (
 )
 from pollferry.functions.lists import present
 from pollferry.functions.respondents import feedback_details, user
-from pollferry.operators.current import current_cores, current_questions, current_statistics, distinct_responses
-from pollferry.operators.joins import join_lookup, join_lookups
+from pollferry.operators.current import (
+    answer_keys,
+    current_cores,
+    current_questions,
+    current_statistics,
+    distinct_responses,
+    response_keys,
+)
+from pollferry.operators.joins import join_lookup
 from pollferry.plans.migrations.analytics import analytics_fields, core_details, stakeholder, text_statistics
 from pollferry.schemas import KEY, QUESTION_KEY
 from pollferry.sources.export import Export
-from pollferry.sources.formats import write_json, write_parquet
+from pollferry.sources.formats import materialize, write_json, write_parquet
 from pollferry.sources.storage import output_path
 
 
@@ -32,10 +39,10 @@ def keyed_consultation_records(cores: DataFrame, responses: DataFrame, questions
         cores, consultation_id(), "title", F.col("feedbackStatus").alias("status"), kind(), _authors(), "sets"
     )
     asked = current_questions(questions, "question_text", question_type(CLOSED_IN_CONSULTATIONS))
-    answered = distinct_responses(responses, numbered_answers("question_number", "answer_text"))
-    answers = join_lookup(answered, described, [KEY]).select("*", F.inline("answers")).drop("answers")
     number = F.col("question_number")
-    return join_lookup(answers, asked, QUESTION_KEY).select(
+    grouping = {"groupId": group_of(number, "sets"), "groupType": group_type("sets", F.col("questionType"))}
+    per_question = join_lookup(asked, described, [KEY]).withColumns(grouping).drop("sets")
+    return _join_own_question(responses, per_question, numbered_answers("question_number", "answer_text")).select(
         *_answer_identity(),
         "consultationId",
         F.col(KEY).alias("alias"),
@@ -43,8 +50,7 @@ def keyed_consultation_records(cores: DataFrame, responses: DataFrame, questions
         "status",
         "kind",
         "authors",
-        group_of(number, "sets").alias("groupId"),
-        group_type("sets", F.col("questionType")).alias("groupType"),
+        *grouping,
         question_id(KEY, number).alias("questionId"),
         F.col("question_text").alias("questionText"),
         number.alias("questionOrder"),
@@ -59,14 +65,16 @@ def keyed_feedback_records(cores: DataFrame, responses: DataFrame, questions: Da
     answered = distinct_responses(
         responses, *feedback_details(), numbered_answers("question_number", "answer_text", "translated_answer", "group")
     )
-    with_users = join_lookup(answered, described, [KEY]).select("*", user(F.get(case_answers("answers"), 0)))
     number = F.col("question_number")
     answers = (
-        with_users.select("*", F.inline("answers"))
+        join_lookup(answered, described, [KEY], keys_like=response_keys(responses))
+        .withColumn("userId", F.get(case_answers("answers"), 0))
+        .select("*", F.inline("answers"))
         .withColumns({"groupId": group_of(number, "sets"), "linkedQuestionId": parent_of(number, "links")})
         .drop("answers", "sets", "links")
     )
-    return join_lookup(answers, current_questions(questions, question_type()), QUESTION_KEY, "left").select(
+    asked = current_questions(questions, question_type())
+    return join_lookup(answers, asked, QUESTION_KEY, "left", keys_like=answer_keys(responses)).select(
         *_answer_identity(),
         "consultationId",
         number.alias("questionId"),
@@ -78,7 +86,7 @@ def keyed_feedback_records(cores: DataFrame, responses: DataFrame, questions: Da
         F.col("translated_answer").alias("englishText"),
         F.col("group").alias("poolId"),
         "country",
-        "user",
+        user(F.col("userId")),
     )
 
 
@@ -86,11 +94,13 @@ def keyed_analytics_records(
     cores: DataFrame, responses: DataFrame, questions: DataFrame, statistics: DataFrame
 ) -> DataFrame:
     """One analytics record per answer to an analysed question, with that question's own text statistics."""
-    answered = distinct_responses(responses, *stakeholder(), numbered_answers("question_number", "main_sentiment_en"))
-    described = join_lookup(answered, current_cores(cores, *core_details(), _authors()), [KEY])
-    answers = described.select("*", F.inline("answers")).drop("answers")
-    lookups = [current_questions(questions, question_type()), current_statistics(statistics, *text_statistics())]
-    return join_lookups(answers, lookups, QUESTION_KEY).select(*_answer_identity(), *analytics_fields(), "authors")
+    analysed = current_statistics(statistics, *text_statistics()).join(
+        current_questions(questions, question_type()), list(QUESTION_KEY)
+    )
+    per_question = join_lookup(analysed, current_cores(cores, *core_details(), _authors()), [KEY])
+    answers = numbered_answers("question_number", "main_sentiment_en")
+    joined = _join_own_question(responses, per_question, answers, *stakeholder())
+    return joined.select(*_answer_identity(), *analytics_fields(), "authors")
 
 
 def keyed_consultations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -114,6 +124,12 @@ def keyed_analytics(spark: SparkSession, source: str, output: str | None = None)
     return write_json(records, output_path(spark, source, output), replace=True)
 
 
+def _join_own_question(responses: DataFrame, per_question: DataFrame, *columns: Column | str) -> DataFrame:
+    """Unnest the ``answers`` among ``columns`` and give each all that is known of its question, in a single join."""
+    answers = distinct_responses(responses, *columns).select("*", F.inline("answers")).drop("answers")
+    return join_lookup(answers, materialize(per_question), QUESTION_KEY, keys_like=answer_keys(responses))
+
+
 def _answer_identity() -> list[Column | str]:
     return [F.col("_id").alias("feedbackId"), "answer_pos"]
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pollferry.functions.consultations import consultation_id
 from pollferry.functions.lists import or_empty
 from pollferry.functions.respondents import country, email, user_type
-from pollferry.operators.current import distinct_responses, key_of
+from pollferry.operators.current import distinct_responses, key_of, response_keys
 from pollferry.operators.joins import join_lookup
 from pollferry.schemas import CORES, KEY, RESPONSES
 from pollferry.sources.export import Export
@@ -24,8 +24,9 @@ def nest_users(cores: DataFrame, responses: DataFrame) -> DataFrame:
         F.max("_id").alias("lastFeedbackId"),
     )
     participations = addressed.select(email(), key_of(RESPONSES)).distinct()
+    names = cores.select(key_of(CORES), consultation_id()).distinct()
     consultations = (
-        join_lookup(participations, cores.select(key_of(CORES), consultation_id()).distinct(), [KEY])
+        join_lookup(participations, names, [KEY], keys_like=response_keys(responses))
         .groupBy("email")
         .agg(F.sort_array(F.collect_set("consultationId")).alias("consultationIds"))
     )

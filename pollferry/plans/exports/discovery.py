@@ -69,4 +69,4 @@ def field_types(lines: DataFrame) -> DataFrame:
 
 def infer_export_schema(spark: SparkSession, source: str) -> DataFrame:
     """Discover every field and JSON type in a raw export, and show where types drift."""
-    return field_types(Export(spark, source).lines())
+    return field_types(Export(spark, source).lines(numbered=False))

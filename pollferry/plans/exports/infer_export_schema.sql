@@ -11,7 +11,8 @@ WITH RECURSIVE nodes AS (
     WHERE json_type(node) IN ('OBJECT', 'ARRAY')
 ), counted AS (
     SELECT collection_name, path,
-        CASE json_type(node) WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
+        CASE WHEN json_type(node) = 'VARCHAR' THEN 'string'
+            WHEN regexp_full_match(node, '-?[0-9]+') THEN 'integer'
             ELSE coalesce(lower(json_type(node)), 'null') END AS json_type,
         count(*) AS value_count, count(DISTINCT line_id) AS line_count
     FROM nodes

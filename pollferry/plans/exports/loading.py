@@ -20,12 +20,12 @@ from pollferry.sources.storage import child, output_path
 ITEM_DETAILS = record(item_text=TEXT, lemma_count=INTEGER, entity_type=TEXT, score=NUMBER)
 
 
-def parse_documents(lines: DataFrame, collection: Collection) -> DataFrame:
-    """The ``line_id`` and the typed document of each of ``lines`` that is one well-formed JSON object."""
+def parse_documents(lines: DataFrame, collection: Collection, *carried: str) -> DataFrame:
+    """The typed document of each line that is one well-formed JSON object, after the line's ``carried`` columns."""
     text, schema = F.col("line_text"), collection.json_schema
-    parsed = lines.where(is_json_object(text)).select("line_id", parse_members(text, loosen(schema)).alias("document"))
+    parsed = lines.where(is_json_object(text)).select(*carried, parse_members(text, loosen(schema)).alias("document"))
     fields = [tighten(F.col("document")[field.name], field.dataType).alias(field.name) for field in schema]
-    return unwrap_id(parsed.select("line_id", *fields))
+    return unwrap_id(parsed.select(*carried, *fields))
 
 
 def statistics_items(statistics: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def _load(
     folder = output_path(spark, source, output)
     lines = Export(spark, source).lines(collection)
     write_parquet(lines.where(~is_json_object(F.col("line_text"))), child(folder, "unreadable"), replace=True)
-    return write_parquet(shape(parse_documents(lines, collection)), child(folder, "table"), replace=True)
+    return write_parquet(shape(parse_documents(lines, collection, "line_id")), child(folder, "table"), replace=True)
 
 
 def _with_document_id(documents: DataFrame) -> DataFrame:

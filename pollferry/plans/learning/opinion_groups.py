@@ -1,7 +1,8 @@
 """Camps of like-minded respondents within each consultation.
 
 This is k-means on each response's set of choices, run for all consultations at once as joins and aggregations, so
-no consultation has to fit one task. It works on the distinct *patterns* of choices, weighted by their responses.
+no consultation has to fit one task. It works on *patterns*: the distinct sets of choices, each weighted by its
+number of responses and named after the first of them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,28 +15,25 @@ from pollferry.schemas import KEY
 from pollferry.sources.export import Export
 from pollferry.sources.formats import materialize
 
-PATTERN = [KEY, "pattern"]
-
 
 def opinion_groups(
     responses: DataFrame, questions: DataFrame, camps: int, min_responses: int, refinements: int
 ) -> DataFrame:
     """Each response's ``camp``, from 1, and its squared distance to the mean of that camp."""
     choice = fingerprint(F.to_json(F.array("question_number", "choice")))
-    members = materialize(
-        closed_choices(responses, questions).groupBy("_id", KEY).agg(F.sort_array(F.collect_set(choice)).alias("pattern"))
-    )
+    chosen = F.sort_array(F.collect_set(choice)).alias("chosen")
+    members = materialize(closed_choices(responses, questions).groupBy("_id", KEY).agg(chosen))
     sizeable = members.groupBy(KEY).count().where(F.col("count") >= min_responses).select(KEY)
-    patterns = join_lookup(members.groupBy(*PATTERN).agg(F.count("*").alias("weight")), sizeable, [KEY])
+    patterns = members.groupBy(KEY, "chosen").agg(F.min("_id").alias("pattern"), F.count("*").alias("weight"))
 
-    assigned = _seed(materialize(patterns), camps)
+    assigned = _seed(materialize(join_lookup(patterns, sizeable, [KEY], keys_like=members)), camps)
     for _ in range(refinements):
         nearest = F.array_position("distances", F.array_min("distances")).cast("int")
-        assigned = materialize(_with_distances(assigned, camps).select(*PATTERN, "weight", nearest.alias("camp")))
+        assigned = materialize(_with_distances(assigned, camps).withColumn("camp", nearest).drop("distances"))
     own_distance = F.element_at("distances", F.col("camp")).alias("squared_distance")
-    placed = materialize(_with_distances(assigned, camps).select(*PATTERN, "camp", own_distance))
-    return join_lookup(members, placed, PATTERN).select(
-        F.col("_id").alias("feedback_id"), KEY, F.array_size("pattern").alias("choices"), "camp", "squared_distance"
+    placed = materialize(_with_distances(assigned, camps).select(KEY, "chosen", "camp", own_distance))
+    return join_lookup(members, placed, [KEY, "chosen"]).select(
+        F.col("_id").alias("feedback_id"), KEY, F.array_size("chosen").alias("choices"), "camp", "squared_distance"
     )
 
 
@@ -55,9 +53,9 @@ def _seed(patterns: DataFrame, camps: int) -> DataFrame:
     """
     assigned = patterns.withColumns({"camp": F.lit(None).cast("int"), "gap": F.lit(None).cast("int")})
     need = F.col("weight") * F.coalesce("gap", F.lit(1))
-    gap = F.array_size(F.array_except("pattern", "seed")) + F.array_size(F.array_except("seed", "pattern"))
+    gap = F.array_size(F.array_except("chosen", "seed")) + F.array_size(F.array_except("seed", "chosen"))
     for camp in range(1, camps + 1):
-        seeds = assigned.groupBy(KEY).agg(F.max(F.struct(need, "pattern"))["pattern"].alias("seed"))
+        seeds = assigned.groupBy(KEY).agg(F.max_by("chosen", F.struct(need, "pattern")).alias("seed"))
         update = {"camp": F.when(gap >= F.col("gap"), F.col("camp")).otherwise(camp), "gap": F.least(gap, F.col("gap"))}
         assigned = materialize(join_lookup(assigned, seeds, [KEY]).withColumns(update).drop("seed"))
     return assigned.drop("gap")
@@ -67,7 +65,7 @@ def _with_distances(assigned: DataFrame, camps: int) -> DataFrame:
     """Add each pattern's squared ``distances`` to the means of its consultation's camps; null for an empty camp.
 
     If ``votes[x]`` of a camp's ``size`` responses made choice x, the mean is ``votes / size`` and the distance is
-    ``len(pattern) - 2 * sum(votes[x] for x in pattern) / size + sum(votes ** 2) / size ** 2``. So a mean stays a
+    ``len(chosen) - 2 * sum(votes[x] for x in chosen) / size + sum(votes ** 2) / size ** 2``. So a mean stays a
     table of choices and is never assembled into one vector.
     """
     numbers = range(1, camps + 1)
@@ -77,17 +75,17 @@ def _with_distances(assigned: DataFrame, camps: int) -> DataFrame:
 
     def distance_to(camp: int) -> Column:
         size = F.col(f"size_{camp}")
-        scaled = (F.array_size("pattern") * size - 2 * F.col(f"shared_{camp}")) * size + F.col(f"squares_{camp}")
+        scaled = (F.array_size("chosen") * size - 2 * F.col(f"shared_{camp}")) * size + F.col(f"squares_{camp}")
         return F.abs(F.try_divide(scaled, size * size))
 
-    choices = assigned.withColumn("choice", F.explode("pattern"))
+    choices = assigned.withColumn("choice", F.explode("chosen")).drop("chosen")
     votes = choices.groupBy(KEY, "choice").agg(*[weight_in(camp).alias(f"votes_{camp}") for camp in numbers])
     squares = votes.groupBy(KEY).agg(*[F.sum(F.col(f"votes_{camp}") ** 2).alias(f"squares_{camp}") for camp in numbers])
     sizes = assigned.groupBy(KEY).agg(*[weight_in(camp).alias(f"size_{camp}") for camp in numbers])
     shared = (
         join_lookup(choices, votes, [KEY, "choice"])
-        .groupBy(*assigned.columns)
+        .groupBy("pattern")
         .agg(*[F.sum(f"votes_{camp}").alias(f"shared_{camp}") for camp in numbers])
     )
-    with_means = join_lookup(shared, sizes.join(squares, KEY), [KEY])
+    with_means = join_lookup(assigned, sizes.join(squares, KEY), [KEY]).join(shared, "pattern")
     return with_means.select(*assigned.columns, F.array(*map(distance_to, numbers)).alias("distances"))

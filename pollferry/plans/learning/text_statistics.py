@@ -9,7 +9,7 @@ from pollferry.functions.dates import created_second
 from pollferry.functions.english import base_form_guesses, content_words, names, sentences
 from pollferry.functions.lists import list_length, or_empty
 from pollferry.functions.text import words
-from pollferry.operators.current import current_questions, current_statistics, english_answers, key_of
+from pollferry.operators.current import answer_keys, current_questions, current_statistics, english_answers, key_of
 from pollferry.operators.joins import join_lookup
 from pollferry.operators.selection import top_list
 from pollferry.operators.sizing import use_all_cores
@@ -53,7 +53,9 @@ def rebuild_statistics(responses: DataFrame, questions: DataFrame, statistics: D
     once added to the collection it is the question's newest analysis.
     """
     stale = materialize(stale_questions(responses, questions, statistics))
-    answers = join_lookup(english_answers(responses), stale.select(*QUESTION_KEY), QUESTION_KEY)
+    answers = join_lookup(
+        english_answers(responses), stale.select(*QUESTION_KEY), QUESTION_KEY, keys_like=answer_keys(responses)
+    )
     stated = use_all_cores(materialize(_distinct_sentences(answers.dropDuplicates(["_id", "answer_pos"]))))
     keywords = materialize(_keywords(stated))
     with_keywords = stale.join(keywords, list(QUESTION_KEY), "left")

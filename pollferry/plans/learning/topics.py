@@ -1,6 +1,7 @@
 """Themes in the free-text answers."""
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -16,32 +17,54 @@ from pollferry.sources.formats import materialize
 # With the number of topics, this fixes the model's size whatever the size of the corpus.
 VOCABULARY_SIZE = 20_000
 TERMS_PER_TOPIC = 8
+MIN_BATCH_ANSWERS = 5_000
 SEED = 7
 
 
-def tag_topics(responses: DataFrame, topics: int, iterations: int) -> DataFrame:
-    """Each answer with English text, its main ``topic``, that topic's share of it and the topic's leading terms.
+def tag_topics(responses: DataFrame, topics: int, updates: int) -> DataFrame:
+    """Each answer with English text, its main ``topic`` from 1, that topic's share of it and the topic's terms.
 
-    The topics come from online latent Dirichlet allocation over all those answers. An answer without any word of
-    the vocabulary has no topic.
+    The topics come from online latent Dirichlet allocation, in ``updates`` mini-batches that add up to the size of
+    the corpus, or to several times that if it is small. An answer that shares no word with any other has no topic.
     """
+    identity = ["feedback_id", "answer_pos"]
     answers = materialize(
         english_answers(use_all_cores(responses))
-        .select(F.col("_id").alias("feedback_id"), "answer_pos", *QUESTION_KEY, content_words(F.col("text")).alias("words"))
-        .dropDuplicates(["feedback_id", "answer_pos"])
+        .withColumnRenamed("_id", "feedback_id")
+        .select(*identity, *QUESTION_KEY, content_words(F.col("text")).alias("words"))
+        .dropDuplicates(identity)
     )
-    identity = answers.drop("words").columns
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2).fit(answers)
-    counted = vectorizer.transform(use_all_cores(answers))
-    model = LDA(k=topics, maxIter=iterations, subsamplingRate=0.25, learningOffset=2, seed=SEED).fit(counted)
-    described = model.describeTopics(TERMS_PER_TOPIC).orderBy("topic").collect()
-    terms = F.lit([[vectorizer.vocabulary[index] for index in row.termIndices] for row in described])
-    shares = vector_to_array(F.col("topicDistribution"))
-    return model.transform(counted).withColumn("shares", shares).withColumn("topic", F.array_position("shares", F.array_max("shares")).cast("int")).select(
-        *identity, "topic", F.array_max("shares").alias("topic_share"), F.try_element_at(terms, F.col("topic")).alias("topic_terms")
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2).fit(answers)
+    vocabulary = counter.vocabulary
+    if vocabulary:
+        counted = counter.transform(use_all_cores(answers))
+        batch_share = min(1.0, max(1 / updates, MIN_BATCH_ANSWERS / answers.count()))
+        model = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=2, seed=SEED).fit(counted)
+        terms = _telling_terms(model, vocabulary)
+        mixed = model.transform(counted).withColumn("shares", vector_to_array(F.col("topicDistribution")))
+    else:
+        terms = []
+        mixed = answers.withColumn("shares", F.array(F.lit(0.0)))
+
+    share = F.nullifzero(F.array_max("shares"))
+    topic = F.array_position("shares", share).cast("int")
+    return mixed.select(
+        *identity,
+        *QUESTION_KEY,
+        topic.alias("topic"),
+        share.alias("topic_share"),
+        F.try_element_at(F.lit(terms).cast("array<array<string>>"), topic).alias("topic_terms"),
     )
 
 
-def learn_answer_topics(spark: SparkSession, source: str, topics: int = 12, iterations: int = 12) -> DataFrame:
+def learn_answer_topics(spark: SparkSession, source: str, topics: int = 12, updates: int = 12) -> DataFrame:
     """Discover themes in the English free-text answers across consultations, and tag each answer with its main one."""
-    return tag_topics(Export(spark, source).responses, topics, iterations)
+    return tag_topics(Export(spark, source).responses, topics, updates)
+
+
+def _telling_terms(model: LDAModel, vocabulary: list[str]) -> list[list[str]]:
+    """For each topic the words that set it apart from the others; its likeliest words are mostly common to all."""
+    weights = model.topicsMatrix().toArray()
+    likelihood = weights / weights.sum(axis=0)
+    contrast = likelihood * np.log(likelihood / likelihood.mean(axis=1, keepdims=True))
+    return [[vocabulary[index] for index in np.argsort(-column)[:TERMS_PER_TOPIC]] for column in contrast.T]

@@ -7,8 +7,7 @@ from pollferry.functions.answers import answer_fields
 from pollferry.functions.consultations import consultation_id, kind, question_type
 from pollferry.functions.respondents import language, user_type
 from pollferry.operators.current import key_of
-from pollferry.operators.joins import join_lookups
-from pollferry.operators.sizing import use_all_cores
+from pollferry.operators.joins import fan_out_join
 from pollferry.schemas import CORES, KEY, QUESTIONS, RESPONSES, STATISTICS
 from pollferry.sources.export import Export
 from pollferry.sources.formats import write_json
@@ -72,9 +71,9 @@ def analytics_records(cores: DataFrame, responses: DataFrame, questions: DataFra
         statistics.select(key_of(STATISTICS), *text_statistics()),
     ]
     answers = answer_fields("question_number", "main_sentiment_en")
-    answered = use_all_cores(responses.select(key_of(RESPONSES), *stakeholder(), answers))
+    answered = responses.select(key_of(RESPONSES), *stakeholder(), answers)
     return (
-        join_lookups(answered, lookups, [KEY])
+        fan_out_join(answered, lookups, [KEY])
         .select("*", F.inline("answers"))
         .withColumn("owner", F.explode("owners"))
         .withColumn("parent_id", F.explode("parent_ids"))

@@ -16,8 +16,7 @@ from pollferry.functions.consultations import (
     question_type,
 )
 from pollferry.operators.current import key_of
-from pollferry.operators.joins import join_lookups
-from pollferry.operators.sizing import use_all_cores
+from pollferry.operators.joins import fan_out_join
 from pollferry.schemas import CORES, KEY, QUESTIONS, RESPONSES
 from pollferry.sources.export import Export
 from pollferry.sources.formats import write_json
@@ -52,9 +51,9 @@ def consultation_records(cores: DataFrame, responses: DataFrame, questions: Data
         F.col("sets.order").alias("group_ids"),
     )
     asked = questions.select(key_of(QUESTIONS), "question_text", question_type(CLOSED_IN_CONSULTATIONS))
-    answered = use_all_cores(responses.select(key_of(RESPONSES), answer_fields("question_number", "answer_text")))
+    answered = responses.select(key_of(RESPONSES), answer_fields("question_number", "answer_text"))
     combinations = (
-        join_lookups(answered, [described, asked], [KEY])
+        fan_out_join(answered, [described, asked], [KEY])
         .select("*", F.inline("answers"))
         .withColumn("owner", F.explode("owners"))
         .withColumn("group_id", F.explode("group_ids"))

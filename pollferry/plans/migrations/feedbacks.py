@@ -10,8 +10,7 @@ from pollferry.functions.answers import answer_fields, case_answer
 from pollferry.functions.attachments import attachment_paths
 from pollferry.functions.consultations import kind, question_type
 from pollferry.functions.respondents import feedback_details, user
-from pollferry.operators.joins import join_lookup, join_lookups
-from pollferry.operators.sizing import use_all_cores
+from pollferry.operators.joins import fan_out_join
 from pollferry.plans.migrations.link_groups import link_groups, link_lists, unnest_link_lists
 from pollferry.schemas import ANSWERS, INTEGER, QUESTIONS, RESPONSES, TEXT, record
 from pollferry.sources.export import Export
@@ -36,8 +35,8 @@ def feedback_records(cores: DataFrame, responses: DataFrame, questions: DataFram
 
     A response's country is parsed once, before the joins, and the lists are unnested only after them.
     """
-    prepared = _prepare_responses(use_all_cores(responses.withColumnRenamed(RESPONSES.key, "joinId")))
-    joined = join_lookups(prepared, [link_lists(cores), _question_types(questions)], ["joinId"])
+    prepared = _prepare_responses(responses.withColumnRenamed(RESPONSES.key, "joinId"))
+    joined = fan_out_join(prepared, [link_lists(cores), _question_types(questions)], ["joinId"])
     return _shape_records(unnest_link_lists(joined))
 
 
@@ -63,8 +62,7 @@ def join_in_stages(export: Export, folder: str) -> DataFrame:
     """
 
     def add_responses(groups: DataFrame) -> DataFrame:
-        responses = use_all_cores(export.responses.withColumn("joinId", F.col(RESPONSES.key)))
-        return join_lookup(responses, groups, ["joinId"])
+        return fan_out_join(export.responses.withColumn("joinId", F.col(RESPONSES.key)), [groups], ["joinId"])
 
     def add_questions(responses: DataFrame) -> DataFrame:
         return join_lookup(responses, _question_types(export.questions), ["joinId"])

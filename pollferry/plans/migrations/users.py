@@ -63,5 +63,6 @@ def migrate_users_from_export(
 ) -> DataFrame:
     """Migrate users straight from raw export lines, skipping unreadable ones. Fails if ``output`` exists."""
     export = Export(spark, source)
-    cores, responses = (parse_documents(export.lines(collection), collection) for collection in (CORES, RESPONSES))
+    cores = parse_documents(export.lines(CORES, numbered=False), CORES)
+    responses = parse_documents(export.lines(RESPONSES, numbered=False), RESPONSES)
     return write_json(user_records(cores, responses), output_path(spark, source, output), files=files)

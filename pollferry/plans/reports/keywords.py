@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pollferry.functions.answers import NEGATIVE, POSITIVE
 from pollferry.functions.lists import count_where, present
 from pollferry.functions.text import folded, words
-from pollferry.operators.current import current_statistics, english_answers
+from pollferry.operators.current import answer_keys, current_statistics, english_answers
 from pollferry.operators.joins import join_lookup
 from pollferry.operators.selection import top_list, top_rows
 from pollferry.schemas import KEY, QUESTION_KEY
@@ -69,7 +69,7 @@ def count_mentions(responses: DataFrame, statistics: DataFrame) -> DataFrame:
         return F.struct(keyword.alias("keyword"), occurrences.alias("occurrences"))
 
     mentions = (
-        join_lookup(english_answers(responses), keyword_lists, QUESTION_KEY)
+        join_lookup(english_answers(responses), keyword_lists, QUESTION_KEY, keys_like=answer_keys(responses))
         .withColumn("words", words(F.col("text")))
         .select(
             "_id",

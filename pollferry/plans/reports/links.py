@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollferry.operators.current import current_cores
+from pollferry.operators.sizing import shuffle_partitions
 from pollferry.schemas import KEY
 from pollferry.sources.export import Export
 
@@ -63,10 +64,9 @@ def link_closure(cores: DataFrame) -> DataFrame:
         .withColumn("questions", F.array_distinct("steps.childId"))
     )
     block_starts = F.sequence(F.lit(1), F.array_size("questions"), F.lit(QUESTIONS_PER_SEARCH))
-    spark = cores.sparkSession
     blocks = (
         linked.withColumn("start", F.explode(block_starts))
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), KEY, "start")
+        .repartition(shuffle_partitions(cores), KEY, "start")
         .select(KEY, "steps.childId", "steps.parentId", F.slice("questions", "start", QUESTIONS_PER_SEARCH))
     )
     return blocks.mapInPandas(search, ", ".join(f"{name} {kind}" for name, kind in CLOSURE_COLUMNS.items()))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pollferry.functions.answers import answer_fields
 from pollferry.functions.consultations import is_open_question
 from pollferry.functions.text import folded, is_blank
-from pollferry.operators.current import current_questions, distinct_responses, key_of
+from pollferry.operators.current import answer_keys, current_questions, distinct_responses, key_of
 from pollferry.operators.joins import join_lookup
 from pollferry.schemas import KEY, QUESTION_KEY, QUESTIONS, RESPONSES
 from pollferry.sources.export import Export
@@ -19,7 +19,8 @@ def closed_choices(responses: DataFrame, questions: DataFrame) -> DataFrame:
     """One row per delivered answer to a closed question, with its text folded to a ``choice``; blanks are left out."""
     closed = current_questions(questions, "is_open").where(~is_open_question()).select(*QUESTION_KEY)
     answers = responses.select("_id", key_of(RESPONSES), F.inline(answer_fields("question_number", "answer_text")))
-    chosen = join_lookup(answers.where(~is_blank(F.col("answer_text"))), closed, QUESTION_KEY)
+    filled = answers.where(~is_blank(F.col("answer_text")))
+    chosen = join_lookup(filled, closed, QUESTION_KEY, keys_like=answer_keys(responses))
     return chosen.select("_id", *QUESTION_KEY, folded(F.col("answer_text")).alias("choice"))
 
 
@@ -63,7 +64,7 @@ def response_rates(responses: DataFrame, questions: DataFrame) -> DataFrame:
     )
     position = number.try_cast("int")
     progress = (
-        join_lookup(given, asked, QUESTION_KEY)
+        join_lookup(given, asked, QUESTION_KEY, keys_like=answer_keys(responses))
         .withColumn("is_last", position == F.max(position).over(Window.partitionBy("_id")))
         .groupBy(*QUESTION_KEY)
         .agg(F.count("*").alias("answered"), F.count_if("is_last").alias("stopped_here"))

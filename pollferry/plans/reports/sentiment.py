@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pollferry.functions.answers import NEGATIVE, POSITIVE, answer_values, settled_score
 from pollferry.functions.consultations import kind
 from pollferry.functions.lists import count_where, list_length, list_sum, present
-from pollferry.operators.current import current_cores, distinct_responses
+from pollferry.operators.current import current_cores, distinct_responses, response_keys
 from pollferry.operators.joins import join_lookup
 from pollferry.schemas import KEY
 from pollferry.sources.export import Export
@@ -38,7 +38,8 @@ def sentiment_cube(cores: DataFrame, responses: DataFrame) -> DataFrame:
     }
     per_response = rated.withColumns(measures).where(F.col("answers") > 0).drop("labelled")
     dimensions, totals = ["kind", *STAKEHOLDER], [F.sum(name).alias(name) for name in measures]
-    cells = join_lookup(per_response, current_cores(cores, kind()), [KEY]).groupBy(*dimensions).agg(*totals)
+    with_kind = join_lookup(per_response, current_cores(cores, kind()), [KEY], keys_like=response_keys(responses))
+    cells = with_kind.groupBy(*dimensions).agg(*totals)
     cube = cells.cube(*dimensions).agg(F.grouping_id().cast("int").alias("rolled_up"), *totals)
     return cube.select(
         "rolled_up",

@@ -54,9 +54,8 @@ def identity_groups(cores: DataFrame, responses: DataFrame) -> DataFrame:
     anchor = F.get("handles", 0)
     edges = members.select(anchor.alias("one"), F.explode("handles").alias("other"))
     components = connected_components(edges.where(F.col("one") != F.col("other")))
-    grouped = join_lookup(members.withColumn("node", F.coalesce(anchor, "_id")), components, ["node"], "left").select(
-        "_id", "email", F.coalesce("component", "node").alias("component")
-    )
+    placed = join_lookup(members.withColumn("node", F.coalesce(anchor, "_id")), components, ["node"], "left")
+    grouped = materialize(placed.select("_id", "email", F.coalesce("component", "node").alias("component")))
     summaries = grouped.groupBy("component").agg(
         F.min("_id").alias("identity_id"),
         F.count("*").alias("group_responses"),

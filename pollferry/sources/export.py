@@ -1,13 +1,13 @@
 """An export of the source store: the folder that every job reads."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollferry.functions.json_text import STRICT_JSON
+from pollferry.operators.selection import stack
 from pollferry.schemas import (
     COLLECTIONS,
     CORES,
@@ -19,6 +19,7 @@ from pollferry.schemas import (
     Collection,
 )
 from pollferry.sources.formats import read_json, read_parquet, write_json
+from pollferry.sources.lines import number_lines, read_lines
 from pollferry.sources.storage import child, escape_glob, exists
 
 CHANGES_TABLE = "response_changes"
@@ -87,25 +88,22 @@ class Export:
         documents = read_json(self.spark, self._json(collection), collection.json_schema)
         return unwrap_id(documents).select(*collection.schema.names)
 
-    def lines(self, collection: Collection | None = None) -> DataFrame:
-        """The unparsed lines of one collection, or of all.
+    def lines(self, collection: Collection | None = None, numbered: bool = True) -> DataFrame:
+        """The unparsed lines of one collection, or of all, with their collection and file.
 
         They come from the table ``export_lines.parquet`` if there is one, else from the JSON files themselves.
+        Giving those a ``line_id`` takes a copy, which a job that needs none avoids with ``numbered=False``.
         """
         if self.has_table(LINES_TABLE):
             table = read_parquet(self.spark, self._table(LINES_TABLE), EXPORT_LINES)
             return table if collection is None else table.where(F.col("collection_name") == collection.name)
-        return reduce(DataFrame.union, map(self.file_lines, COLLECTIONS if collection is None else [collection]))
+        lines = stack(map(self.file_lines, COLLECTIONS if collection is None else [collection]))
+        return number_lines(lines) if numbered else lines
 
     def file_lines(self, collection: Collection) -> DataFrame:
-        """The lines of a collection's JSON files, with ids that rise within a file and are unique in the export."""
-        line_id = F.monotonically_increasing_id() * len(COLLECTIONS) + COLLECTIONS.index(collection)
-        return self.spark.read.text(escape_glob(self._json(collection))).select(
-            line_id.alias("line_id"),
-            F.lit(collection.name).alias("collection_name"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("value").alias("line_text"),
-        )
+        """The lines of a collection's JSON files."""
+        lines = read_lines(self.spark, self._json(collection))
+        return lines.select(F.lit(collection.name).alias("collection_name"), "*")
 
     def stream_responses(self, files_per_batch: int | None = None) -> DataFrame:
         """The responses as a stream of arriving files."""

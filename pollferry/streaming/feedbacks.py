@@ -74,4 +74,6 @@ def _records(responses: DataFrame, cores: DataFrame, questions: DataFrame) -> Da
         "userId": case_answer(F.col("question_number"), F.col("answer_text")),
         "originalFilePath": attachment_path(KEY, "nameAttachment"),
     }
-    return join_lookup(answers, questions, QUESTION_KEY, "left").withColumns(fields).select(*RECORD.names)
+    keys = responses.select(KEY, F.explode("answers.question_number").alias("question_number"))
+    typed = join_lookup(answers, questions, QUESTION_KEY, "left", keys_like=keys)
+    return typed.withColumns(fields).select(*RECORD.names)

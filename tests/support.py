@@ -87,7 +87,10 @@ def add_file(root: Path | str, table: str, rows: list[dict]) -> None:
     folder = Path(root) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     path = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path)
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    arriving = folder / "_arriving"
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), arriving)
+    arriving.rename(path)
 
 
 def write_export(folder: Path, **tables: list[dict]) -> str:
