@@ -10,7 +10,7 @@ from pollferry.functions.answers import answer_fields, case_answer
 from pollferry.functions.attachments import attachment_paths
 from pollferry.functions.consultations import kind, question_type
 from pollferry.functions.respondents import feedback_details, user
-from pollferry.operators.joins import fan_out_join
+from pollferry.operators.joins import fan_out_join, join_lookup
 from pollferry.plans.migrations.link_groups import link_groups, link_lists, unnest_link_lists
 from pollferry.schemas import ANSWERS, INTEGER, QUESTIONS, RESPONSES, TEXT, record
 from pollferry.sources.export import Export
