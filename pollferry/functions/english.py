@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pollferry.functions.lists import present
-from pollferry.functions.text import WORD, single_spaced, words
+from pollferry.functions.text import WORD, single_spaced
 
 # Function words, which say nothing about a text's subject. Words of one or two letters are dropped anyway.
 STOP_WORDS = """
@@ -15,7 +15,9 @@ STOP_WORDS = """
     those through too under until upon very was were what when where whether which while who whom why will with
     within without would yes you your yours
 """.split()
-MIN_WORD_LENGTH = 3
+
+# A whole run of three or more letters and digits that is not all digits.
+LONG_WORD = r"(?<![\p{L}\p{N}])(?=\p{N}*+\p{L})[\p{L}\p{N}]{3,}+"
 
 # Inflected endings and what a word's base form may have in their place, likeliest first.
 ENDINGS = (
@@ -40,9 +42,7 @@ def sentences(text: Column) -> Column:
 
 def content_words(text: Column) -> Column:
     """The text's lower-cased words without function words, very short words and numbers."""
-    return F.filter(
-        words(text), lambda word: (F.length(word) >= MIN_WORD_LENGTH) & ~word.isin(STOP_WORDS) & word.rlike(r"\p{L}")
-    )
+    return F.filter(F.regexp_extract_all(F.lower(text), F.lit(LONG_WORD), 0), lambda word: ~word.isin(STOP_WORDS))
 
 
 def base_form_guesses(word: Column) -> Column:

@@ -1,27 +1,36 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollferry.operators.joins import join_lookup
+from pollferry.schemas import record
 from pollferry.sources.formats import materialize
 
+# A task merges this many edges in about a second and 100 MB, which is less than one more pass would cost.
+REMAINDER_EDGES = 250_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(one, other)`` a ``component``, named after one of its nodes.
 
     In each pass every node takes the name of its neighbour with the lowest hash, and nodes of one name merge.
     A new hash each pass shrinks the graph by a constant factor on average, so even a chain takes logarithmically
     many passes. Neighbours are only ever aggregated, never listed, so a hub may have any number of them.
+
+    The passes end once a count shows that at most ``remainder_edges`` are left, which one task then merges.
     """
-    merges = []
+    merges, remaining = [], None
     edges = materialize(edges.select("one", "other").distinct())
-    while not merges or not edges.isEmpty():
+    while remaining is None or remaining > remainder_edges:
         merges.append(materialize(_lowest_neighbours(edges, len(merges))))
-        renamed = _renamed(_renamed(edges, "one", merges[-1]), "other", merges[-1])
-        crossing = renamed.where(F.col("one") != F.col("other"))
-        ends = [F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")]
-        edges = materialize(crossing.select(*ends).distinct())
+        edges = materialize(_contracted(edges, merges[-1]))
+        remaining = edges.count()
+    if remaining:
+        merges.append(materialize(_merged_remainder(edges)))
 
     # From the last and smallest merge back to the first, so that the whole set of nodes is joined only once.
     components = merges.pop()
@@ -32,10 +41,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
     """A node counts as its own neighbour in every other pass: pairs merge only then, a hub's leaves only otherwise."""
-    one, other = (F.struct(F.xxhash64(F.lit(pass_no), end).alias("hash"), F.col(end).alias("node")) for end in edges.columns)
+
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(pass_no), end).alias("hash"), F.col(end).alias("node"))
+
+    one, other = ranked("one"), ranked("other")
     offered = [F.least(one, other)] * 2 if pass_no % 2 == 0 else [other, one]
-    offers = edges.select(F.inline(F.arrays_zip(F.array(*edges.columns).alias("node"), F.array(*offered).alias("offer"))))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    offers = F.arrays_zip(F.array("one", "other").alias("node"), F.array(*offered).alias("offer"))
+    return edges.select(F.inline(offers)).groupBy("node").agg(F.min("offer")["node"].alias("component"))
+
+
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The distinct edges that still join two different nodes after ``merge``."""
+    crossing = _renamed(_renamed(edges, "one", merge), "other", merge).where(F.col("one") != F.col("other"))
+    return crossing.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).distinct()
 
 
 def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
@@ -43,3 +62,24 @@ def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     targets = merge.select(F.col("node").alias(column), F.col("component").alias("_merged"))
     joined = join_lookup(rows, targets, [column], "left")
     return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
+
+
+def _merged_remainder(edges: DataFrame) -> DataFrame:
+    """The components of edges that have been counted and are few, by union-find with path halving."""
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for one, other in zip(batch["one"], batch["other"]):
+                parents[root(one)] = root(other)
+        yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
+
+    node_type = edges.schema["one"].dataType
+    return edges.coalesce(1).mapInPandas(merge, record(node=node_type, component=node_type))

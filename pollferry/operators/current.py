@@ -31,8 +31,15 @@ def answer_keys(responses: DataFrame) -> DataFrame:
 
 
 def distinct_responses(responses: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each response once, with its ``_id``, its consultation key and ``columns``. Streams work too."""
-    return responses.select("_id", key_of(RESPONSES), *columns).dropDuplicates(["_id"])
+    """Each response once, with its ``_id``, its consultation key and ``columns``, for a batch or a stream.
+
+    In a batch each task drops its own copies before the shuffle. A stream has no such step and would send all
+    copies of a response to one task, so they are first thinned out to one per task that read them.
+    """
+    selected = responses.select("_id", key_of(RESPONSES), *columns)
+    if selected.isStreaming:
+        selected = selected.withColumn("_salt", F.spark_partition_id()).dropDuplicates(["_id", "_salt"]).drop("_salt")
+    return selected.dropDuplicates(["_id"])
 
 
 def english_answers(responses: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from pollferry.operators.sizing import fits_broadcast, shuffle_partitions, spread_for_fan_out
-from pollferry.sources.formats import materialize
 
 # A tile is this part of a shuffle partition's fair share of a join, so a few of them may land together.
 TILES_PER_PARTITION = 4
@@ -57,10 +56,10 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
     counted = left if keys_like is None else keys_like
-    grids = materialize(_hot_key_grids(counted, right, on, split_right=how == "inner"))
-    if grids.isEmpty():
+    hot_keys = _hot_key_grids(counted, right, on, split_right=how == "inner").toArrow()
+    if hot_keys.num_rows == 0:
         return left.join(right, list(on), how)
-    salts = ["_left_salt", "_right_salt"]
+    grids, salts = left.sparkSession.createDataFrame(hot_keys), ["_left_salt", "_right_salt"]
     tiled_left = _tile(left, grids, on, own="left", other="right")
     tiled_right = _tile(right, grids, on, own="right", other="left")
     return tiled_left.join(tiled_right, [*on, *salts], how).drop(*salts)
@@ -69,7 +68,8 @@ def salted_join(
 def _hot_key_grids(left: DataFrame, right: DataFrame, on: Sequence[str], split_right: bool) -> DataFrame:
     """For the hash of each key that joins to more rows than a tile holds, into how many parts each side is cut.
 
-    There are fewer such keys than tiles, whatever the size of the data, so the result is safe to broadcast.
+    There are fewer such keys than tiles, whatever the size of the data: three numbers each, for fewer than
+    ``TILES_PER_PARTITION`` keys per shuffle partition. So the result is safe to fetch and to broadcast.
     """
     key_hash = F.xxhash64(*on).alias("_key_hash")
     sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))

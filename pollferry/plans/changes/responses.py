@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from pollferry.operators.current import final_changes
+from pollferry.functions.consultations import case_question, consultation_id
+from pollferry.operators.current import distinct_responses, final_changes, key_of, response_keys
 from pollferry.operators.joins import join_lookup
-from pollferry.plans.migrations.users import user_records
-from pollferry.schemas import INTEGER, RESPONSES, record
+from pollferry.operators.selection import stack
+from pollferry.plans.migrations.users import respondent_details, user_fields
+from pollferry.schemas import CORES, INTEGER, KEY, RESPONSES, record
 from pollferry.sources.export import Export
 from pollferry.sources.formats import write_json
 from pollferry.sources.keyed_table import KeyedTable
@@ -66,16 +68,16 @@ def merge_response_changes(spark: SparkSession, source: str, output: str | None
 def user_record_deltas(cores: DataFrame, responses: DataFrame, changes: DataFrame) -> DataFrame:
     """The user records whose number of copies the changes alter, with that difference as ``delta``.
 
-    A record carries its response's id, so only the changed responses are migrated, before and after.
+    A record carries its response's id, so only the changed responses are migrated, before and after. Cores that
+    give equal records are counted, not joined one by one.
     """
-    changed_ids = changes.select("_id").distinct()
-    before = join_lookup(responses, changed_ids, ["_id"]).dropDuplicates(["_id"])
-    after = final_changes(changes, *RESPONSES.body.names).where(~F.col("deleted"))
-    signed = before.select(*RESPONSES.schema.names, F.lit(-1).alias("sign")).union(
-        after.select(*RESPONSES.schema.names, F.lit(1))
-    )
-    records = user_records(cores, signed, "sign")
-    deltas = records.groupBy(*records.drop("sign").columns).agg(F.sum("sign").alias("delta"))
+    exported = distinct_responses(responses, *respondent_details())
+    before = exported.join(changes.select("_id").distinct(), "_id", "left_semi")
+    after = final_changes(changes, key_of(RESPONSES), *respondent_details()).where(~F.col("deleted"))
+    signed = stack([before.withColumn("sign", F.lit(-1)), after.select(*before.columns, F.lit(1).alias("sign"))])
+    consultations = cores.groupBy(key_of(CORES), consultation_id(), case_question()).count()
+    answers = join_lookup(signed, consultations, [KEY], keys_like=response_keys(changes)).select("*", F.inline("answers"))
+    deltas = answers.groupBy(*user_fields()).agg(F.sum(F.col("sign") * F.col("count")).alias("delta"))
     return deltas.where(F.col("delta") != 0)
 
 

@@ -8,9 +8,10 @@ from pollferry.functions.attachments import attachment_path
 from pollferry.functions.consultations import consultation_id, kind, question_type
 from pollferry.functions.lists import present
 from pollferry.functions.respondents import full_name, language, user_type
-from pollferry.operators.current import answer_keys, current_cores, current_questions, distinct_responses, response_keys
-from pollferry.operators.joins import join_lookup
-from pollferry.schemas import KEY, QUESTION_KEY
+from pollferry.operators.current import current_cores, current_questions, distinct_responses, key_of
+from pollferry.operators.joins import join_lookup, salted_join
+from pollferry.operators.sizing import fits_broadcast
+from pollferry.schemas import KEY, QUESTION_KEY, RESPONSES
 from pollferry.sources.export import Export
 from pollferry.sources.formats import write_json
 from pollferry.sources.storage import output_path
@@ -19,16 +20,17 @@ from pollferry.sources.storage import output_path
 def nest_feedbacks(cores: DataFrame, responses: DataFrame, questions: DataFrame) -> DataFrame:
     """Each response that has a core, with its answers, their questions and its attachments.
 
-    The core and the questions are looked up from ids and question numbers alone. The answers are never
-    unnested, and their texts are shuffled once, by response id.
+    Cores and questions that are too large to broadcast meet only the responses' ids, keys and question numbers.
+    The answers are never unnested, and their texts are shuffled once, by response id.
     """
-    contents = distinct_responses(
-        responses,
-        language(),
-        full_name(),
-        user_type(),
-        numbered_answers("question_number", "answer_text", "translated_answer", "nameAttachment"),
-    )
+    answers = numbered_answers("question_number", "answer_text", "translated_answer", "nameAttachment")
+    contents = distinct_responses(responses, language(), full_name(), user_type(), answers)
+    described = current_cores(cores, consultation_id(), kind())
+    if fits_broadcast(described):
+        placed = contents.join(F.broadcast(described), KEY)
+    else:
+        own_core = salted_join(responses.select("_id", key_of(RESPONSES)), described, [KEY]).dropDuplicates(["_id"])
+        placed = contents.join(own_core.drop(KEY), "_id")
 
     def answer_entry(answer: Column) -> Column:
         question = F.try_element_at("questions", answer["question_number"])
@@ -43,7 +45,7 @@ def nest_feedbacks(cores: DataFrame, responses: DataFrame, questions: DataFrame)
     def attachment_entry(file_name: Column) -> Column:
         return F.struct(file_name.alias("name"), attachment_path(KEY, file_name))
 
-    return contents.join(_contexts(cores, responses, questions), "_id").select(
+    return placed.join(_own_questions(responses, questions), "_id", "left").select(
         F.col("_id").alias("feedbackId"),
         "consultationId",
         "kind",
@@ -62,20 +64,12 @@ def feedback_documents(spark: SparkSession, source: str, output: str | None = No
     return write_json(documents, output_path(spark, source, output), replace=True)
 
 
-def _contexts(cores: DataFrame, responses: DataFrame, questions: DataFrame) -> DataFrame:
-    """For each response id its consultation, and a map from the numbers that it answers to those ``questions``."""
-    numbers = distinct_responses(responses, F.array_distinct(answer_values("question_number")).alias("numbers"))
-    described = current_cores(cores, consultation_id(), kind())
-    placed = join_lookup(numbers, described, [KEY], keys_like=response_keys(responses))
-    wanted = placed.withColumn("question_number", F.explode_outer("numbers")).drop("numbers")
+def _own_questions(responses: DataFrame, questions: DataFrame) -> DataFrame:
+    """For each response id, a map from the numbers that it answers to those ``questions``."""
+    number = F.explode(F.array_distinct(answer_values("question_number"))).alias("question_number")
     asked = current_questions(questions, F.struct("question_text", question_type()).alias("question"))
-    entry = F.when(F.col("question").isNotNull(), F.struct("question_number", "question"))
     return (
-        join_lookup(wanted, asked, QUESTION_KEY, "left", keys_like=answer_keys(responses))
+        join_lookup(responses.select("_id", key_of(RESPONSES), number), asked, QUESTION_KEY)
         .groupBy("_id")
-        .agg(
-            F.first("consultationId").alias("consultationId"),
-            F.first("kind").alias("kind"),
-            F.map_from_entries(F.collect_list(entry)).alias("questions"),
-        )
+        .agg(F.map_from_entries(F.collect_set(F.struct("question_number", "question"))).alias("questions"))
     )

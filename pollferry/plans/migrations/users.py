@@ -2,13 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollferry.functions.answers import answer_fields, case_answer
 from pollferry.functions.consultations import case_question, consultation_id
 from pollferry.functions.respondents import country, user_type
-from pollferry.operators.current import key_of
+from pollferry.operators.current import key_of, response_keys
 from pollferry.operators.joins import join_lookup
 from pollferry.operators.sizing import use_all_cores
 from pollferry.plans.exports.loading import parse_documents
@@ -20,20 +20,14 @@ from pollferry.sources.storage import output_path
 log = logging.getLogger(__name__)
 
 
-def user_records(cores: DataFrame, responses: DataFrame, *carried: str) -> DataFrame:
-    """One record per answer and matching core. Only the record of the case-id answer has a ``userId``.
+def respondent_details() -> list[Column | str]:
+    """What a user record takes from a response, apart from its id and key."""
+    return ["user_info.name", "user_info.email", country(), user_type(), answer_fields("question_number", "answer_text")]
 
-    ``carried`` names further columns of ``responses`` to pass through.
-    """
-    answered = responses.select(
-        "_id", key_of(RESPONSES), "user_info", answer_fields("question_number", "answer_text"), *carried
-    )
-    respondents = use_all_cores(answered).select(
-        "_id", KEY, "user_info.name", "user_info.email", country(), user_type(), "answers", *carried
-    )
-    consultations = cores.select(key_of(CORES), consultation_id(), case_question())
-    answers = join_lookup(respondents, consultations, [KEY]).select("*", F.inline("answers"))
-    return answers.select(
+
+def user_fields() -> list[Column | str]:
+    """The fields of a user record, from one answer with its ``respondent_details`` and its core."""
+    return [
         case_answer(F.col("question_number"), F.col("answer_text")).alias("userId"),
         "name",
         "email",
@@ -41,8 +35,15 @@ def user_records(cores: DataFrame, responses: DataFrame, *carried: str) -> DataF
         "consultationId",
         F.col("_id").alias("feedbackId"),
         "userType",
-        *carried,
-    )
+    ]
+
+
+def user_records(cores: DataFrame, responses: DataFrame) -> DataFrame:
+    """One record per answer and matching core. Only the record of the case-id answer has a ``userId``."""
+    respondents = use_all_cores(responses.select("_id", key_of(RESPONSES), *respondent_details()))
+    consultations = cores.select(key_of(CORES), consultation_id(), case_question())
+    joined = join_lookup(respondents, consultations, [KEY], keys_like=response_keys(responses))
+    return joined.select("*", F.inline("answers")).select(*user_fields())
 
 
 def migrate_users(spark: SparkSession, source: str, output: str | None = None, files: int | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from pollferry.functions.lists import present
 from pollferry.functions.respondents import email
 from pollferry.functions.text import fingerprint
 from pollferry.operators.current import distinct_responses
-from pollferry.operators.joins import join_lookup
 from pollferry.operators.ordered import with_successors
 from pollferry.schemas import KEY
 from pollferry.sources.export import Export
@@ -20,20 +19,21 @@ SENDER = [KEY, "email"]
 def find_superseded(responses: DataFrame) -> DataFrame:
     """Each response that the same address followed up in the same consultation, and how many answers changed.
 
-    The order is worked out on ids alone, and answers are then compared for neighbours only.
+    The order is worked out on ids alone. Answers are then compared for neighbours only, and by their fingerprints.
     """
     submissions = distinct_responses(responses, email()).dropna(subset=SENDER)
     ordered = with_successors(submissions, SENDER, "_id", following="next_feedback_id", last="final_feedback_id")
     superseded = materialize(ordered.dropna(subset="next_feedback_id").withColumnRenamed("_id", "feedback_id"))
     both_versions = superseded.withColumn("_id", F.explode(F.array("feedback_id", "next_feedback_id")))
-    answered = responses.select("_id", answer_fields("question_number", "answer_text"))
+    statements = present(F.transform(answer_fields("question_number", "answer_text"), _statement))
+    # Where the ids are few enough to broadcast, Spark applies them at the scan and no other text is hashed.
+    stated = distinct_responses(responses, statements.alias("statements")).join(both_versions, "_id", "left_semi")
 
     def statements_of(version: str) -> Column:
         return F.first(F.when(F.col("_id") == F.col(version), F.col("statements")), ignorenulls=True)
 
     compared = (
-        join_lookup(answered, both_versions, ["_id"])
-        .withColumn("statements", present(F.transform("answers", _statement)))
+        both_versions.join(stated.drop(KEY), "_id")
         .groupBy(*superseded.columns)
         .agg(statements_of("feedback_id").alias("earlier"), statements_of("next_feedback_id").alias("later"))
     )

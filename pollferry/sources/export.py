@@ -28,6 +28,9 @@ LINES_TABLE = "export_lines"
 # A collection's JSON as exported, as a slice writes it and as validation writes it.
 JSON_LAYOUTS = ("{}.json", "{}", "collection_name={}")
 
+# A stream takes a backlog in micro-batches of about this size, so that a crash costs minutes of work and not days.
+BATCH_BYTES_PER_CORE = 2**30
+
 
 def unwrap_id(documents: DataFrame) -> DataFrame:
     """Turn the JSON form of the id, ``{"$oid": ...}``, into plain text."""
@@ -136,7 +139,10 @@ class Export:
         reader = self.spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
         if file_format == "json":
             reader = reader.options(**STRICT_JSON)
-        if files_per_batch is not None:
+        if files_per_batch is None:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+        else:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses a path that is a single file, but follows a pattern that matches one.
         folder, name = escape_glob(path).rsplit("/", 1)

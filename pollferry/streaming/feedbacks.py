@@ -10,6 +10,7 @@ from pollferry.functions.consultations import case_question, consultation_id, ki
 from pollferry.functions.respondents import country, language
 from pollferry.operators.current import current_cores, current_questions, distinct_responses
 from pollferry.operators.joins import join_lookup
+from pollferry.operators.sizing import fits_broadcast
 from pollferry.schemas import KEY, QUESTION_KEY, TEXT, record
 from pollferry.sources.export import Export
 from pollferry.sources.formats import read_parquet, write_parquet
@@ -57,13 +58,24 @@ def stream_feedbacks(
     ):
 
         def store(batch: DataFrame, number: int) -> None:
+            path = batch_folder(records, number)
+            if fits_broadcast(cores) and fits_broadcast(questions):
+                write_parquet(_records(batch, cores, questions), path, replace=True)
+                return
             with cached(batch) as responses:
-                write_parquet(_records(responses, cores, questions), batch_folder(records, number), replace=True)
+                own_cores = _needed_part(cores, responses.select(KEY), child(folder, "lookups", "cores"))
+                own_questions = _needed_part(questions, _answer_keys(responses), child(folder, "lookups", "questions"))
+                write_parquet(_records(responses, own_cores, own_questions), path, replace=True)
 
         run_stream(arrivals, folder, store, every_seconds)
     return read_parquet(spark, records, RECORD).select(*RECORD.names)
 
 
+def _needed_part(lookup: DataFrame, keys: DataFrame, path: str) -> DataFrame:
+    """Store the rows of a large lookup that match one batch's ``keys``. They are often few enough to broadcast."""
+    return write_parquet(lookup.join(keys.distinct(), keys.columns, "left_semi"), path, replace=True)
+
+
 def _records(responses: DataFrame, cores: DataFrame, questions: DataFrame) -> DataFrame:
     """Joined per batch rather than in the stream, where a hot consultation could not be salted."""
     answers = join_lookup(responses, cores, [KEY]).select("*", F.inline("answers")).drop("answers")
@@ -74,6 +86,9 @@ def _records(responses: DataFrame, cores: DataFrame, questions: DataFrame) -> Da
         "userId": case_answer(F.col("question_number"), F.col("answer_text")),
         "originalFilePath": attachment_path(KEY, "nameAttachment"),
     }
-    keys = responses.select(KEY, F.explode("answers.question_number").alias("question_number"))
-    typed = join_lookup(answers, questions, QUESTION_KEY, "left", keys_like=keys)
+    typed = join_lookup(answers, questions, QUESTION_KEY, "left", keys_like=_answer_keys(responses))
     return typed.withColumns(fields).select(*RECORD.names)
+
+
+def _answer_keys(responses: DataFrame) -> DataFrame:
+    return responses.select(KEY, F.explode("answers.question_number").alias("question_number"))

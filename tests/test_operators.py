@@ -115,18 +115,19 @@ class TestSelection:
 
 class TestConnectedComponents:
     @staticmethod
-    def groups(spark, edges: list[tuple[int, int]]) -> set[frozenset[int]]:
-        found = connected_components(spark.createDataFrame(edges, "one bigint, other bigint"))
+    def groups(spark, edges: list[tuple[int, int]], remainder_edges: int = 0) -> set[frozenset[int]]:
+        found = connected_components(spark.createDataFrame(edges, "one bigint, other bigint"), remainder_edges)
         return {frozenset(nodes) for _, nodes in found.groupBy("component").agg(F.collect_list("node")).collect()}
 
-    def test_agrees_with_merging_sets_on_a_random_graph(self, spark):
+    @pytest.mark.parametrize("remainder_edges", [0, 40, 1000])
+    def test_agrees_with_merging_sets_on_a_random_graph(self, spark, remainder_edges):
         generator = random.Random(3)
         edges = [(generator.randrange(400), generator.randrange(400)) for _ in range(230)] + [(1000, 1000)]
         expected = set()
         for edge in edges:
             touched = {group for group in expected if group & set(edge)}
             expected = expected - touched | {frozenset(edge).union(*touched)}
-        assert self.groups(spark, edges) == expected
+        assert self.groups(spark, edges, remainder_edges) == expected
 
     @pytest.mark.parametrize(
         ("edges", "most_passes"),

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pollferry.jobs import JOBS
+from pollferry.operators.current import distinct_responses
+from pollferry.sources import export as export_module
 from pollferry.sources.export import Export
 from pollferry.streaming.activity import stream_daily_responses, stream_submission_bursts
+from pollferry.streaming.feedbacks import stream_feedbacks
 from pollferry.streaming.routing import stream_export_routing
 from pollferry.streaming.totals import stream_live_response_totals
 from tests.awkward import AwkwardExport
@@ -15,8 +18,11 @@ from tests.support import (
     MARCH_2019,
     TABLES,
     add_file,
+    answer,
     assert_matches_sql,
     change,
+    core,
+    object_id,
     response,
     tuples_of,
     write_export,
@@ -73,6 +79,34 @@ def test_responses_may_arrive_as_json(spark, tmp_path):
     assert_matches_sql(JOBS["stream_feedbacks"](spark, write_json_export(tmp_path, parquet)), "stream_feedbacks", parquet)
 
 
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, monkeypatch, tmp_path, output):
+    monkeypatch.setattr(export_module, "BATCH_BYTES_PER_CORE", 1)
+    source = write_export(tmp_path, responses=[response(1)])
+    add_file(source, "responses", [response(1), response(2)])
+    assert tuples_of(stream_daily_responses(spark, source, output), "responses") == [(2,)]
+    assert Path(output, "checkpoint", "commits", "1").exists()
+
+
+def test_copies_of_one_response_are_thinned_out_before_they_meet(spark, configure, tmp_path):
+    configure({"spark.sql.files.openCostInBytes": "1g"})
+    for _ in range(6):
+        add_file(tmp_path, "responses", [response(1)] * 100)
+    arrivals = distinct_responses(Export(spark, str(tmp_path)).stream_responses())
+    writer = arrivals.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "checkpoint"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    dropped = [state.customMetrics["numDroppedDuplicateRows"] for state in query.lastProgress.stateOperators]
+    assert sorted(dropped) == [5, 6 * 99]
+
+
+def test_feedbacks_resume_after_a_batch_in_which_no_core_was_known(spark, tmp_path, output):
+    source = write_export(tmp_path, responses=[response(1, answers=[answer("1")])])
+    assert stream_feedbacks(spark, source, output).collect() == []
+    add_file(source, "cores", [core(1)])
+    add_file(source, "responses", [response(2, answers=[answer("1")])])
+    assert tuples_of(stream_feedbacks(spark, source, output), "feedbackId") == [(object_id(2),)]
+
+
 def test_a_late_response_joins_two_runs_that_exactly_half_an_hour_separated(spark, tmp_path, output):
     def at(*offsets: int) -> list[dict]:
         return [response(offset, second=MARCH_2019 + offset) for offset in offsets]
