@@ -16,6 +16,26 @@ from pollferry.sources.formats import write_json, write_parquet
 REPORT_WRITERS = {"json": write_json, "parquet": write_parquet}
 PREVIEW_ROWS = 20
 
+OPTION_HELP = {
+    "batch_bytes": "the text that one load batch should hold",
+    "camps": "the most camps in a consultation",
+    "consultation_key": "the consultation to copy, instead of the busiest",
+    "every_seconds": "keep running, and look for new files at this interval",
+    "files": "write this many files, instead of one per task",
+    "files_per_batch": "take at most this many new files into a micro-batch",
+    "keep_nulls": "write null fields instead of omitting them",
+    "min_length": "the characters that a wording must have",
+    "min_responses": "the responses that it takes to be reported",
+    "min_share": "the part of all responses that makes a key hot",
+    "per_stratum": "the responses to draw from each stratum",
+    "refinements": "how often responses are moved to their nearest camp",
+    "stages": "a folder in which to keep the joins' stages, to resume from",
+    "targets": "the migrations to run",
+    "top": "the length of each ranking",
+    "topics": "the number of themes to look for",
+    "updates": "the number of mini-batches to learn from",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
@@ -28,9 +48,12 @@ def build_parser() -> argparse.ArgumentParser:
         if _writes_itself(job):
             command.add_argument("output", help="the folder to write to")
         else:
-            command.add_argument("output", nargs="?", help="a new folder for the result; without it, a preview is shown")
+            command.add_argument("output", nargs="?", help="a new folder for the result, instead of a preview")
             command.add_argument("--format", choices=REPORT_WRITERS, default="json", help="default: %(default)s")
         command.add_argument("--show", type=int, metavar="ROWS", help="print the result's schema and this many rows")
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+        )
         for option in _options(job):
             command.add_argument(f"--{option.name.replace('_', '-')}", **_argument_settings(option))
     return parser
@@ -44,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
-    spark = build_session(f"pollferry {arguments.job}")
+    spark = build_session(f"pollferry {arguments.job}", dict(arguments.conf))
     if _writes_itself(job):
         result = job(spark, arguments.source, arguments.output, **options)
     else:
@@ -66,8 +89,20 @@ def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 
 
 def _argument_settings(option: inspect.Parameter) -> dict:
+    meaning = OPTION_HELP[option.name]
     if option.annotation is bool:
-        return {"action": "store_true"}
+        return {"action": "store_true", "help": meaning}
     value_type = next(kind for kind in get_args(option.annotation) or [option.annotation] if kind is not NoneType)
-    settings = {"type": value_type, "default": option.default, "help": "default: %(default)s"}
-    return settings | {"nargs": "+"} if get_origin(option.annotation) is Sequence else settings
+    return {
+        "type": value_type,
+        "nargs": "+" if get_origin(option.annotation) is Sequence else None,
+        "default": option.default,
+        "help": meaning if option.default is None else f"{meaning} (default: %(default)s)",
+    }
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value

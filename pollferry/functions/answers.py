@@ -44,6 +44,12 @@ def numbered_answers(*fields: str) -> Column:
     return present(F.transform(ANSWERS, numbered)).alias("answers")
 
 
+def answered_numbers() -> Column:
+    """The distinct ``numbers`` of the questions that a response answers with more than blanks."""
+    filled = F.filter(answer_fields("question_number", "answer_text"), lambda answer: ~is_blank(answer["answer_text"]))
+    return F.array_distinct(present(filled["question_number"])).alias("numbers")
+
+
 def case_answer(question_number: Column, answer_text: Column) -> Column:
     """An answer's text if it answers its core's ``caseId`` question, else null. Numbers compare as text."""
     return F.when(question_number == F.col("caseId"), answer_text)

@@ -65,3 +65,9 @@ def group_of(question_number: Column, sets: Column | str) -> Column:
 def parent_of(question_number: Column, links: Column | str) -> Column:
     """The smallest number among the questions that this one depends on directly."""
     return F.array_min(F.filter(links, lambda link: link["childId"].cast("string") == question_number)["parentId"])
+
+
+def link_steps() -> Column:
+    """A core's distinct ``steps`` from a question to one that it depends on: the links that name both."""
+    complete = F.filter("links", lambda link: link["childId"].isNotNull() & link["parentId"].isNotNull())
+    return F.array_distinct(complete).alias("steps")

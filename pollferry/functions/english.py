@@ -48,7 +48,8 @@ def content_words(text: Column) -> Column:
 def base_form_guesses(word: Column) -> Column:
     """What a lower-case word may be an inflection of, likeliest first. Most guesses are not words."""
     patterns = [(rf"\A{ending}\z", base) for ending, base in ENDINGS]
-    return present(F.array(*[F.when(word.rlike(whole), F.regexp_replace(word, whole, base)) for whole, base in patterns]))
+    guesses = [F.when(word.rlike(whole), F.regexp_replace(word, whole, base)) for whole, base in patterns]
+    return present(F.array(*guesses))
 
 
 def names(sentence: Column) -> Column:
@@ -58,6 +59,6 @@ def names(sentence: Column) -> Column:
     is a function word. A sentence written all in capitals has no names.
     """
     function_word = rf"(?i:{'|'.join(STOP_WORDS)}|\p{{L}}{{1,2}})"
-    without_opener = F.regexp_replace(sentence, rf"\A\P{{L}}*+(?:{function_word} |{_CAPITALISED}(?! \p{{Lu}}\p{{L}}))", "")
-    runs = F.regexp_extract_all(without_opener, F.lit(CAPITALISED_RUN), 0)
+    opener = rf"\A\P{{L}}*+(?:{function_word} |{_CAPITALISED}(?! \p{{Lu}}\p{{L}}))"
+    runs = F.regexp_extract_all(F.regexp_replace(sentence, opener, ""), F.lit(CAPITALISED_RUN), 0)
     return F.when(sentence.rlike(r"\p{Ll}"), runs).otherwise(F.array())

@@ -9,6 +9,7 @@ from pollferry.plans.audits.profiles import (
     country_payload_audit,
     response_field_profile,
 )
+from pollferry.plans.audits.questionnaires import answers_without_parent, reworded_question_responses
 from pollferry.plans.audits.totals import collection_counts, feedback_total_reconciliation, response_link_counts
 from pollferry.plans.changes.cores import upsert_cores_from_export
 from pollferry.plans.changes.responses import merge_response_changes, refresh_users_after_changes
@@ -27,6 +28,7 @@ from pollferry.plans.exports.loading import (
     load_export_responses,
 )
 from pollferry.plans.exports.quarantine import quarantine_export_lines
+from pollferry.plans.exports.repair import repair_export
 from pollferry.plans.exports.storing import response_json_round_trip, write_answer_table
 from pollferry.plans.learning.missing_labels import learn_missing_sentiment, learn_missing_user_type
 from pollferry.plans.learning.opinion_groups import learn_opinion_groups
@@ -44,7 +46,11 @@ from pollferry.plans.reports.geography import geo_responses_by_country
 from pollferry.plans.reports.keywords import consultation_top_keywords, entity_index, keyword_mentions
 from pollferry.plans.reports.links import question_link_closure
 from pollferry.plans.reports.owners import owner_portfolio
-from pollferry.plans.reports.questions import closed_answer_distribution, question_response_rates
+from pollferry.plans.reports.questions import (
+    closed_answer_distribution,
+    closed_answers_by_user_type,
+    question_response_rates,
+)
 from pollferry.plans.reports.sentiment import sentiment_by_stakeholder
 from pollferry.plans.respondents.identity import respondent_identity_groups, response_case_ids
 from pollferry.plans.respondents.resubmissions import superseded_submissions
@@ -72,6 +78,7 @@ JOBS = {
         load_export_questions,
         load_export_question_stats,
         quarantine_export_lines,
+        repair_export,
         response_json_round_trip,
         write_answer_table,
         question_analytics_documents,
@@ -94,6 +101,8 @@ JOBS = {
         orphan_references,
         repeated_natural_keys,
         question_set_coverage,
+        answers_without_parent,
+        reworded_question_responses,
         consultation_dates_typed,
         out_of_period_responses,
         response_field_profile,
@@ -115,6 +124,7 @@ JOBS = {
         question_link_closure,
         owner_portfolio,
         closed_answer_distribution,
+        closed_answers_by_user_type,
         question_response_rates,
         sentiment_by_stakeholder,
         learn_missing_sentiment,

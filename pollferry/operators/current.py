@@ -47,7 +47,9 @@ def english_answers(responses: DataFrame) -> DataFrame:
 
     Copies are left for the caller to drop, which is cheaper once the text has been used.
     """
-    fields = answer_fields("question_number", "answer_text", "translated_answer", "source_language", "main_sentiment_en")
+    fields = answer_fields(
+        "question_number", "answer_text", "translated_answer", "source_language", "main_sentiment_en"
+    )
     answers = responses.select("_id", key_of(RESPONSES), F.posexplode(fields).alias("index", "answer")).select(
         "_id",
         (F.col("index") + 1).alias("answer_pos"),

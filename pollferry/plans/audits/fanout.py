@@ -14,7 +14,9 @@ from pollferry.sources.export import Export
 
 def forecast_fanout(cores: DataFrame, responses: DataFrame, questions: DataFrame, statistics: DataFrame) -> DataFrame:
     """For each key that has a core, its input rows and the records that each migration will write for it."""
-    response_terms = responses.select(key_of(RESPONSES), F.lit(1).alias("response_rows"), answer_count().alias("answers"))
+    response_terms = responses.select(
+        key_of(RESPONSES), F.lit(1).alias("response_rows"), answer_count().alias("answers")
+    )
     totals = _sum_per_key([*_lookup_terms(cores, questions, statistics), response_terms])
     per_question = F.col("answers") * F.col("question_rows")
     return totals.select(

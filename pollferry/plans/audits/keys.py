@@ -13,8 +13,20 @@ from pollferry.sources.export import Export
 from pollferry.sources.formats import materialize
 
 
+def unknown_keys(cores: DataFrame, per_key: DataFrame) -> DataFrame:
+    """The rows of ``per_key`` whose key no core has.
+
+    Their ``suggested_key`` is the one known key that differs in case or padding only; null if none or several do.
+    """
+    known = cores.select(key_of(CORES)).where(F.col(KEY).isNotNull()).distinct()
+    loose_key = F.lower(F.trim(KEY)).alias("loose_key")
+    spellings = known.groupBy(loose_key).agg(F.when(F.count("*") == 1, F.min(KEY)).alias("suggested_key"))
+    orphans = materialize(per_key.join(known, KEY, "left_anti")).select("*", loose_key)
+    return join_lookup(orphans, spellings, ["loose_key"], "left").select(*per_key.columns, "suggested_key")
+
+
 def find_orphans(cores: DataFrame, responses: DataFrame, questions: DataFrame, statistics: DataFrame) -> DataFrame:
-    """Per collection, the keys that no core has, with the one known key that differs in case or padding only."""
+    """Per collection, the keys that no core has, with their number of documents and the key that was likely meant."""
     used = stack(
         documents.select(F.lit(collection.name).alias("collection_name"), key_of(collection), "_id")
         for collection, documents in ((RESPONSES, responses), (QUESTIONS, questions), (STATISTICS, statistics))
@@ -22,17 +34,12 @@ def find_orphans(cores: DataFrame, responses: DataFrame, questions: DataFrame, s
     per_key = used.groupBy("collection_name", KEY).agg(
         F.count_distinct("_id").alias("documents"), F.min("_id").alias("first_document_id")
     )
-    known = cores.select(key_of(CORES)).where(F.col(KEY).isNotNull()).distinct()
-    loose_key = F.lower(F.trim(KEY)).alias("loose_key")
-    spellings = known.groupBy(loose_key).agg(F.when(F.count("*") == 1, F.min(KEY)).alias("suggested_key"))
-    orphans = materialize(per_key.join(known, KEY, "left_anti")).select("*", loose_key)
-    return join_lookup(orphans, spellings, ["loose_key"], "left").select(*per_key.columns, "suggested_key")
+    return unknown_keys(cores, per_key)
 
 
 def find_repeats(documents: DataFrame, collection: Collection) -> DataFrame:
     """The natural keys that have several rows in a collection, and whether those rows conflict."""
-    has_number = "question_number" in collection.body.names
-    natural_key = [collection.key, "question_number"] if has_number else [collection.key]
+    natural_key = collection.natural_key
     content = F.struct(*[name for name in collection.body.names if name not in natural_key])
     per_document = (
         documents.dropna(subset=natural_key)
@@ -48,7 +55,7 @@ def find_repeats(documents: DataFrame, collection: Collection) -> DataFrame:
     return per_key.where(F.col("row_count") > 1).select(
         F.lit(collection.name).alias("collection_name"),
         key_of(collection),
-        "question_number" if has_number else F.lit(None).cast(TEXT).alias("question_number"),
+        "question_number" if "question_number" in natural_key else F.lit(None).cast(TEXT).alias("question_number"),
         "row_count",
         "documents",
         "newest_id",

@@ -84,7 +84,8 @@ def classify_country_payloads(responses: DataFrame) -> DataFrame:
 
 def answer_size_quantiles(responses: DataFrame) -> DataFrame:
     """Per source language, the exact count, total and maximum of answer sizes in bytes, and sketched quantiles."""
-    with_text = F.filter(answer_fields("source_language", "answer_text"), lambda answer: answer["answer_text"].isNotNull())
+    answers = answer_fields("source_language", "answer_text")
+    with_text = F.filter(answers, lambda answer: answer["answer_text"].isNotNull())
     sizes = F.transform(
         with_text,
         lambda answer: F.struct(

@@ -2,7 +2,7 @@
 WITH responses AS (
     SELECT DISTINCT ON (_id) * FROM user_total_answers
 ), answers AS (
-    SELECT *, unnest(questions_answers_list) AS answer, generate_subscripts(questions_answers_list, 1)::INT AS answer_pos
+    SELECT *, unnest(questions_answers_list) AS answer
     FROM responses
 ), current_cores AS (
     SELECT DISTINCT ON (displayName) * FROM cores WHERE displayName IS NOT NULL ORDER BY _id DESC

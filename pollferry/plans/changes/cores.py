@@ -28,7 +28,8 @@ def upsert_cores(table: KeyedTable, incoming: DataFrame) -> DataFrame:
     stored = table.read_versioned(as_of=version)
     body = F.struct(*CORES.body.names)
     before = table.read(as_of=version - 1).select("_id", body.alias("before"))
-    outcome = F.when(F.col("before").isNull(), "inserted").when(F.col("before") == body, "unchanged").otherwise("updated")
+    earlier = F.col("before")
+    outcome = F.when(earlier.isNull(), "inserted").when(earlier == body, "unchanged").otherwise("updated")
     arrived = stored.where(F.col(VERSION) == version).join(before, "_id", "left").withColumn("outcome", outcome)
     kept = stored.where(F.col(VERSION) < version).withColumn("outcome", F.lit("kept"))
     return stack([kept, arrived]).select(F.col("_id").alias("document_id"), "outcome", *CORES.body.names)

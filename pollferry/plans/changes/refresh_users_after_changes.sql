@@ -16,7 +16,8 @@ WITH responses AS (
     SELECT _id, public_consultation_id, user_info, unnest(questions_answers_list), 1 FROM live_responses
 )
 SELECT CASE WHEN answer.question_number = c.questions_metadata.caseId THEN answer.answer_text END AS userId,
-    user_info.name AS name, user_info.email AS email, (try_cast(user_info.countries AS JSON) ->> '$.country') AS country,
+    user_info.name AS name, user_info.email AS email,
+    (try_cast(user_info.countries AS JSON) ->> '$.country') AS country,
     c.name AS consultationId, a._id AS feedbackId, user_info.ind_type AS userType, sum(sign)::BIGINT AS delta
 FROM answers a
 JOIN cores c ON c.displayName = a.public_consultation_id

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from pollferry.functions.consultations import case_question, consultation_id
-from pollferry.operators.current import distinct_responses, final_changes, key_of, response_keys
+from pollferry.operators.current import distinct_responses, final_changes, key_of
 from pollferry.operators.joins import join_lookup
 from pollferry.operators.selection import stack
 from pollferry.plans.migrations.users import respondent_details, user_fields
@@ -76,9 +76,13 @@ def user_record_deltas(cores: DataFrame, responses: DataFrame, changes: DataFram
     after = final_changes(changes, key_of(RESPONSES), *respondent_details()).where(~F.col("deleted"))
     signed = stack([before.withColumn("sign", F.lit(-1)), after.select(*before.columns, F.lit(1).alias("sign"))])
     consultations = cores.groupBy(key_of(CORES), consultation_id(), case_question()).count()
-    answers = join_lookup(signed, consultations, [KEY], keys_like=response_keys(changes)).select("*", F.inline("answers"))
-    deltas = answers.groupBy(*user_fields()).agg(F.sum(F.col("sign") * F.col("count")).alias("delta"))
-    return deltas.where(F.col("delta") != 0)
+    return (
+        join_lookup(signed, consultations, [KEY])
+        .select("*", F.inline("answers"))
+        .groupBy(*user_fields())
+        .agg(F.sum(F.col("sign") * F.col("count")).alias("delta"))
+        .where(F.col("delta") != 0)
+    )
 
 
 def refresh_users_after_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

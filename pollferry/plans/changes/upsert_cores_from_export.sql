@@ -14,7 +14,8 @@ WITH core_lines AS (
         doc ->> 'feedbackStatus' AS feedbackStatus,
         [o ->> '$' FOR o IN try_cast(doc -> 'owners' AS JSON[])] AS owners,
         [CASE WHEN json_type(l) = 'OBJECT' THEN {
-            'parentId': CASE WHEN json_type(l -> 'parentId') LIKE '%BIGINT' THEN try_cast(l -> 'parentId' AS BIGINT) END,
+            'parentId': CASE WHEN json_type(l -> 'parentId') LIKE '%BIGINT'
+                THEN try_cast(l -> 'parentId' AS BIGINT) END,
             'childId': CASE WHEN json_type(l -> 'childId') LIKE '%BIGINT' THEN try_cast(l -> 'childId' AS BIGINT) END
         } END FOR l IN try_cast(doc -> 'links' AS JSON[])] AS links,
         [CASE WHEN json_type(s) = 'OBJECT' THEN {

@@ -2,7 +2,8 @@
 WITH responses AS (
     SELECT DISTINCT ON (_id) * FROM user_total_answers
 ), answers AS (
-    SELECT *, unnest(questions_answers_list) AS answer, generate_subscripts(questions_answers_list, 1)::INT AS answer_pos
+    SELECT *, unnest(questions_answers_list) AS answer,
+        generate_subscripts(questions_answers_list, 1)::INT AS answer_pos
     FROM responses
 )
 SELECT _id AS feedbackId, answer_pos, answer.nameAttachment AS name, answer.source_language AS language,

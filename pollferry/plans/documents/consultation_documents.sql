@@ -23,7 +23,8 @@ WITH current_cores AS (
     GROUP BY ALL
 ), grouped AS (
     SELECT displayName,
-        list({'id': page."order", 'questions': coalesce(questions, [])} ORDER BY page."order" NULLS LAST, place) AS nested
+        list({'id': page."order", 'questions': coalesce(questions, [])} ORDER BY page."order" NULLS LAST, place)
+            AS nested
     FROM placed_sets LEFT JOIN entries USING (displayName, place)
     WHERE page IS NOT NULL
     GROUP BY ALL

@@ -3,7 +3,8 @@ WITH responses AS (
     SELECT DISTINCT ON (_id) * FROM user_total_answers
 ), sized AS (
     SELECT _id, public_consultation_id AS consultation_key,
-        coalesce(list_sum([strlen(concat(a.answer_text, a.translated_answer)) FOR a IN questions_answers_list]), 0) AS size
+        coalesce(list_sum([strlen(concat(a.answer_text, a.translated_answer)) FOR a IN questions_answers_list]), 0)
+            AS size
     FROM responses
     WHERE public_consultation_id IS NOT NULL
 ), placed AS (

@@ -61,7 +61,7 @@ def load_export_responses(spark: SparkSession, source: str, output: str | None =
 
 def load_export_questions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the raw questions into a typed table, and label each open or closed."""
-    return _load(spark, source, output, QUESTIONS, lambda parsed: _with_document_id(parsed).select("*", question_type()))
+    return _load(spark, source, output, QUESTIONS, _with_question_type)
 
 
 def load_export_question_stats(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -86,6 +86,10 @@ def _with_document_id(documents: DataFrame) -> DataFrame:
     return documents.withColumnRenamed("_id", "document_id")
 
 
+def _with_question_type(questions: DataFrame) -> DataFrame:
+    return _with_document_id(questions).select("*", question_type())
+
+
 def _items(kind: str, elements: Column, details: Callable[[Column], dict[str, Column]]) -> Column:
     """The non-null elements of a list as items of one common type, with nulls for the details they lack."""
 

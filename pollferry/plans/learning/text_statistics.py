@@ -37,11 +37,13 @@ def stale_questions(responses: DataFrame, questions: DataFrame, statistics: Data
         .groupBy(*QUESTION_KEY)
         .agg(F.max(second).alias("answered_at"))
     )
-    reason = F.when(F.col("analysed_at").isNull(), "missing").when(F.col("answered_at") > F.col("analysed_at"), "outdated")
+    analysed_at = F.col("analysed_at")
+    reason = F.when(analysed_at.isNull(), "missing").when(F.col("answered_at") > analysed_at, "outdated")
+    as_of = F.greatest("asked_at", "answered_at")
     return (
         asked.join(analysed, list(QUESTION_KEY), "left")
         .join(answered, list(QUESTION_KEY), "left")
-        .select(*QUESTION_KEY, "question_text", reason.alias("reason"), F.greatest("asked_at", "answered_at").alias("as_of"))
+        .select(*QUESTION_KEY, "question_text", reason.alias("reason"), as_of.alias("as_of"))
         .where(F.col("reason").isNotNull())
     )
 
@@ -91,10 +93,14 @@ def rebuild_question_text_stats(spark: SparkSession, source: str, output: str |
 def _distinct_sentences(answers: DataFrame) -> DataFrame:
     """Each sentence of a question's answers once, with its ``copies`` and whether it opens or closes an answer."""
     placed = answers.withColumn("sentences", sentences(F.col("text"))).select(
-        *QUESTION_KEY, (F.array_size("sentences") - 1).alias("last"), F.posexplode("sentences").alias("place", "sentence")
+        *QUESTION_KEY,
+        (F.array_size("sentences") - 1).alias("last"),
+        F.posexplode("sentences").alias("place", "sentence"),
     )
     at_edge = (F.col("place") == 0) | (F.col("place") == F.col("last"))
-    return placed.groupBy(*QUESTION_KEY, "sentence").agg(F.count("*").alias("copies"), F.bool_or(at_edge).alias("at_edge"))
+    return placed.groupBy(*QUESTION_KEY, "sentence").agg(
+        F.count("*").alias("copies"), F.bool_or(at_edge).alias("at_edge")
+    )
 
 
 def _keywords(stated: DataFrame) -> DataFrame:
@@ -144,7 +150,8 @@ def _summaries(stated: DataFrame, questions: DataFrame) -> DataFrame:
         .withColumn("words", words(F.col("sentence")))
         .select(*QUESTION_KEY, "sentence", (word_score + F.when(F.col("at_edge"), 0.5).otherwise(0)).alias("score"))
     )
-    return top_list(scored, QUESTION_KEY, [F.desc("score"), "sentence"], SUMMARY_SENTENCES, F.col("sentence"), "summary")
+    best_first = [F.desc("score"), "sentence"]
+    return top_list(scored, QUESTION_KEY, best_first, SUMMARY_SENTENCES, F.col("sentence"), "summary")
 
 
 def _entities(stated: DataFrame, statistics: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def analytics_records(cores: DataFrame, responses: DataFrame, questions: DataFra
 def migrate_analytics(
     spark: SparkSession, source: str, output: str | None = None, files: int | None = None
 ) -> DataFrame:
-    """Migrate answer sentiment and text statistics into analytics records, as JSON lines. Fails if ``output`` exists."""
+    """Migrate sentiment and text statistics into analytics records, as JSON lines. Fails if ``output`` exists."""
     export = Export(spark, source)
     records = analytics_records(export.cores, export.responses, export.questions, export.statistics)
     return write_json(records, output_path(spark, source, output), files=files)

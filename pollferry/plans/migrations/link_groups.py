@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from pollferry.functions.consultations import case_question, consultation_id
 from pollferry.sources.export import Export
+from pollferry.sources.formats import write_json
+from pollferry.sources.storage import child, output_path
 
 
 def link_lists(cores: DataFrame) -> DataFrame:
@@ -38,11 +40,22 @@ def link_groups(cores: DataFrame) -> DataFrame:
     return unnest_link_lists(link_lists(cores))
 
 
-def consultation_link_groups(spark: SparkSession, source: str) -> DataFrame:
-    """List every consultation's groups and linked questions."""
-    return link_groups(Export(spark, source).cores)
+def linked_only(groups: DataFrame) -> DataFrame:
+    """Those link groups that name a linked question."""
+    return groups.where(F.col("linkedQuestionId").isNotNull())
+
+
+def consultation_link_groups(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """List every consultation's groups and linked questions, as JSON lines.
+
+    Replaces ``output/all`` with all rows, which it returns, and ``output/linked`` with those that name a question.
+    """
+    folder = output_path(spark, source, output)
+    groups = link_groups(Export(spark, source).cores)
+    write_json(linked_only(groups), child(folder, "linked"), replace=True)
+    return write_json(groups, child(folder, "all"), replace=True)
 
 
 def linked_question_groups(spark: SparkSession, source: str) -> DataFrame:
-    """List only those rows of ``consultation_link_groups`` that name a linked question."""
-    return consultation_link_groups(spark, source).where(F.col("linkedQuestionId").isNotNull())
+    """List only those groups that have a linked question, to look at the links before a feedback migration."""
+    return linked_only(link_groups(Export(spark, source).cores))

@@ -22,7 +22,8 @@ log = logging.getLogger(__name__)
 
 def respondent_details() -> list[Column | str]:
     """What a user record takes from a response, apart from its id and key."""
-    return ["user_info.name", "user_info.email", country(), user_type(), answer_fields("question_number", "answer_text")]
+    answers = answer_fields("question_number", "answer_text")
+    return ["user_info.name", "user_info.email", country(), user_type(), answers]
 
 
 def user_fields() -> list[Column | str]:

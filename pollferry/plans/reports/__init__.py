@@ -1 +1,4 @@
-"""What the consultations found and who ran them. Each response counts once, and only the newest of each other document."""
+"""What the consultations found and who ran them.
+
+Each response counts once, and only the newest version of each other document.
+"""

@@ -6,7 +6,8 @@ WITH current_statistics AS (
     ORDER BY _id DESC
 ), mentioned AS (
     SELECT public_consultation_id AS consultation_key, e.type AS entity_type, e.text AS entity_text, e.score,
-        row_number() OVER (PARTITION BY public_consultation_id, e.type, e.text ORDER BY e.score DESC NULLS LAST) AS place
+        row_number() OVER (PARTITION BY public_consultation_id, e.type, e.text ORDER BY e.score DESC NULLS LAST)
+            AS place
     FROM current_statistics, unnest(total_answers.main_entities_en) AS listed(e)
     WHERE e.text IS NOT NULL
 )

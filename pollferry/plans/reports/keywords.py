@@ -53,7 +53,9 @@ def index_entities(statistics: DataFrame, top: int) -> DataFrame:
     )
     standing = [F.desc_nulls_last("best_score"), KEY]
     leaders = top_list(per_consultation, ["entity"], standing, top, F.col(KEY), "top_consultations")
-    return totals.join(leaders, "entity").select("entity.*", "mentions", "consultations", "mean_score", "top_consultations")
+    return totals.join(leaders, "entity").select(
+        "entity.*", "mentions", "consultations", "mean_score", "top_consultations"
+    )
 
 
 def count_mentions(responses: DataFrame, statistics: DataFrame) -> DataFrame:

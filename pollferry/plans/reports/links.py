@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollferry.functions.consultations import link_steps
 from pollferry.operators.current import current_cores
 from pollferry.operators.sizing import shuffle_partitions
 from pollferry.schemas import KEY
@@ -38,7 +39,8 @@ def link_closure(cores: DataFrame) -> DataFrame:
             distances, frontier, steps = {}, {question}, 0
             while frontier:
                 steps += 1
-                frontier = {parent for child in frontier for parent in parents.get(child, ()) if parent not in distances}
+                reached = (parent for child in frontier for parent in parents.get(child, ()))
+                frontier = {parent for parent in reached if parent not in distances}
                 distances.update(dict.fromkeys(frontier, steps))
             return distances
 
@@ -57,9 +59,8 @@ def link_closure(cores: DataFrame) -> DataFrame:
         while chunk := list(islice(pending, ROWS_PER_BATCH)):
             yield pd.DataFrame(chunk, columns=list(CLOSURE_COLUMNS))
 
-    steps = F.filter("links", lambda link: link["childId"].isNotNull() & link["parentId"].isNotNull())
     linked = (
-        current_cores(cores, steps.alias("steps"))
+        current_cores(cores, link_steps())
         .where(F.array_size("steps") > 0)
         .withColumn("questions", F.array_distinct("steps.childId"))
     )

@@ -1,9 +1,9 @@
 """How each question was answered."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pollferry.functions.answers import answer_fields
+from pollferry.functions.answers import answer_fields, answered_numbers
 from pollferry.functions.consultations import is_open_question
 from pollferry.functions.text import folded, is_blank
 from pollferry.operators.current import answer_keys, current_questions, distinct_responses, key_of
@@ -15,13 +15,16 @@ from pollferry.sources.formats import materialize
 PLAIN_NUMBER = r"\A[1-9][0-9]{0,8}\z"
 
 
-def closed_choices(responses: DataFrame, questions: DataFrame) -> DataFrame:
-    """One row per delivered answer to a closed question, with its text folded to a ``choice``; blanks are left out."""
+def closed_choices(responses: DataFrame, questions: DataFrame, *columns: Column) -> DataFrame:
+    """Each delivered answer to a closed question that is not blank, with its text folded to a ``choice``.
+
+    It comes with the ``_id`` and the ``columns`` of its response.
+    """
     closed = current_questions(questions, "is_open").where(~is_open_question()).select(*QUESTION_KEY)
-    answers = responses.select("_id", key_of(RESPONSES), F.inline(answer_fields("question_number", "answer_text")))
-    filled = answers.where(~is_blank(F.col("answer_text")))
+    answers = F.inline(answer_fields("question_number", "answer_text"))
+    filled = responses.select("_id", key_of(RESPONSES), *columns, answers).where(~is_blank(F.col("answer_text")))
     chosen = join_lookup(filled, closed, QUESTION_KEY, keys_like=answer_keys(responses))
-    return chosen.select("_id", *QUESTION_KEY, folded(F.col("answer_text")).alias("choice"))
+    return chosen.withColumn("choice", folded(F.col("answer_text"))).drop("answer_text")
 
 
 def choice_distribution(responses: DataFrame, questions: DataFrame) -> DataFrame:
@@ -30,14 +33,7 @@ def choice_distribution(responses: DataFrame, questions: DataFrame) -> DataFrame
     A "closed" question can have as many choices as responses, so ranks come from the question's distinct
     counts, of which there are at most about the square root of that.
     """
-    per_response = closed_choices(responses, questions).groupBy("_id", *QUESTION_KEY)
-    # A response has exactly one first choice, so first choices add up to the question's respondents.
-    tally = materialize(
-        per_response.agg(F.collect_set("choice").alias("choices"))
-        .select(*QUESTION_KEY, F.posexplode(F.sort_array("choices")).alias("place", "choice"))
-        .groupBy(*QUESTION_KEY, "choice")
-        .agg(F.count("*").alias("responses"), F.count_if(F.col("place") == 0).alias("first_choices"))
-    )
+    tally = _tally(closed_choices(responses, questions))
     level = [*QUESTION_KEY, "responses"]
     question = Window.partitionBy(*QUESTION_KEY)
     higher = question.orderBy(F.desc("responses")).rowsBetween(Window.unboundedPreceding, -1)
@@ -53,13 +49,25 @@ def choice_distribution(responses: DataFrame, questions: DataFrame) -> DataFrame
     return join_lookup(tally, standings, level).select(*QUESTION_KEY, "choice", "responses", "share", "choice_rank")
 
 
+def choices_per_user_type(responses: DataFrame, questions: DataFrame) -> DataFrame:
+    """For each closed question, user type and choice, the responses that gave it and their share of that type."""
+    # Inside a struct, a null user type compares equal in the join below.
+    stakeholder = F.struct(F.col("user_info.ind_type").alias("user_type")).alias("stakeholder")
+    tally = _tally(closed_choices(responses, questions, stakeholder))
+    panel = [*QUESTION_KEY, "stakeholder"]
+    turnout = tally.groupBy(*panel).agg(F.sum("first_choices").alias("respondents"))
+    share = (F.col("responses") / F.col("respondents")).alias("share")
+    return join_lookup(tally, turnout, panel).select(
+        *QUESTION_KEY, "stakeholder.user_type", "choice", "responses", "respondents", share
+    )
+
+
 def response_rates(responses: DataFrame, questions: DataFrame) -> DataFrame:
     """For each plainly numbered question, how many responses answered it and for how many it was the last."""
     number = F.col("question_number")
     asked = questions.select(key_of(QUESTIONS), number).where(F.col(KEY).isNotNull() & number.rlike(PLAIN_NUMBER))
     asked = asked.distinct()
-    filled = F.filter(answer_fields("question_number", "answer_text"), lambda answer: ~is_blank(answer["answer_text"]))
-    given = distinct_responses(responses, F.array_distinct(filled["question_number"]).alias("numbers")).select(
+    given = distinct_responses(responses, answered_numbers()).select(
         "_id", KEY, F.explode("numbers").alias("question_number")
     )
     position = number.try_cast("int")
@@ -85,7 +93,28 @@ def closed_answer_distribution(spark: SparkSession, source: str) -> DataFrame:
     return choice_distribution(export.responses, export.questions)
 
 
+def closed_answers_by_user_type(spark: SparkSession, source: str) -> DataFrame:
+    """Tally the choices for every closed question per user type, to show where stakeholder groups disagree."""
+    export = Export(spark, source)
+    return choices_per_user_type(export.responses, export.questions)
+
+
 def question_response_rates(spark: SparkSession, source: str) -> DataFrame:
     """Show for each question how many respondents answered it and how many stopped there."""
     export = Export(spark, source)
     return response_rates(export.responses, export.questions)
+
+
+def _tally(choices: DataFrame) -> DataFrame:
+    """Count the distinct ``responses`` behind each combination of the other columns of ``closed_choices``.
+
+    A response has exactly one first choice for a question, so ``first_choices`` add up to its respondents.
+    """
+    groups = choices.drop("_id", "choice").columns
+    return materialize(
+        choices.groupBy("_id", *groups)
+        .agg(F.collect_set("choice").alias("choices"))
+        .select(*groups, F.posexplode(F.sort_array("choices")).alias("place", "choice"))
+        .groupBy(*groups, "choice")
+        .agg(F.count("*").alias("responses"), F.count_if(F.col("place") == 0).alias("first_choices"))
+    )

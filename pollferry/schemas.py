@@ -30,10 +30,15 @@ def record(**fields: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Collection:
-    """A collection of the source store: its name, its consultation key field and its fields other than ``_id``."""
+    """A collection of the source store.
+
+    ``key`` is the field that names the consultation. Documents that are equal in ``natural_key`` are versions of
+    one another. ``body`` has all fields but ``_id``.
+    """
 
     name: str
     key: str
+    natural_key: tuple[str, ...]
     body: StructType
 
     @property
@@ -50,6 +55,7 @@ class Collection:
 CORES = Collection(
     name="cores",
     key="displayName",
+    natural_key=("displayName",),
     body=record(
         displayName=TEXT,
         name=TEXT,
@@ -84,6 +90,7 @@ ANSWER = record(
 RESPONSES = Collection(
     name="user_total_answers",
     key="public_consultation_id",
+    natural_key=("_id",),
     body=record(
         public_consultation_id=TEXT,
         open_answers_language=TEXT,
@@ -95,12 +102,14 @@ RESPONSES = Collection(
 QUESTIONS = Collection(
     name="public_consultations",
     key="public_consultation_id",
+    natural_key=("public_consultation_id", "question_number"),
     body=record(public_consultation_id=TEXT, question_number=TEXT, question_text=TEXT, is_open=TEXT),
 )
 
 STATISTICS = Collection(
     name="question_total_answers",
     key="public_consultation_id",
+    natural_key=("public_consultation_id", "question_number"),
     body=record(
         public_consultation_id=TEXT,
         question_number=TEXT,

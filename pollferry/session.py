@@ -14,8 +14,12 @@ PREFERRED_SETTINGS = {
 
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and ``spark.checkpoint.dir`` are the deployment's to set."""
-    spark = SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
+    """Start or join a session. Master, memory and ``spark.checkpoint.dir`` are the deployment's to set.
+
+    Spark's web page stays off unless ``settings`` turn it on.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    spark = builder.config(map=settings or {}).getOrCreate()
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

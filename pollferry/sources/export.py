@@ -78,16 +78,20 @@ class Export:
     @property
     def changes(self) -> DataFrame:
         """One row per delivered entry of the responses' change log."""
-        return read_parquet(self.spark, self._table(CHANGES_TABLE), RESPONSE_CHANGES)
+        return read_parquet(self.spark, self.table_path(CHANGES_TABLE), RESPONSE_CHANGES)
+
+    def table_path(self, name: str) -> str:
+        """Where the export keeps the Parquet table ``name``."""
+        return child(self.root, f"{name}.parquet")
 
     def has_table(self, name: str) -> bool:
         """Whether the export holds ``name`` as Parquet."""
-        return exists(self.spark, self._table(name))
+        return exists(self.spark, self.table_path(name))
 
     def read(self, collection: Collection) -> DataFrame:
         """A collection's documents at their declared types."""
         if self.has_table(collection.name):
-            return read_parquet(self.spark, self._table(collection.name), collection.schema)
+            return read_parquet(self.spark, self.table_path(collection.name), collection.schema)
         documents = read_json(self.spark, self._json(collection), collection.json_schema)
         return unwrap_id(documents).select(*collection.schema.names)
 
@@ -98,7 +102,7 @@ class Export:
         Giving those a ``line_id`` takes a copy, which a job that needs none avoids with ``numbered=False``.
         """
         if self.has_table(LINES_TABLE):
-            table = read_parquet(self.spark, self._table(LINES_TABLE), EXPORT_LINES)
+            table = read_parquet(self.spark, self.table_path(LINES_TABLE), EXPORT_LINES)
             return table if collection is None else table.where(F.col("collection_name") == collection.name)
         lines = stack(map(self.file_lines, COLLECTIONS if collection is None else [collection]))
         return number_lines(lines) if numbered else lines
@@ -111,20 +115,17 @@ class Export:
     def stream_responses(self, files_per_batch: int | None = None) -> DataFrame:
         """The responses as a stream of arriving files."""
         if self.has_table(RESPONSES.name):
-            return self._stream(self._table(RESPONSES.name), "parquet", RESPONSES.schema, files_per_batch)
+            return self._stream(self.table_path(RESPONSES.name), "parquet", RESPONSES.schema, files_per_batch)
         documents = self._stream(self._json(RESPONSES), "json", RESPONSES.json_schema, files_per_batch)
         return unwrap_id(documents)
 
     def stream_changes(self, files_per_batch: int | None = None) -> DataFrame:
         """The change log as a stream of arriving files."""
-        return self._stream(self._table(CHANGES_TABLE), "parquet", RESPONSE_CHANGES, files_per_batch)
+        return self._stream(self.table_path(CHANGES_TABLE), "parquet", RESPONSE_CHANGES, files_per_batch)
 
     def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
         """The table of unparsed lines as a stream of arriving files."""
-        return self._stream(self._table(LINES_TABLE), "parquet", EXPORT_LINES, files_per_batch)
-
-    def _table(self, name: str) -> str:
-        return child(self.root, f"{name}.parquet")
+        return self._stream(self.table_path(LINES_TABLE), "parquet", EXPORT_LINES, files_per_batch)
 
     def _json(self, collection: Collection) -> str:
         for layout in JSON_LAYOUTS:

@@ -29,4 +29,5 @@ def number_lines(lines: DataFrame) -> DataFrame:
     blocks = stored.groupBy("block").agg(F.min("position").alias("start"), F.count("*").alias("length"))
     placed = with_total_before(blocks, [], "block", "length", name="lines_before")
     line_id = F.col("lines_before") + (F.col("position") - F.col("start")) + 1
-    return join_lookup(stored, placed, ["block"]).select(line_id.alias("line_id"), *lines.drop("block", "position").columns)
+    located = join_lookup(stored, placed, ["block"])
+    return located.select(line_id.alias("line_id"), *lines.drop("block", "position").columns)

@@ -191,7 +191,8 @@ class AwkwardExport:
         return lines
 
     def line(self, document: dict) -> str:
-        text = as_json({**self.drifted(document), "extra": {"a": [[1, 2.0], None]}}, ensure_ascii=self.random.random() < 0.5)
+        members = {**self.drifted(document), "extra": {"a": [[1, 2.0], None]}}
+        text = as_json(members, ensure_ascii=self.random.random() < 0.5)
         damaged = [text[: len(text) // 2], f"[{text}]", f"{text},", f"  {text} ", text.replace('"_id"', '"_ID"')]
         return self.random.choice(damaged) if self.random.random() < 0.2 else text
 

@@ -52,7 +52,8 @@ def response(serial: int, key: str | None = "k", answers: list | None = None, se
 
 
 def question(serial: int, number: str | None, key: str | None = "k", is_open: str | None = "true", **fields) -> dict:
-    return {"_id": object_id(serial), "public_consultation_id": key, "question_number": number, "is_open": is_open, **fields}
+    identity = {"_id": object_id(serial), "public_consultation_id": key, "question_number": number}
+    return {**identity, "is_open": is_open, **fields}
 
 
 def analysis(serial: int, number: str | None, key: str | None = "k", second: int = MARCH_2019, **lists) -> dict:

@@ -23,7 +23,11 @@ from tests.support import (
 class TestCoreUpsert:
     @pytest.fixture
     def source(self, tmp_path) -> str:
-        stored = [core(1, "kept"), core(2, "same", owners=["a", None]), core(3, "reordered", owners=["a", "b"], title="t")]
+        stored = [
+            core(1, "kept"),
+            core(2, "same", owners=["a", None]),
+            core(3, "reordered", owners=["a", "b"], title="t"),
+        ]
         incoming = [stored[1], core(3, "reordered", owners=["b", "a"]), core(4, "draft"), core(4, "new")]
         return write_export(tmp_path, cores=stored * 2, lines=lines_of("cores", map(as_json, incoming)))
 

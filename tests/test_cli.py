@@ -11,7 +11,8 @@ from tests.support import add_file, answer, core, data_files, response, write_ex
 @pytest.fixture
 def source(spark, configure, tmp_path) -> str:
     configure(PREFERRED_SETTINGS)
-    return write_export(tmp_path, cores=[core(1)], responses=[response(serial, answers=[answer("1")]) for serial in (2, 3)])
+    responses = [response(serial, answers=[answer("1")]) for serial in (2, 3)]
+    return write_export(tmp_path, cores=[core(1)], responses=responses)
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -31,9 +32,10 @@ def test_options_take_the_types_of_the_jobs_parameters():
     assert (round_trip["files"], round_trip["keep_nulls"]) == (2, True)
 
 
-def test_a_job_that_writes_needs_an_output():
+@pytest.mark.parametrize("command", ["migrate_users in", "migrate_users in out --conf spark.master"])
+def test_a_missing_output_or_value_is_refused(command):
     with pytest.raises(SystemExit, match="2"):
-        build_parser().parse_args(["migrate_users", "in"])
+        build_parser().parse_args(command.split())
 
 
 def test_runs_a_migration_and_previews_it(source, output, capsys):
@@ -42,11 +44,20 @@ def test_runs_a_migration_and_previews_it(source, output, capsys):
     assert capsys.readouterr().out.count("pc_k") == 2
 
 
+def test_spark_settings_reach_the_job(configure, source, output):
+    compress = "mapreduce.output.fileoutputformat.compress"
+    settings = {compress: "true", f"{compress}.codec": "org.apache.hadoop.io.compress.GzipCodec"}
+    configure(settings | {compress: "false"})
+    main(["migrate_users", source, output, "--files", "1", *[f"--conf={name}={settings[name]}" for name in settings]])
+    assert [path.name.endswith(".json.gz") for path in data_files(output)] == [True]
+
+
 def test_a_report_is_shown_or_saved(source, output, capsys):
     main(["approx_hot_consultations", source])
     assert "|-- estimated_rows: long" in capsys.readouterr().out
     main(["approx_hot_consultations", source, output])
-    assert list(map(json.loads, written_lines(output))) == [{"consultation_key": "k", "estimated_rows": 2, "total_rows": 2}]
+    saved = list(map(json.loads, written_lines(output)))
+    assert saved == [{"consultation_key": "k", "estimated_rows": 2, "total_rows": 2}]
 
 
 def test_a_stream_resumes_with_its_state_kept_off_the_heap(source, output, capsys):

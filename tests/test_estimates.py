@@ -19,7 +19,9 @@ def responses() -> list[dict]:
     plain = [
         response(
             10_000 + serial,
-            answers=[answer("1", "é" * int(generator.lognormvariate(3, 1.2)), source_language=generator.choice(["en", None]))],
+            answers=[
+                answer("1", "é" * int(generator.lognormvariate(3, 1.2)), source_language=generator.choice(["en", None]))
+            ],
             second=MARCH_2019 + generator.randrange(400 * 86_400),
             email=generator.choice(["u{}@example.org", " U{}@example.org"]).format(generator.randrange(40_000)),
         )

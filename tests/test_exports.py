@@ -9,8 +9,10 @@ from pollferry.jobs import JOBS
 from pollferry.plans.exports.discovery import infer_export_schema
 from pollferry.plans.exports.loading import load_export_cores, load_export_responses
 from pollferry.plans.exports.quarantine import quarantine_export_lines
+from pollferry.plans.exports.repair import repair_export
 from pollferry.plans.exports.storing import response_json_round_trip, write_answer_table
 from pollferry.plans.migrations.users import migrate_users_from_export
+from pollferry.schemas import COLLECTIONS
 from pollferry.sources.export import Export
 from tests.awkward import AwkwardExport
 from tests.support import (
@@ -46,7 +48,8 @@ class TestLoading:
             "NAME": "ignored",
             "units": False,
         }
-        (row,) = rows_of(load_export_cores(spark, write_export(tmp_path, lines=lines_of("cores", [json.dumps(document)]))))
+        source = write_export(tmp_path, lines=lines_of("cores", [json.dumps(document)]))
+        (row,) = rows_of(load_export_cores(spark, source))
         assert {name: value for name, value in row.items() if value is not None} == {
             "line_id": 1,
             "sets": [{"order": None, "questions": [1, *[None] * 5, 5]}, None, {"order": None, "questions": None}],
@@ -56,7 +59,8 @@ class TestLoading:
         }
 
     def test_only_json_numbers_are_scores(self, spark, tmp_path):
-        answers = [{"main_sentiment_en": {"score": score, "type": "kept"}} for score in (1, -0.5, "0.5", "NaN", [1], True)]
+        scores = (1, -0.5, "0.5", "NaN", [1], True)
+        answers = [{"main_sentiment_en": {"score": score, "type": "kept"}} for score in scores]
         lines = lines_of("user_total_answers", [json.dumps({"questions_answers_list": answers})])
         loaded = load_export_responses(spark, write_export(tmp_path, lines=lines))
         (sentiments,) = loaded.select("questions_answers_list.main_sentiment_en").first()
@@ -91,7 +95,8 @@ class TestQuarantine:
             (as_json(core(1, key="edited")), "repeat"),
         ]
         same_id_elsewhere = as_json(response(1))
-        lines = lines_of("cores", [text for text, _ in verdicts]) + lines_of("user_total_answers", [same_id_elsewhere], 99)
+        lines = lines_of("cores", [text for text, _ in verdicts])
+        lines += lines_of("user_total_answers", [same_id_elsewhere], 99)
         rejected = quarantine_export_lines(spark, write_export(tmp_path, lines=lines), output)
 
         assert dict(tuples_of(rejected, "line_text", "reason")) == {text: reason for text, reason in verdicts if reason}
@@ -113,6 +118,30 @@ class TestQuarantine:
         assert tuples_of(Export(spark, f"{output}/accepted").responses) == tuples_of(expected)
 
 
+class TestRepair:
+    def test_the_migration_then_keeps_a_misspelt_response_and_doubles_none(self, spark, tmp_path, output):
+        cores = [core(1, "Memo", name="old"), core(2, "Memo", name="new"), core(3, "Note"), core(4, "NOTE")]
+        responses = [response(serial, key, [answer("1")]) for serial, key in enumerate(["Memo", " memo", "note"])]
+        listing = repair_export(spark, write_export(tmp_path, cores=cores, responses=responses * 2), output)
+        assert tuples_of(listing.dropna(), "document_id", "original_key") == [(object_id(1), " memo")]
+        migrated = tuples_of(JOBS["migrate_users"](spark, output), "feedbackId", "consultationId")
+        assert migrated == [(object_id(0), "new"), (object_id(1), "new")]
+
+    def test_leaves_nothing_for_the_audits_or_a_second_repair(self, spark, awkward, output):
+        listing = repair_export(spark, awkward, output)
+        assert JOBS["repeated_natural_keys"](spark, output).isEmpty()
+        assert JOBS["orphan_references"](spark, output).dropna(subset="suggested_key").isEmpty()
+        again = repair_export(spark, output)
+        assert tuples_of(again.drop("original_key")) == tuples_of(listing.drop("original_key"))
+        assert again.dropna(subset="original_key").isEmpty()
+
+    def test_changes_no_field_but_the_key(self, spark, awkward, output):
+        repair_export(spark, awkward, output)
+        for collection in COLLECTIONS:
+            kept, exported = (Export(spark, root).read(collection).drop(collection.key) for root in (output, awkward))
+            assert kept.exceptAll(exported).isEmpty()
+
+
 def test_discovery_goes_to_any_depth_and_reads_numbers_as_written(spark, tmp_path):
     deep = '{"d":' * 60 + "true" + "}" * 60
     texts = ['{"a": [1, 1.0, 1e2, -0, null], "b": "{\\"c\\": 1}"}', '{"a": [7], "b": null, "\\ud83d": {}}', deep, "[1]"]
@@ -142,10 +171,12 @@ class TestStoring:
 
     def test_the_answer_table_has_a_folder_per_month_and_is_replaced(self, spark, awkward, tmp_path, output):
         write_answer_table(spark, awkward, output)
-        responses = [response(1, answers=[None, answer("1")], second=MARCH_2019 - 1), response(2, answers=[answer("1")])]
+        in_february = response(1, answers=[None, answer("1")], second=MARCH_2019 - 1)
+        responses = [in_february, response(2, answers=[answer("1")])]
         stored = write_answer_table(spark, write_export(tmp_path, responses=responses), output)
         assert tuples_of(stored, "submitted_month", "answer_pos") == [("2019-02", 2), ("2019-03", 1)]
-        assert [path.parent.name for path in data_files(output)] == ["submitted_month=2019-02", "submitted_month=2019-03"]
+        folders = [path.parent.name for path in data_files(output)]
+        assert folders == ["submitted_month=2019-02", "submitted_month=2019-03"]
 
     @pytest.mark.parametrize(
         "job",

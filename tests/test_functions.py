@@ -40,7 +40,8 @@ def json_kind(text: str) -> type | None:
 def test_json_validation_agrees_with_a_strict_parser_on_damaged_texts(evaluate):
     sound = '{"a": [1, -2.5e3, "x\\n\\u00e9", true, null], "b": {"c": "}"}, "a": {}}'
     generator = random.Random(0)
-    texts = {sound, "", " ", "1", "1,2", "1 2", "NaN", '{"a":Infinity}', "{'a':1}", '{"a":1}]', "{},{}", '"x"', "[]", "01"}
+    texts = {sound, "", " ", "1", "1,2", "1 2", "NaN", '{"a":Infinity}', "{'a':1}"}
+    texts |= {'{"a":1}]', "{},{}", '"x"', "[]", "01"}
     for _ in range(3000):
         start = generator.randrange(len(sound) + 1)
         inserted = "".join(generator.choices('{}[],:"\\ \t0e-x', k=generator.randrange(3)))

@@ -77,7 +77,8 @@ class TestSentiment:
 
     @pytest.mark.parametrize(("serial", "expected"), [(0, None), (3, "neutral")])
     def test_with_one_label_or_none_to_learn(self, spark, tmp_path, serial, expected):
-        source = write_export(tmp_path, responses=[response(serial, answers=[english("?", "neutral"), english("word")])])
+        answers = [english("?", "neutral"), english("word")]
+        source = write_export(tmp_path, responses=[response(serial, answers=answers)])
         assert tuples_of(learn_missing_sentiment(spark, source), "predicted") == [(expected,)] * 2
 
 
@@ -122,7 +123,8 @@ class TestOpinionGroups:
 
     def test_distances_are_exact_and_well_below_those_of_one_camp(self, spark, data_dir):
         source = str(data_dir / "sf0.01")
-        chosen = {row["_id"]: frozenset(map(tuple, row["choices"])) for row in run_sql(self.CHOICES, source).to_pylist()}
+        voters = run_sql(self.CHOICES, source).to_pylist()
+        chosen = {voter["_id"]: frozenset(map(tuple, voter["choices"])) for voter in voters}
         rows = learn_opinion_groups(spark, source).collect()
         assert sorted((row.feedback_id, row.choices) for row in rows) == sorted(zip(chosen, map(len, chosen.values())))
 
@@ -141,15 +143,17 @@ class TestOpinionGroups:
 
     def test_finds_planted_camps_and_skips_small_consultations(self, spark, tmp_path):
         def voter(serial: int, key: str, stance: str) -> dict:
-            return response(serial, key, [answer("1", stance), answer("2", f" {stance.upper()}"), answer("3", str(serial))])
+            answers = [answer("1", stance), answer("2", f" {stance.upper()}"), answer("3", str(serial))]
+            return response(serial, key, answers)
 
         responses = [voter(serial, "k", "yes" if serial < 7 else "no") for serial in range(10)]
         responses += [voter(serial, "small", "yes") for serial in range(20, 29)] * 2
         questions = [
-            question(serial, number, key, is_open)
-            for serial, (key, number, is_open) in enumerate(
-                [("k", "1", "false"), ("k", "2", None), ("k", "3", "false"), ("k", "3", "true"), ("small", "1", "false")]
-            )
+            question(0, "1", is_open="false"),
+            question(1, "2", is_open=None),
+            question(2, "3", is_open="false"),
+            question(3, "3", is_open="true"),
+            question(4, "1", "small", is_open="false"),
         ]
         result = learn_opinion_groups(spark, write_export(tmp_path, responses=responses, questions=questions))
         found = Counter(tuples_of(result, "consultation_key", "choices", "camp", "squared_distance"))
@@ -188,7 +192,8 @@ class TestTextStatistics:
     def source(self, tmp_path) -> str:
         texts = [
             "We support clean rivers and fair policies. Thanks anyway. The Water Council must protect every river.",
-            "Perhaps it rains. One river policy is essential for Elm Valley.\nWe urge the Water Council to keep rivers.",
+            "Perhaps it rains. One river policy is essential for Elm Valley.\n"
+            "We urge the Water Council to keep rivers.",
         ]
         later = MARCH_2019 + 60
         responses = [response(serial, answers=[english(text)], second=later) for serial, text in enumerate(texts)]
@@ -205,7 +210,8 @@ class TestTextStatistics:
 
     def test_summarises_the_questions_that_need_it(self, spark, source):
         rows = {row["question_number"]: row for row in rows_of(rebuild_question_text_stats(spark, source))}
-        assert {number: row["reason"] for number, row in rows.items()} == {"1": "missing", "2": "outdated", "3": "missing"}
+        reasons = {number: row["reason"] for number, row in rows.items()}
+        assert reasons == {"1": "missing", "2": "outdated", "3": "missing"}
         assert list(rows["3"]["total_answers"].values()) == [[], [], []]
 
         summary, keywords, entities = rows["1"]["total_answers"].values()

@@ -65,7 +65,9 @@ def single(tmp_path_factory) -> str:
         responses=[
             response(
                 2,
-                answers=[answer("1", "K-1", nameAttachment="a.pdf", main_sentiment_en={"type": "neutral", "score": 0.5})],
+                answers=[
+                    answer("1", "K-1", nameAttachment="a.pdf", main_sentiment_en={"type": "neutral", "score": 0.5})
+                ],
                 name="Ada",
                 surname="Ash",
                 countries='{"geometry": {"a": 1}, "country": "Aland"}',
@@ -164,6 +166,12 @@ class TestRunning:
         assert all(f"|-- {name}:" in caplog.text for name in users.columns + consultations.columns)
 
 
+def test_linked_groups_are_also_delivered_on_their_own(spark, awkward, output):
+    groups = JOBS["consultation_link_groups"](spark, awkward, output)
+    assert len(written_lines(Path(output, "all"))) == groups.count()
+    assert_matches_sql(spark.read.json(f"{output}/linked", groups.schema), "linked_question_groups", awkward)
+
+
 class TestStages:
     STAGES = ("1_link_groups", "2_with_responses", "3_with_questions")
 

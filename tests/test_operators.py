@@ -87,7 +87,8 @@ class TestOrderedGroups:
         return keyed_rows(spark, 3000, "place", 1500, hot_key=250).withColumn("size", F.col("place") % 7)
 
     def test_running_totals_equal_those_of_a_window(self, rows):
-        expected = rows.withColumn("before", F.sum("size").over(Window.partitionBy("key").orderBy("place")) - F.col("size"))
+        so_far = F.sum("size").over(Window.partitionBy("key").orderBy("place"))
+        expected = rows.withColumn("before", so_far - F.col("size"))
         assert tuples_of(with_total_before(rows, ["key"], "place", "size", "before")) == tuples_of(expected)
 
     def test_successors_equal_those_of_a_window(self, rows):

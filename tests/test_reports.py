@@ -3,21 +3,24 @@
 import pytest
 
 from pollferry.plans.audits.fanout import approx_hot_consultations
+from pollferry.plans.audits.questionnaires import answers_without_parent, reworded_question_responses
 from pollferry.plans.documents.delivery import response_load_batches, review_sample
 from pollferry.plans.reports.free_text import campaign_answers
 from pollferry.plans.reports.keywords import consultation_top_keywords, keyword_mentions
 from pollferry.plans.reports.links import question_link_closure
 from pollferry.plans.respondents.identity import respondent_identity_groups
 from pollferry.plans.respondents.resubmissions import superseded_submissions
-from tests.support import analysis, answer, core, object_id, response, tuples_of, write_export
+from tests.support import MARCH_2019, analysis, answer, core, object_id, question, response, tuples_of, write_export
 
 
 def test_a_long_chain_of_links_is_followed_to_its_end(spark, tmp_path):
     first, length = 2**60, 600
     chain = [{"childId": first + step + 1, "parentId": first + step} for step in range(length)]
-    closure = question_link_closure(spark, write_export(tmp_path, cores=[core(1, links=[*chain, None, {"childId": 1}])]))
+    source = write_export(tmp_path, cores=[core(1, links=[*chain, None, {"childId": 1}])])
+    closure = question_link_closure(spark, source)
     assert closure.count() == closure.distinct().count() == length * (length + 1) // 2
-    assert closure.where(f"distance != question_id - ancestor_id OR is_root != (ancestor_id = {first}) OR in_loop").isEmpty()
+    wrong = f"distance != question_id - ancestor_id OR is_root != (ancestor_id = {first}) OR in_loop"
+    assert closure.where(wrong).isEmpty()
 
 
 def test_a_question_in_a_loop_is_its_own_ancestor(spark, tmp_path):
@@ -49,7 +52,9 @@ def test_a_long_chain_of_addresses_and_case_ids_is_one_identity(spark, tmp_path)
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_sender_with_most_of_the_responses_is_followed_across_tasks(spark, tmp_path):
-    responses = [response(serial, answers=[answer("1", str(serial // 2))], email="a@example.org") for serial in range(400)]
+    responses = [
+        response(serial, answers=[answer("1", str(serial // 2))], email="a@example.org") for serial in range(400)
+    ]
     found = superseded_submissions(spark, write_export(tmp_path, responses=responses))
     assert tuples_of(found.drop("consultation_key", "email")) == [
         (object_id(serial), object_id(serial + 1), object_id(399), serial % 2) for serial in range(399)
@@ -57,7 +62,8 @@ def test_a_sender_with_most_of_the_responses_is_followed_across_tasks(spark, tmp
 
 
 def test_a_long_response_makes_batch_numbers_skip(spark, tmp_path):
-    responses = [response(serial, answers=[answer("1", text)]) for serial, text in enumerate(["éé", "x" * 26, None, "y"])]
+    texts = ["éé", "x" * 26, None, "y"]
+    responses = [response(serial, answers=[answer("1", text)]) for serial, text in enumerate(texts)]
     source = write_export(tmp_path, responses=responses)
     batches = response_load_batches(spark, source, batch_bytes=10)
     assert tuples_of(batches, "batch_no", "responses", "text_bytes") == [(0, 2, 30), (3, 2, 1)]
@@ -67,8 +73,9 @@ def test_a_long_response_makes_batch_numbers_skip(spark, tmp_path):
 
 def test_a_larger_sample_extends_a_smaller_one_whatever_the_row_order(spark, tmp_path):
     responses = [response(serial, ind_type=[None, "NGO"][serial % 2]) for serial in range(30)]
-    small = review_sample(spark, write_export(tmp_path / "a", cores=[core(1)], responses=responses), per_stratum=2)
-    large = review_sample(spark, write_export(tmp_path / "b", cores=[core(1)], responses=responses[::-1] * 2), per_stratum=4)
+    plain = write_export(tmp_path / "a", cores=[core(1)], responses=responses)
+    shuffled = write_export(tmp_path / "b", cores=[core(1)], responses=responses[::-1] * 2)
+    small, large = review_sample(spark, plain, per_stratum=2), review_sample(spark, shuffled, per_stratum=4)
     assert (small.count(), large.count()) == (4, 8)
     assert tuples_of(small) == tuples_of(large.where("draw_no <= 2"))
 
@@ -100,3 +107,24 @@ def test_keywords_that_tie_rank_by_code_point(spark, tmp_path):
         (2, "é"),
         (3, "～"),
     ]
+
+
+def test_a_response_counts_for_the_wording_that_was_current_in_its_second(spark, tmp_path):
+    def wording(offset: int, text: str | None, number: str = "1") -> dict:
+        return question(0, number, question_text=text) | {"_id": object_id(offset, MARCH_2019 + offset)}
+
+    questions = [wording(10, "Why?"), wording(20, None), wording(30, "How?"), wording(40, "Once", number="2")]
+    answers = [answer("1"), answer("1", "no"), answer("2")]
+    responses = [response(0, answers=answers, second=MARCH_2019 + offset) for offset in (5, 19, 30)]
+    responses.append(response(0, answers=[answer("1", " ")], second=MARCH_2019 + 25))
+    found = reworded_question_responses(spark, write_export(tmp_path, responses=responses * 2, questions=questions * 2))
+    counts = tuples_of(found, "wording_no", "question_text", "responses")
+    assert counts == [(1, "Why?", 2), (2, None, 0), (3, "How?", 1)]
+
+
+def test_a_blank_answer_to_a_parent_question_counts_as_none(spark, tmp_path):
+    links = [{"childId": 2, "parentId": 1}] * 2 + [{"childId": 3, "parentId": 2}, {"childId": 2}]
+    given = [[answer("1"), answer("2")], [answer("2"), answer("1", " "), answer(None)], [answer("1"), answer("02")]]
+    responses = [response(serial, answers=answers) for serial, answers in enumerate(given)]
+    found = answers_without_parent(spark, write_export(tmp_path, cores=[core(1, links=links)], responses=responses * 2))
+    assert tuples_of(found) == [("k", 2, 1, 2, 1)]

@@ -44,7 +44,8 @@ class TestExport:
 class TestStorage:
     @staticmethod
     def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     def test_working_data_goes_to_the_folder_that_the_cluster_names(self):
         assert shared_folder(self.cluster_session({"spark.checkpoint.dir": "hdfs:///work"})) == "hdfs:///work"
@@ -108,5 +109,6 @@ class TestKeyedTable:
         for version in range(1, 5):
             table.upsert(rows({"latest": version, f"only {version}": version}))
         assert dict(table.read().collect()) == {"latest": 4, "only 1": 1, "only 2": 2, "only 3": 3, "only 4": 4}
-        assert {Path(path).parent.name for path in table.read().inputFiles()} == {"00000003-snapshot", "00000004-changes"}
+        folders = {Path(path).parent.name for path in table.read().inputFiles()}
+        assert folders == {"00000003-snapshot", "00000004-changes"}
         assert dict(table.read(as_of=2).collect()) == {"latest": 2, "only 1": 1, "only 2": 2}

@@ -76,7 +76,7 @@ def test_a_stream_may_start_before_any_file_has_arrived(spark, tmp_path, job):
 
 def test_responses_may_arrive_as_json(spark, tmp_path):
     parquet = write_export(tmp_path, **AwkwardExport(7).tables())
-    assert_matches_sql(JOBS["stream_feedbacks"](spark, write_json_export(tmp_path, parquet)), "stream_feedbacks", parquet)
+    assert_matches_sql(stream_feedbacks(spark, write_json_export(tmp_path, parquet)), "stream_feedbacks", parquet)
 
 
 def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, monkeypatch, tmp_path, output):
@@ -112,7 +112,8 @@ def test_a_late_response_joins_two_runs_that_exactly_half_an_hour_separated(spar
         return [response(offset, second=MARCH_2019 + offset) for offset in offsets]
 
     source = write_export(tmp_path, responses=at(0, 1799, 3599, 3600, 5399))
-    assert tuples_of(stream_submission_bursts(spark, source, output)) == [("k", MARCH_2019 + 3599, MARCH_2019 + 5399, 3)]
+    apart = stream_submission_bursts(spark, source, output)
+    assert tuples_of(apart) == [("k", MARCH_2019 + 3599, MARCH_2019 + 5399, 3)]
     add_file(source, "responses", at(1800, 0))
     assert tuples_of(stream_submission_bursts(spark, source, output)) == [("k", MARCH_2019, MARCH_2019 + 5399, 6)]
 
