@@ -7,12 +7,15 @@ from collections.abc import Callable, Sequence
 from types import NoneType
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from pollferry.jobs import JOBS
 from pollferry.session import build_session
 from pollferry.sources.formats import write_json, write_parquet
 
+log = logging.getLogger(__name__)
+
 REPORT_WRITERS = {"json": write_json, "parquet": write_parquet}
 PREVIEW_ROWS = 20
 
@@ -60,11 +63,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+    """Run the job that the arguments name. A wrong path or option ends the run with a message and status 1."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        _run(arguments)
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as refusal:
+        raise SystemExit(f"pollferry {arguments.job}: {refusal}") from refusal
+    log.info("%s: finished", arguments.job)
+
 
+def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     spark = build_session(f"pollferry {arguments.job}", dict(arguments.conf))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pollferry.functions.lists import present
+from pollferry.functions.lists import list_length, present
 
 # The source's type for a consultation with a questionnaire, and the target store's labels.
 QUESTIONNAIRE_TYPE = "OPC_LAUNCHED"
@@ -71,3 +71,11 @@ def link_steps() -> Column:
     """A core's distinct ``steps`` from a question to one that it depends on: the links that name both."""
     complete = F.filter("links", lambda link: link["childId"].isNotNull() & link["parentId"].isNotNull())
     return F.array_distinct(complete).alias("steps")
+
+
+def list_factor(target: str) -> Column:
+    """By how much a core's lists multiply the records of the ``consultations``, ``feedbacks`` or ``analytics``."""
+    parent_ids = F.col("links.parentId")
+    owners, sets, links = list_length("owners"), list_length("sets.order"), list_length(parent_ids)
+    links_or_one = F.when(F.array_size(parent_ids) == 0, 1).otherwise(links)
+    return {"consultations": owners * sets, "feedbacks": sets * links_or_one, "analytics": owners * links}[target]

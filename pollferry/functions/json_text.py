@@ -13,25 +13,36 @@ def is_blank_line(text: Column) -> Column:
     return text.rlike(r"\A[ \t\r\n]*+\z")
 
 
-def is_json(text: Column) -> Column:
-    """True if the text is exactly one well-formed JSON value; false for anything else and for null.
-
-    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the first
-    element of a list whose second is the text's own hash: any excess would break the list or displace the hash.
-    """
-    seal = F.xxhash64(text).cast("string")
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", STRICT_JSON)
-    return F.get(elements, 1).eqNullSafe(seal)
-
-
 def opens_object(text: Column) -> Column:
     """True if the text starts like a JSON object, whatever follows."""
     return text.rlike(r"\A[ \t\r\n]*+\{")
 
 
+def is_json(text: Column) -> Column:
+    """True if the text is exactly one well-formed JSON value; false for anything else and for null."""
+    seal = F.xxhash64(text).cast("string")
+    is_other_value = _parsed_after(text, seal, "string").eqNullSafe(seal)
+    return F.when(opens_object(text), is_json_object(text)).otherwise(is_other_value)
+
+
 def is_json_object(text: Column) -> Column:
-    """True if the text is exactly one well-formed JSON object; false for anything else and for null."""
-    return opens_object(text) & is_json(text)
+    """True if the text is exactly one well-formed JSON object; false for anything else and for null.
+
+    The object's members are checked and skipped, not copied.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))
+    return opens_object(text) & _parsed_after(text, sealed, "struct<seal: bigint>")["seal"].eqNullSafe(seal)
+
+
+def _parsed_after(text: Column, follower: Column, element_type: str) -> Column:
+    """What the parser finds as the second element of the list ``[text, follower]``.
+
+    Spark's parsers stop after the first value and ignore the rest. With a follower that holds the text's own hash,
+    any such excess breaks the list or displaces the hash.
+    """
+    listed = F.concat(F.lit("["), text, F.lit(","), follower, F.lit("]"))
+    return F.get(F.from_json(listed, f"array<{element_type}>", STRICT_JSON), 1)
 
 
 def variant_text(value: Column) -> Column:

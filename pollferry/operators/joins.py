@@ -1,112 +1,147 @@
 """Equi-joins in which no task has to handle all rows of a hot key.
 
+A hot key is cut into a grid of tiles with one axis per input (Afrati and Ullman, EDBT 2010). A row takes one place
+on its own axis and is copied along the others, so every combination of rows meets in exactly one tile. Other keys
+have one tile and are not copied.
+
 Spark's adaptive skew handling is not enough here. It skips a join that reuses an aggregation's partitioning,
 as a join to "the newest document per key" does, and it weighs a key by its input, not by the rows it fans out to.
 """
 
+import math
+import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from pollferry.operators.selection import stack
 from pollferry.operators.sizing import fits_broadcast, shuffle_partitions, spread_for_fan_out
 
-# A tile is this part of a shuffle partition's fair share of a join, so a few of them may land together.
-TILES_PER_PARTITION = 4
+# An optional column of a fan-out join's input: into how many records the row will be unnested after the join.
+FAN_OUT = "_fan_out"
+
+# A tile is this part of a shuffle partition's fair share of a join. Tiles land by hash, and only many even out.
+TILES_PER_PARTITION = 16
+
+# For the hash of each hot key, into how many parts each input is cut.
+Grids = dict[int, list[int]]
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+    unique: bool = True,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join that broadcasts ``lookup`` if its size allows, and is a ``salted_join`` if not."""
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how, keys_like)
+    return salted_join(facts, lookup, on, how, keys_like, unique)
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+    unique: bool = False,
+) -> DataFrame:
+    """An ``inner`` or ``left`` shuffle join that cuts each hot key into tiles.
+
+    Finding the hot keys takes a pass over both sides' key columns. Two hints make that cheaper; they affect balance,
+    never the result. ``keys_like`` is a frame with about the keys of ``left``, to count in its place. ``unique``
+    says that ``right`` has one row per key, and need not be counted.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
+    counted = [left if keys_like is None else keys_like]
+    # A left join keeps the right side whole, or an empty tile would make a matched row look unmatched.
+    if how == "inner" and not unique:
+        counted.append(right)
+    (left, right), salts = _tiled([left, right], _hot_key_grids(counted, on), on)
+    return left.join(right, [*on, *salts], how).drop(*salts)
 
 
 def fan_out_join(facts: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
     """Inner joins on one key to lookups that may each have many rows for it.
 
-    ``facts`` is shuffled at most once, and before it multiplies: lookups that are too large to broadcast are
-    joined to each other first.
+    Every input is shuffled at most once, before anything multiplies, and a key without facts multiplies nothing.
     """
-    small, large = [], []
-    for lookup in lookups:
-        (small if fits_broadcast(lookup) else large).append(lookup)
-    if large:
-        placed = salted_join(facts, reduce(lambda left, right: salted_join(left, right, on), large), on)
+    inputs = [facts, *lookups]
+    unweighted = [rows.drop(FAN_OUT) for rows in inputs]
+    if all(map(fits_broadcast, lookups)):
+        placed, others, salts = spread_for_fan_out(unweighted[0]), map(F.broadcast, unweighted[1:]), []
     else:
-        placed = spread_for_fan_out(facts)
-    return reduce(lambda joined, lookup: joined.join(F.broadcast(lookup), list(on)), small, placed)
-
+        (placed, *others), salts = _tiled(unweighted, _hot_key_grids(inputs, on), on)
+        # Asked for by number, so that Spark neither merges the tiles by their small input nor skips the shuffle.
+        placed = placed.repartition(shuffle_partitions(facts), *on, *salts)
+    return reduce(lambda joined, lookup: joined.join(lookup, [*on, *salts]), others, placed).drop(*salts)
 
-def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
-) -> DataFrame:
-    """An ``inner`` or ``left`` shuffle join that cuts each hot key into a grid of tiles.
 
-    A left row falls into one row of its key's grid and is copied along it; a right row likewise into one
-    column. Every pair therefore meets in exactly one tile. Other keys have one tile and are not copied.
+def _hot_key_grids(inputs: Sequence[DataFrame], on: Sequence[str]) -> Grids:
+    """How to cut the inputs for each key whose rows, read and produced, are more work than a tile holds.
 
-    Finding the hot keys takes a pass over both sides' key columns. Where ``left`` is costly to compute,
-    ``keys_like`` is a cheaper frame with about the same keys to count instead. It affects balance, never the result.
+    There are fewer such keys than tiles, whatever the size of the data, so they are safe to fetch and broadcast.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
-    counted = left if keys_like is None else keys_like
-    hot_keys = _hot_key_grids(counted, right, on, split_right=how == "inner").toArrow()
-    if hot_keys.num_rows == 0:
-        return left.join(right, list(on), how)
-    grids, salts = left.sparkSession.createDataFrame(hot_keys), ["_left_salt", "_right_salt"]
-    tiled_left = _tile(left, grids, on, own="left", other="right")
-    tiled_right = _tile(right, grids, on, own="right", other="left")
-    return tiled_left.join(tiled_right, [*on, *salts], how).drop(*salts)
+    names = [f"input_{index}" for index in range(len(inputs))]
+    matchable = [inputs[0], *[rows.dropna(subset=on) for rows in inputs[1:]]]
+    weighted = stack(
+        rows.select(F.xxhash64(*on).alias("key_hash"), _weight(rows).alias(name))
+        for rows, name in zip(matchable, names)
+    )
+    read = [F.count(name) for name in names]
+    produced = accumulate([F.zeroifnull(F.sum(name)) for name in names], operator.mul)
+    keys = weighted.groupBy("key_hash").agg(F.array(*read).alias("rows"), (sum(read) + sum(produced)).alias("work"))
+    share = F.col("work") / keys.agg(F.sum("work")).scalar()
+    tiles = F.ceil(share * TILES_PER_PARTITION * shuffle_partitions(keys))
+    hot = keys.withColumn("tiles", tiles).where(F.col("tiles") > 1).collect()
+    return {key.key_hash: _cuts(key.rows, key.tiles) for key in hot}
 
 
-def _hot_key_grids(left: DataFrame, right: DataFrame, on: Sequence[str], split_right: bool) -> DataFrame:
-    """For the hash of each key that joins to more rows than a tile holds, into how many parts each side is cut.
+def _weight(rows: DataFrame) -> Column:
+    return (F.col(FAN_OUT) if FAN_OUT in rows.columns else F.lit(1)).cast("double")
 
-    There are fewer such keys than tiles, whatever the size of the data: three numbers each, for fewer than
-    ``TILES_PER_PARTITION`` keys per shuffle partition. So the result is safe to fetch and to broadcast.
-    """
-    key_hash = F.xxhash64(*on).alias("_key_hash")
-    sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
-    counts = sides.groupBy("_key_hash").agg(
-        F.greatest(F.count_if("is_left"), F.lit(1.0)).alias("left_rows"),
-        F.greatest(F.count_if(~F.col("is_left")), F.lit(1.0)).alias("right_rows"),
-    )
-    joined_rows = F.col("left_rows") * F.col("right_rows")
-    share = joined_rows / counts.agg(F.sum(joined_rows)).scalar()
-    tiles = F.col("tiles")
-    hot = counts.withColumn("tiles", F.ceil(share * TILES_PER_PARTITION * shuffle_partitions(left))).where(tiles > 1)
-    # Square tiles need the fewest copies. A left join keeps the right side whole, or an empty tile would
-    # make a matched row look unmatched.
-    square = F.floor(F.sqrt(tiles * F.col("right_rows") / F.col("left_rows")))
-    right_parts = F.greatest(F.least(square, tiles), F.lit(1)) if split_right else F.lit(1)
-    return hot.select(
-        "_key_hash",
-        F.ceil(tiles / right_parts).cast("int").alias("_left_parts"),
-        right_parts.cast("int").alias("_right_parts"),
-    )
 
+def _cuts(rows: Sequence[int], tiles: int) -> list[int]:
+    """Each cut goes to the input whose parts are fullest, since tiles with equal sides need the fewest copies."""
+    parts = [1] * len(rows)
+    while math.prod(parts) < tiles:
+        fullest = max(range(len(rows)), key=lambda axis: rows[axis] / parts[axis])
+        parts[fullest] += 1
+    return parts
 
-def _tile(side: DataFrame, grids: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:
-    own_parts, other_parts = F.col(f"_{own}_parts"), F.coalesce(F.col(f"_{other}_parts"), F.lit(1))
-    own_salt = F.when(own_parts > 1, F.pmod(_scatter(side), own_parts)).otherwise(0)
-    return (
-        side.join(F.broadcast(grids), F.xxhash64(*on) == F.col("_key_hash"), "left")
-        .withColumn(f"_{own}_salt", own_salt)
-        .withColumn(f"_{other}_salt", F.explode(F.sequence(F.lit(0), other_parts - 1)))
-        .drop(*grids.columns)
-    )
+
+def _tiled(inputs: Sequence[DataFrame], grids: Grids, on: Sequence[str]) -> tuple[Sequence[DataFrame], list[str]]:
+    """The inputs with a salt column for each axis that some key is cut along, and the names of those columns."""
+    if not grids:
+        return inputs, []
+    salts = {axis: f"_salt_{axis}" for axis, parts in enumerate(zip(*grids.values())) if max(parts) > 1}
+    table = inputs[0].sparkSession.createDataFrame(pa.table({"_key_hash": list(grids), "_parts": list(grids.values())}))
+
+    def tile(own_axis: int, rows: DataFrame) -> DataFrame:
+        tiled = rows.join(F.broadcast(table), F.xxhash64(*on) == F.col("_key_hash"), "left")
+        for axis, salt in salts.items():
+            parts = F.coalesce(F.col("_parts")[axis].cast("int"), F.lit(1))
+            one_place = F.when(parts > 1, F.pmod(_scatter(rows), parts)).otherwise(0)
+            every_place = F.explode(F.sequence(F.lit(0), parts - 1))
+            tiled = tiled.withColumn(salt, one_place if axis == own_axis else every_place)
+        return tiled.drop(*table.columns)
+
+    return [tile(axis, rows) for axis, rows in enumerate(inputs)], list(salts.values())
 
 
-def _scatter(side: DataFrame) -> Column:
+def _scatter(rows: DataFrame) -> Column:
     """A hash that tells a key's rows apart and comes out the same when a lost task is run again.
 
     It uses no random numbers, row order or floating-point sums. The partition id spreads rows that are copies.
     """
-    exact = [field.name for field in side.schema if isinstance(field.dataType, (StringType, IntegralType))]
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, IntegralType))]
     return F.hash(F.spark_partition_id(), *exact)

@@ -1,10 +1,10 @@
 """What the four migrations will multiply and what they will drop, worked out without running them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollferry.functions.answers import answer_count
-from pollferry.functions.lists import list_length
+from pollferry.functions.consultations import list_factor
 from pollferry.operators.current import distinct_responses, key_of, response_keys
 from pollferry.operators.joins import join_lookup
 from pollferry.operators.selection import stack
@@ -80,21 +80,10 @@ def approx_hot_consultations(spark: SparkSession, source: str, min_share: float
     return hot_consultations(Export(spark, source).responses, min_share)
 
 
-def _core_factors() -> list[Column]:
-    """By how much one core's lists multiply the records of each migration."""
-    parent_ids = F.col("links.parentId")
-    owners, sets, links = list_length("owners"), list_length("sets.order"), list_length(parent_ids)
-    links_or_placeholder = F.when(F.array_size(parent_ids) == 0, 1).otherwise(links)
-    return [
-        (owners * sets).alias("consultations_factor"),
-        (sets * links_or_placeholder).alias("feedbacks_factor"),
-        (owners * links).alias("analytics_factor"),
-    ]
-
-
 def _lookup_terms(cores: DataFrame, questions: DataFrame, statistics: DataFrame) -> list[DataFrame]:
+    factors = [list_factor(target).alias(f"{target}_factor") for target in ("consultations", "feedbacks", "analytics")]
     return [
-        cores.select(key_of(CORES), F.lit(1).alias("core_rows"), *_core_factors()),
+        cores.select(key_of(CORES), F.lit(1).alias("core_rows"), *factors),
         questions.select(key_of(QUESTIONS), F.lit(1).alias("question_rows")),
         statistics.select(key_of(STATISTICS), F.lit(1).alias("statistics_rows")),
     ]

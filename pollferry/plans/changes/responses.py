@@ -77,7 +77,7 @@ def user_record_deltas(cores: DataFrame, responses: DataFrame, changes: DataFram
     signed = stack([before.withColumn("sign", F.lit(-1)), after.select(*before.columns, F.lit(1).alias("sign"))])
     consultations = cores.groupBy(key_of(CORES), consultation_id(), case_question()).count()
     return (
-        join_lookup(signed, consultations, [KEY])
+        join_lookup(signed, consultations, [KEY], unique=False)
         .select("*", F.inline("answers"))
         .groupBy(*user_fields())
         .agg(F.sum(F.col("sign") * F.col("count")).alias("delta"))

@@ -29,8 +29,8 @@ def nest_feedbacks(cores: DataFrame, responses: DataFrame, questions: DataFrame)
     if fits_broadcast(described):
         placed = contents.join(F.broadcast(described), KEY)
     else:
-        own_core = salted_join(responses.select("_id", key_of(RESPONSES)), described, [KEY]).dropDuplicates(["_id"])
-        placed = contents.join(own_core.drop(KEY), "_id")
+        own_core = salted_join(responses.select("_id", key_of(RESPONSES)), described, [KEY], unique=True)
+        placed = contents.join(own_core.drop(KEY).dropDuplicates(["_id"]), "_id")
 
     def answer_entry(answer: Column) -> Column:
         question = F.try_element_at("questions", answer["question_number"])

@@ -26,7 +26,7 @@ def nest_users(cores: DataFrame, responses: DataFrame) -> DataFrame:
     participations = addressed.select(email(), key_of(RESPONSES)).distinct()
     names = cores.select(key_of(CORES), consultation_id()).distinct()
     consultations = (
-        join_lookup(participations, names, [KEY], keys_like=response_keys(responses))
+        join_lookup(participations, names, [KEY], keys_like=response_keys(responses), unique=False)
         .groupBy("email")
         .agg(F.sort_array(F.collect_set("consultationId")).alias("consultationIds"))
     )

@@ -2,7 +2,7 @@
 
 import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,9 @@ def tag_topics(responses: DataFrame, topics: int, updates: int) -> DataFrame:
         .select(*identity, *QUESTION_KEY, content_words(F.col("text")).alias("words"))
         .dropDuplicates(identity)
     )
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2).fit(answers)
-    vocabulary = counter.vocabulary
+    vocabulary = _vocabulary(answers)
     if vocabulary:
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
         counted = counter.transform(use_all_cores(answers))
         batch_share = min(1.0, max(1 / updates, MIN_BATCH_ANSWERS / answers.count()))
         model = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=2, seed=SEED).fit(counted)
@@ -62,6 +62,12 @@ def learn_answer_topics(spark: SparkSession, source: str, topics: int = 12, upda
     return tag_topics(Export(spark, source).responses, topics, updates)
 
 
+def _vocabulary(answers: DataFrame) -> list[str]:
+    """The words that the most answers use, and at least two. Ties go by spelling, so that runs are repeatable."""
+    uses = answers.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    return [row.word for row in uses.where(F.col("count") > 1).orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+
+
 def _telling_terms(model: LDAModel, vocabulary: list[str]) -> list[list[str]]:
     """For each topic the words that set it apart from the others; its likeliest words are mostly common to all."""
     weights = model.topicsMatrix().toArray()

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollferry.functions.answers import answer_fields
-from pollferry.functions.consultations import consultation_id, kind, question_type
+from pollferry.functions.answers import answer_count, answer_fields
+from pollferry.functions.consultations import consultation_id, kind, list_factor, question_type
 from pollferry.functions.respondents import language, user_type
 from pollferry.operators.current import key_of
-from pollferry.operators.joins import fan_out_join
+from pollferry.operators.joins import FAN_OUT, fan_out_join
 from pollferry.schemas import CORES, KEY, QUESTIONS, RESPONSES, STATISTICS
 from pollferry.sources.export import Export
 from pollferry.sources.formats import write_json
@@ -65,13 +65,14 @@ def analytics_records(cores: DataFrame, responses: DataFrame, questions: DataFra
 
     A link adds no field: it repeats the record, and a consultation without links has none. No answer text is read.
     """
+    lists = ["owners", F.col("links.parentId").alias("parent_ids"), list_factor("analytics").alias(FAN_OUT)]
     lookups = [
-        cores.select(key_of(CORES), *core_details(), "owners", F.col("links.parentId").alias("parent_ids")),
+        cores.select(key_of(CORES), *core_details(), *lists),
         questions.select(key_of(QUESTIONS), question_type()),
         statistics.select(key_of(STATISTICS), *text_statistics()),
     ]
     answers = answer_fields("question_number", "main_sentiment_en")
-    answered = responses.select(key_of(RESPONSES), *stakeholder(), answers)
+    answered = responses.select("_id", key_of(RESPONSES), *stakeholder(), answers, answer_count().alias(FAN_OUT))
     return (
         fan_out_join(answered, lookups, [KEY])
         .select("*", F.inline("answers"))

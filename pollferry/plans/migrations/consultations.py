@@ -5,18 +5,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollferry.functions.answers import answer_fields
+from pollferry.functions.answers import answer_count, answer_fields
 from pollferry.functions.consultations import (
     CLOSED_IN_CONSULTATIONS,
     UPLOADED_BY,
     consultation_id,
     group_type,
     kind,
+    list_factor,
     question_id,
     question_type,
 )
 from pollferry.operators.current import key_of
-from pollferry.operators.joins import fan_out_join
+from pollferry.operators.joins import FAN_OUT, fan_out_join
 from pollferry.schemas import CORES, KEY, QUESTIONS, RESPONSES
 from pollferry.sources.export import Export
 from pollferry.sources.formats import write_json
@@ -49,9 +50,11 @@ def consultation_records(cores: DataFrame, responses: DataFrame, questions: Data
         F.col("feedbackStatus").alias("status"),
         "owners",
         F.col("sets.order").alias("group_ids"),
+        list_factor("consultations").alias(FAN_OUT),
     )
     asked = questions.select(key_of(QUESTIONS), "question_text", question_type(CLOSED_IN_CONSULTATIONS))
-    answered = responses.select(key_of(RESPONSES), answer_fields("question_number", "answer_text"))
+    answers = answer_fields("question_number", "answer_text")
+    answered = responses.select("_id", key_of(RESPONSES), answers, answer_count().alias(FAN_OUT))
     combinations = (
         fan_out_join(answered, [described, asked], [KEY])
         .select("*", F.inline("answers"))
@@ -71,7 +74,7 @@ def consultation_records(cores: DataFrame, responses: DataFrame, questions: Data
         question.alias("questions"),
     )
     return combinations.select(
-        *described.drop(KEY, "owners", "group_ids").columns,
+        *described.drop(KEY, "owners", "group_ids", FAN_OUT).columns,
         F.struct(F.col("owner").alias("name")).alias("author"),
         group.alias("groups"),
         F.struct(F.lit(UPLOADED_BY).alias("uploadedBy")).alias("audit"),

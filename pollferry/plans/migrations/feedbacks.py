@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from pollferry.functions.answers import answer_fields, case_answer
+from pollferry.functions.answers import answer_count, answer_fields, case_answer
 from pollferry.functions.attachments import attachment_paths
-from pollferry.functions.consultations import kind, question_type
+from pollferry.functions.consultations import kind, list_factor, question_type
 from pollferry.functions.respondents import feedback_details, user
-from pollferry.operators.joins import fan_out_join, join_lookup
+from pollferry.operators.joins import FAN_OUT, fan_out_join, join_lookup
 from pollferry.plans.migrations.link_groups import link_groups, link_lists, unnest_link_lists
 from pollferry.schemas import ANSWERS, INTEGER, QUESTIONS, RESPONSES, TEXT, record
 from pollferry.sources.export import Export
@@ -35,8 +35,9 @@ def feedback_records(cores: DataFrame, responses: DataFrame, questions: DataFram
 
     A response's country is parsed once, before the joins, and the lists are unnested only after them.
     """
-    prepared = _prepare_responses(responses.withColumnRenamed(RESPONSES.key, "joinId"))
-    joined = fan_out_join(prepared, [link_lists(cores), _question_types(questions)], ["joinId"])
+    answered = responses.withColumn(FAN_OUT, answer_count()).withColumnRenamed(RESPONSES.key, "joinId")
+    linked = link_lists(cores, list_factor("feedbacks").alias(FAN_OUT))
+    joined = fan_out_join(_prepare_responses(answered), [linked, _question_types(questions)], ["joinId"])
     return _shape_records(unnest_link_lists(joined))
 
 
@@ -65,7 +66,7 @@ def join_in_stages(export: Export, folder: str) -> DataFrame:
         return fan_out_join(export.responses.withColumn("joinId", F.col(RESPONSES.key)), [groups], ["joinId"])
 
     def add_questions(responses: DataFrame) -> DataFrame:
-        return join_lookup(responses, _question_types(export.questions), ["joinId"])
+        return join_lookup(responses, _question_types(export.questions), ["joinId"], unique=False)
 
     stages: list[tuple[str, Callable[[DataFrame], DataFrame], StructType]] = [
         ("1_link_groups", link_groups, LINK_STAGE),

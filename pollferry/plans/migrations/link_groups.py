@@ -1,6 +1,6 @@
 """A consultation's groups and linked questions, which every feedback record repeats."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollferry.functions.consultations import case_question, consultation_id
@@ -9,7 +9,7 @@ from pollferry.sources.formats import write_json
 from pollferry.sources.storage import child, output_path
 
 
-def link_lists(cores: DataFrame) -> DataFrame:
+def link_lists(cores: DataFrame, *columns: Column) -> DataFrame:
     """The cores that feedbacks can be migrated for, with their groups and parent questions still as lists.
 
     A core with an empty list of links is among them; one with no list at all is not.
@@ -22,6 +22,7 @@ def link_lists(cores: DataFrame) -> DataFrame:
         case_question(),
         F.col("sets.order").alias("group_ids"),
         parent_ids.alias("parent_ids"),
+        *columns,
     )
 
 

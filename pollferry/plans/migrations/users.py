@@ -41,9 +41,9 @@ def user_fields() -> list[Column | str]:
 
 def user_records(cores: DataFrame, responses: DataFrame) -> DataFrame:
     """One record per answer and matching core. Only the record of the case-id answer has a ``userId``."""
-    respondents = use_all_cores(responses.select("_id", key_of(RESPONSES), *respondent_details()))
+    respondents = use_all_cores(responses).select("_id", key_of(RESPONSES), *respondent_details())
     consultations = cores.select(key_of(CORES), consultation_id(), case_question())
-    joined = join_lookup(respondents, consultations, [KEY], keys_like=response_keys(responses))
+    joined = join_lookup(respondents, consultations, [KEY], keys_like=response_keys(responses), unique=False)
     return joined.select("*", F.inline("answers")).select(*user_fields())
 
 

@@ -37,6 +37,11 @@ def unwrap_id(documents: DataFrame) -> DataFrame:
     return documents.withColumn("_id", F.col("_id")["$oid"])
 
 
+def _readable(documents: DataFrame, collection: Collection) -> DataFrame:
+    """Rows from Spark's JSON reader with plain ids, without the empty rows that it gives for unreadable lines."""
+    return unwrap_id(documents).dropna(how="all", subset=["_id", collection.key]).select(*collection.schema.names)
+
+
 def write_documents(
     documents: DataFrame, path: str, *, replace: bool = False, files: int | None = None, keep_nulls: bool = False
 ) -> DataFrame:
@@ -49,7 +54,8 @@ def write_documents(
 class Export:
     """A folder that holds each collection either as ``<name>.parquet`` or as line-delimited JSON.
 
-    Both forms give the same columns. The change log is the table ``response_changes.parquet``.
+    Both forms give the same columns. Unreadable JSON lines are skipped; ``quarantine_export_lines`` lists them.
+    The change log is the table ``response_changes.parquet``.
     """
 
     spark: SparkSession
@@ -92,8 +98,7 @@ class Export:
         """A collection's documents at their declared types."""
         if self.has_table(collection.name):
             return read_parquet(self.spark, self.table_path(collection.name), collection.schema)
-        documents = read_json(self.spark, self._json(collection), collection.json_schema)
-        return unwrap_id(documents).select(*collection.schema.names)
+        return _readable(read_json(self.spark, self._json(collection), collection.json_schema), collection)
 
     def lines(self, collection: Collection | None = None, numbered: bool = True) -> DataFrame:
         """The unparsed lines of one collection, or of all, with their collection and file.
@@ -117,7 +122,7 @@ class Export:
         if self.has_table(RESPONSES.name):
             return self._stream(self.table_path(RESPONSES.name), "parquet", RESPONSES.schema, files_per_batch)
         documents = self._stream(self._json(RESPONSES), "json", RESPONSES.json_schema, files_per_batch)
-        return unwrap_id(documents)
+        return _readable(documents, RESPONSES)
 
     def stream_changes(self, files_per_batch: int | None = None) -> DataFrame:
         """The change log as a stream of arriving files."""

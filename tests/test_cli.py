@@ -44,6 +44,14 @@ def test_runs_a_migration_and_previews_it(source, output, capsys):
     assert capsys.readouterr().out.count("pc_k") == 2
 
 
+def test_a_wrong_path_ends_the_run_with_a_message(source, output):
+    with pytest.raises(SystemExit, match="holds no collection cores"):
+        main(["migrate_users", f"{source}/nowhere", output])
+    main(["migrate_users", source, output])
+    with pytest.raises(SystemExit, match="already exists"):
+        main(["migrate_users", source, output])
+
+
 def test_spark_settings_reach_the_job(configure, source, output):
     compress = "mapreduce.output.fileoutputformat.compress"
     settings = {compress: "true", f"{compress}.codec": "org.apache.hadoop.io.compress.GzipCodec"}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pollferry.operators import components
 from pollferry.operators.components import connected_components
-from pollferry.operators.joins import fan_out_join, join_lookup, salted_join
+from pollferry.operators.joins import FAN_OUT, fan_out_join, join_lookup, salted_join
 from pollferry.operators.ordered import with_successors, with_total_before
 from pollferry.operators.selection import newest, top_list
 from pollferry.operators.sizing import fits_broadcast, stored_bytes
@@ -60,6 +60,33 @@ class TestSaltedJoin:
             salted_join(keyed_rows(spark, 1, "a"), keyed_rows(spark, 1, "b"), ["key"], "full")
 
 
+@pytest.mark.usefixtures("as_if_large")
+class TestFanOutJoin:
+    @pytest.mark.parametrize("hot_rows", [(0, 0, 0), (300, 0, 0), (1, 300, 0), (1, 0, 300), (20, 20, 20)])
+    def test_gives_the_rows_of_plain_joins(self, spark, hot_rows):
+        facts, *lookups = (keyed_rows(spark, 600, name, hot) for name, hot in zip("abc", hot_rows))
+        plain = facts.join(lookups[0], "key").join(lookups[1], "key")
+        assert tuples_of(fan_out_join(facts, lookups, ["key"])) == tuples_of(plain)
+
+    def test_spreads_a_key_that_is_hot_in_every_input_with_one_shuffle_each(self, spark):
+        facts, *lookups = (keyed_rows(spark, 500, name, 60) for name in "abc")
+        joined = fan_out_join(facts, lookups, ["key"])
+        assert plan_of(joined).count("Exchange hashpartitioning") == 3
+        assert largest_share(joined) < 0.3
+
+    def test_spreads_a_key_that_is_hot_only_by_what_is_unnested_later(self, spark):
+        lookup = keyed_rows(spark, 500, "b").withColumn(FAN_OUT, F.when(F.col("key") == 7, 10**6).otherwise(1))
+        joined = fan_out_join(keyed_rows(spark, 100_000, "a"), [lookup], ["key"])
+        assert joined.columns == ["key", "a", "b"]
+        assert largest_share(joined.where(F.col("key") == 7)) < 0.35
+
+    def test_a_key_without_facts_multiplies_nothing_and_takes_no_tiles_from_others(self, spark):
+        lookups = [keyed_rows(spark, 20_500, name, 20_000, hot_key=-1) for name in "bcd"]
+        joined = fan_out_join(keyed_rows(spark, 30_000, "a", 15_000), lookups, ["key"])
+        assert joined.count() == 30_000
+        assert largest_share(joined) < 0.3
+
+
 class TestBroadcastCheck:
     def test_a_lookup_is_broadcast_only_within_the_threshold(self, spark, configure):
         facts, lookup = keyed_rows(spark, 100_000, "a", 50_000), materialize(keyed_rows(spark, 500, "b"))

@@ -25,6 +25,12 @@ class TestExport:
         (tmp_path / "public_consultations.json").write_text('{"_id":{"$oid":"a"},"question_number": 3 ,"is_open":true}')
         assert tuples_of(Export(spark, str(tmp_path)).questions) == [("a", None, "3", None, "true")]
 
+    def test_unreadable_json_lines_are_no_documents(self, spark, tmp_path):
+        # The lines are made up, and all but the last two are corrupted on purpose.
+        lines = ['{"displayName": "cut", "na', "log noise", "7", "", '{"displayName": "k"}', '{"_id": {"$oid": "a"}}']
+        (tmp_path / "cores.json").write_text("\n".join(lines))
+        assert tuples_of(Export(spark, str(tmp_path)).cores, "_id", "displayName") == [("a", None), (None, "k")]
+
     def test_a_missing_collection_is_named(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError, match=QUESTIONS.name):
             Export(spark, str(tmp_path)).read(QUESTIONS)
