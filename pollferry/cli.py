@@ -32,6 +32,7 @@ OPTION_HELP = {
     "min_share": "the part of all responses that makes a key hot",
     "per_stratum": "the responses to draw from each stratum",
     "refinements": "how often responses are moved to their nearest camp",
+    "replace": "replace an earlier output instead of failing on it",
     "stages": "a folder in which to keep the joins' stages, to resume from",
     "targets": "the migrations to run",
     "top": "the length of each ranking",

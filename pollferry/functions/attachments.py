@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The target store's path of a file is ROOT, the consultation key, BELOW_CONSULTATION and the file name.
+ROOT = "attachments/"
+BELOW_CONSULTATION = "/999999/{folder}/no-feedback-id/"
+
 # The target store's path field for each version of a file, and the folder that holds that version.
 FOLDERS = {
     "originalFilePath": "UploadedFiles",
@@ -13,7 +17,7 @@ FOLDERS = {
 
 def attachment_path(consultation_key: Column | str, file_name: Column | str, field: str = "originalFilePath") -> Column:
     """The target path of one version of a file, named ``field``; null without a key or a file name."""
-    below_consultation = f"/999999/{FOLDERS[field]}/no-feedback-id/"
+    below_consultation = BELOW_CONSULTATION.format(folder=FOLDERS[field])
     return F.concat(F.lit("attachments/"), consultation_key, F.lit(below_consultation), file_name).alias(field)
 
 

@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     # From the last and smallest merge back to the first, so that the whole set of nodes is joined only once.
     components = merges.pop()
     for earlier in reversed(merges):
-        components = materialize(_renamed(earlier, "component", components))
+        components = materialize(_renamed(earlier, components, "component"))
     return components
 
 
@@ -53,15 +53,18 @@ def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The distinct edges that still join two different nodes after ``merge``."""
-    crossing = _renamed(_renamed(edges, "one", merge), "other", merge).where(F.col("one") != F.col("other"))
+    crossing = _renamed(edges, merge, "one", "other").where(F.col("one") != F.col("other"))
     return crossing.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).distinct()
 
 
-def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by what they merged into, where they did."""
-    targets = merge.select(F.col("node").alias(column), F.col("component").alias("_merged"))
-    joined = join_lookup(rows, targets, [column], "left")
-    return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
+def _renamed(rows: DataFrame, merge: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by what they merged into, where they did."""
+    renamed = rows
+    for column in columns:
+        targets = merge.select(F.col("node").alias(column), F.col("component").alias("_merged"))
+        joined = join_lookup(renamed, targets, [column], "left", keys_like=rows)
+        renamed = joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
+    return renamed
 
 
 def _merged_remainder(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each comes as a transformation from DataFrames to a DataFrame, and as an entry point ``job(spark, source, ...)``
 that reads the export at ``source``. A job that writes takes an ``output`` folder and returns the rows as stored;
-without one it writes to a scratch folder that lasts as long as the application.
+without one it writes to a scratch folder that lasts as long as the application. A job with a ``replace`` option
+fails on an earlier output unless that is set.
 
 The ``.sql`` file named after a job states its result a second time, for DuckDB. The tests compare the two.
 """

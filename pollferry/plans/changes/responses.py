@@ -85,8 +85,10 @@ def user_record_deltas(cores: DataFrame, responses: DataFrame, changes: DataFram
     )
 
 
-def refresh_users_after_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the user records to add and to remove after the source's changes, as JSON lines. Replaces ``output``."""
+def refresh_users_after_changes(
+    spark: SparkSession, source: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
+    """Write the user records to add and to remove after the source's changes, as JSON lines."""
     export = Export(spark, source)
     deltas = user_record_deltas(export.cores, export.responses, export.changes)
-    return write_json(deltas, output_path(spark, source, output), replace=True)
+    return write_json(deltas, output_path(spark, source, output), replace=replace)

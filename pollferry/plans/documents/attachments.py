@@ -37,10 +37,12 @@ def path_collisions(responses: DataFrame) -> DataFrame:
     )
 
 
-def attachment_copy_manifest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def attachment_copy_manifest(
+    spark: SparkSession, source: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
     """List every uploaded file once, with its three target paths, as JSON lines for the file copy."""
     manifest = copy_manifest(Export(spark, source).responses)
-    return write_json(manifest, output_path(spark, source, output), replace=True)
+    return write_json(manifest, output_path(spark, source, output), replace=replace)
 
 
 def attachment_path_collisions(spark: SparkSession, source: str) -> DataFrame:

@@ -23,11 +23,12 @@ from pollferry.operators.current import (
     current_questions,
     current_statistics,
     distinct_responses,
+    key_of,
     response_keys,
 )
 from pollferry.operators.joins import join_lookup
 from pollferry.plans.migrations.analytics import analytics_fields, core_details, stakeholder, text_statistics
-from pollferry.schemas import KEY, QUESTION_KEY
+from pollferry.schemas import KEY, QUESTION_KEY, QUESTIONS, STATISTICS
 from pollferry.sources.export import Export
 from pollferry.sources.formats import materialize, write_json, write_parquet
 from pollferry.sources.storage import output_path
@@ -41,7 +42,8 @@ def keyed_consultation_records(cores: DataFrame, responses: DataFrame, questions
     asked = current_questions(questions, "question_text", question_type(CLOSED_IN_CONSULTATIONS))
     number = F.col("question_number")
     grouping = {"groupId": group_of(number, "sets"), "groupType": group_type("sets", F.col("questionType"))}
-    per_question = join_lookup(asked, described, [KEY]).withColumns(grouping).drop("sets")
+    with_core = join_lookup(asked, described, [KEY], keys_like=questions.select(key_of(QUESTIONS)))
+    per_question = with_core.withColumns(grouping).drop("sets")
     return _join_own_question(responses, per_question, numbered_answers("question_number", "answer_text")).select(
         *_answer_identity(),
         "consultationId",
@@ -97,7 +99,8 @@ def keyed_analytics_records(
     analysed = current_statistics(statistics, *text_statistics()).join(
         current_questions(questions, question_type()), list(QUESTION_KEY)
     )
-    per_question = join_lookup(analysed, current_cores(cores, *core_details(), _authors()), [KEY])
+    described = current_cores(cores, *core_details(), _authors())
+    per_question = join_lookup(analysed, described, [KEY], keys_like=statistics.select(key_of(STATISTICS)))
     answers = numbered_answers("question_number", "main_sentiment_en")
     joined = _join_own_question(responses, per_question, answers, *stakeholder())
     return joined.select(*_answer_identity(), *analytics_fields(), "authors")
@@ -117,11 +120,11 @@ def keyed_feedbacks(spark: SparkSession, source: str, output: str | None = None)
     return write_parquet(records, output_path(spark, source, output), replace=True)
 
 
-def keyed_analytics(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def keyed_analytics(spark: SparkSession, source: str, output: str | None = None, replace: bool = False) -> DataFrame:
     """Migrate one analytics record per answer, with the statistics of its own question, as JSON lines."""
     export = Export(spark, source)
     records = keyed_analytics_records(export.cores, export.responses, export.questions, export.statistics)
-    return write_json(records, output_path(spark, source, output), replace=True)
+    return write_json(records, output_path(spark, source, output), replace=replace)
 
 
 def _join_own_question(responses: DataFrame, per_question: DataFrame, *columns: Column | str) -> DataFrame:

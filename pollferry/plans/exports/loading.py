@@ -1,7 +1,7 @@
 """Raw export lines as typed Parquet tables.
 
-Each job replaces ``output/table`` with the typed rows and ``output/unreadable`` with the lines that are no JSON
-object, so that every line of the collection is accounted for.
+Each job writes the typed rows to ``output/table`` and the lines that are no JSON object to ``output/unreadable``,
+so that every line of the collection is accounted for. It fails on an earlier output unless told to ``replace`` it.
 """
 
 from collections.abc import Callable
@@ -49,37 +49,44 @@ def statistics_items(statistics: DataFrame) -> DataFrame:
     return flat.select("line_id", "item_kind", "item_pos", *question, *ITEM_DETAILS.names)
 
 
-def load_export_cores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def load_export_cores(spark: SparkSession, source: str, output: str | None = None, replace: bool = False) -> DataFrame:
     """Load the raw consultation documents into a typed nested table."""
-    return _load(spark, source, output, CORES, _with_document_id)
+    return _load(spark, source, output, replace, CORES, _with_document_id)
 
 
-def load_export_responses(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def load_export_responses(
+    spark: SparkSession, source: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
     """Load the raw responses, with respondent and answer list, into a typed nested table."""
-    return _load(spark, source, output, RESPONSES, _with_document_id)
+    return _load(spark, source, output, replace, RESPONSES, _with_document_id)
 
 
-def load_export_questions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def load_export_questions(
+    spark: SparkSession, source: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
     """Load the raw questions into a typed table, and label each open or closed."""
-    return _load(spark, source, output, QUESTIONS, _with_question_type)
+    return _load(spark, source, output, replace, QUESTIONS, _with_question_type)
 
 
-def load_export_question_stats(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def load_export_question_stats(
+    spark: SparkSession, source: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
     """Load the raw text statistics into a flat table of summary sentences, keywords and entities."""
-    return _load(spark, source, output, STATISTICS, statistics_items)
+    return _load(spark, source, output, replace, STATISTICS, statistics_items)
 
 
 def _load(
     spark: SparkSession,
     source: str,
     output: str | None,
+    replace: bool,
     collection: Collection,
     shape: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     folder = output_path(spark, source, output)
     lines = Export(spark, source).lines(collection)
-    write_parquet(lines.where(~is_json_object(F.col("line_text"))), child(folder, "unreadable"), replace=True)
-    return write_parquet(shape(parse_documents(lines, collection, "line_id")), child(folder, "table"), replace=True)
+    write_parquet(lines.where(~is_json_object(F.col("line_text"))), child(folder, "unreadable"), replace=replace)
+    return write_parquet(shape(parse_documents(lines, collection, "line_id")), child(folder, "table"), replace=replace)
 
 
 def _with_document_id(documents: DataFrame) -> DataFrame:

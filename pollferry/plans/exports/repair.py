@@ -33,10 +33,10 @@ def repaired(documents: DataFrame, collection: Collection, corrections: DataFram
     return current.select(*collection.schema.names, "original_key")
 
 
-def repair_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def repair_export(spark: SparkSession, source: str, output: str | None = None, replace: bool = False) -> DataFrame:
     """Copy the export with misspelt keys corrected and without repeated or outdated documents, and list what stayed.
 
-    Replaces the four Parquet tables in ``output``, which is then a valid ``source`` for any job on the collections.
+    ``output`` gets four Parquet tables, and is then a valid ``source`` for any job on the collections.
     """
     export, target = Export(spark, source), Export(spark, output_path(spark, source, output))
     used_keys = stack(export.read(collection).select(key_of(collection)) for collection in COLLECTIONS)
@@ -44,7 +44,7 @@ def repair_export(spark: SparkSession, source: str, output: str | None = None) -
 
     def store(collection: Collection) -> DataFrame:
         documents = repaired(export.read(collection), collection, corrections)
-        return write_parquet(documents, target.table_path(collection.name), replace=True).select(
+        return write_parquet(documents, target.table_path(collection.name), replace=replace).select(
             F.lit(collection.name).alias("collection_name"),
             F.col("_id").alias("document_id"),
             key_of(collection),

@@ -19,7 +19,8 @@ from pollferry.sources.formats import materialize
 # Responses whose id ends in one of these digits are held out, so that a user can measure the accuracy.
 HELD_OUT_DIGITS = ("0", "1", "2")
 
-# With the number of hashed features, this fixes a model's size. Rarer labels are never suggested.
+# With the number of hashed features, this fixes a model's size. Any rarer labels are learned as one further
+# class, which lowers the confidence in the others but is never suggested itself.
 MAX_LABELS = 100
 WORD_FEATURES = 2**16
 PROFILE_FEATURES = 2**12
@@ -40,12 +41,16 @@ def with_predictions(examples: DataFrame, classifier: Classifier, feature_count:
         return stored.withColumns({"predicted": F.lit(label).cast(TEXT), "confidence": F.lit(confidence).cast(NUMBER)})
 
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=feature_count)
-    classes = train.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1).where(F.col("class") >= 0)
+    place = F.array_position(F.lit(labels), F.col("label"))
+    classes = train.withColumn("class", F.when(place > 0, place - 1).otherwise(len(labels)))
     model = classifier.setLabelCol("class").fit(hashing.transform(classes))
-    return model.transform(hashing.transform(stored)).select(
+    chances = F.slice(vector_to_array(F.col("probability")), 1, len(labels))
+    scored = model.transform(hashing.transform(stored)).withColumn("chances", chances)
+    likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
+    return scored.select(
         *stored.columns,
-        F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        F.element_at(F.lit(labels), likeliest).alias("predicted"),
+        F.array_max("chances").alias("confidence"),
     )
 
 

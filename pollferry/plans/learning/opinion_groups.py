@@ -31,7 +31,7 @@ def opinion_groups(
         nearest = F.array_position("distances", F.array_min("distances")).cast("int")
         assigned = materialize(_with_distances(assigned, camps).withColumn("camp", nearest).drop("distances"))
     own_distance = F.element_at("distances", F.col("camp")).alias("squared_distance")
-    placed = materialize(_with_distances(assigned, camps).select(KEY, "chosen", "camp", own_distance))
+    placed = _with_distances(assigned, camps).select(KEY, "chosen", "camp", own_distance)
     return join_lookup(members, placed, [KEY, "chosen"]).select(
         F.col("_id").alias("feedback_id"), KEY, F.array_size("chosen").alias("choices"), "camp", "squared_distance"
     )

@@ -80,14 +80,16 @@ def rebuild_statistics(responses: DataFrame, questions: DataFrame, statistics: D
     )
 
 
-def rebuild_question_text_stats(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def rebuild_question_text_stats(
+    spark: SparkSession, source: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
     """Compute summary sentences, keywords and named entities for open questions with missing or outdated statistics.
 
-    Replaces ``output`` with JSON documents that can be added to the statistics collection as they are.
+    ``output`` gets JSON documents that can be added to the statistics collection as they are.
     """
     export = Export(spark, source)
     documents = rebuild_statistics(export.responses, export.questions, export.statistics)
-    return write_documents(documents, output_path(spark, source, output), replace=True)
+    return write_documents(documents, output_path(spark, source, output), replace=replace)
 
 
 def _distinct_sentences(answers: DataFrame) -> DataFrame:

@@ -46,15 +46,17 @@ def linked_only(groups: DataFrame) -> DataFrame:
     return groups.where(F.col("linkedQuestionId").isNotNull())
 
 
-def consultation_link_groups(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def consultation_link_groups(
+    spark: SparkSession, source: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
     """List every consultation's groups and linked questions, as JSON lines.
 
-    Replaces ``output/all`` with all rows, which it returns, and ``output/linked`` with those that name a question.
+    ``output/all`` gets all rows, which are returned, and ``output/linked`` those that name a linked question.
     """
     folder = output_path(spark, source, output)
     groups = link_groups(Export(spark, source).cores)
-    write_json(linked_only(groups), child(folder, "linked"), replace=True)
-    return write_json(groups, child(folder, "all"), replace=True)
+    write_json(linked_only(groups), child(folder, "linked"), replace=replace)
+    return write_json(groups, child(folder, "all"), replace=replace)
 
 
 def linked_question_groups(spark: SparkSession, source: str) -> DataFrame:

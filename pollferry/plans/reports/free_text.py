@@ -38,7 +38,7 @@ def find_campaigns(responses: DataFrame, min_length: int, min_responses: int) ->
     first_responses = join_lookup(answered, campaigns.select("_id").distinct(), ["_id"])
     texts = _wordings(first_responses).select("_id", "question_number", fingerprint(wording).alias("mark"), wording)
     worded = campaigns.join(texts.distinct(), ["_id", "question_number", "mark"])
-    return join_lookup(worded, turnout, QUESTION_KEY).select(
+    return join_lookup(worded, turnout, QUESTION_KEY, keys_like=campaigns).select(
         *QUESTION_KEY,
         wording,
         "responses",

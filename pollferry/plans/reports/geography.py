@@ -26,7 +26,8 @@ def responses_by_country(responses: DataFrame) -> DataFrame:
         .groupBy("country")
         .agg(F.min(F.struct(-F.col("votes"), "longitude", "latitude")).alias("point"))
     )
-    return join_lookup(join_lookup(counts, turnout, [KEY]), points, ["country"], "left").select(
+    with_turnout = join_lookup(counts, turnout, [KEY], keys_like=places)
+    return join_lookup(with_turnout, points, ["country"], "left", keys_like=places).select(
         KEY,
         "country",
         "responses",

@@ -78,7 +78,8 @@ def response_rates(responses: DataFrame, questions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("answered"), F.count_if("is_last").alias("stopped_here"))
     )
     turnout = distinct_responses(responses).groupBy(KEY).agg(F.count("*").alias("responses"))
-    return join_lookup(asked.join(progress, list(QUESTION_KEY), "left"), turnout, [KEY], "left").select(
+    reached = asked.join(progress, list(QUESTION_KEY), "left")
+    return join_lookup(reached, turnout, [KEY], "left", keys_like=questions.select(key_of(QUESTIONS))).select(
         *QUESTION_KEY,
         F.zeroifnull("responses").alias("responses"),
         F.zeroifnull("answered").alias("answered"),

@@ -151,7 +151,9 @@ def assert_matches_sql(frame: DataFrame, job: str, export: str) -> None:
     """Check a job's columns, types and rows against the SQL file of the same name."""
     expected = run_sql(SQL_FILES[job].read_text(), export)
     assert frame.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(rows_of(frame), expected.to_pylist())
+    actual = frame.toArrow()
+    assert actual.num_rows == expected.num_rows
+    assert_same_rows(_unmatched(actual, expected), _unmatched(expected, actual))
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
@@ -166,6 +168,13 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert all(map(_close, got, wanted)), f"got {got}, wanted {wanted}"
 
 
+def _unmatched(one: pa.Table, other: pa.Table) -> list[dict]:
+    """The rows of ``one`` that are left once each row of ``other`` has cancelled an exactly equal one."""
+    with duckdb.connect() as database:
+        database.register("one", one).register("other", other)
+        return database.sql("FROM one EXCEPT ALL FROM other").to_arrow_table().to_pylist()
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return tuple(map(_frozen, value.values()))

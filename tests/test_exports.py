@@ -1,9 +1,11 @@
 """Raw lines in and JSON out. The broken lines are corrupted on purpose."""
 
+import inspect
 import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from pollferry.jobs import JOBS
 from pollferry.plans.exports.discovery import infer_export_schema
@@ -22,6 +24,7 @@ from tests.support import (
     assert_matches_sql,
     core,
     data_files,
+    file_states,
     lines_of,
     object_id,
     response,
@@ -183,12 +186,10 @@ class TestStoring:
         [
             "keyed_consultations",
             "keyed_feedbacks",
-            "keyed_analytics",
             "consultation_documents",
             "feedback_documents",
             "user_documents",
             "question_analytics_documents",
-            "attachment_copy_manifest",
         ],
     )
     def test_documents_replace_an_earlier_output(self, spark, awkward, output, job):
@@ -198,3 +199,18 @@ class TestStoring:
         assert not JOBS[job](spark, awkward, output).isEmpty()
         assert not stale.exists()
         assert {path.suffix for path in data_files(output)} == {".parquet" if job == "keyed_feedbacks" else ".json"}
+
+    @pytest.mark.parametrize("job", [name for name in JOBS if "replace" in inspect.signature(JOBS[name]).parameters])
+    def test_other_outputs_are_replaced_only_on_request(self, spark, awkward, output, job):
+        count = JOBS[job](spark, awkward, output).count()
+        stale = data_files(output)[-1].with_name("part-stale.json")
+        stale.write_text("{}\n")
+        before = file_states(output)
+        with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+            JOBS[job](spark, awkward, output)
+        assert file_states(output) == before
+
+        assert JOBS[job](spark, awkward, output, replace=True).count() == count > 0
+        assert not stale.exists()
+        is_table = job.startswith(("load_", "repair_"))
+        assert {path.suffix for path in data_files(output)} == {".parquet" if is_table else ".json"}

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pollferry.plans.learning import missing_labels
 from pollferry.plans.learning.missing_labels import learn_missing_sentiment, learn_missing_user_type
 from pollferry.plans.learning.opinion_groups import learn_opinion_groups
 from pollferry.plans.learning.text_statistics import rebuild_question_text_stats
@@ -102,6 +103,13 @@ class TestUserType:
         assert suggestions[object_id(0)] == suggestions[object_id(9)] == suggestions[object_id(3)]
         assert [suggestions[object_id(serial)][0] for serial in (9, 10)] == ["COMPANY", "CITIZEN"]
 
+    def test_labels_beyond_the_models_size_still_lower_the_confidence(self, spark, monkeypatch, tmp_path):
+        monkeypatch.setattr(missing_labels, "MAX_LABELS", 2)
+        labels = ["CITIZEN"] * 3 + ["NGO"] * 2 + list("ABCDE")
+        responses = [response(serial, ind_type=label) for serial, label in enumerate(labels, 3)]
+        result = learn_missing_user_type(spark, write_export(tmp_path, responses=responses))
+        assert tuples_of(result, "predicted", "confidence") == [("CITIZEN", pytest.approx(0.3, abs=0.02))] * 10
+
 
 class TestOpinionGroups:
     CHOICES = """

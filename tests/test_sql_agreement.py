@@ -1,6 +1,7 @@
 """Every job that SQL can state, against its SQL file."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pollferry.jobs import JOBS
 from tests.awkward import AwkwardExport
@@ -42,3 +43,19 @@ def test_on_awkward_rows_with_the_plans_for_large_data(spark, awkward_exports, j
 @every_job
 def test_on_empty_tables(spark, empty_export, job):
     assert_matches_sql(JOBS[job](spark, empty_export), job, empty_export)
+
+
+@pytest.mark.parametrize(
+    "flaw",
+    [
+        {"title": "coalesce(title, '')"},
+        {"authors": "nullif(authors, array())"},
+        {"groups": "reverse(groups)"},
+        {"groups": "transform(groups, page -> if(page.id IS NULL, NULL, page))"},
+    ],
+)
+def test_the_comparison_notices_a_small_flaw(spark, awkward_exports, flaw):
+    job, export = "consultation_documents", awkward_exports[0]
+    flawed = JOBS[job](spark, export).withColumns({name: F.expr(text) for name, text in flaw.items()})
+    with pytest.raises(AssertionError, match="wanted"):
+        assert_matches_sql(flawed, job, export)
