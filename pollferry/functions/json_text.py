@@ -1,12 +1,18 @@
-"""Strict parsing of JSON that is held in a text column."""
+"""Strict parsing of JSON that is held in a text column.
+
+Spark's parsers stop after the first value and ignore the rest. So a text is parsed as the first element of a list
+whose second is its *seal*, the text's own hash: any excess would break the list or displace the seal.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
 
 # Parser options that turn off Spark's extensions to JSON and its limit on the length of a string.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
+UNUSED_MEMBER = "_pollferry_seal"
+
 
 def is_blank_line(text: Column) -> Column:
     """True for text that holds nothing but JSON's white space."""
@@ -20,8 +26,7 @@ def opens_object(text: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """True if the text is exactly one well-formed JSON value; false for anything else and for null."""
-    seal = F.xxhash64(text).cast("string")
-    is_other_value = _parsed_after(text, seal, "string").eqNullSafe(seal)
+    is_other_value = F.get(_parse_pair(text, _seal(text), StringType()), 1).eqNullSafe(_seal(text))
     return F.when(opens_object(text), is_json_object(text)).otherwise(is_other_value)
 
 
@@ -30,19 +35,13 @@ def is_json_object(text: Column) -> Column:
 
     The object's members are checked and skipped, not copied.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))
-    return opens_object(text) & _parsed_after(text, sealed, "struct<seal: bigint>")["seal"].eqNullSafe(seal)
+    return opens_object(text) & F.get(_member_and_seal(text, UNUSED_MEMBER), 1).eqNullSafe(_seal(text))
 
 
-def _parsed_after(text: Column, follower: Column, element_type: str) -> Column:
-    """What the parser finds as the second element of the list ``[text, follower]``.
-
-    Spark's parsers stop after the first value and ignore the rest. With a follower that holds the text's own hash,
-    any such excess breaks the list or displaces the hash.
-    """
-    listed = F.concat(F.lit("["), text, F.lit(","), follower, F.lit("]"))
-    return F.get(F.from_json(listed, f"array<{element_type}>", STRICT_JSON), 1)
+def member_text(text: Column, name: str) -> Column:
+    """One top-level member as text, in a single parse; null unless the text is exactly one well-formed JSON object."""
+    sound = F.filter(F.array(_member_and_seal(text, name)), lambda pair: F.get(pair, 1) == _seal(text))
+    return F.when(opens_object(text), F.get(F.get(sound, 0), 0))
 
 
 def variant_text(value: Column) -> Column:
@@ -97,3 +96,17 @@ def tighten(value: Column, declared: DataType) -> Column:
     if declared.elementType == LongType():
         return F.transform(value, variant_integer)
     return F.transform(value, lambda element: tighten(element, declared.elementType))
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _member_and_seal(text: Column, name: str) -> Column:
+    """The member ``name`` of the object in the text, followed by the seal if the text is sound."""
+    sealed = F.concat(F.lit(f'{{"{name}":"'), _seal(text), F.lit('"}'))
+    return _parse_pair(text, sealed, StructType([StructField(name, StringType())]))[name]
+
+
+def _parse_pair(first: Column, second: Column, element: DataType) -> Column:
+    return F.from_json(F.concat(F.lit("["), first, F.lit(","), second, F.lit("]")), ArrayType(element), STRICT_JSON)

@@ -3,9 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pollferry.functions.json_text import parse_object
+from pollferry.functions.json_text import member_text
 from pollferry.functions.text import folded
-from pollferry.schemas import TEXT, record
 
 
 def email() -> Column:
@@ -30,7 +29,7 @@ def language() -> Column:
 
 def country() -> Column:
     """The ``country`` member of the JSON text in ``user_info.countries``; null if that is no JSON object."""
-    return parse_object(F.col("user_info.countries"), record(country=TEXT))["country"].alias("country")
+    return member_text(F.col("user_info.countries"), "country").alias("country")
 
 
 def feedback_details() -> list[Column | str]:

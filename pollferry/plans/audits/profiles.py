@@ -7,7 +7,7 @@ from pyspark.sql.types import VariantType
 from pollferry.functions.answers import answer_fields, answer_values
 from pollferry.functions.dates import created_month
 from pollferry.functions.json_text import is_json, opens_object, parse_members, variant_text
-from pollferry.functions.lists import or_empty
+from pollferry.functions.lists import count_where, list_length
 from pollferry.functions.respondents import email
 from pollferry.functions.text import byte_count, fingerprint
 from pollferry.operators.current import distinct_responses
@@ -25,36 +25,16 @@ SKETCH_BITS = 14
 
 
 def profile_fields(responses: DataFrame) -> DataFrame:
-    """Nulls, blanks, distinct values and greatest length of each text field. Long values travel as fingerprints."""
-    values = {path: F.array(path) for path in RESPONSE_TEXT_FIELDS}
-    values |= {f"{ANSWERS}.{field}": or_empty(answer_values(field)) for field in ANSWER_TEXT_FIELDS}
-
-    def measure(texts: Column) -> Column:
-        return F.transform(
-            texts,
-            lambda text: F.struct(
-                fingerprint(text).alias("value"), F.length(text).alias("length"), (F.trim(text) == "").alias("blank")
-            ),
-        )
-
-    measured = distinct_responses(responses, F.transform(F.array(*values.values()), measure).alias("fields"))
-    per_value = (
-        measured.select(F.posexplode("fields").alias("field_no", "values"))
-        .select("field_no", F.inline("values"))
-        .groupBy("field_no", "value", "length", "blank")
-        .count()
+    """The values, nulls, blanks, distinct values and greatest length of each text field."""
+    fields = {path: F.array(path) for path in RESPONSE_TEXT_FIELDS}
+    fields |= {f"{ANSWERS}.{field}": answer_values(field) for field in ANSWER_TEXT_FIELDS}
+    lists = list(fields.values())
+    profile = _fill_counts(responses, lists).join(_variety(responses, lists), "field_no", "left")
+    return profile.select(
+        F.get(F.lit(list(fields)), "field_no").alias("field_path"),
+        *[F.zeroifnull(name).alias(name) for name in ("value_count", "null_count", "blank_count", "distinct_count")],
+        "max_length",
     )
-    # One row for every field, so that those without any value are reported too.
-    paths = responses.sparkSession.range(1).select(F.posexplode(F.lit(list(values))).alias("field_no", "field_path"))
-    per_field = per_value.groupBy("field_no").agg(
-        F.sum("count").alias("value_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
-        F.sum(F.when(F.col("blank"), F.col("count"))).alias("blank_count"),
-        F.count("value").alias("distinct_count"),
-        F.max("length").alias("max_length"),
-    )
-    counts = [F.zeroifnull(name).alias(name) for name in per_field.columns if name.endswith("_count")]
-    return paths.join(per_field, "field_no", "left").select("field_path", *counts, "max_length")
 
 
 def classify_country_payloads(responses: DataFrame) -> DataFrame:
@@ -141,3 +121,33 @@ def approx_answer_size_quantiles(spark: SparkSession, source: str) -> DataFrame:
 def approx_distinct_respondents(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how many different people took part per month, per year and overall, to size the user store."""
     return respondents_per_period(Export(spark, source).responses)
+
+
+def _fill_counts(responses: DataFrame, lists: list[Column]) -> DataFrame:
+    """The values, nulls and blanks in each of the ``lists``. Only these counts are shuffled to drop the copies."""
+    counters = {
+        "value_count": list_length,
+        "null_count": lambda texts: count_where(texts, F.isnull),
+        "blank_count": lambda texts: count_where(texts, lambda text: F.trim(text) == ""),
+    }
+    per_response = [
+        count(texts).alias(f"{name}_{field_no}")
+        for field_no, texts in enumerate(lists)
+        for name, count in counters.items()
+    ]
+    totals = [
+        F.struct(F.lit(field_no).alias("field_no"), *[F.sum(f"{name}_{field_no}").alias(name) for name in counters])
+        for field_no in range(len(lists))
+    ]
+    return responses.select("_id", *per_response).distinct().select(F.inline(F.array(*totals)))
+
+
+def _variety(responses: DataFrame, lists: list[Column]) -> DataFrame:
+    """The distinct values and greatest length in each of the ``lists``. Copies change neither, and so may stay."""
+    texts = responses.select(F.posexplode(F.array(*lists)).alias("field_no", "texts"))
+    text = F.col("text")
+    return (
+        texts.select("field_no", F.explode("texts").alias("text"))
+        .groupBy("field_no")
+        .agg(F.count_distinct(fingerprint(text)).alias("distinct_count"), F.max(F.length(text)).alias("max_length"))
+    )

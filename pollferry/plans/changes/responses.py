@@ -8,7 +8,7 @@ from pollferry.functions.consultations import case_question, consultation_id
 from pollferry.operators.current import distinct_responses, final_changes, key_of
 from pollferry.operators.joins import join_lookup
 from pollferry.operators.selection import stack
-from pollferry.plans.migrations.users import respondent_details, user_fields
+from pollferry.plans.migrations.users import numbers_and_texts, respondent_details, user_fields
 from pollferry.schemas import CORES, INTEGER, KEY, RESPONSES, record
 from pollferry.sources.export import Export
 from pollferry.sources.formats import write_json
@@ -71,10 +71,12 @@ def user_record_deltas(cores: DataFrame, responses: DataFrame, changes: DataFram
     A record carries its response's id, so only the changed responses are migrated, before and after. Cores that
     give equal records are counted, not joined one by one.
     """
-    exported = distinct_responses(responses, *respondent_details())
+    exported = distinct_responses(responses, "user_info", numbers_and_texts())
     before = exported.join(changes.select("_id").distinct(), "_id", "left_semi")
-    after = final_changes(changes, key_of(RESPONSES), *respondent_details()).where(~F.col("deleted"))
-    signed = stack([before.withColumn("sign", F.lit(-1)), after.select(*before.columns, F.lit(1).alias("sign"))])
+    after = final_changes(changes, key_of(RESPONSES), "user_info", numbers_and_texts()).where(~F.col("deleted"))
+    signed = stack([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))]).select(
+        "_id", KEY, *respondent_details(), "answers", "sign"
+    )
     consultations = cores.groupBy(key_of(CORES), consultation_id(), case_question()).count()
     return (
         join_lookup(signed, consultations, [KEY], unique=False)

@@ -19,8 +19,7 @@ IDENTITY = record(_id=record(**{"$oid": VariantType()}), **{CORES.key: TEXT, RES
 
 def line_faults(lines: DataFrame) -> DataFrame:
     """Each line's ``document_id`` and the first ``fault`` that it has in itself, null if none."""
-    text, identity = F.col("line_text"), F.col("identity")
-    document_id = variant_text(identity["_id"]["$oid"])
+    text, identity, document_id = F.col("line_text"), F.col("identity"), F.col("document_id")
     key = F.when(F.col("collection_name") == CORES.name, identity[CORES.key]).otherwise(identity[RESPONSES.key])
     fault = (
         F.when(is_blank_line(text), "blank")
@@ -29,8 +28,10 @@ def line_faults(lines: DataFrame) -> DataFrame:
         .when(document_id.isNull() | ~document_id.rlike(DOCUMENT_ID), "no_id")
         .when(key.isNull(), "no_key")
     )
-    return lines.withColumn("identity", parse_members(text, IDENTITY)).select(
-        "line_id", "collection_name", document_id.alias("document_id"), fault.alias("fault")
+    return (
+        lines.withColumn("identity", F.when(opens_object(text), parse_members(text, IDENTITY)))
+        .withColumn("document_id", variant_text(identity["_id"]["$oid"]))
+        .select("line_id", "collection_name", document_id, fault.alias("fault"))
     )
 
 

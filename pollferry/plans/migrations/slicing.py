@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollferry.functions.json_text import parse_object
+from pollferry.functions.json_text import member_text
 from pollferry.operators.current import key_of
 from pollferry.operators.selection import stack
-from pollferry.schemas import ANSWERS, COLLECTIONS, CORES, KEY, RESPONSES, STATISTICS, TEXT, Collection, record
+from pollferry.schemas import ANSWERS, COLLECTIONS, CORES, KEY, RESPONSES, STATISTICS, Collection
 from pollferry.sources.export import Export, write_documents
 from pollferry.sources.formats import write_lines
 from pollferry.sources.storage import child, exists, output_path
@@ -48,7 +48,7 @@ def _copy_documents(export: Export, collection: Collection, consultation_key: st
         write_documents(documents, folder)
     else:
         # Lines are copied as they are, so that members outside the declared schema come along.
-        key = parse_object(F.col("line_text"), record(**{collection.key: TEXT}))[collection.key]
+        key = member_text(F.col("line_text"), collection.key)
         write_lines(export.file_lines(collection).where(key == consultation_key), folder)
 
 

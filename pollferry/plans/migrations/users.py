@@ -14,16 +14,20 @@ from pollferry.operators.sizing import use_all_cores
 from pollferry.plans.exports.loading import parse_documents
 from pollferry.schemas import CORES, KEY, RESPONSES
 from pollferry.sources.export import Export
-from pollferry.sources.formats import write_json
+from pollferry.sources.formats import materialize, write_json
 from pollferry.sources.storage import output_path
 
 log = logging.getLogger(__name__)
 
 
 def respondent_details() -> list[Column | str]:
-    """What a user record takes from a response, apart from its id and key."""
-    answers = answer_fields("question_number", "answer_text")
-    return ["user_info.name", "user_info.email", country(), user_type(), answers]
+    """What a user record takes from ``user_info``, to be worked out once per response."""
+    return ["user_info.name", "user_info.email", country(), user_type()]
+
+
+def numbers_and_texts() -> Column:
+    """What a user record takes from the ``answers``."""
+    return answer_fields("question_number", "answer_text")
 
 
 def user_fields() -> list[Column | str]:
@@ -41,7 +45,7 @@ def user_fields() -> list[Column | str]:
 
 def user_records(cores: DataFrame, responses: DataFrame) -> DataFrame:
     """One record per answer and matching core. Only the record of the case-id answer has a ``userId``."""
-    respondents = use_all_cores(responses).select("_id", key_of(RESPONSES), *respondent_details())
+    respondents = use_all_cores(responses).select("_id", key_of(RESPONSES), *respondent_details(), numbers_and_texts())
     consultations = cores.select(key_of(CORES), consultation_id(), case_question())
     joined = join_lookup(respondents, consultations, [KEY], keys_like=response_keys(responses), unique=False)
     return joined.select("*", F.inline("answers")).select(*user_fields())
@@ -65,6 +69,8 @@ def migrate_users_from_export(
 ) -> DataFrame:
     """Migrate users straight from raw export lines, skipping unreadable ones. Fails if ``output`` exists."""
     export = Export(spark, source)
-    cores = parse_documents(export.lines(CORES, numbered=False), CORES)
+    parsed_cores = parse_documents(export.lines(CORES, numbered=False), CORES)
+    # Stored on their own, the cores are parsed once, and the join sees their size rather than that of all lines.
+    cores = materialize(parsed_cores.select(CORES.key, "name", "questions_metadata"))
     responses = parse_documents(export.lines(RESPONSES, numbered=False), RESPONSES)
     return write_json(user_records(cores, responses), output_path(spark, source, output), files=files)

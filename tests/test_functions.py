@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pollferry.functions.dates import created_day, created_month, created_second, written_day
 from pollferry.functions.english import base_form_guesses, content_words, names, sentences
-from pollferry.functions.json_text import is_json, is_json_object, parse_object
+from pollferry.functions.json_text import is_json, is_json_object, member_text, parse_object
 from pollferry.functions.lists import values_by_rank
 from pollferry.functions.text import fingerprint, folded, single_spaced, words
 from pollferry.schemas import TEXT, record
@@ -37,20 +37,33 @@ def json_kind(text: str) -> type | None:
         return None
 
 
-def test_json_validation_agrees_with_a_strict_parser_on_damaged_texts(evaluate):
-    sound = '{"a": [1, -2.5e3, "x\\n\\u00e9", true, null], "b": {"c": "}"}, "a": {}}'
-    generator = random.Random(0)
-    texts = {sound, "", " ", "1", "1,2", "1 2", "NaN", '{"a":Infinity}', "{'a':1}"}
-    texts |= {'{"a":1}]', "{},{}", '"x"', "[]", "01"}
+def damaged(sound: str) -> set[str]:
+    """The text with up to two characters replaced at random, in many ways."""
+    generator, texts = random.Random(0), {sound}
     for _ in range(3000):
         start = generator.randrange(len(sound) + 1)
         inserted = "".join(generator.choices('{}[],:"\\ \t0e-x', k=generator.randrange(3)))
         texts.add(sound[:start] + inserted + sound[start + generator.randrange(3) :])
+    return texts
+
+
+def test_json_validation_agrees_with_a_strict_parser_on_damaged_texts(evaluate):
+    texts = damaged('{"a": [1, -2.5e3, "x\\n\\u00e9", true, null], "b": {"c": "}"}, "a": {}}')
+    texts |= {"", " ", "1", "1,2", "1 2", "NaN", '{"a":Infinity}', "{'a':1}", '{"a":1}]', "{},{}", '"x"', "[]", "01"}
 
     assert evaluate(is_json, texts) == {text: json_kind(text) is not None for text in texts}
     assert evaluate(is_json_object, texts) == {text: json_kind(text) is dict for text in texts}
 
 
+@pytest.mark.parametrize(
+    "sound", ['{"b": {"a": "inner"}, "a": "x\\ny", "c": [1]}', '{"a":{"b":[1],"a":"inner"},"c":2}']
+)
+def test_a_member_is_read_only_where_a_strict_parser_finds_it(evaluate, sound):
+    for text, found in evaluate(lambda text: member_text(text, "a"), damaged(sound)).items():
+        expected = json.loads(text).get("a") if json_kind(text) is dict else None
+        assert expected == (found if isinstance(expected, str | None) else json.loads(found)), text
+
+
 def test_null_is_no_json(evaluate):
     assert evaluate(is_json, [None]) == evaluate(is_json_object, [None]) == {None: False}
 
