@@ -8,9 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
 
-# Parser options that turn off Spark's extensions to JSON and its limit on the length of a string.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+# The column, if a schema has it, in which the parser leaves a line that it could not read in full.
+CORRUPT_LINE = "_corrupt_line"
 
+# Parser options that turn off Spark's extensions to JSON and its limit on the length of a string.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": CORRUPT_LINE,
+}
+
+# The member that carries the seal where no real member is wanted.
 UNUSED_MEMBER = "_pollferry_seal"
 
 

@@ -2,9 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-# Spark does not cut files into smaller pieces than this, however many cores are idle.
-SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 # The input for one task whose output is many times as large, and up to how many such tasks a core is dealt.
 FAN_OUT_TASK_BYTES = 16 * 2**20
 MAX_FAN_OUT_WAVES = 32
@@ -24,22 +21,22 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
     This bounds a frame that selects from or aggregates its files, not one that joins them many to many.
     """
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return stored_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    return stored_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions that a shuffle of ``frame`` starts out with."""
-    return frame.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    return _settings(frame).numShufflePartitions()
 
 
 def use_all_cores(frame: DataFrame) -> DataFrame:
     """Deal out an input that is too small to be read by every core, ahead of costly work per row.
 
-    A larger input is read by enough tasks as it is, and is not shuffled.
+    Spark cuts files no finer than ``spark.sql.files.openCostInBytes``, however many cores are idle. A larger input
+    is read by enough tasks as it is, and is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if stored_bytes(frame) < cores * SMALLEST_SPLIT_BYTES else frame
+    return frame.repartition(cores) if stored_bytes(frame) < cores * _settings(frame).filesOpenCostInBytes() else frame
 
 
 def spread_for_fan_out(frame: DataFrame) -> DataFrame:
@@ -50,3 +47,8 @@ def spread_for_fan_out(frame: DataFrame) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     waves = stored_bytes(frame) // (cores * FAN_OUT_TASK_BYTES) + 1
     return frame.repartition(cores * waves) if waves <= MAX_FAN_OUT_WAVES else frame
+
+
+def _settings(frame: DataFrame):
+    """The session's SQL settings as Spark has parsed them, with sizes in bytes."""
+    return frame.sparkSession._jsparkSession.sessionState().conf()

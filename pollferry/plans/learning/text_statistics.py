@@ -28,10 +28,14 @@ STIGMA_WORDS = "anyway example hardly incidentally maybe perhaps thank thanks un
 
 
 def stale_questions(responses: DataFrame, questions: DataFrame, statistics: DataFrame) -> DataFrame:
-    """The open questions whose statistics are ``missing`` or ``outdated``, and the time of their newest input."""
+    """The open questions whose statistics are ``missing`` or ``outdated``.
+
+    Each comes with the time of its newest input, and the entities of its last analysis if it has one.
+    """
     second = created_second("_id")
     asked = current_questions(questions, "question_text", "is_open", second.alias("asked_at")).where(is_open_question())
-    analysed = current_statistics(statistics, second.alias("analysed_at"))
+    earlier_entities = F.col("total_answers.main_entities_en").alias("earlier_entities")
+    analysed = current_statistics(statistics, second.alias("analysed_at"), earlier_entities)
     answered = (
         responses.select("_id", key_of(RESPONSES), F.explode(answer_values("question_number")).alias("question_number"))
         .groupBy(*QUESTION_KEY)
@@ -43,7 +47,7 @@ def stale_questions(responses: DataFrame, questions: DataFrame, statistics: Data
     return (
         asked.join(analysed, list(QUESTION_KEY), "left")
         .join(answered, list(QUESTION_KEY), "left")
-        .select(*QUESTION_KEY, "question_text", reason.alias("reason"), as_of.alias("as_of"))
+        .select(*QUESTION_KEY, "question_text", reason.alias("reason"), as_of.alias("as_of"), "earlier_entities")
         .where(F.col("reason").isNotNull())
     )
 
@@ -51,7 +55,8 @@ def stale_questions(responses: DataFrame, questions: DataFrame, statistics: Data
 def rebuild_statistics(responses: DataFrame, questions: DataFrame, statistics: DataFrame) -> DataFrame:
     """A statistics document for each stale question, from the English text of all its answers, and the ``reason``.
 
-    A question without such answers gets empty lists. The document's id carries the time of its newest input, so
+    A question without such answers gets empty lists. Names are only found by their capitals, so where there are
+    none the entities of the last analysis are kept. The document's id carries the time of its newest input, so
     once added to the collection it is the question's newest analysis.
     """
     stale = materialize(stale_questions(responses, questions, statistics))
@@ -64,7 +69,7 @@ def rebuild_statistics(responses: DataFrame, questions: DataFrame, statistics: D
     lists = F.struct(
         or_empty("summary").alias("main_sentences_edmundson_classical"),
         or_empty(F.transform("keywords", lambda keyword: keyword.dropFields("forms"))).alias("main_keywords_en"),
-        or_empty("entities").alias("main_entities_en"),
+        or_empty(F.coalesce("entities", "earlier_entities")).alias("main_entities_en"),
     )
     document_id = F.format_string("%08x%016x", "as_of", F.xxhash64(*QUESTION_KEY))
     return (

@@ -56,13 +56,15 @@ def migrate_all_with_restart(
         if is_finished(spark, ledger):
             log.info("%s: finished by an earlier run", name)
         else:
-            _migrate(Export(spark, source), name, child(folder, name), ledger)
-            log.info("%s: finished", name)
+            written = _migrate(Export(spark, source), name, child(folder, name), ledger)
+            log.info("%s: finished with %d records", name, written)
     return read_parquet(spark, list(ledgers.values()), LEDGER)
 
 
-def _migrate(export: Export, name: str, path: str, ledger: str) -> None:
+def _migrate(export: Export, name: str, path: str, ledger: str) -> int:
+    """Write one target, record it as finished, and return its number of records."""
     target = TARGETS[name]
     stored = target.write(target.build(*map(export.read, target.reads)), path, replace=True)
     counts = stored.groupBy("consultationId").agg(F.count("*").alias("rows_written"))
-    write_parquet(counts.select(F.lit(name).alias("target"), "*"), ledger, replace=True)
+    recorded = write_parquet(counts.select(F.lit(name).alias("target"), "*"), ledger, replace=True)
+    return recorded.agg(F.sum("rows_written")).first()[0] or 0

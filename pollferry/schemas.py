@@ -123,8 +123,12 @@ STATISTICS = Collection(
 
 COLLECTIONS = (CORES, RESPONSES, QUESTIONS, STATISTICS)
 
+CHANGES_TABLE = "response_changes"
 RESPONSE_CHANGES = StructType(
     [*record(change_id=INTEGER, operation=TEXT, changed_at=TimestampNTZType()), *RESPONSES.schema]
 )
 
+LINES_TABLE = "export_lines"
 EXPORT_LINES = record(line_id=INTEGER, collection_name=TEXT, file_name=TEXT, line_text=TEXT)
+
+TABLE_NAMES = (*[collection.name for collection in COLLECTIONS], CHANGES_TABLE, LINES_TABLE)

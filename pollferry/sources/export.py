@@ -4,42 +4,53 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from pollferry.functions.json_text import STRICT_JSON
+from pollferry.functions.json_text import CORRUPT_LINE, STRICT_JSON
 from pollferry.operators.selection import stack
 from pollferry.schemas import (
+    CHANGES_TABLE,
     COLLECTIONS,
     CORES,
     EXPORT_LINES,
+    LINES_TABLE,
     QUESTIONS,
     RESPONSE_CHANGES,
     RESPONSES,
     STATISTICS,
+    TEXT,
     Collection,
 )
 from pollferry.sources.formats import read_json, read_parquet, write_json
 from pollferry.sources.lines import number_lines, read_lines
 from pollferry.sources.storage import child, escape_glob, exists
 
-CHANGES_TABLE = "response_changes"
-LINES_TABLE = "export_lines"
-
 # A collection's JSON as exported, as a slice writes it and as validation writes it.
 JSON_LAYOUTS = ("{}.json", "{}", "collection_name={}")
 
 # A stream takes a backlog in micro-batches of about this size, so that a crash costs minutes of work and not days.
 BATCH_BYTES_PER_CORE = 2**30
 
+# By default a stream ignores a new file that is dated a week before the latest, as a restored or copied one may be.
+ANY_FILE_AGE = "36500d"
+
 
 def unwrap_id(documents: DataFrame) -> DataFrame:
     """Turn the JSON form of the id, ``{"$oid": ...}``, into plain text."""
     return documents.withColumn("_id", F.col("_id")["$oid"])
 
 
-def _readable(documents: DataFrame, collection: Collection) -> DataFrame:
-    """Rows from Spark's JSON reader with plain ids, without the empty rows that it gives for unreadable lines."""
-    return unwrap_id(documents).dropna(how="all", subset=["_id", collection.key]).select(*collection.schema.names)
+def _reader_schema(collection: Collection) -> StructType:
+    return StructType([*collection.json_schema, StructField(CORRUPT_LINE, TEXT)])
+
+
+def _readable(rows: DataFrame, collection: Collection) -> DataFrame:
+    """Rows from Spark's JSON reader with plain ids, without the empty rows that it gives for unreadable lines.
+
+    The reader also marks a line with one value of the wrong type as corrupt. That row has its other values, and stays.
+    """
+    unreadable = F.col(CORRUPT_LINE).isNotNull() & F.coalesce("_id", collection.key).isNull()
+    return unwrap_id(rows).where(~unreadable).select(*collection.schema.names)
 
 
 def write_documents(
@@ -98,7 +109,7 @@ class Export:
         """A collection's documents at their declared types."""
         if self.has_table(collection.name):
             return read_parquet(self.spark, self.table_path(collection.name), collection.schema)
-        return _readable(read_json(self.spark, self._json(collection), collection.json_schema), collection)
+        return _readable(read_json(self.spark, self._json(collection), _reader_schema(collection)), collection)
 
     def lines(self, collection: Collection | None = None, numbered: bool = True) -> DataFrame:
         """The unparsed lines of one collection, or of all, with their collection and file.
@@ -121,7 +132,7 @@ class Export:
         """The responses as a stream of arriving files."""
         if self.has_table(RESPONSES.name):
             return self._stream(self.table_path(RESPONSES.name), "parquet", RESPONSES.schema, files_per_batch)
-        documents = self._stream(self._json(RESPONSES), "json", RESPONSES.json_schema, files_per_batch)
+        documents = self._stream(self._json(RESPONSES), "json", _reader_schema(RESPONSES), files_per_batch)
         return _readable(documents, RESPONSES)
 
     def stream_changes(self, files_per_batch: int | None = None) -> DataFrame:
@@ -142,7 +153,8 @@ class Export:
     def _stream(self, path: str, file_format: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
         if not exists(self.spark, path):
             raise FileNotFoundError(f"There is nothing to stream at {path}.")
-        reader = self.spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.format(file_format).schema(schema)
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         if file_format == "json":
             reader = reader.options(**STRICT_JSON)
         if files_per_batch is None:

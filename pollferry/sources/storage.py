@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from pollferry.schemas import TABLE_NAMES
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``, which may be a URI."""
@@ -76,11 +78,13 @@ def scratch_path(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, source: str, output: str | None) -> str:
     """Where a job writes: ``output``, or a scratch path if the caller only wants the returned rows.
 
-    An output that holds the source is refused, because replacing it would destroy the input.
+    An output that holds the source, or lies in one of its tables, is refused: writing it would damage the input.
     """
     if output is None:
         return scratch_path(spark)
     source_uri, output_uri = (child(_locate(spark, path)[1].toString(), "") for path in (source, output))
     if source_uri.startswith(output_uri):
         raise ValueError(f"The output {output} must not contain the source {source}.")
+    if re.match(rf"{re.escape(source_uri)}(\w+=)?({'|'.join(TABLE_NAMES)})(\.json|\.parquet)?/", output_uri):
+        raise ValueError(f"The output {output} must not lie in a table of the source {source}.")
     return output

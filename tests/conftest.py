@@ -53,7 +53,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 @pytest.fixture
 def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
     """Make small data take the paths of large data: no broadcasts, salted joins and many partitions."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.files.openCostInBytes": "1",
+        }
+    )
 
 
 @pytest.fixture

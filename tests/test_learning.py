@@ -221,6 +221,7 @@ class TestTextStatistics:
         reasons = {number: row["reason"] for number, row in rows.items()}
         assert reasons == {"1": "missing", "2": "outdated", "3": "missing"}
         assert list(rows["3"]["total_answers"].values()) == [[], [], []]
+        assert [entity["text"] for entity in rows["2"]["total_answers"]["main_entities_en"]] == ["Town Council"]
 
         summary, keywords, entities = rows["1"]["total_answers"].values()
         assert set(summary) < {

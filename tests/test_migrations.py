@@ -139,6 +139,60 @@ class TestRecordLayouts:
         }
 
 
+class TestRules:
+    """One core, one question and one response, changed in one respect at a time."""
+
+    CORE = {"owners": ["Bo"], "links": [], "sets": [{"order": 1}], "questions_metadata": {"caseId": "3"}}
+
+    @pytest.fixture
+    def migrate(self, spark, tmp_path):
+        def run(target: str, *columns: str, answers=(answer("3"),), questions=(question(3, "3"),), **changes) -> list:
+            source = write_export(
+                tmp_path,
+                cores=[core(1, **self.CORE | changes)],
+                responses=[response(2, answers=list(answers), name="Ada")],
+                questions=list(questions),
+                statistics=[analysis(4, "3")],
+            )
+            inputs = map(Export(spark, source).read, TARGETS[target].reads)
+            return tuples_of(TARGETS[target].build(*inputs), *columns)
+
+        return run
+
+    @pytest.mark.parametrize(
+        ("links", "parents"), [(None, []), ([], [None]), ([{"parentId": 1}, {"parentId": 1}, None], [1, 1, None])]
+    )
+    def test_an_empty_list_of_links_gives_one_feedback_and_a_missing_list_none(self, migrate, links, parents):
+        assert migrate("feedbacks", "linkedQuestionId", links=links) == [(parent,) for parent in parents]
+
+    @pytest.mark.parametrize(("links", "count"), [([], 0), ([{}, {}, {}], 6)])
+    def test_analytics_repeat_for_every_link_and_owner(self, migrate, links, count):
+        assert len(migrate("analytics", "alias", links=links, owners=["Bo", None])) == count
+
+    def test_an_answer_meets_every_question_of_its_consultation(self, migrate):
+        questions = [question(3, "1", question_text="Why?"), question(4, "2", is_open=None), question(5, "3", key="K")]
+        found = migrate("consultations", "groups.questions.id", "groups.questions.type", questions=questions)
+        assert found == [("k_3", "close"), ("k_3", "open")]
+
+    @pytest.mark.parametrize(
+        ("sets", "types"),
+        [([], []), ([{"questions": [1, 2]}], ["section"]), ([{"questions": [1]}, None], ["open", "open"])],
+    )
+    def test_only_a_sole_set_is_a_section(self, migrate, sets, types):
+        assert migrate("consultations", "groups.type", sets=sets) == [(name,) for name in types]
+
+    def test_the_case_id_question_is_matched_as_text(self, migrate):
+        answers = [answer("3", "K-1"), answer("03", "K-2"), answer("3a", "K-3"), None]
+        assert migrate("users", "userId", answers=answers) == [("K-1",), (None,), (None,), (None,)]
+
+    @pytest.mark.parametrize("core_type", [None, "opc_launched", "ROADMAP"])
+    def test_any_other_type_gives_the_other_kind(self, migrate, core_type):
+        assert migrate("feedbacks", "kind", type=core_type) == [("BRP",)]
+
+    def test_a_missing_piece_makes_joined_text_null_but_never_its_struct(self, migrate):
+        assert migrate("feedbacks", "user", "attachments", answers=[None]) == [((None,) * 4, (None,) * 7)]
+
+
 class TestRunning:
     @pytest.mark.parametrize("job", MIGRATIONS)
     def test_json_input_to_a_single_file(self, spark, awkward, awkward_json, output, job):

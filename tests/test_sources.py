@@ -26,10 +26,12 @@ class TestExport:
         assert tuples_of(Export(spark, str(tmp_path)).questions) == [("a", None, "3", None, "true")]
 
     def test_unreadable_json_lines_are_no_documents(self, spark, tmp_path):
-        # The lines are made up, and all but the last two are corrupted on purpose.
-        lines = ['{"displayName": "cut", "na', "log noise", "7", "", '{"displayName": "k"}', '{"_id": {"$oid": "a"}}']
-        (tmp_path / "cores.json").write_text("\n".join(lines))
-        assert tuples_of(Export(spark, str(tmp_path)).cores, "_id", "displayName") == [("a", None), (None, "k")]
+        # The lines are made up, and corrupted on purpose.
+        unreadable = ['{"displayName": "cut", "na', "log noise", "7", ""]
+        readable = ["{}", '{"displayName": "k", "totalFeedbacks": "7"}', '{"_id": {"$oid": "a"}}']
+        (tmp_path / "cores.json").write_text("\n".join(unreadable + readable))
+        found = tuples_of(Export(spark, str(tmp_path)).cores, "_id", "displayName", "totalFeedbacks")
+        assert found == [("a", None, None), (None, "k", None), (None, None, None)]
 
     def test_a_missing_collection_is_named(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError, match=QUESTIONS.name):
@@ -70,8 +72,14 @@ class TestStorage:
         with pytest.raises(ValueError, match="must not contain"):
             output_path(spark, "/data/export", target)
 
-    def test_an_output_may_share_the_start_of_the_sources_name(self, spark):
-        assert output_path(spark, "/data/export", "/data/exp") == "/data/exp"
+    @pytest.mark.parametrize("name", ["cores", "cores.json", "export_lines.parquet", "collection_name=cores/more"])
+    def test_an_output_may_not_lie_in_a_table_of_the_source(self, spark, name):
+        with pytest.raises(ValueError, match="must not lie in"):
+            output_path(spark, "/data/export", f"/data/export/{name}")
+
+    @pytest.mark.parametrize("target", ["/data/exp", "/data/export/users", "/data/export/cores_report"])
+    def test_an_output_may_lie_next_to_the_source_or_its_tables(self, spark, target):
+        assert output_path(spark, "/data/export", target) == target
 
     def test_paths_may_hold_pattern_characters(self, spark, tmp_path):
         assert write_json(spark.range(2), str(tmp_path / "Note[1] {a}*")).count() == 2

@@ -1,3 +1,4 @@
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -22,6 +23,7 @@ from tests.support import (
     assert_matches_sql,
     change,
     core,
+    data_files,
     object_id,
     response,
     tuples_of,
@@ -79,6 +81,14 @@ def test_responses_may_arrive_as_json(spark, tmp_path):
     assert_matches_sql(stream_feedbacks(spark, write_json_export(tmp_path, parquet)), "stream_feedbacks", parquet)
 
 
+def test_a_file_that_arrives_with_an_old_time_stamp_still_counts(spark, tmp_path, output):
+    source = write_export(tmp_path, responses=[response(1)])
+    stream_daily_responses(spark, source, output)
+    add_file(source, "responses", [response(2)])
+    os.utime(data_files(Path(source, "user_total_answers.parquet"))[-1], (MARCH_2019, MARCH_2019))
+    assert tuples_of(stream_daily_responses(spark, source, output), "responses") == [(2,)]
+
+
 def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, monkeypatch, tmp_path, output):
     monkeypatch.setattr(export_module, "BATCH_BYTES_PER_CORE", 1)
     source = write_export(tmp_path, responses=[response(1)])
