@@ -11,6 +11,7 @@ from pollferry.functions.consultations import (
     group_of,
     group_type,
     kind,
+    listed_questions,
     parent_of,
     question_id,
     question_type,
@@ -28,11 +29,15 @@ from pollferry.operators.current import (
 )
 from pollferry.operators.joins import join_lookup
 from pollferry.plans.migrations.analytics import analytics_fields, core_details, stakeholder, text_statistics
-from pollferry.schemas import KEY, QUESTION_KEY, QUESTIONS, STATISTICS
+from pollferry.schemas import KEY, QUESTION_KEY, QUESTIONS, STATISTICS, responses_with
 from pollferry.sources.export import Export
 from pollferry.sources.formats import materialize, write_json, write_parquet
 from pollferry.sources.storage import output_path
 
+CONSULTATION_ANSWER = ("question_number", "answer_text")
+FEEDBACK_ANSWER = ("question_number", "answer_text", "translated_answer", "group")
+ANALYTICS_ANSWER = ("question_number", "main_sentiment_en")
+
 
 def keyed_consultation_records(cores: DataFrame, responses: DataFrame, questions: DataFrame) -> DataFrame:
     """One consultation record per answer that has a core and a question, with that question's text and group."""
@@ -44,7 +49,7 @@ def keyed_consultation_records(cores: DataFrame, responses: DataFrame, questions
     grouping = {"groupId": group_of(number, "sets"), "groupType": group_type("sets", F.col("questionType"))}
     with_core = join_lookup(asked, described, [KEY], keys_like=questions.select(key_of(QUESTIONS)))
     per_question = with_core.withColumns(grouping).drop("sets")
-    return _join_own_question(responses, per_question, numbered_answers("question_number", "answer_text")).select(
+    return _join_own_question(responses, per_question, numbered_answers(*CONSULTATION_ANSWER)).select(
         *_answer_identity(),
         "consultationId",
         F.col(KEY).alias("alias"),
@@ -63,23 +68,19 @@ def keyed_consultation_records(cores: DataFrame, responses: DataFrame, questions
 
 def keyed_feedback_records(cores: DataFrame, responses: DataFrame, questions: DataFrame) -> DataFrame:
     """One feedback record per answer that has a core. All records of a response carry its user id."""
-    described = current_cores(cores, consultation_id(), case_question(), "sets", "links")
-    answered = distinct_responses(
-        responses, *feedback_details(), numbered_answers("question_number", "answer_text", "translated_answer", "group")
-    )
-    number = F.col("question_number")
+    described = current_cores(cores, consultation_id(), case_question())
+    answered = distinct_responses(responses, *feedback_details(), numbered_answers(*FEEDBACK_ANSWER))
     answers = (
         join_lookup(answered, described, [KEY], keys_like=response_keys(responses))
         .withColumn("userId", F.get(case_answers("answers"), 0))
         .select("*", F.inline("answers"))
-        .withColumns({"groupId": group_of(number, "sets"), "linkedQuestionId": parent_of(number, "links")})
-        .drop("answers", "sets", "links")
+        .drop("answers")
     )
-    asked = current_questions(questions, question_type())
-    return join_lookup(answers, asked, QUESTION_KEY, "left", keys_like=answer_keys(responses)).select(
+    per_question = materialize(_feedback_questions(cores, questions))
+    return join_lookup(answers, per_question, QUESTION_KEY, "left", keys_like=answer_keys(responses)).select(
         *_answer_identity(),
         "consultationId",
-        number.alias("questionId"),
+        F.col("question_number").alias("questionId"),
         "groupId",
         "linkedQuestionId",
         "questionType",
@@ -101,7 +102,7 @@ def keyed_analytics_records(
     )
     described = current_cores(cores, *core_details(), _authors())
     per_question = join_lookup(analysed, described, [KEY], keys_like=statistics.select(key_of(STATISTICS)))
-    answers = numbered_answers("question_number", "main_sentiment_en")
+    answers = numbered_answers(*ANALYTICS_ANSWER)
     joined = _join_own_question(responses, per_question, answers, *stakeholder())
     return joined.select(*_answer_identity(), *analytics_fields(), "authors")
 
@@ -109,24 +110,40 @@ def keyed_analytics_records(
 def keyed_consultations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Migrate consultation records with each answer matched to its own question and group, as JSON lines."""
     export = Export(spark, source)
-    records = keyed_consultation_records(export.cores, export.responses, export.questions)
+    responses = export.read(responses_with(*CONSULTATION_ANSWER))
+    records = keyed_consultation_records(export.cores, responses, export.questions)
     return write_json(records, output_path(spark, source, output), replace=True)
 
 
 def keyed_feedbacks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Migrate one feedback record per answer, with its own question's type, group and parent, as Parquet."""
     export = Export(spark, source)
-    records = keyed_feedback_records(export.cores, export.responses, export.questions)
+    responses = export.read(responses_with(*FEEDBACK_ANSWER))
+    records = keyed_feedback_records(export.cores, responses, export.questions)
     return write_parquet(records, output_path(spark, source, output), replace=True)
 
 
 def keyed_analytics(spark: SparkSession, source: str, output: str | None = None, replace: bool = False) -> DataFrame:
     """Migrate one analytics record per answer, with the statistics of its own question, as JSON lines."""
     export = Export(spark, source)
-    records = keyed_analytics_records(export.cores, export.responses, export.questions, export.statistics)
+    responses = export.read(responses_with(*ANALYTICS_ANSWER))
+    records = keyed_analytics_records(export.cores, responses, export.questions, export.statistics)
     return write_json(records, output_path(spark, source, output), replace=replace)
 
 
+def _feedback_questions(cores: DataFrame, questions: DataFrame) -> DataFrame:
+    """The group, parent and type of every question number that a set, a link or a question names."""
+    named = F.array_union(listed_questions(), present("links.childId").cast("array<string>"))
+    number = F.col("question_number")
+    placed = (
+        current_cores(cores, "sets", "links")
+        .withColumn("question_number", F.explode(named))
+        .withColumns({"groupId": group_of(number, "sets"), "linkedQuestionId": parent_of(number, "links")})
+        .drop("sets", "links")
+    )
+    return placed.join(current_questions(questions, question_type()), list(QUESTION_KEY), "full")
+
+
 def _join_own_question(responses: DataFrame, per_question: DataFrame, *columns: Column | str) -> DataFrame:
     """Unnest the ``answers`` among ``columns`` and give each all that is known of its question, in a single join."""
     answers = distinct_responses(responses, *columns).select("*", F.inline("answers")).drop("answers")

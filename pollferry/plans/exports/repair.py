@@ -51,4 +51,4 @@ def repair_export(spark: SparkSession, source: str, output: str | None = None, r
             "original_key",
         )
 
-    return stack(map(store, COLLECTIONS))
+    return stack([store(collection) for collection in COLLECTIONS])

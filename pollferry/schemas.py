@@ -1,6 +1,6 @@
 """Declared schemas of the source store's collections, its change log and its raw export lines."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -132,3 +132,13 @@ LINES_TABLE = "export_lines"
 EXPORT_LINES = record(line_id=INTEGER, collection_name=TEXT, file_name=TEXT, line_text=TEXT)
 
 TABLE_NAMES = (*[collection.name for collection in COLLECTIONS], CHANGES_TABLE, LINES_TABLE)
+
+
+def responses_with(*answer_fields: str) -> Collection:
+    """The responses with only these fields of each answer.
+
+    Spark skips unused fields by itself, unless a job tells null answers from answers that hold only nulls.
+    """
+    answers = StructField(ANSWERS, ArrayType(StructType([ANSWER[name] for name in answer_fields])))
+    fields = [answers if field.name == ANSWERS else field for field in RESPONSES.body]
+    return replace(RESPONSES, body=StructType(fields))

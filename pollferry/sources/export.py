@@ -128,12 +128,12 @@ class Export:
         lines = read_lines(self.spark, self._json(collection))
         return lines.select(F.lit(collection.name).alias("collection_name"), "*")
 
-    def stream_responses(self, files_per_batch: int | None = None) -> DataFrame:
-        """The responses as a stream of arriving files."""
-        if self.has_table(RESPONSES.name):
-            return self._stream(self.table_path(RESPONSES.name), "parquet", RESPONSES.schema, files_per_batch)
-        documents = self._stream(self._json(RESPONSES), "json", _reader_schema(RESPONSES), files_per_batch)
-        return _readable(documents, RESPONSES)
+    def stream_responses(self, files_per_batch: int | None = None, read_as: Collection = RESPONSES) -> DataFrame:
+        """The responses as a stream of arriving files, with all their fields or those of ``read_as``."""
+        if self.has_table(read_as.name):
+            return self._stream(self.table_path(read_as.name), "parquet", read_as.schema, files_per_batch)
+        documents = self._stream(self._json(read_as), "json", _reader_schema(read_as), files_per_batch)
+        return _readable(documents, read_as)
 
     def stream_changes(self, files_per_batch: int | None = None) -> DataFrame:
         """The change log as a stream of arriving files."""

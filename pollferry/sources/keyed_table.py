@@ -76,14 +76,19 @@ class KeyedTable:
         return child(self.path, f"{version:08d}-{kind}")
 
     def _folders(self, as_of: int | None = None) -> list[tuple[int, str]]:
-        """Version and kind of the finished folders from ``as_of`` back to the snapshot that they build on."""
-        matches = filter(None, map(FOLDER_NAME.fullmatch, names_in(self.spark, self.path)))
+        """Version and kind of the finished folders from ``as_of`` back to the snapshot that they build on.
+
+        Given a version, this does not list the table, so a stream is no slower for its many earlier batches.
+        """
+        if as_of is None:
+            matches = filter(None, map(FOLDER_NAME.fullmatch, names_in(self.spark, self.path)))
+            as_of = max((int(match[1]) for match in matches), default=0)
         found = []
-        for version, kind in sorted(((int(match[1]), match[2]) for match in matches), reverse=True):
-            if (as_of is None or version <= as_of) and is_finished(self.spark, self._folder(version, kind)):
-                found.append((version, kind))
-                if kind == "snapshot":
-                    break
+        for version in range(as_of, -1, -1):
+            if is_finished(self.spark, self._folder(version, "snapshot")):
+                return [*found, (version, "snapshot")]
+            if is_finished(self.spark, self._folder(version, "changes")):
+                found.append((version, "changes"))
         return found
 
     def _read(self, folders: list[tuple[int, str]]) -> DataFrame:

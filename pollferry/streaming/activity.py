@@ -7,7 +7,7 @@ from pollferry.functions.answers import attachment_count
 from pollferry.functions.dates import created_day, created_second
 from pollferry.functions.lists import list_length, present
 from pollferry.operators.current import distinct_responses
-from pollferry.schemas import ANSWERS, KEY
+from pollferry.schemas import ANSWERS, KEY, responses_with
 from pollferry.sources.export import Export
 from pollferry.sources.storage import output_path
 from pollferry.streaming.runner import keep_current
@@ -66,7 +66,7 @@ def stream_daily_responses(
     every_seconds: float | None = None,
 ) -> DataFrame:
     """Count responses, answers and attachments per consultation and day as they arrive, in ``output/table``."""
-    counts = daily_counts(Export(spark, source).stream_responses(files_per_batch))
+    counts = daily_counts(Export(spark, source).stream_responses(files_per_batch, responses_with("nameAttachment")))
     return keep_current(counts, [KEY, "submitted_on"], output_path(spark, source, output), every_seconds)
 
 

@@ -3,13 +3,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from pollferry.schemas import COLLECTIONS, CORES, INTEGER, QUESTIONS, TEXT, record
+from pollferry.schemas import COLLECTIONS, CORES, INTEGER, QUESTIONS, TEXT, record, responses_with
 from pollferry.sources.export import Export
 from pollferry.sources.formats import materialize, write_json
 from pollferry.sources.keyed_table import KeyedTable
 from pollferry.sources.storage import output_path, shared_folder
 from tests.awkward import AwkwardExport
-from tests.support import assert_same_rows, rows_of, tuples_of, write_export, write_json_export
+from tests.support import answer, assert_same_rows, response, rows_of, tuples_of, write_export, write_json_export
 
 
 class TestExport:
@@ -21,6 +21,12 @@ class TestExport:
             assert from_json.dtypes == from_parquet.dtypes
             assert_same_rows(rows_of(from_json), rows_of(from_parquet))
 
+    def test_a_narrow_read_still_tells_a_null_answer_from_one_without_that_field(self, spark, tmp_path):
+        parquet = write_export(tmp_path, responses=[response(1, answers=[None, answer("1"), answer("2", group="g")])])
+        for root in (parquet, write_json_export(tmp_path, parquet)):
+            (row,) = rows_of(Export(spark, root).read(responses_with("group")))
+            assert row["questions_answers_list"] == [None, {"group": None}, {"group": "g"}]
+
     def test_drifting_json_types_are_read_as_declared(self, spark, tmp_path):
         (tmp_path / "public_consultations.json").write_text('{"_id":{"$oid":"a"},"question_number": 3 ,"is_open":true}')
         assert tuples_of(Export(spark, str(tmp_path)).questions) == [("a", None, "3", None, "true")]
