@@ -11,8 +11,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from pollferry.jobs import JOBS
-from pollferry.session import build_session
+from pollferry.session import build_session, size_shuffles
 from pollferry.sources.formats import write_json, write_parquet
+from pollferry.sources.storage import size_of
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +80,7 @@ def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     spark = build_session(f"pollferry {arguments.job}", dict(arguments.conf))
+    size_shuffles(spark, size_of(spark, arguments.source))
     if _writes_itself(job):
         result = job(spark, arguments.source, arguments.output, **options)
     else:

@@ -40,7 +40,10 @@ def join_lookup(
     keys_like: DataFrame | None = None,
     unique: bool = True,
 ) -> DataFrame:
-    """An ``inner`` or ``left`` join that broadcasts ``lookup`` if its size allows, and is a ``salted_join`` if not."""
+    """An ``inner`` or ``left`` join that broadcasts ``lookup`` if its size allows, and is a ``salted_join`` if not.
+
+    A lookup is taken to have one row per key, unless ``unique`` is false.
+    """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how, keys_like, unique)

@@ -1,5 +1,5 @@
 """Target records and documents without fan-out.
 
 Each response counts once, the newest core and question speak for their key, and an answer meets only its own
-question. A job replaces its ``output``, unless it has a ``replace`` option to ask for that.
+question.
 """

@@ -46,7 +46,10 @@ def nest_question_analytics(responses: DataFrame, statistics: DataFrame) -> Data
 
 
 def question_analytics_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build one analytics document per analysed question, as JSON lines."""
+    """Build one analytics document per analysed question, as JSON lines.
+
+    Replaces ``output``.
+    """
     export = Export(spark, source)
     documents = nest_question_analytics(export.responses, export.statistics)
     return write_json(documents, output_path(spark, source, output), replace=True)

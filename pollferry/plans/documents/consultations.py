@@ -65,7 +65,10 @@ def nest_consultations(cores: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def consultation_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build one document per consultation, with its groups and their questions in order, as JSON lines."""
+    """Build one document per consultation, with its groups and their questions in order, as JSON lines.
+
+    Replaces ``output``.
+    """
     export = Export(spark, source)
     documents = nest_consultations(export.cores, export.questions)
     return write_json(documents, output_path(spark, source, output), replace=True)

@@ -58,7 +58,10 @@ def nest_feedbacks(cores: DataFrame, responses: DataFrame, questions: DataFrame)
 
 
 def feedback_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build one document per response, with its answers, their question texts and its attachments, as JSON lines."""
+    """Build one document per response, with its answers, their question texts and its attachments, as JSON lines.
+
+    Replaces ``output``.
+    """
     export = Export(spark, source)
     documents = nest_feedbacks(export.cores, export.responses, export.questions)
     return write_json(documents, output_path(spark, source, output), replace=True)

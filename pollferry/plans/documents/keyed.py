@@ -108,7 +108,10 @@ def keyed_analytics_records(
 
 
 def keyed_consultations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Migrate consultation records with each answer matched to its own question and group, as JSON lines."""
+    """Migrate consultation records with each answer matched to its own question and group, as JSON lines.
+
+    Replaces ``output``.
+    """
     export = Export(spark, source)
     responses = export.read(responses_with(*CONSULTATION_ANSWER))
     records = keyed_consultation_records(export.cores, responses, export.questions)
@@ -116,7 +119,10 @@ def keyed_consultations(spark: SparkSession, source: str, output: str | None = N
 
 
 def keyed_feedbacks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Migrate one feedback record per answer, with its own question's type, group and parent, as Parquet."""
+    """Migrate one feedback record per answer, with its own question's type, group and parent, as Parquet.
+
+    Replaces ``output``.
+    """
     export = Export(spark, source)
     responses = export.read(responses_with(*FEEDBACK_ANSWER))
     records = keyed_feedback_records(export.cores, responses, export.questions)

@@ -34,7 +34,10 @@ def nest_users(cores: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def user_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build one document per respondent e-mail, with the latest details and the consultations, as JSON lines."""
+    """Build one document per respondent e-mail, with the latest details and the consultations, as JSON lines.
+
+    Replaces ``output``.
+    """
     export = Export(spark, source)
     return write_json(nest_users(export.cores, export.responses), output_path(spark, source, output), replace=True)
 

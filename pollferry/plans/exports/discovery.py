@@ -34,20 +34,22 @@ def field_types(lines: DataFrame) -> DataFrame:
     """
 
     def tally_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def typed_paths(document: str) -> Iterator[tuple[str, str]]:
-            pending = list(json.loads(document, object_pairs_hook=tuple))
-            while pending:
-                path, value = pending.pop()
-                yield path, JSON_TYPES[type(value)]
+        parse = json.JSONDecoder(object_pairs_hook=tuple).decode
+
+        def all_values(document: str) -> list[tuple[str, object]]:
+            """Each value with its path. The list is its own queue: the loop also reaches what it appends."""
+            values = list(parse(document))
+            for path, value in values:
                 if isinstance(value, tuple):
-                    pending.extend((f"{path}.{name}", member) for name, member in value)
+                    values += [(f"{path}.{name}", member) for name, member in value]
                 elif isinstance(value, list):
-                    pending.extend((f"{path}[]", element) for element in value)
+                    values += [(f"{path}[]", element) for element in value]
+            return values
 
         for batch in batches:
             value_counts, line_counts = Counter(), Counter()
             for collection, document in zip(batch["collection_name"], batch["line_text"]):
-                found = [(collection, *typed_path) for typed_path in typed_paths(document)]
+                found = [(collection, path, JSON_TYPES[type(value)]) for path, value in all_values(document)]
                 value_counts.update(found)
                 line_counts.update(set(found))
             # An escaped half of a surrogate pair is legal in a JSON name but has no UTF-8 form.

@@ -38,7 +38,7 @@ def find_superseded(responses: DataFrame) -> DataFrame:
         .agg(statements_of("feedback_id").alias("earlier"), statements_of("next_feedback_id").alias("later"))
     )
     differing = F.concat(F.array_except("earlier", "later"), F.array_except("later", "earlier"))
-    changed = F.array_size(F.array_distinct(differing["question_number"]))
+    changed = F.array_size(F.array_distinct(F.transform(differing, _question_of)))
     return compared.select(*superseded.columns, changed.alias("changed_questions"))
 
 
@@ -48,6 +48,12 @@ def superseded_submissions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _statement(answer: Column) -> Column:
-    number, text = answer["question_number"], answer["answer_text"]
-    stated = F.struct(number.alias("question_number"), fingerprint(text).alias("text"))
-    return F.when(number.isNotNull() & text.isNotNull(), stated)
+    """An answer's question and text as one string, null without either.
+
+    Spark compares lists of strings by hashing, but lists of structs element by element.
+    """
+    return F.concat(F.hex(answer["question_number"]), F.lit(":"), fingerprint(answer["answer_text"]))
+
+
+def _question_of(statement: Column) -> Column:
+    return F.substring_index(statement, ":", 1)

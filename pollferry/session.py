@@ -12,6 +12,11 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+INPUT_BYTES_PER_PARTITION = 64 * 2**20
+MAX_PARTITIONS = 100_000
+
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and ``spark.checkpoint.dir`` are the deployment's to set.
@@ -24,3 +29,14 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start batch shuffles with enough partitions for the input, unless the deployment has chosen a number.
+
+    Spark merges partitions that turn out too small, but never adds any to an aggregation.
+    """
+    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    chosen = any(spark.conf.get(name, None) is not None for name in (SHUFFLE_PARTITIONS, INITIAL_PARTITIONS))
+    if not chosen and needed > int(spark.conf.get(SHUFFLE_PARTITIONS)):
+        spark.conf.set(INITIAL_PARTITIONS, needed)

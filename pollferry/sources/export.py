@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pollferry.functions.json_text import CORRUPT_LINE, STRICT_JSON
+from pollferry.functions.json_text import CORRUPT_LINE, STRICT_JSON, loosen, tighten
 from pollferry.operators.selection import stack
 from pollferry.schemas import (
     CHANGES_TABLE,
@@ -40,17 +40,10 @@ def unwrap_id(documents: DataFrame) -> DataFrame:
     return documents.withColumn("_id", F.col("_id")["$oid"])
 
 
-def _reader_schema(collection: Collection) -> StructType:
-    return StructType([*collection.json_schema, StructField(CORRUPT_LINE, TEXT)])
-
-
-def _readable(rows: DataFrame, collection: Collection) -> DataFrame:
-    """Rows from Spark's JSON reader with plain ids, without the empty rows that it gives for unreadable lines.
-
-    The reader also marks a line with one value of the wrong type as corrupt. That row has its other values, and stays.
-    """
-    unreadable = F.col(CORRUPT_LINE).isNotNull() & F.coalesce("_id", collection.key).isNull()
-    return unwrap_id(rows).where(~unreadable).select(*collection.schema.names)
+def typed_documents(parsed: DataFrame, collection: Collection) -> DataFrame:
+    """Documents parsed at ``loosen(collection.json_schema)``, at their declared types and with plain ids."""
+    fields = {field.name: tighten(F.col(field.name), field.dataType) for field in collection.body}
+    return unwrap_id(parsed.withColumns(fields))
 
 
 def write_documents(
@@ -165,3 +158,16 @@ class Export:
         # A file stream refuses a path that is a single file, but follows a pattern that matches one.
         folder, name = escape_glob(path).rsplit("/", 1)
         return reader.load(f"{folder}/{{{name}}}")
+
+
+def _reader_schema(collection: Collection) -> StructType:
+    return StructType([*loosen(collection.json_schema), StructField(CORRUPT_LINE, TEXT)])
+
+
+def _readable(rows: DataFrame, collection: Collection) -> DataFrame:
+    """The documents from Spark's JSON reader, without the empty rows that it gives for unreadable lines.
+
+    The reader also marks a line with one value of the wrong type as corrupt. That row has its other values, and stays.
+    """
+    unreadable = F.col(CORRUPT_LINE).isNotNull() & F.coalesce("_id", collection.key).isNull()
+    return typed_documents(rows, collection).where(~unreadable).select(*collection.schema.names)

@@ -45,6 +45,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below ``path``; 0 if it does not exist."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create ``folder`` unless it is there, and return it."""
     file_system, location = _locate(spark, folder)

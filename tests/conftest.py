@@ -33,21 +33,24 @@ def data_dir() -> Path:
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
-    """Change session settings for the length of one test."""
+def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str | None]], None]]:
+    """Change session settings for the length of one test. ``None`` unsets one."""
     earlier = {}
 
-    def apply(settings: dict[str, str]) -> None:
+    def assign(settings: dict[str, str | None]) -> None:
         for name, value in settings.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+    def apply(settings: dict[str, str | None]) -> None:
+        for name in settings:
             earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
+        assign(settings)
 
     yield apply
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    assign(earlier)
 
 
 @pytest.fixture

@@ -4,7 +4,7 @@ import pytest
 
 from pollferry.cli import build_parser, main
 from pollferry.jobs import JOBS
-from pollferry.session import PREFERRED_SETTINGS, build_session
+from pollferry.session import INITIAL_PARTITIONS, PREFERRED_SETTINGS, SHUFFLE_PARTITIONS, build_session, size_shuffles
 from tests.support import add_file, answer, core, data_files, response, write_export, written_lines
 
 
@@ -81,3 +81,13 @@ def test_preferred_settings_give_way_to_the_deployments(spark, configure):
     spark.conf.unset(left_open)
     session = build_session("test")
     assert (session.conf.get(chosen), session.conf.get(left_open)) == ("false", PREFERRED_SETTINGS[left_open])
+
+
+@pytest.mark.parametrize(
+    ("chosen", "input_bytes", "expected"),
+    [(None, 2**30, None), (None, 2**40, "16384"), (None, 100 * 2**40, "100000"), ("500", 2**40, None)],
+)
+def test_shuffles_grow_with_the_export_unless_a_number_was_chosen(spark, configure, chosen, input_bytes, expected):
+    configure({SHUFFLE_PARTITIONS: chosen, INITIAL_PARTITIONS: None})
+    size_shuffles(spark, input_bytes)
+    assert spark.conf.get(INITIAL_PARTITIONS, None) == expected

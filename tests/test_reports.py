@@ -128,3 +128,10 @@ def test_a_blank_answer_to_a_parent_question_counts_as_none(spark, tmp_path):
     responses = [response(serial, answers=answers) for serial, answers in enumerate(given)]
     found = answers_without_parent(spark, write_export(tmp_path, cores=[core(1, links=links)], responses=responses * 2))
     assert tuples_of(found) == [("k", 2, 1, 2, 1)]
+
+
+def test_answers_that_only_look_alike_once_joined_count_as_changed(spark, tmp_path):
+    versions = [[answer("1", "2:x"), answer("", "same")], [answer("1:2", "x"), answer("", "same"), answer("3", None)]]
+    responses = [response(serial, answers=answers, email="a@example.org") for serial, answers in enumerate(versions)]
+    found = superseded_submissions(spark, write_export(tmp_path, responses=responses))
+    assert tuples_of(found, "changed_questions") == [(2,)]

@@ -31,6 +31,12 @@ class TestExport:
         (tmp_path / "public_consultations.json").write_text('{"_id":{"$oid":"a"},"question_number": 3 ,"is_open":true}')
         assert tuples_of(Export(spark, str(tmp_path)).questions) == [("a", None, "3", None, "true")]
 
+    def test_a_wrong_number_in_a_json_list_costs_only_itself(self, spark, tmp_path):
+        line = '{"sets": [{"questions": [1, "2", 3], "order": 1}, {"order": 2}], "displayName": "k"}'
+        (tmp_path / "cores.json").write_text(line)
+        found = tuples_of(Export(spark, str(tmp_path)).cores, "displayName", "sets")
+        assert found == [("k", [(1, [1, None, 3]), (2, None)])]
+
     def test_unreadable_json_lines_are_no_documents(self, spark, tmp_path):
         # The lines are made up, and corrupted on purpose.
         unreadable = ['{"displayName": "cut", "na', "log noise", "7", ""]
