@@ -1,42 +1,33 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollferry.operators.joins import join_lookup
-from pollferry.schemas import record
-from pollferry.sources.formats import materialize
-
-# A task merges this many edges in about a second and 100 MB, which is less than one more pass would cost.
-REMAINDER_EDGES = 250_000
+from pollferry.sources.scratch import Workspace, materialize
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(one, other)`` a ``component``, named after one of its nodes.
 
-    In each pass every node takes the name of its neighbour with the lowest hash, and nodes of one name merge.
-    A new hash each pass shrinks the graph by a constant factor on average, so even a chain takes logarithmically
-    many passes. Neighbours are only ever aggregated, never listed, so a hub may have any number of them.
-
-    The passes end once a count shows that at most ``remainder_edges`` are left, which one task then merges.
+    In each pass every node takes the name of its neighbour with the lowest hash, and nodes of one name merge, until
+    no edge is left. A new hash each pass shrinks the graph by a constant factor on average, so even a chain takes
+    logarithmically many passes. Neighbours are only ever aggregated, never listed, so a hub may have any number.
     """
-    merges, remaining = [], None
-    edges = materialize(edges.select("one", "other").distinct())
-    while remaining is None or remaining > remainder_edges:
-        merges.append(materialize(_lowest_neighbours(edges, len(merges))))
-        edges = materialize(_contracted(edges, merges[-1]))
-        remaining = edges.count()
-    if remaining:
-        merges.append(materialize(_merged_remainder(edges)))
-
-    # From the last and smallest merge back to the first, so that the whole set of nodes is joined only once.
-    components = merges.pop()
-    for earlier in reversed(merges):
-        components = materialize(_renamed(earlier, components, "component"))
-    return components
+    with Workspace() as work:
+        merges = []
+        edges, remaining = work.store_counted(edges.select("one", "other").distinct())
+        while remaining or not merges:
+            merges.append(work.store(_lowest_neighbours(edges, len(merges))))
+            contracted, remaining = work.store_counted(_contracted(edges, merges[-1]))
+            work.drop(edges)
+            edges = contracted
+
+        # From the last and smallest merge back to the first, so that the whole set of nodes is joined only once.
+        components = merges.pop()
+        while len(merges) > 1:
+            components = work.store(_renamed(merges.pop(), components, "component"))
+        return materialize(_renamed(merges[0], components, "component") if merges else components)
 
 
 def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
@@ -65,24 +56,3 @@ def _renamed(rows: DataFrame, merge: DataFrame, *columns: str) -> DataFrame:
         joined = join_lookup(renamed, targets, [column], "left", keys_like=rows)
         renamed = joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
     return renamed
-
-
-def _merged_remainder(edges: DataFrame) -> DataFrame:
-    """The components of edges that have been counted and are few, by union-find with path halving."""
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for one, other in zip(batch["one"], batch["other"]):
-                parents[root(one)] = root(other)
-        yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
-
-    node_type = edges.schema["one"].dataType
-    return edges.coalesce(1).mapInPandas(merge, record(node=node_type, component=node_type))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pollferry.sources.formats import materialize
+from pollferry.sources.scratch import materialize
 
 CHUNK = "_chunk"
 

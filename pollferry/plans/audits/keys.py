@@ -10,7 +10,7 @@ from pollferry.operators.joins import join_lookup
 from pollferry.operators.selection import stack
 from pollferry.schemas import CORES, KEY, QUESTION_KEY, QUESTIONS, RESPONSES, STATISTICS, TEXT, Collection
 from pollferry.sources.export import Export
-from pollferry.sources.formats import materialize
+from pollferry.sources.scratch import materialize
 
 
 def unknown_keys(cores: DataFrame, per_key: DataFrame) -> DataFrame:

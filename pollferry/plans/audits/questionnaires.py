@@ -12,7 +12,7 @@ from pollferry.operators.ordered import with_total_before
 from pollferry.operators.selection import stack
 from pollferry.schemas import KEY, QUESTION_KEY, QUESTIONS, RESPONSES
 from pollferry.sources.export import Export
-from pollferry.sources.formats import materialize
+from pollferry.sources.scratch import materialize
 
 
 def link_adherence(cores: DataFrame, responses: DataFrame) -> DataFrame:

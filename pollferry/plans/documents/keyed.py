@@ -31,7 +31,8 @@ from pollferry.operators.joins import join_lookup
 from pollferry.plans.migrations.analytics import analytics_fields, core_details, stakeholder, text_statistics
 from pollferry.schemas import KEY, QUESTION_KEY, QUESTIONS, STATISTICS, responses_with
 from pollferry.sources.export import Export
-from pollferry.sources.formats import materialize, write_json, write_parquet
+from pollferry.sources.formats import write_json, write_parquet
+from pollferry.sources.scratch import materialize
 from pollferry.sources.storage import output_path
 
 CONSULTATION_ANSWER = ("question_number", "answer_text")

@@ -8,7 +8,8 @@ from pollferry.functions.json_text import is_blank_line, is_json, opens_object,
 from pollferry.operators.joins import join_lookup
 from pollferry.schemas import CORES, RESPONSES, TEXT, record
 from pollferry.sources.export import Export
-from pollferry.sources.formats import materialize, write_lines, write_parquet
+from pollferry.sources.formats import write_lines, write_parquet
+from pollferry.sources.scratch import materialize
 from pollferry.sources.storage import child, output_path
 
 DOCUMENT_ID = r"\A[0-9a-f]{24}\z"

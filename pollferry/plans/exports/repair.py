@@ -9,7 +9,8 @@ from pollferry.operators.selection import newest, stack
 from pollferry.plans.audits.keys import unknown_keys
 from pollferry.schemas import COLLECTIONS, KEY, Collection
 from pollferry.sources.export import Export
-from pollferry.sources.formats import materialize, write_parquet
+from pollferry.sources.formats import write_parquet
+from pollferry.sources.scratch import materialize
 from pollferry.sources.storage import output_path
 
 

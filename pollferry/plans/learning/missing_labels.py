@@ -14,7 +14,7 @@ from pollferry.operators.current import distinct_responses, english_answers
 from pollferry.operators.sizing import use_all_cores
 from pollferry.schemas import NUMBER, TEXT
 from pollferry.sources.export import Export
-from pollferry.sources.formats import materialize
+from pollferry.sources.scratch import materialize
 
 # Responses whose id ends in one of these digits are held out, so that a user can measure the accuracy.
 HELD_OUT_DIGITS = ("0", "1", "2")

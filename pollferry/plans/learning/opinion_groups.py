@@ -13,7 +13,7 @@ from pollferry.operators.joins import join_lookup
 from pollferry.plans.reports.questions import closed_choices
 from pollferry.schemas import KEY
 from pollferry.sources.export import Export
-from pollferry.sources.formats import materialize
+from pollferry.sources.scratch import materialize
 
 
 def opinion_groups(

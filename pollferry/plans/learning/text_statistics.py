@@ -15,7 +15,7 @@ from pollferry.operators.selection import top_list
 from pollferry.operators.sizing import use_all_cores
 from pollferry.schemas import KEY, QUESTION_KEY, RESPONSES, STATISTICS
 from pollferry.sources.export import Export, write_documents
-from pollferry.sources.formats import materialize
+from pollferry.sources.scratch import materialize
 from pollferry.sources.storage import output_path
 
 SUMMARY_SENTENCES = 3

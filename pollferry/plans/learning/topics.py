@@ -12,7 +12,7 @@ from pollferry.operators.current import english_answers
 from pollferry.operators.sizing import use_all_cores
 from pollferry.schemas import QUESTION_KEY
 from pollferry.sources.export import Export
-from pollferry.sources.formats import materialize
+from pollferry.sources.scratch import materialize
 
 # With the number of topics, this fixes the model's size whatever the size of the corpus.
 VOCABULARY_SIZE = 20_000

@@ -14,7 +14,8 @@ from pollferry.operators.sizing import use_all_cores
 from pollferry.plans.exports.loading import parse_documents
 from pollferry.schemas import CORES, KEY, RESPONSES
 from pollferry.sources.export import Export
-from pollferry.sources.formats import materialize, write_json
+from pollferry.sources.formats import write_json
+from pollferry.sources.scratch import materialize
 from pollferry.sources.storage import output_path
 
 log = logging.getLogger(__name__)

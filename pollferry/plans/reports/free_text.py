@@ -11,7 +11,7 @@ from pollferry.operators.joins import join_lookup
 from pollferry.operators.sizing import use_all_cores
 from pollferry.schemas import KEY, QUESTION_KEY, RESPONSES
 from pollferry.sources.export import Export
-from pollferry.sources.formats import materialize
+from pollferry.sources.scratch import materialize
 
 
 def find_campaigns(responses: DataFrame, min_length: int, min_responses: int) -> DataFrame:

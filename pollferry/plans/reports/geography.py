@@ -9,7 +9,7 @@ from pollferry.operators.current import distinct_responses
 from pollferry.operators.joins import join_lookup
 from pollferry.schemas import KEY, TEXT, record
 from pollferry.sources.export import Export
-from pollferry.sources.formats import materialize
+from pollferry.sources.scratch import materialize
 
 PAYLOAD = record(country=TEXT, geometry=VariantType())
 

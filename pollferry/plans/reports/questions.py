@@ -10,7 +10,7 @@ from pollferry.operators.current import answer_keys, current_questions, distinct
 from pollferry.operators.joins import join_lookup
 from pollferry.schemas import KEY, QUESTION_KEY, QUESTIONS, RESPONSES
 from pollferry.sources.export import Export
-from pollferry.sources.formats import materialize
+from pollferry.sources.scratch import materialize
 
 PLAIN_NUMBER = r"\A[1-9][0-9]{0,8}\z"
 

@@ -13,7 +13,7 @@ from pollferry.operators.current import current_cores, key_of
 from pollferry.operators.joins import join_lookup
 from pollferry.schemas import KEY, RESPONSES
 from pollferry.sources.export import Export
-from pollferry.sources.formats import materialize
+from pollferry.sources.scratch import materialize
 
 
 def case_id_status(cores: DataFrame, responses: DataFrame) -> DataFrame:

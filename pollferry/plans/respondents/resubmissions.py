@@ -11,7 +11,7 @@ from pollferry.operators.current import distinct_responses
 from pollferry.operators.ordered import with_successors
 from pollferry.schemas import KEY
 from pollferry.sources.export import Export
-from pollferry.sources.formats import materialize
+from pollferry.sources.scratch import materialize
 
 SENDER = [KEY, "email"]
 

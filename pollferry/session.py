@@ -1,4 +1,7 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session that jobs run in, and the settings that they prefer."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +34,19 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     return spark
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those ``settings`` on which the caller has made no choice."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Start batch shuffles with enough partitions for the input, unless the deployment has chosen a number.
 

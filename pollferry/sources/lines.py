@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pollferry.operators.joins import join_lookup
 from pollferry.operators.ordered import with_total_before
-from pollferry.sources.formats import materialize
+from pollferry.sources.scratch import materialize
 from pollferry.sources.storage import escape_glob
 
 

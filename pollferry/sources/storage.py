@@ -26,6 +26,11 @@ def _locate(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that names its file system, so that it means the same on every machine."""
+    return _locate(spark, path)[1].toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -73,12 +78,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class ScratchFolder:
+    """A new folder of this run's own on shared storage. It goes away when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        folder = make_folder(spark, child(shared_folder(spark), f"pollferry-{uuid.uuid4().hex}"))
+        self._file_system, self._location = _locate(spark, folder)
+        self._file_system.deleteOnExit(self._location)
+        self.unused_path = child(folder, "data")
+
+    def remove(self) -> None:
+        """Delete the folder now, with all that was written into it."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path inside a new folder of this run's own, which goes away when the application ends."""
-    folder = make_folder(spark, child(shared_folder(spark), f"pollferry-{uuid.uuid4().hex}"))
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
-    return child(folder, "data")
+    """An unused path inside a new ``ScratchFolder``."""
+    return ScratchFolder(spark).unused_path
 
 
 def output_path(spark: SparkSession, source: str, output: str | None) -> str:
@@ -88,7 +105,7 @@ def output_path(spark: SparkSession, source: str, output: str | None) -> str:
     """
     if output is None:
         return scratch_path(spark)
-    source_uri, output_uri = (child(_locate(spark, path)[1].toString(), "") for path in (source, output))
+    source_uri, output_uri = (child(qualified(spark, path), "") for path in (source, output))
     if source_uri.startswith(output_uri):
         raise ValueError(f"The output {output} must not contain the source {source}.")
     if re.match(rf"{re.escape(source_uri)}(\w+=)?({'|'.join(TABLE_NAMES)})(\.json|\.parquet)?/", output_uri):

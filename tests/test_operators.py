@@ -11,7 +11,7 @@ from pollferry.operators.joins import FAN_OUT, fan_out_join, join_lookup, salted
 from pollferry.operators.ordered import with_successors, with_total_before
 from pollferry.operators.selection import newest, top_list
 from pollferry.operators.sizing import fits_broadcast, stored_bytes
-from pollferry.sources.formats import materialize
+from pollferry.sources.scratch import materialize
 from tests.support import plan_of, tuples_of
 
 
@@ -143,19 +143,18 @@ class TestSelection:
 
 class TestConnectedComponents:
     @staticmethod
-    def groups(spark, edges: list[tuple[int, int]], remainder_edges: int = 0) -> set[frozenset[int]]:
-        found = connected_components(spark.createDataFrame(edges, "one bigint, other bigint"), remainder_edges)
+    def groups(spark, edges: list[tuple[int, int]]) -> set[frozenset[int]]:
+        found = connected_components(spark.createDataFrame(edges, "one bigint, other bigint"))
         return {frozenset(nodes) for _, nodes in found.groupBy("component").agg(F.collect_list("node")).collect()}
 
-    @pytest.mark.parametrize("remainder_edges", [0, 40, 1000])
-    def test_agrees_with_merging_sets_on_a_random_graph(self, spark, remainder_edges):
+    def test_agrees_with_merging_sets_on_a_random_graph(self, spark):
         generator = random.Random(3)
         edges = [(generator.randrange(400), generator.randrange(400)) for _ in range(230)] + [(1000, 1000)]
         expected = set()
         for edge in edges:
             touched = {group for group in expected if group & set(edge)}
             expected = expected - touched | {frozenset(edge).union(*touched)}
-        assert self.groups(spark, edges, remainder_edges) == expected
+        assert self.groups(spark, edges) == expected
 
     @pytest.mark.parametrize(
         ("edges", "most_passes"),

@@ -5,8 +5,9 @@ import pytest
 
 from pollferry.schemas import COLLECTIONS, CORES, INTEGER, QUESTIONS, TEXT, record, responses_with
 from pollferry.sources.export import Export
-from pollferry.sources.formats import materialize, write_json
+from pollferry.sources.formats import write_json
 from pollferry.sources.keyed_table import KeyedTable
+from pollferry.sources.scratch import materialize
 from pollferry.sources.storage import output_path, shared_folder
 from tests.awkward import AwkwardExport
 from tests.support import answer, assert_same_rows, response, rows_of, tuples_of, write_export, write_json_export
