@@ -1,3 +1,10 @@
 """Spark jobs that migrate, audit and analyse the nested documents of public consultations."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the few Python functions that they run, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
