@@ -3,10 +3,3 @@
 Each operator takes and returns DataFrames. Documents have at least ``doc_id`` and ``text``; a null text counts as
 empty. ``queries`` applies the operators to a folder of tables. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

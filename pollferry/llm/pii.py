@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pollferry.llm.batches import joined_codes, over_texts
@@ -64,20 +64,7 @@ def fit_tagger(examples: DataFrame, max_rows: int = 8_000, steps: int = 500, see
     """
     passages = examples.select(text_or_empty().alias("text"), F.array_compact("spans").alias("spans")).distinct()
     rows = passages.orderBy(F.xxhash64("text", "spans"), "text").limit(max_rows).collect()
-    if not any(row.spans for row in rows):
-        return None
-    codes, bounds = joined_codes([*(row.text for row in rows), " " * _TRAINING_WINDOW])
-    tags = np.zeros(len(codes), np.int8)
-    for row, first in zip(rows, bounds + 1):
-        for span in row.spans or []:
-            tags[first + span.start : first + span.end] = KINDS.index(span.kind) + 1
-    # Windows lie around the middle of each passage. One that cuts a span would ask the tagger to guess.
-    middles = np.repeat((bounds[:-2] + bounds[1:-1] - _TRAINING_WINDOW) // 2, _WINDOWS_PER_EXAMPLE)
-    reach = np.repeat(np.maximum(np.diff(bounds[:-1]) - _TRAINING_WINDOW, _CONTEXT) // 2, _WINDOWS_PER_EXAMPLE)
-    starts = (middles + np.random.default_rng(seed).integers(-reach, reach + 1)).clip(0, len(codes) - _TRAINING_WINDOW)
-    whole = starts[(tags[starts] == 0) & (tags[starts + _TRAINING_WINDOW - 1] == 0)]
-    places = (whole if len(whole) else starts)[:, None] + np.arange(_TRAINING_WINDOW)
-    return train_tagger(symbols_of(codes)[places], tags[places], len(KINDS) + 1, steps=steps, seed=seed)
+    return _trained(rows, steps, seed) if any(row.spans for row in rows) else None
 
 
 def pattern_examples(documents: DataFrame, per_topic: int = 1_000) -> DataFrame:
@@ -92,6 +79,21 @@ def pattern_examples(documents: DataFrame, per_topic: int = 1_000) -> DataFrame:
     return top_rows(drawn, ["topic"], [F.xxhash64("text")], per_topic, "rank").select("text", "spans")
 
 
+def _trained(rows: list[Row], steps: int, seed: int) -> Tagger:
+    codes, bounds = joined_codes([*(row.text for row in rows), " " * _TRAINING_WINDOW])
+    tags = np.zeros(len(codes), np.int8)
+    for row, first in zip(rows, bounds + 1):
+        for span in row.spans or []:
+            tags[first + span.start : first + span.end] = KINDS.index(span.kind) + 1
+    # Windows lie around the middle of each passage. One that cuts a span would ask the tagger to guess.
+    middles = np.repeat((bounds[:-2] + bounds[1:-1] - _TRAINING_WINDOW) // 2, _WINDOWS_PER_EXAMPLE)
+    reach = np.repeat(np.maximum(np.diff(bounds[:-1]) - _TRAINING_WINDOW, _CONTEXT) // 2, _WINDOWS_PER_EXAMPLE)
+    starts = (middles + np.random.default_rng(seed).integers(-reach, reach + 1)).clip(0, len(codes) - _TRAINING_WINDOW)
+    whole = starts[(tags[starts] == 0) & (tags[starts + _TRAINING_WINDOW - 1] == 0)]
+    places = (whole if len(whole) else starts)[:, None] + np.arange(_TRAINING_WINDOW)
+    return train_tagger(symbols_of(codes)[places], tags[places], len(KINDS) + 1, steps=steps, seed=seed)
+
+
 def _findings(text: str, tagged: Sequence[tuple[int, int, int]]) -> dict:
     certain = pattern_spans(text)
     taken = bytearray(len(text) if tagged else 0)

@@ -27,8 +27,10 @@ _PROSE_MARKS = ".,;:?'\"()-‘’“”–—«»。、"
 _REPEAT_WIDTHS = (1, 2, 5)
 FEATURES = (
     *_CHARACTER_CLASSES,
+    *(f"root_of_{name}" for name in _CHARACTER_CLASSES),
     *(f"repeated_{width}_grams" for width in _REPEAT_WIDTHS),
     "commonest_word",
+    "doubled_words",
     "one_letter_words",
     "short_words",
     "very_long_words",
@@ -36,7 +38,7 @@ FEATURES = (
     "log_words",
 )
 
-_RIDGE = 1e-4
+_RIDGE = 1e-5
 _NEWTON_STEPS = 25
 # Utilities are rounded to this grid and kept within this range, so that their histogram has a bounded size.
 _UTILITY_STEP, _UTILITY_LIMIT = 1 / 64, 512
@@ -171,7 +173,7 @@ def _class_table() -> np.ndarray:
 
 
 def _features(texts: list[str], class_table: np.ndarray) -> np.ndarray:
-    """A row of ``FEATURES`` for each text. All but the last two are shares of its characters or words."""
+    """A row of ``FEATURES`` for each text. Most are shares of its characters or of its words."""
     count, n_classes = len(texts), len(_CHARACTER_CLASSES)
     codes, bounds = joined_codes(texts)
     cells = np.repeat(np.arange(count) * n_classes, np.diff(bounds)) + look_up(class_table, codes[:-1])
@@ -181,10 +183,11 @@ def _features(texts: list[str], class_table: np.ndarray) -> np.ndarray:
     n_words = np.diff(words.bounds)
     owners = np.repeat(np.arange(count), n_words)
     repeats = [_repeats(words.hashes, owners, width, count) for width in _REPEAT_WIDTHS]
-    kinds = [words.sizes == 1, (words.sizes > 1) & (words.sizes < 4), words.sizes > 25]
+    doubled = (np.diff(words.hashes, prepend=np.uint64(0)) == 0) & (np.diff(owners, prepend=-1) == 0)
+    kinds = [doubled, words.sizes == 1, (words.sizes > 1) & (words.sizes < 4), words.sizes > 25]
     amounts = [*(again for again, _ in repeats), repeats[0][1], *(np.bincount(owners, kind, count) for kind in kinds)]
     per_word = np.column_stack([*amounts, np.bincount(owners, words.sizes, count)]) / np.maximum(n_words, 1)[:, None]
-    return np.column_stack([classes, per_word[:, :-1], np.log1p(per_word[:, -1]), np.log1p(n_words)])
+    return np.column_stack([classes, np.sqrt(classes), per_word[:, :-1], np.log1p(per_word[:, -1]), np.log1p(n_words)])
 
 
 def _repeats(hashes: np.ndarray, owners: np.ndarray, width: int, count: int) -> tuple[np.ndarray, np.ndarray]:
