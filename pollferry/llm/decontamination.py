@@ -34,7 +34,11 @@ _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
 # A sampled letter of natural text tells about this many bits. Keys get enough samples that one window in
 # ten thousand meets an item by chance.
 _BITS_PER_SAMPLE, _SPARE_BITS = 3.5, 14
-_TRIALS = 2000
+# Embeddings drift apart with the square of the edits. So windows stop growing with their items at the length that
+# holds this many, and a longer item is met through any of its windows.
+_EDITS_PER_WINDOW = 8
+# Trials for each class. Of a long item they take only some windows, which can only understate the recall.
+_TRIALS, _TRIAL_WINDOWS = 2000, 6
 _MAX_REPETITIONS = 256
 _FILTER_SLOTS_PER_KEY = 16
 
@@ -95,6 +99,10 @@ class LeakSearch:
         """The most edits by which a match may differ from an item of ``size`` characters."""
         return math.floor(size * self.edit_rate + 1e-9)
 
+    def window(self, size: int) -> int:
+        """The length of windows of which every match of an item of ``size`` characters or more covers a whole one."""
+        return min((size - self.allowed_edits(size) + 1) // 2, round(_EDITS_PER_WINDOW / max(self.edit_rate, 0.01)))
+
     def _blocks(self, benchmark: DataFrame) -> Iterator[list[tuple[str, int | None]]]:
         items = benchmark.select(text_or_empty().alias("text"), F.col("item_id").cast("long")).distinct()
         count = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // self.block_chars + 1
@@ -114,7 +122,8 @@ class _Block:
         self._limits = [settings.allowed_edits(len(text)) for text in self._texts]
         sizes = np.array([len(text) for text in self._texts], np.int64)
         usable = np.flatnonzero(sizes >= settings.min_chars)
-        classes = np.log2(sizes[usable] / sizes[usable].min(initial=2**62)).astype(int)
+        windows = np.array([settings.window(size) for size in sizes[usable].tolist()], np.int64)
+        classes = np.log2(windows / windows.min(initial=2**62)).astype(int)
         symbols = _symbols(codes)
         self._indexes = [
             _SizeIndex(symbols, members, bounds[members] + 1, sizes[members], settings)
@@ -143,8 +152,7 @@ class _SizeIndex:
     def __init__(
         self, symbols: np.ndarray, items: np.ndarray, starts: np.ndarray, sizes: np.ndarray, settings: LeakSearch
     ) -> None:
-        # Wherever the shortest possible match lies, it covers one of the windows that a text is cut into.
-        self.window = (int(sizes.min()) - settings.allowed_edits(sizes.min()) + 1) // 2
+        self.window = settings.window(int(sizes.min()))
         self._tables: list[_HashTable] = []
         random = np.random.default_rng([settings.seed, self.window])
         offsets = sizes - self.window + 1
@@ -154,7 +162,7 @@ class _SizeIndex:
         drawn = random.integers(len(items), size=_TRIALS)
         trials = [
             _edited(symbols[start : start + size], settings.allowed_edits(size), self.window, random)
-            for start, size in zip(starts[drawn], sizes[drawn])
+            for start, size in zip(starts[drawn], sizes[drawn].clip(max=_TRIAL_WINDOWS * self.window))
         ]
         tried, bounds = np.concatenate(trials), np.cumsum([0, *map(len, trials)])
         trial_starts, trial_numbers = _window_starts(bounds, self.window)
