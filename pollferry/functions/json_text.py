@@ -4,6 +4,9 @@ Spark's parsers stop after the first value and ignore the rest. So a text is par
 whose second is its *seal*, the text's own hash: any excess would break the list or displace the seal.
 """
 
+import re
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
@@ -11,17 +14,23 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructF
 # The column, if a schema has it, in which the parser leaves a line that it could not read in full.
 CORRUPT_LINE = "_corrupt_line"
 
-# Parser options that turn off Spark's extensions to JSON and its limit on the length of a string.
+# Parser options that turn off Spark's extensions to JSON and its limits on length and depth.
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": CORRUPT_LINE,
 }
 
 # The member that carries the seal where no real member is wanted.
 UNUSED_MEMBER = "_pollferry_seal"
 
+# The numbers that the parser would spell differently when it turns them into text, and all other scalars.
+_RESPELT_NUMBER = r"(?=-0|-?\d++[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+_OTHER_SCALAR = r'"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++|true|false|null'
+
 
 def is_blank_line(text: Column) -> Column:
     """True for text that holds nothing but JSON's white space."""
@@ -44,12 +53,13 @@ def is_json_object(text: Column) -> Column:
 
     The object's members are checked and skipped, not copied.
     """
-    return opens_object(text) & F.get(_member_and_seal(text, UNUSED_MEMBER), 1).eqNullSafe(_seal(text))
+    return opens_object(text) & F.get(_member_and_seal(text, UNUSED_MEMBER, _seal(text)), 1).eqNullSafe(_seal(text))
 
 
 def member_text(text: Column, name: str) -> Column:
     """One top-level member as text, in a single parse; null unless the text is exactly one well-formed JSON object."""
-    sound = F.filter(F.array(_member_and_seal(text, name)), lambda pair: F.get(pair, 1) == _seal(text))
+    exact = _with_numbers_quoted(text, StructType([StructField(name, StringType())]))
+    sound = F.filter(F.array(_member_and_seal(exact, name, _seal(text))), lambda pair: F.get(pair, 1) == _seal(text))
     return F.when(opens_object(text), F.get(F.get(sound, 0), 0))
 
 
@@ -72,9 +82,10 @@ def parse_members(text: Column, schema: StructType) -> Column:
     """The members of a JSON object at the declared types. The text is taken to be well-formed.
 
     Names are case-sensitive and unknown members are ignored. Where text is declared, any other value becomes
-    its JSON text. A value that does not fit another type is null and leaves the other members intact.
+    its JSON text, a number exactly as written. A value that does not fit another type is null and leaves the other
+    members intact.
     """
-    return F.from_json(text, schema, STRICT_JSON)
+    return F.from_json(_with_numbers_quoted(text, schema), schema, STRICT_JSON)
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -82,38 +93,76 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return F.when(is_json_object(text), parse_members(text, schema))
 
 
-def loosen(declared: DataType) -> DataType:
-    """The type with variants in place of the elements of its integer lists.
+def parse_leniently(text: Column, schema: StructType) -> Column:
+    """Like ``parse_members``, but a list element of the wrong type is null and leaves its list intact.
 
-    The parser gives up a whole list over one element of the wrong type. Parse at this type and ``tighten``
-    the result to lose that element only.
+    The parser gives up a whole list over one such element, so the elements are parsed one by one. That is slower.
     """
+    parsed = F.from_json(_with_numbers_quoted(text, schema), _loosened(schema), STRICT_JSON)
+    return _once(parsed, lambda value: _tightened(value, schema))
+
+
+def _loosened(declared: DataType) -> DataType:
+    """The type with list elements that any value fits: variants for integers, and JSON text for objects."""
     if isinstance(declared, StructType):
-        return StructType([StructField(field.name, loosen(field.dataType)) for field in declared])
+        return StructType([StructField(field.name, _loosened(field.dataType)) for field in declared])
     if isinstance(declared, ArrayType):
-        return ArrayType(VariantType() if declared.elementType == LongType() else loosen(declared.elementType))
+        return ArrayType(VariantType() if declared.elementType == LongType() else StringType())
     return declared
 
 
-def tighten(value: Column, declared: DataType) -> Column:
-    """Bring a value parsed at ``loosen(declared)`` to the declared type."""
-    if loosen(declared) == declared:
+def _tightened(value: Column, declared: DataType) -> Column:
+    """Bring a value parsed at ``_loosened(declared)`` to the declared type."""
+    if _loosened(declared) == declared:
         return value
     if isinstance(declared, StructType):
-        fields = [tighten(value[field.name], field.dataType).alias(field.name) for field in declared]
+        fields = [_tightened(value[field.name], field.dataType).alias(field.name) for field in declared]
         return F.when(value.isNotNull(), F.struct(*fields))
     if declared.elementType == LongType():
         return F.transform(value, variant_integer)
-    return F.transform(value, lambda element: tighten(element, declared.elementType))
+    return F.transform(value, lambda text: F.when(is_json_object(text), parse_leniently(text, declared.elementType)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _with_numbers_quoted(text: Column, schema: StructType) -> Column:
+    """The JSON text with quotes around the numbers that must keep their spelling: in text members and text lists.
+
+    Within a string every quote is escaped, so nothing there looks like the end of a member's name.
+    """
+    starts = []
+    if members := _name_pattern(schema, StringType()):
+        starts.append(members)
+    if lists := _name_pattern(schema, ArrayType(StringType())):
+        starts.append(rf"(?:{lists}\[|\G(?!\A)\s*+,)(?:\s*+(?:{_OTHER_SCALAR})\s*+,)*+\s*+")
+    return F.regexp_replace(text, f"({'|'.join(starts)})({_RESPELT_NUMBER})", '$1"$2"') if starts else text
+
+
+def _name_pattern(schema: StructType, wanted: DataType) -> str | None:
+    """Matches, up to its value, a member that has the ``wanted`` type at some depth and may hold a number."""
+    names = sorted({field.name for field in _fields_within(schema) if field.dataType == wanted})
+    spelt = ["".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in names]
+    return rf'"(?=[\w$\\]++"\s*+:\s*+[-\d\[])(?:{"|".join(spelt)})"\s*+:\s*+' if names else None
+
+
+def _fields_within(declared: DataType) -> Iterator[StructField]:
+    if isinstance(declared, ArrayType):
+        yield from _fields_within(declared.elementType)
+    elif isinstance(declared, StructType):
+        for field in declared:
+            yield from (field, *_fields_within(field.dataType))
 
 
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def _member_and_seal(text: Column, name: str) -> Column:
-    """The member ``name`` of the object in the text, followed by the seal if the text is sound."""
-    sealed = F.concat(F.lit(f'{{"{name}":"'), _seal(text), F.lit('"}'))
+def _member_and_seal(text: Column, name: str, seal: Column) -> Column:
+    """The member ``name`` of the object in the text, followed by the ``seal`` if the text is sound."""
+    sealed = F.concat(F.lit(f'{{"{name}":"'), seal, F.lit('"}'))
     return _parse_pair(text, sealed, StructType([StructField(name, StringType())]))[name]
 
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollferry.operators.selection import newest, stack
-from pollferry.plans.exports.loading import parse_documents
 from pollferry.schemas import CORES
-from pollferry.sources.export import Export
+from pollferry.sources.export import Export, parse_documents
 from pollferry.sources.keyed_table import VERSION, KeyedTable
 from pollferry.sources.storage import output_path
 

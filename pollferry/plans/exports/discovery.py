@@ -1,6 +1,7 @@
 """The fields and JSON types that a raw export really holds."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -8,7 +9,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pollferry.functions.json_text import is_json_object
 from pollferry.schemas import INTEGER, TEXT, record
 from pollferry.sources.export import Export
 
@@ -24,6 +24,7 @@ JSON_TYPES = {
     int: "integer",
     float: "double",
 }
+BRACKET_OR_OTHER = re.compile(r'[\[\]{}]|"[^"\\]*(?:\\.[^"\\]*)*"?|[^\[\]{}"]+', re.DOTALL)
 
 
 def field_types(lines: DataFrame) -> DataFrame:
@@ -32,36 +33,9 @@ def field_types(lines: DataFrame) -> DataFrame:
     The walk through a document is in Python: Spark's functions neither descend to an unknown depth in one pass
     nor tell ``1.0`` from ``1`` at every magnitude. Each Arrow batch is reduced to its tally before the shuffle.
     """
-
-    def tally_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parse = json.JSONDecoder(object_pairs_hook=tuple).decode
-
-        def all_values(document: str) -> list[tuple[str, object]]:
-            """Each value with its path. The list is its own queue: the loop also reaches what it appends."""
-            values = list(parse(document))
-            for path, value in values:
-                if isinstance(value, tuple):
-                    values += [(f"{path}.{name}", member) for name, member in value]
-                elif isinstance(value, list):
-                    values += [(f"{path}[]", element) for element in value]
-            return values
-
-        for batch in batches:
-            value_counts, line_counts = Counter(), Counter()
-            for collection, document in zip(batch["collection_name"], batch["line_text"]):
-                found = [(collection, path, JSON_TYPES[type(value)]) for path, value in all_values(document)]
-                value_counts.update(found)
-                line_counts.update(set(found))
-            # An escaped half of a surrogate pair is legal in a JSON name but has no UTF-8 form.
-            rows = [
-                (collection, path.encode(errors="replace").decode(), kind, count, line_counts[collection, path, kind])
-                for (collection, path, kind), count in value_counts.items()
-            ]
-            yield pd.DataFrame(rows, columns=TALLY.names)
-
-    documents = lines.where(is_json_object(F.col("line_text"))).select("collection_name", "line_text")
+    documents = lines.select("collection_name", "line_text").dropna(subset="line_text")
     totals = (
-        documents.mapInPandas(tally_batches, TALLY)
+        documents.mapInPandas(_tally_batches, TALLY)
         .groupBy("collection_name", "path", "json_type")
         .agg(F.sum("value_count").alias("value_count"), F.sum("line_count").alias("line_count"))
     )
@@ -72,3 +46,66 @@ def field_types(lines: DataFrame) -> DataFrame:
 def infer_export_schema(spark: SparkSession, source: str) -> DataFrame:
     """Discover every field and JSON type in a raw export, and show where types drift."""
     return field_types(Export(spark, source).lines(numbered=False))
+
+
+def _tally_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Only a number's type matters, whatever its length. NaN and Infinity are no JSON, and no integers either.
+    decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_int=len, parse_constant=int)
+    for batch in batches:
+        value_counts, line_counts = Counter(), Counter()
+        for collection, line in zip(batch["collection_name"], batch["line_text"]):
+            found = [(collection, path, JSON_TYPES[type(value)]) for path, value in _all_values(line, decoder)]
+            value_counts.update(found)
+            line_counts.update(set(found))
+        # An escaped half of a surrogate pair is legal in a JSON name but has no UTF-8 form.
+        rows = [
+            (collection, path.encode(errors="replace").decode(), kind, count, line_counts[collection, path, kind])
+            for (collection, path, kind), count in value_counts.items()
+        ]
+        yield pd.DataFrame(rows, columns=TALLY.names)
+
+
+def _all_values(line: str, decoder: json.JSONDecoder) -> list[tuple[str, object]]:
+    """Each value with its path; none unless the line is one well-formed JSON object."""
+    try:
+        document = _decoded(line, decoder)
+    except ValueError:
+        return []
+    values = list(document) if isinstance(document, tuple) else []
+    # The list is its own queue: the loop also reaches what it appends.
+    for path, value in values:
+        if isinstance(value, tuple):
+            values += [(f"{path}.{name}", member) for name, member in value]
+        elif isinstance(value, list):
+            values += [(f"{path}[]", element) for element in value]
+    return values
+
+
+def _decoded(line: str, decoder: json.JSONDecoder) -> object:
+    try:
+        return decoder.decode(line)
+    except RecursionError:
+        return _decoded_inside_out(line, decoder)
+
+
+def _decoded_inside_out(line: str, decoder: json.JSONDecoder) -> object:
+    """Decode each object and array as it closes, with empty arrays standing in for those inside it."""
+
+    def filled(value: object, inner: Iterator[object]) -> object:
+        return next(inner) if isinstance(value, list) else value
+
+    levels: list[tuple[list[str], list[object]]] = [([], [])]
+    for piece in BRACKET_OR_OTHER.findall(line):
+        if piece in ("[", "{"):
+            levels[-1][0].append("[]")
+            levels.append(([], []))
+        levels[-1][0].append(piece)
+        if piece in ("]", "}") and len(levels) > 1:
+            pieces, children = levels.pop()
+            flat, inner = decoder.decode("".join(pieces)), iter(children)
+            if isinstance(flat, list):
+                levels[-1][1].append([filled(element, inner) for element in flat])
+            else:
+                levels[-1][1].append(tuple((name, filled(member, inner)) for name, member in flat))
+    pieces, children = levels[-1]
+    return filled(decoder.decode("".join(pieces)), iter(children))

@@ -10,23 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollferry.functions.consultations import question_type
-from pollferry.functions.json_text import is_json_object, loosen, parse_members
+from pollferry.functions.json_text import is_json_object
 from pollferry.functions.lists import present
 from pollferry.schemas import CORES, INTEGER, NUMBER, QUESTIONS, RESPONSES, STATISTICS, TEXT, Collection, record
-from pollferry.sources.export import Export, typed_documents
+from pollferry.sources.export import Export, parse_documents
 from pollferry.sources.formats import write_parquet
 from pollferry.sources.storage import child, output_path
 
 ITEM_DETAILS = record(item_text=TEXT, lemma_count=INTEGER, entity_type=TEXT, score=NUMBER)
 
 
-def parse_documents(lines: DataFrame, collection: Collection, *carried: str) -> DataFrame:
-    """The typed document of each line that is one well-formed JSON object, after the line's ``carried`` columns."""
-    text, schema = F.col("line_text"), loosen(collection.json_schema)
-    parsed = lines.where(is_json_object(text)).withColumn("document", parse_members(text, schema))
-    return typed_documents(parsed.select(*carried, "document.*"), collection)
-
-
 def statistics_items(statistics: DataFrame) -> DataFrame:
     """One row per summary sentence, keyword and entity of parsed statistics lines."""
     lists = F.col("total_answers")

@@ -11,9 +11,8 @@ from pollferry.functions.respondents import country, user_type
 from pollferry.operators.current import key_of, response_keys
 from pollferry.operators.joins import join_lookup
 from pollferry.operators.sizing import use_all_cores
-from pollferry.plans.exports.loading import parse_documents
 from pollferry.schemas import CORES, KEY, RESPONSES
-from pollferry.sources.export import Export
+from pollferry.sources.export import Export, parse_documents
 from pollferry.sources.formats import write_json
 from pollferry.sources.scratch import materialize
 from pollferry.sources.storage import output_path

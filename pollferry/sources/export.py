@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pollferry.functions.json_text import CORRUPT_LINE, STRICT_JSON, loosen, tighten
+from pollferry.functions.json_text import CORRUPT_LINE, is_json_object, parse_leniently, parse_members
 from pollferry.operators.selection import stack
 from pollferry.schemas import (
     CHANGES_TABLE,
@@ -20,8 +20,9 @@ from pollferry.schemas import (
     STATISTICS,
     TEXT,
     Collection,
+    record,
 )
-from pollferry.sources.formats import read_json, read_parquet, write_json
+from pollferry.sources.formats import read_parquet, write_json
 from pollferry.sources.lines import number_lines, read_lines
 from pollferry.sources.storage import child, escape_glob, exists
 
@@ -40,10 +41,18 @@ def unwrap_id(documents: DataFrame) -> DataFrame:
     return documents.withColumn("_id", F.col("_id")["$oid"])
 
 
-def typed_documents(parsed: DataFrame, collection: Collection) -> DataFrame:
-    """Documents parsed at ``loosen(collection.json_schema)``, at their declared types and with plain ids."""
-    fields = {field.name: tighten(F.col(field.name), field.dataType) for field in collection.body}
-    return unwrap_id(parsed.withColumns(fields))
+def parse_documents(lines: DataFrame, collection: Collection, *carried: str) -> DataFrame:
+    """The typed document of each line that is one well-formed JSON object, after the line's ``carried`` columns.
+
+    This is the one rule by which JSON is read. Only a line with a value of the wrong type takes the lenient parse.
+    """
+    text, schema, parsed = F.col("line_text"), collection.json_schema, F.col("parsed")
+    flagging = StructType([*schema, StructField(CORRUPT_LINE, TEXT)])
+    sound = lines.where(is_json_object(text)).withColumn("parsed", parse_members(text, flagging))
+    well_typed = F.when(parsed[CORRUPT_LINE].isNull(), parsed.dropFields(CORRUPT_LINE))
+    document = well_typed.otherwise(parse_leniently(text, schema))
+    # Through a generator, because Spark would copy a plain expression, and so the parse, into every later filter.
+    return unwrap_id(sound.select(*carried, F.inline_outer(F.array(document))))
 
 
 def write_documents(
@@ -102,7 +111,7 @@ class Export:
         """A collection's documents at their declared types."""
         if self.has_table(collection.name):
             return read_parquet(self.spark, self.table_path(collection.name), collection.schema)
-        return _readable(read_json(self.spark, self._json(collection), _reader_schema(collection)), collection)
+        return parse_documents(self.file_lines(collection), collection)
 
     def lines(self, collection: Collection | None = None, numbered: bool = True) -> DataFrame:
         """The unparsed lines of one collection, or of all, with their collection and file.
@@ -125,8 +134,8 @@ class Export:
         """The responses as a stream of arriving files, with all their fields or those of ``read_as``."""
         if self.has_table(read_as.name):
             return self._stream(self.table_path(read_as.name), "parquet", read_as.schema, files_per_batch)
-        documents = self._stream(self._json(read_as), "json", _reader_schema(read_as), files_per_batch)
-        return _readable(documents, read_as)
+        lines = self._stream(self._json(read_as), "text", record(line_text=TEXT), files_per_batch)
+        return parse_documents(lines, read_as)
 
     def stream_changes(self, files_per_batch: int | None = None) -> DataFrame:
         """The change log as a stream of arriving files."""
@@ -148,8 +157,6 @@ class Export:
             raise FileNotFoundError(f"There is nothing to stream at {path}.")
         reader = self.spark.readStream.format(file_format).schema(schema)
         reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-        if file_format == "json":
-            reader = reader.options(**STRICT_JSON)
         if files_per_batch is None:
             cores = self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
@@ -158,16 +165,3 @@ class Export:
         # A file stream refuses a path that is a single file, but follows a pattern that matches one.
         folder, name = escape_glob(path).rsplit("/", 1)
         return reader.load(f"{folder}/{{{name}}}")
-
-
-def _reader_schema(collection: Collection) -> StructType:
-    return StructType([*loosen(collection.json_schema), StructField(CORRUPT_LINE, TEXT)])
-
-
-def _readable(rows: DataFrame, collection: Collection) -> DataFrame:
-    """The documents from Spark's JSON reader, without the empty rows that it gives for unreadable lines.
-
-    The reader also marks a line with one value of the wrong type as corrupt. That row has its other values, and stays.
-    """
-    unreadable = F.col(CORRUPT_LINE).isNotNull() & F.coalesce("_id", collection.key).isNull()
-    return typed_documents(rows, collection).where(~unreadable).select(*collection.schema.names)

@@ -7,6 +7,7 @@ Writers fail on an existing folder unless told to replace it, and return the row
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollferry.functions.json_text import STRICT_JSON
@@ -62,11 +63,13 @@ def write_lines(
     folders_by: Sequence[str] = (),
     keep_other_folders: bool = False,
 ) -> None:
-    """Write ``line_text`` unchanged, in nested folders by the columns ``folders_by``.
+    """Write each well-formed JSON ``line_text`` as one line, in nested folders by the columns ``folders_by``.
 
+    A line break in such a text can only be white space between its tokens, and becomes a space.
     With ``keep_other_folders``, ``replace`` applies only to the folders that get lines.
     """
-    writer = _writer(lines.select(*folders_by, "line_text"), replace, files=None)
+    unbroken = F.replace(F.replace("line_text", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    writer = _writer(lines.select(*folders_by, unbroken), replace, files=None)
     if keep_other_folders:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*folders_by).text(path)

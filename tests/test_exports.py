@@ -61,6 +61,24 @@ class TestLoading:
             "units": "false",
         }
 
+    def test_numbers_keep_their_spelling_and_a_stray_element_costs_only_itself(self, spark, tmp_path):
+        line = (
+            '{"name": 1.10, "owners": [1e3, "a, 2.50", null, 3, 4.0, -0], "totalFeedbacks": -0,'
+            ' "links": [{"parentId": 1}, "", 7, [], {"childId": 2}], "sets": [true, {"questions": [1.5, 2]}]}'
+        )
+        loaded = load_export_cores(spark, write_export(tmp_path, lines=lines_of("cores", [line])))
+        owners, links = ["1e3", "a, 2.50", None, "3", "4.0", "-0"], [(1, None), None, None, None, (None, 2)]
+        expected = ("1.10", owners, 0, links, [None, (None, [None, 2])])
+        assert tuples_of(loaded, "name", "owners", "totalFeedbacks", "links", "sets") == [expected]
+
+    def test_both_user_migrations_read_a_json_file_alike(self, spark, tmp_path):
+        sound = '{"public_consultation_id":"k","questions_answers_list":[{"question_number":1.10,"answer_text":"u"},""]}'
+        lines = [sound, f"[{sound}]", f"{sound} junk", sound + sound, sound[:-1]]
+        (tmp_path / "user_total_answers.json").write_text("\n".join(lines))
+        (tmp_path / "cores.json").write_text(as_json(core(1, questions_metadata={"caseId": "1.10"})))
+        for job in ("migrate_users", "migrate_users_from_export"):
+            assert tuples_of(JOBS[job](spark, str(tmp_path)), "userId") == [("u",), (None,)]
+
     def test_only_json_numbers_are_scores(self, spark, tmp_path):
         scores = (1, -0.5, "0.5", "NaN", [1], True)
         answers = [{"main_sentiment_en": {"score": score, "type": "kept"}} for score in scores]
@@ -162,6 +180,14 @@ def test_discovery_goes_to_any_depth_and_reads_numbers_as_written(spark, tmp_pat
     }
 
 
+@pytest.mark.parametrize("depth", [1_100, 12_000])
+def test_discovery_has_no_limit_on_depth(spark, tmp_path, depth):
+    deep = '{"s": "]\\"[", "d":' + "[" * depth + '1, {"e": [], "f": 2.0}' + "]" * depth + "}"
+    source = write_export(tmp_path, lines=lines_of("cores", [deep, deep[:-1], deep + "]", deep.replace("1,", "1")]))
+    found = infer_export_schema(spark, source).groupBy("json_type").sum("value_count")
+    assert dict(found.collect()) == {"string": 1, "array": depth + 1, "integer": 1, "object": 1, "double": 1}
+
+
 class TestStoring:
     def test_the_round_trip_is_exact_whatever_the_layout(self, spark, awkward, output):
         for files, keep_nulls in ((3, True), (1, False)):
