@@ -18,7 +18,7 @@ FOLDERS = {
 def attachment_path(consultation_key: Column | str, file_name: Column | str, field: str = "originalFilePath") -> Column:
     """The target path of one version of a file, named ``field``; null without a key or a file name."""
     below_consultation = BELOW_CONSULTATION.format(folder=FOLDERS[field])
-    return F.concat(F.lit("attachments/"), consultation_key, F.lit(below_consultation), file_name).alias(field)
+    return F.concat(F.lit(ROOT), consultation_key, F.lit(below_consultation), file_name).alias(field)
 
 
 def attachment_paths(consultation_key: Column | str, file_name: Column | str) -> list[Column]:

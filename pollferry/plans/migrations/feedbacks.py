@@ -15,7 +15,7 @@ from pollferry.plans.migrations.link_groups import link_groups, link_lists, unne
 from pollferry.schemas import ANSWERS, INTEGER, QUESTIONS, RESPONSES, TEXT, record
 from pollferry.sources.export import Export
 from pollferry.sources.formats import read_json, write_json, write_parquet
-from pollferry.sources.storage import child, is_finished, output_path
+from pollferry.sources.storage import child, exists, is_finished, output_path, tie_to_source
 
 LINK_STAGE = record(
     joinId=TEXT,
@@ -48,19 +48,22 @@ def migrate_feedbacks(
 
     With a ``stages`` folder the joins go through stored stages there, and resume from those that are finished.
     """
-    export = Export(spark, source)
+    export, folder = Export(spark, source), output_path(spark, source, output)
     if stages is None:
         records = feedback_records(export.cores, export.responses, export.questions)
+    elif exists(spark, folder):
+        raise FileExistsError(f"The output {folder} exists already.")
     else:
         records = _shape_records(_prepare_responses(join_in_stages(export, output_path(spark, source, stages))))
-    return write_parquet(records, output_path(spark, source, output), files=files)
+    return write_parquet(records, folder, files=files)
 
 
 def join_in_stages(export: Export, folder: str) -> DataFrame:
     """Join link groups, whole responses and questions, storing each stage as JSON and reading it for the next.
 
-    Work starts at the first stage that is not finished.
+    Work starts at the first stage that is not finished. A ``folder`` that was begun from another export is refused.
     """
+    tie_to_source(export.spark, folder, export.root)
 
     def add_responses(groups: DataFrame) -> DataFrame:
         return fan_out_join(export.responses.withColumn("joinId", F.col(RESPONSES.key)), [groups], ["joinId"])

@@ -14,7 +14,7 @@ from pollferry.plans.migrations.users import user_records
 from pollferry.schemas import CORES, INTEGER, QUESTIONS, RESPONSES, STATISTICS, TEXT, Collection, record
 from pollferry.sources.export import Export
 from pollferry.sources.formats import read_parquet, write_json, write_parquet
-from pollferry.sources.storage import child, is_finished, output_path
+from pollferry.sources.storage import child, is_finished, output_path, tie_to_source
 
 log = logging.getLogger(__name__)
 
@@ -46,11 +46,13 @@ def migrate_all_with_restart(
 
     Records go to ``output/<target>``. Once they are all there, they are read back and their counts are stored in
     ``output/finished/<target>``. A later run skips a target that has those counts and replaces any other.
+    It refuses an ``output`` that was begun from another source.
     """
     chosen = list(dict.fromkeys(targets))
     if not chosen or not set(chosen) <= set(TARGETS):
         raise ValueError(f"Choose one or more targets among {', '.join(TARGETS)}; got {chosen}.")
     folder = output_path(spark, source, output)
+    tie_to_source(spark, folder, source)
     ledgers = {name: child(folder, LEDGER_FOLDER, name) for name in chosen}
     for name, ledger in ledgers.items():
         if is_finished(spark, ledger):

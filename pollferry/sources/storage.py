@@ -5,6 +5,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from pollferry.schemas import TABLE_NAMES
 
@@ -78,14 +79,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class ScratchFolder:
-    """A new folder of this run's own on shared storage. It goes away when the application ends, at the latest."""
+class OwnFolder:
+    """A folder that this run makes, and therefore may delete again."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        folder = make_folder(spark, child(shared_folder(spark), f"pollferry-{uuid.uuid4().hex}"))
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self._file_system, self._location = _locate(spark, folder)
-        self._file_system.deleteOnExit(self._location)
-        self.unused_path = child(folder, "data")
+        if self._file_system.exists(self._location):
+            raise FileExistsError(f"The folder {folder} exists already.")
+        self._file_system.mkdirs(self._location)
 
     def remove(self) -> None:
         """Delete the folder now, with all that was written into it."""
@@ -93,6 +94,16 @@ class ScratchFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+class ScratchFolder(OwnFolder):
+    """A new folder on shared storage. It goes away when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        folder = child(shared_folder(spark), f"pollferry-{uuid.uuid4().hex}")
+        super().__init__(spark, folder)
+        self._file_system.deleteOnExit(self._location)
+        self.unused_path = child(folder, "data")
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path inside a new ``ScratchFolder``."""
     return ScratchFolder(spark).unused_path
@@ -111,3 +122,13 @@ def output_path(spark: SparkSession, source: str, output: str | None) -> str:
     if re.match(rf"{re.escape(source_uri)}(\w+=)?({'|'.join(TABLE_NAMES)})(\.json|\.parquet)?/", output_uri):
         raise ValueError(f"The output {output} must not lie in a table of the source {source}.")
     return output
+
+
+def tie_to_source(spark: SparkSession, folder: str, source: str) -> None:
+    """Note in ``folder`` that its work comes from ``source``, and refuse to go on with work from another."""
+    note, uri = child(folder, "_source"), qualified(spark, source)
+    if not is_finished(spark, note):
+        writer = spark.range(0, 1, 1, 1).select(F.lit(uri)).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").text(note)
+    elif (earlier := spark.read.text(child(escape_glob(note), "part-*")).first().value) != uri:
+        raise ValueError(f"The folder {folder} holds work on {earlier}, and cannot be resumed from {uri}.")

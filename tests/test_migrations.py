@@ -2,6 +2,7 @@
 
 import json
 import logging
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -243,10 +244,27 @@ class TestStages:
         assert untouched == [index < finished for index in range(3)]
 
     def test_the_migration_finishes_from_stored_stages_alone(self, spark, awkward, tmp_path, output):
-        stages = str(tmp_path / "stages")
-        staged_feedback_join(spark, awkward, stages)
-        records = migrate_feedbacks(spark, write_export(tmp_path), output, stages=stages)
-        assert_matches_sql(records, "migrate_feedbacks", awkward)
+        stages, source = str(tmp_path / "stages"), tmp_path / "source"
+        source.symlink_to(awkward)
+        staged_feedback_join(spark, str(source), stages)
+        source.unlink()
+        source.symlink_to(write_export(tmp_path))
+        assert_matches_sql(migrate_feedbacks(spark, str(source), output, stages=stages), "migrate_feedbacks", awkward)
+
+    def test_no_stage_is_written_if_the_output_exists(self, spark, single, tmp_path, output):
+        Path(output).mkdir()
+        with pytest.raises(FileExistsError):
+            migrate_feedbacks(spark, single, output, stages=str(tmp_path / "stages"))
+        assert not (tmp_path / "stages").exists()
+
+
+@pytest.mark.parametrize("job", [staged_feedback_join, partial(migrate_all_with_restart, targets=["users"])])
+def test_work_on_one_source_is_not_resumed_from_another(spark, single, awkward, output, job):
+    job(spark, single, output)
+    before = file_states(output)
+    with pytest.raises(ValueError, match="cannot be resumed"):
+        job(spark, awkward, output)
+    assert file_states(output) == before
 
 
 class TestAllTargets:
