@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pollferry.functions.answers import answer_fields, answer_values, english_text
 from pollferry.functions.text import is_blank
-from pollferry.operators.selection import newest
+from pollferry.operators.selection import newest, thinned
 from pollferry.schemas import CORES, KEY, QUESTION_KEY, QUESTIONS, RESPONSES, STATISTICS, Collection
 
 DELETE = "delete"
@@ -33,13 +33,10 @@ def answer_keys(responses: DataFrame) -> DataFrame:
 def distinct_responses(responses: DataFrame, *columns: Column | str) -> DataFrame:
     """Each response once, with its ``_id``, its consultation key and ``columns``, for a batch or a stream.
 
-    In a batch each task drops its own copies before the shuffle. A stream has no such step and would send all
-    copies of a response to one task, so they are first thinned out to one per task that read them.
+    Each task drops its own copies before the shuffle, so a response may have any number of them.
     """
     selected = responses.select("_id", key_of(RESPONSES), *columns)
-    if selected.isStreaming:
-        selected = selected.withColumn("_salt", F.spark_partition_id()).dropDuplicates(["_id", "_salt"]).drop("_salt")
-    return selected.dropDuplicates(["_id"])
+    return (thinned(selected, "_id") if selected.isStreaming else selected).dropDuplicates(["_id"])
 
 
 def english_answers(responses: DataFrame) -> DataFrame:

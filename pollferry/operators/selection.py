@@ -1,8 +1,10 @@
 """Picking rows within groups. Every task reduces its own rows before the shuffle, so a group may be any size."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,20 @@ def newest(rows: DataFrame, keys: Sequence[str], order: str = "_id") -> DataFram
     return picked.select(*[name if name in keys else F.col("_newest")[name].alias(name) for name in rows.columns])
 
 
+def thinned(rows: DataFrame, key: str, order: str | None = None) -> DataFrame:
+    """Of the rows with one ``key`` in a task's batch, only that with the greatest ``order``, or any one.
+
+    A stream has no partial aggregation ahead of its state. This takes that place, without state or a shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by([(order, "descending")]) if order else batch
+            yield ordered.take(pc.index_in(ordered[key].unique(), ordered[key]))
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """For each key its first ``count`` rows by ``order``, numbered from 1 in the column ``rank``.
 

@@ -6,14 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # Applied only where the cluster or the caller has made no choice. No job's result depends on them.
-PREFERRED_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams remember every response id, which is too much state for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+PREFERRED_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +11,23 @@ from pyspark.sql.types import StructField, StructType
 from pollferry.operators.selection import newest
 from pollferry.schemas import INTEGER
 from pollferry.sources.formats import read_parquet, write_parquet
-from pollferry.sources.storage import child, is_finished, names_in
+from pollferry.sources.storage import OwnFolder, child, exists, is_finished, names_in, size_of
 
 VERSION = "table_version"
 FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
 
+# Opening one more folder costs a reader about as much as reading this many bytes.
+FOLDER_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A snapshot folder and the folders of changed rows written since; a key's latest row counts.
 
     A folder is read only once it is finished, so a write that stops halfway leaves the table as it was.
-    After ``compact_after`` upserts the rows are folded into a new snapshot, which keeps reads cheap. Older
-    folders are left in place. The table takes one writer at a time.
+    Every ``compact_after`` versions the rows are folded into a new snapshot, if the changes have come to outweigh
+    the last one. So rewriting costs no more than the changes did, however large the table. Folders that this object
+    wrote are deleted once two snapshots have superseded them. The table takes one writer at a time.
     """
 
     spark: SparkSession
@@ -31,6 +35,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     compact_after: int = 16
+    _written: dict[tuple[int, str], OwnFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows``, one per key, as version 0, unless the table is there already."""
@@ -46,8 +51,8 @@ class KeyedTable:
         if version is None:
             version = max((number for number, _ in self._folders()), default=0) + 1
         self._write(rows.withColumn(VERSION, F.lit(version).cast(INTEGER)), version, "changes")
-        if sum(kind == "changes" for _, kind in self._folders(version)) >= self.compact_after:
-            self._write(self.read_versioned(version), version, "snapshot")
+        if version % self.compact_after == 0:
+            self._compact(version)
         return version
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -72,6 +77,14 @@ class KeyedTable:
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField(VERSION, INTEGER)])
 
+    def _compact(self, version: int) -> None:
+        folders = self._folders(version)
+        sizes = [(kind, size_of(self.spark, self._folder(number, kind))) for number, kind in folders]
+        if sum(size + FOLDER_BYTES if kind == "changes" else -size for kind, size in sizes) > 0:
+            self._write(self.read_versioned(version), version, "snapshot")
+            for superseded in [folder for folder in self._written if folder < folders[-1]]:
+                self._written.pop(superseded).remove()
+
     def _folder(self, version: int, kind: str) -> str:
         return child(self.path, f"{version:08d}-{kind}")
 
@@ -95,4 +108,7 @@ class KeyedTable:
         return read_parquet(self.spark, [self._folder(*folder) for folder in folders], self._stored_schema)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        write_parquet(rows.select(*self._stored_schema.names), self._folder(version, kind), replace=True)
+        path = self._folder(version, kind)
+        if not exists(self.spark, path):
+            self._written[version, kind] = OwnFolder(self.spark, path)
+        write_parquet(rows.select(*self._stored_schema.names), path, replace=True)

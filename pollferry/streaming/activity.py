@@ -2,19 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pollferry.functions.answers import attachment_count
 from pollferry.functions.dates import created_day, created_second
 from pollferry.functions.lists import list_length, present
 from pollferry.operators.current import distinct_responses
-from pollferry.schemas import ANSWERS, KEY, responses_with
+from pollferry.schemas import ANSWERS, INTEGER, KEY, TEXT, record, responses_with
 from pollferry.sources.export import Export
-from pollferry.sources.storage import output_path
-from pollferry.streaming.runner import keep_current
+from pollferry.sources.keyed_table import KeyedTable
+from pollferry.sources.storage import child, output_path
+from pollferry.streaming.runner import cached, keep_current, run_stream
 
 # A pause this long ends a run of submissions. Stored slots depend on it, so it is no parameter of a resumable job.
 PAUSE_SECONDS = 1_800
 
+# A consultation's bursts are one row, so that a batch replaces them together. There are at most 48 for a day.
+BURST = record(first_second=INTEGER, last_second=INTEGER, responses=INTEGER)
+BURST_LISTS = record(consultation_key=TEXT, bursts=ArrayType(BURST))
+
 
 def daily_counts(responses: DataFrame) -> DataFrame:
     """Distinct responses, their answers and their attachments per consultation and UTC day, for a stream or a batch."""
@@ -80,7 +86,28 @@ def stream_submission_bursts(
 ) -> DataFrame:
     """Detect bursts of submissions to one consultation as they arrive, a sign of a campaign or a bot.
 
-    The stream keeps the activity slots current in ``output/table``, and the bursts are read off that table.
+    Each batch updates the activity slots in ``output/table``, and then the bursts of the consultations that it
+    touched in ``output/bursts``. ``current_bursts`` reads those at any time.
     """
-    slots = activity_slots(Export(spark, source).stream_responses(files_per_batch))
-    return bursts(keep_current(slots, [KEY, "slot"], output_path(spark, source, output), every_seconds), min_responses)
+    folder = output_path(spark, source, output)
+    arrivals = activity_slots(Export(spark, source).stream_responses(files_per_batch))
+    slots = KeyedTable(spark, child(folder, "table"), arrivals.schema, [KEY, "slot"])
+    found = _burst_table(spark, folder)
+
+    def store(batch: DataFrame, number: int) -> None:
+        with cached(batch) as changed:
+            slots.upsert(changed, number)
+            runs = bursts(slots.read(as_of=number).join(changed, KEY, "left_semi"), min_responses)
+            found.upsert(runs.groupBy(KEY).agg(F.collect_list(F.struct(*BURST.names)).alias("bursts")), number)
+
+    run_stream(arrivals, folder, store, every_seconds, mode="update")
+    return current_bursts(spark, folder)
+
+
+def current_bursts(spark: SparkSession, output: str) -> DataFrame:
+    """The bursts that ``stream_submission_bursts`` has stored in ``output`` so far, whether or not it still runs."""
+    return _burst_table(spark, output).read().select(KEY, F.inline("bursts"))
+
+
+def _burst_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, child(folder, "bursts"), BURST_LISTS, [KEY])

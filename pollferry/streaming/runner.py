@@ -5,11 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from pollferry.session import preferring
 from pollferry.sources.keyed_table import KeyedTable
 from pollferry.sources.storage import child
 
 BATCH = "batch"
 
+# The streams remember every response id, which is too much state for the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def batch_folder(folder: str, number: int) -> str:
     """The part of ``folder`` that belongs to one micro-batch."""
@@ -35,16 +44,12 @@ def run_stream(
     """Pass each micro-batch and its number, from 1, to ``store``, until the input is used up or the query stops.
 
     After a crash Spark repeats the last batch with the same rows and number. ``store`` makes that harmless by
-    writing to a place that the number names.
+    writing to a place that the number names. State is kept in RocksDB, unless the session names another store.
     """
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda rows, batch_id: store(rows, batch_id + 1))
-        .option("checkpointLocation", child(folder, "checkpoint"))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, batch_id: store(rows, batch_id + 1))
+    with preferring(stream.sparkSession, STATE_SETTINGS):
+        query = writer.option("checkpointLocation", child(folder, "checkpoint")).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

@@ -1,36 +1,42 @@
 """Response totals that follow the change log."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from pollferry.functions.answers import answer_count
-from pollferry.operators.current import distinct_responses, final_changes, key_of
-from pollferry.operators.selection import stack
-from pollferry.plans.changes.responses import CHANGE_STATE, before_any_change, effective_changes
+from pollferry.operators.current import DELETE, key_of
+from pollferry.operators.selection import thinned
 from pollferry.schemas import INTEGER, KEY, RESPONSES, TEXT, record
 from pollferry.sources.export import Export
-from pollferry.sources.keyed_table import KeyedTable
-from pollferry.sources.storage import child, output_path
-from pollferry.streaming.runner import cached, run_stream
+from pollferry.sources.storage import output_path
+from pollferry.streaming.runner import keep_current
 
-DOCUMENTS = StructType([*record(_id=TEXT, consultation_key=TEXT, answers=INTEGER), *CHANGE_STATE])
+# A version of a response. The first two fields order the versions, with the exported one before every change.
+VERSION = record(changed=INTEGER, change_id=INTEGER, consultation_key=TEXT, live=INTEGER, answers=INTEGER)
+STATE = StructType([*record(exported=INTEGER), *VERSION])
 TOTALS = record(consultation_key=TEXT, exported=INTEGER, live=INTEGER, live_answers=INTEGER)
 
 
-def apply_to_totals(totals: DataFrame, effective: DataFrame) -> DataFrame:
-    """The new totals of the keys that changes touch: each takes its old document out and puts its new one in."""
-
-    def contribution(document: Column, sign: int) -> DataFrame:
-        return effective.where(~document["deleted"]).select(
-            document[KEY].alias(KEY), F.lit(sign).alias("live"), (document["answers"] * sign).alias("live_answers")
-        )
+def live_totals(responses: DataFrame, changes: DataFrame) -> DataFrame:
+    """The totals of each consultation, from a stream of exported responses and one of changes.
 
-    steps = stack([contribution(F.col("old"), -1), contribution(F.struct(*DOCUMENTS.names), 1)])
-    touched_keys = steps.select(F.col(KEY).alias("touched")).distinct()
-    touched = totals.join(touched_keys, F.col(KEY).eqNullSafe(F.col("touched")), "left_semi")
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in TOTALS.names if name != KEY]
-    return stack([touched, steps]).groupBy(KEY).agg(*sums)
+    The state holds each response's latest version. A newer one takes that out of the totals and puts itself in,
+    so a batch reads and writes the state of its own ids only.
+    """
+    document = ["_id", key_of(RESPONSES), answer_count().alias("answers")]
+    exported = responses.select(*document, F.lit(0).alias("change_id"), F.lit(1).alias("live"))
+    live = (~F.col("operation").eqNullSafe(DELETE)).cast("int").alias("live")
+    changed = changes.select(*document, "change_id", live)
+    versions = thinned(exported, "_id").withColumn("changed", F.lit(0))
+    versions = versions.unionByName(thinned(changed, "_id", "change_id").withColumn("changed", F.lit(1)))
+    steps = versions.select("_id", *VERSION.names).groupBy("_id")
+    steps = steps.applyInPandasWithState(_signed_steps, TOTALS, STATE, "append", GroupStateTimeout.NoTimeout)
+    return steps.groupBy(KEY).agg(*[F.sum(name).alias(name) for name in TOTALS.names if name != KEY])
 
 
 def stream_live_response_totals(
@@ -42,35 +48,28 @@ def stream_live_response_totals(
 ) -> DataFrame:
     """Keep each consultation's response total current from the change stream, through deletes, moves and lateness.
 
-    ``output/totals`` holds the totals, and ``output/documents`` each response's key, size and last change. A batch
-    reads both as they were before it, so a repeated batch works out the same rows again.
+    ``output/table`` holds the totals. The first run also takes in the exported responses.
     """
-    export, folder = Export(spark, source), output_path(spark, source, output)
-
-    def tables(session: SparkSession) -> tuple[KeyedTable, KeyedTable]:
-        return (
-            KeyedTable(session, child(folder, "documents"), DOCUMENTS, ["_id"]),
-            KeyedTable(session, child(folder, "totals"), TOTALS, [KEY]),
-        )
-
-    def store(batch: DataFrame, number: int) -> None:
-        documents, totals = tables(batch.sparkSession)
-        latest = final_changes(batch, KEY, "answers")
-        with cached(effective_changes(latest, documents.read(as_of=number - 1))) as effective:
-            documents.upsert(effective, number)
-            totals.upsert(apply_to_totals(totals.read(as_of=number - 1), effective), number)
-
-    documents, totals = tables(spark)
-    documents.create(before_any_change(distinct_responses(export.responses, answer_count().alias("answers"))))
-    totals.create(_exported_totals(documents.read(as_of=0)))
-    changes = export.stream_changes(files_per_batch).select(
-        "_id", "change_id", "operation", key_of(RESPONSES), answer_count().alias("answers")
-    )
-    run_stream(changes, folder, store, every_seconds)
-    return totals.read().where((F.col("exported") > 0) | (F.col("live") > 0))
+    export = Export(spark, source)
+    totals = live_totals(export.stream_responses(), export.stream_changes(files_per_batch))
+    stored = keep_current(totals, [KEY], output_path(spark, source, output), every_seconds)
+    return stored.where((F.col("exported") > 0) | (F.col("live") > 0))
 
 
-def _exported_totals(documents: DataFrame) -> DataFrame:
-    return documents.groupBy(KEY).agg(
-        F.count("*").alias("exported"), F.count("*").alias("live"), F.sum("answers").alias("live_answers")
-    )
+def _signed_steps(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the arriving versions of one response add to the totals, and take from them."""
+    exported, *before = state.getOption or (0,)
+    latest, steps = before, []
+    for _, *version in (row for rows in arrivals for row in rows.to_numpy().tolist()):
+        changed, _, key, _, _ = version
+        if not changed and not exported:
+            exported = 1
+            steps.append((key, 1, 0, 0))
+        if version[:2] > latest[:2]:
+            latest = version
+    if latest is not before:
+        signed = [(latest, 1), (before, -1)] if before else [(latest, 1)]
+        steps += [(key, 0, sign, sign * answers) for (_, _, key, live, answers), sign in signed if live]
+    state.update((exported, *latest))
+    if steps:
+        yield pd.DataFrame(steps, columns=TOTALS.names)

@@ -4,10 +4,11 @@ from types import SimpleNamespace
 import pytest
 
 from pollferry.schemas import COLLECTIONS, CORES, INTEGER, QUESTIONS, TEXT, record, responses_with
+from pollferry.sources import keyed_table
 from pollferry.sources.export import Export
 from pollferry.sources.formats import write_json
 from pollferry.sources.keyed_table import KeyedTable
-from pollferry.sources.scratch import materialize
+from pollferry.sources.scratch import Workspace, materialize
 from pollferry.sources.storage import output_path, shared_folder
 from tests.awkward import AwkwardExport
 from tests.support import answer, assert_same_rows, response, rows_of, tuples_of, write_export, write_json_export
@@ -80,6 +81,17 @@ class TestStorage:
         assert tuples_of(stored) == [(0,), (1,), (2,)]
         assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
+    def test_a_workspace_deletes_its_own_tables_and_no_others(self, spark):
+        def on_disk(files: list[str]) -> bool:
+            return Path(files[0].removeprefix("file://")).exists()
+
+        lasting = materialize(spark.range(3)).inputFiles()
+        with Workspace() as work:
+            early, late = work.store(spark.range(3)), work.store(spark.range(3))
+            work.drop(early)
+            assert (on_disk(early.inputFiles()), on_disk(late.inputFiles())) == (False, True)
+        assert (on_disk(late.inputFiles()), on_disk(lasting)) == (False, True)
+
     @pytest.mark.parametrize("target", ["/data/export", "/data/export/", "/data", "file:/data/other/.."])
     def test_an_output_may_not_hold_the_source(self, spark, target):
         with pytest.raises(ValueError, match="must not contain"):
@@ -139,3 +151,18 @@ class TestKeyedTable:
         folders = {Path(path).parent.name for path in table.read().inputFiles()}
         assert folders == {"00000003-snapshot", "00000004-changes"}
         assert dict(table.read(as_of=2).collect()) == {"latest": 2, "only 1": 1, "only 2": 2}
+
+    def test_small_changes_do_not_rewrite_a_large_table(self, table, rows, monkeypatch, output):
+        monkeypatch.setattr(keyed_table, "FOLDER_BYTES", 0)
+        table.create(rows({str(number): number for number in range(5_000)}))
+        for version in range(1, 4):
+            table.upsert(rows({"latest": version}))
+        assert [path.name for path in Path(output).glob("*-snapshot")] == ["00000000-snapshot"]
+
+    def test_superseded_folders_go_unless_an_earlier_run_made_them(self, spark, table, rows, output):
+        KeyedTable(spark, output, self.SCHEMA, ["key"]).create(rows({"first": 0}))
+        for version in range(1, 7):
+            table.upsert(rows({"latest": version}))
+        left = sorted(path.name[7:] for path in Path(output).iterdir())
+        assert left == ["0-snapshot", "3-snapshot", "4-changes", "5-changes", "6-changes", "6-snapshot"]
+        assert dict(table.read(as_of=5).collect()) == {"first": 0, "latest": 5}

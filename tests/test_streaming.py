@@ -10,10 +10,10 @@ from pollferry.jobs import JOBS
 from pollferry.operators.current import distinct_responses
 from pollferry.sources import export as export_module
 from pollferry.sources.export import Export
-from pollferry.streaming.activity import stream_daily_responses, stream_submission_bursts
+from pollferry.streaming.activity import current_bursts, stream_daily_responses, stream_submission_bursts
 from pollferry.streaming.feedbacks import stream_feedbacks
 from pollferry.streaming.routing import stream_export_routing
-from pollferry.streaming.totals import stream_live_response_totals
+from pollferry.streaming.totals import live_totals, stream_live_response_totals
 from tests.awkward import AwkwardExport
 from tests.support import (
     MARCH_2019,
@@ -24,6 +24,7 @@ from tests.support import (
     change,
     core,
     data_files,
+    lines_of,
     object_id,
     response,
     tuples_of,
@@ -106,7 +107,7 @@ def test_copies_of_one_response_are_thinned_out_before_they_meet(spark, configur
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     dropped = [state.customMetrics["numDroppedDuplicateRows"] for state in query.lastProgress.stateOperators]
-    assert sorted(dropped) == [5, 6 * 99]
+    assert dropped == [5]
 
 
 def test_feedbacks_resume_after_a_batch_in_which_no_core_was_known(spark, tmp_path, output):
@@ -154,7 +155,31 @@ def test_routed_counts_equal_what_the_folders_hold_after_a_crash(spark, tmp_path
     assert Export(spark, f"{output}/accepted").cores.count() == accepted_cores
 
 
-def test_a_continuous_run_takes_in_files_until_it_is_stopped(spark, tmp_path, output):
+def test_an_object_with_a_line_break_is_routed_as_one_line(spark, tmp_path, output):
+    ledger = stream_export_routing(spark, write_export(tmp_path, lines=lines_of("cores", ['{"a":\r\n1}'])), output)
+    assert tuples_of(ledger, "accepted_lines", "accepted_bytes") == [(1, 9)]
+    assert written_lines(f"{output}/accepted") == ['{"a":  1}']
+
+
+def test_state_stays_off_the_heap_in_any_session(spark, tmp_path, output):
+    stream_daily_responses(spark, write_export(tmp_path, responses=[response(1)]), output)
+    assert "RocksDBStateStoreProvider" in Path(output, "checkpoint", "offsets", "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_small_batch_of_changes_touches_only_its_own_ids(spark, tmp_path, output):
+    source = write_export(tmp_path, responses=[response(serial) for serial in range(200)])
+    totals = live_totals(Export(spark, source).stream_responses(), Export(spark, source).stream_changes())
+    writer = totals.writeStream.format("noop").outputMode("update").option("checkpointLocation", output)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    add_file(source, "changes", [change(number, "delete", response(1)) for number in range(50)])
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 50
+    assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == [1, 1]
+
+
+def test_a_continuous_run_takes_in_files_and_shows_bursts_until_it_is_stopped(spark, tmp_path, output):
     source = write_export(tmp_path, responses=[response(1)])
 
     def wait_for_batch(number: int) -> None:
@@ -164,11 +189,12 @@ def test_a_continuous_run_takes_in_files_until_it_is_stopped(spark, tmp_path, ou
             time.sleep(0.1)
 
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(stream_daily_responses, spark, source, output, every_seconds=0.2)
+        running = pool.submit(stream_submission_bursts, spark, source, output, every_seconds=0.2, min_responses=2)
         try:
             wait_for_batch(0)
             add_file(source, "responses", [response(1), response(2)])
             wait_for_batch(1)
+            assert tuples_of(current_bursts(spark, output)) == [("k", MARCH_2019, MARCH_2019, 2)]
         finally:
             for query in spark.streams.active:
                 query.stop()
