@@ -28,16 +28,33 @@ FAN_OUT = "_fan_out"
 # A tile is this part of a shuffle partition's fair share of a join. Tiles land by hash, and only many even out.
 TILES_PER_PARTITION = 16
 
+# The 64-bit words of a key filter. It has no more rows than this, however many keys it is given.
+FILTER_WORDS = 2**21
+
 # For the hash of each hot key, into how many parts each input is cut.
 Grids = dict[int, list[int]]
 
 
+class KeyCensus:
+    """Stands in for a frame as the ``keys_like`` of many joins, and counts each set of its keys only once."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+        self._grids: dict[tuple[str, ...], Grids] = {}
+
+    def grids(self, on: Sequence[str]) -> Grids:
+        """How to cut the rows of each hot key, for a join to a side that stays whole."""
+        if tuple(on) not in self._grids:
+            self._grids[tuple(on)] = _hot_key_grids([self._rows], on)
+        return self._grids[tuple(on)]
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | KeyCensus | None = None,
     unique: bool = True,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join that broadcasts ``lookup`` if its size allows, and is a ``salted_join`` if not.
@@ -54,7 +71,7 @@ def salted_join(
     right: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | KeyCensus | None = None,
     unique: bool = False,
 ) -> DataFrame:
     """An ``inner`` or ``left`` shuffle join that cuts each hot key into tiles.
@@ -65,11 +82,13 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
-    counted = [left if keys_like is None else keys_like]
-    # A left join keeps the right side whole, or an empty tile would make a matched row look unmatched.
-    if how == "inner" and not unique:
-        counted.append(right)
-    (left, right), salts = _tiled([left, right], _hot_key_grids(counted, on), on)
+    if isinstance(keys_like, KeyCensus):
+        grids = keys_like.grids(on)
+    else:
+        counted = [left if keys_like is None else keys_like]
+        # A left join keeps the right side whole, or an empty tile would make a matched row look unmatched.
+        grids = _hot_key_grids([*counted, right] if how == "inner" and not unique else counted, on)
+    (left, right), salts = _tiled([left, right], grids, on)
     return left.join(right, [*on, *salts], how).drop(*salts)
 
 
@@ -89,6 +108,19 @@ def fan_out_join(facts: DataFrame, lookups: Sequence[DataFrame], on: Sequence[st
     return reduce(lambda joined, lookup: joined.join(lookup, [*on, *salts]), others, placed).drop(*salts)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most of the wide ``rows`` whose ``key`` is not among ``wanted``, before a join has to shuffle them.
+
+    The filter is a bitmap of key hashes with a fixed size. With very many keys it fills up and drops nothing, but it
+    never drops a wanted row. Keys that are few enough to broadcast serve as they are.
+    """
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    word, bit = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), F.expr(f"shiftleft(1L, hash(`{key}`))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def _hot_key_grids(inputs: Sequence[DataFrame], on: Sequence[str]) -> Grids:
     """How to cut the inputs for each key whose rows, read and produced, are more work than a tile holds.
 

@@ -9,9 +9,10 @@ from pollferry.functions.consultations import consultation_id, kind, question_ty
 from pollferry.functions.lists import present
 from pollferry.functions.respondents import full_name, language, user_type
 from pollferry.operators.current import current_cores, current_questions, distinct_responses, key_of
-from pollferry.operators.joins import join_lookup, salted_join
+from pollferry.operators.joins import salted_join
+from pollferry.operators.selection import stack
 from pollferry.operators.sizing import fits_broadcast
-from pollferry.schemas import KEY, QUESTION_KEY, RESPONSES
+from pollferry.schemas import KEY, RESPONSES
 from pollferry.sources.export import Export
 from pollferry.sources.formats import write_json
 from pollferry.sources.storage import output_path
@@ -25,12 +26,12 @@ def nest_feedbacks(cores: DataFrame, responses: DataFrame, questions: DataFrame)
     """
     answers = numbered_answers("question_number", "answer_text", "translated_answer", "nameAttachment")
     contents = distinct_responses(responses, language(), full_name(), user_type(), answers)
-    described = current_cores(cores, consultation_id(), kind())
-    if fits_broadcast(described):
-        placed = contents.join(F.broadcast(described), KEY)
+    details = _details(cores, questions)
+    if fits_broadcast(details):
+        placed = contents.join(F.broadcast(_gathered(details, KEY)), KEY)
     else:
-        own_core = salted_join(responses.select("_id", key_of(RESPONSES)), described, [KEY], unique=True)
-        placed = contents.join(own_core.drop(KEY).dropDuplicates(["_id"]), "_id")
+        own_details = salted_join(_needs(responses), details, [KEY, "about"], unique=True)
+        placed = contents.join(_gathered(own_details, "_id"), "_id")
 
     def answer_entry(answer: Column) -> Column:
         question = F.try_element_at("questions", answer["question_number"])
@@ -45,10 +46,9 @@ def nest_feedbacks(cores: DataFrame, responses: DataFrame, questions: DataFrame)
     def attachment_entry(file_name: Column) -> Column:
         return F.struct(file_name.alias("name"), attachment_path(KEY, file_name))
 
-    return placed.join(_own_questions(responses, questions), "_id", "left").select(
+    return placed.select(
         F.col("_id").alias("feedbackId"),
-        "consultationId",
-        "kind",
+        "core.*",
         "language",
         "userName",
         "userType",
@@ -67,12 +67,22 @@ def feedback_documents(spark: SparkSession, source: str, output: str | None = No
     return write_json(documents, output_path(spark, source, output), replace=True)
 
 
-def _own_questions(responses: DataFrame, questions: DataFrame) -> DataFrame:
-    """For each response id, a map from the numbers that it answers to those ``questions``."""
-    number = F.explode(F.array_distinct(answer_values("question_number"))).alias("question_number")
+def _details(cores: DataFrame, questions: DataFrame) -> DataFrame:
+    """One lookup for both: a row ``about`` each question number, and one about no number with the ``core``."""
+    described = current_cores(cores, F.struct(consultation_id(), kind()).alias("core"))
     asked = current_questions(questions, F.struct("question_text", question_type()).alias("question"))
-    return (
-        join_lookup(responses.select("_id", key_of(RESPONSES), number), asked, QUESTION_KEY)
-        .groupBy("_id")
-        .agg(F.map_from_entries(F.collect_set(F.struct("question_number", "question"))).alias("questions"))
-    )
+    return stack([described, asked]).withColumn("about", F.struct("question_number"))
+
+
+def _needs(responses: DataFrame) -> DataFrame:
+    """For each response id, the keys of the ``_details`` that it needs."""
+    numbers = F.array_union(present(answer_values("question_number")), F.array(F.lit(None)))
+    listed = responses.select("_id", key_of(RESPONSES), F.explode(numbers).alias("question_number"))
+    return listed.select("_id", KEY, F.struct("question_number").alias("about"))
+
+
+def _gathered(details: DataFrame, owner: str) -> DataFrame:
+    """For each ``owner`` that has a ``core``, that and a map from numbers to its ``questions``."""
+    entry = F.when(F.col("question").isNotNull(), F.struct("question_number", "question"))
+    questions = F.map_from_entries(F.collect_set(entry)).alias("questions")
+    return details.groupBy(owner).agg(F.max("core").alias("core"), questions).where(F.col("core").isNotNull())

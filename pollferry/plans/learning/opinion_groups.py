@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollferry.functions.text import fingerprint
-from pollferry.operators.joins import join_lookup
+from pollferry.operators.joins import KeyCensus, join_lookup
 from pollferry.plans.reports.questions import closed_choices
 from pollferry.schemas import KEY
 from pollferry.sources.export import Export
-from pollferry.sources.scratch import materialize
+from pollferry.sources.scratch import Workspace, materialize
+
+# A choice that every pattern is taken to make, so that its votes are the sizes of the camps. No real one is empty.
+EVERYONE = ""
 
 
 def opinion_groups(
@@ -23,15 +26,18 @@ def opinion_groups(
     choice = fingerprint(F.to_json(F.array("question_number", "choice")))
     chosen = F.sort_array(F.collect_set(choice)).alias("chosen")
     members = materialize(closed_choices(responses, questions).groupBy("_id", KEY).agg(chosen))
-    sizeable = members.groupBy(KEY).count().where(F.col("count") >= min_responses).select(KEY)
-    patterns = members.groupBy(KEY, "chosen").agg(F.min("_id").alias("pattern"), F.count("*").alias("weight"))
-
-    assigned = _seed(materialize(join_lookup(patterns, sizeable, [KEY], keys_like=members)), camps)
-    for _ in range(refinements):
+    with Workspace() as work:
+        grouped = members.groupBy(KEY, "chosen").agg(F.min("_id").alias("pattern"), F.count("*").alias("weight"))
+        patterns = work.store(grouped)
+        census = KeyCensus(_choices(patterns))
+        assigned = _seed(patterns, camps, min_responses, census, work)
         nearest = F.array_position("distances", F.array_min("distances")).cast("int")
-        assigned = materialize(_with_distances(assigned, camps).withColumn("camp", nearest).drop("distances"))
-    own_distance = F.element_at("distances", F.col("camp")).alias("squared_distance")
-    placed = _with_distances(assigned, camps).select(KEY, "chosen", "camp", own_distance)
+        for _ in range(refinements):
+            moved = work.store(_with_distances(assigned, camps, census).withColumn("camp", nearest).drop("distances"))
+            work.drop(assigned)
+            assigned = moved
+        own_distance = F.element_at("distances", F.col("camp")).alias("squared_distance")
+        placed = materialize(_with_distances(assigned, camps, census).select(KEY, "chosen", "camp", own_distance))
     return join_lookup(members, placed, [KEY, "chosen"]).select(
         F.col("_id").alias("feedback_id"), KEY, F.array_size("chosen").alias("choices"), "camp", "squared_distance"
     )
@@ -45,8 +51,12 @@ def learn_opinion_groups(
     return opinion_groups(export.responses, export.questions, camps, min_responses, refinements)
 
 
-def _seed(patterns: DataFrame, camps: int) -> DataFrame:
-    """Put each pattern in the camp of its nearest seed.
+def _choices(patterns: DataFrame, *more: str) -> DataFrame:
+    return patterns.withColumn("choice", F.explode(F.concat("chosen", F.lit(list(more))))).drop("chosen")
+
+
+def _seed(patterns: DataFrame, camps: int, min_responses: int, census: KeyCensus, work: Workspace) -> DataFrame:
+    """Put each pattern of a consultation with enough responses in the camp of its nearest seed.
 
     The first seed is the commonest pattern. Each further one is the pattern that the earlier seeds serve worst,
     by weight times squared distance: k-means++ with its likeliest draw, so that the result is repeatable.
@@ -54,14 +64,18 @@ def _seed(patterns: DataFrame, camps: int) -> DataFrame:
     assigned = patterns.withColumns({"camp": F.lit(None).cast("int"), "gap": F.lit(None).cast("int")})
     need = F.col("weight") * F.coalesce("gap", F.lit(1))
     gap = F.array_size(F.array_except("chosen", "seed")) + F.array_size(F.array_except("seed", "chosen"))
+    seed, stored = F.max_by("chosen", F.struct(need, "pattern")).alias("seed"), []
     for camp in range(1, camps + 1):
-        seeds = assigned.groupBy(KEY).agg(F.max_by("chosen", F.struct(need, "pattern")).alias("seed"))
+        seeds = assigned.groupBy(KEY).agg(seed, F.sum("weight").alias("total")).where(F.col("total") >= min_responses)
         update = {"camp": F.when(gap >= F.col("gap"), F.col("camp")).otherwise(camp), "gap": F.least(gap, F.col("gap"))}
-        assigned = materialize(join_lookup(assigned, seeds, [KEY]).withColumns(update).drop("seed"))
-    return assigned.drop("gap")
+        seeded = join_lookup(assigned, seeds, [KEY], keys_like=census)
+        assigned = work.store(seeded.withColumns(update).drop("seed", "total"))
+        work.drop(*stored)
+        stored = [assigned]
+    return assigned
 
 
-def _with_distances(assigned: DataFrame, camps: int) -> DataFrame:
+def _with_distances(assigned: DataFrame, camps: int, census: KeyCensus) -> DataFrame:
     """Add each pattern's squared ``distances`` to the means of its consultation's camps; null for an empty camp.
 
     If ``votes[x]`` of a camp's ``size`` responses made choice x, the mean is ``votes / size`` and the distance is
@@ -78,14 +92,20 @@ def _with_distances(assigned: DataFrame, camps: int) -> DataFrame:
         scaled = (F.array_size("chosen") * size - 2 * F.col(f"shared_{camp}")) * size + F.col(f"squares_{camp}")
         return F.abs(F.try_divide(scaled, size * size))
 
-    choices = assigned.withColumn("choice", F.explode("chosen")).drop("chosen")
-    votes = choices.groupBy(KEY, "choice").agg(*[weight_in(camp).alias(f"votes_{camp}") for camp in numbers])
-    squares = votes.groupBy(KEY).agg(*[F.sum(F.col(f"votes_{camp}") ** 2).alias(f"squares_{camp}") for camp in numbers])
-    sizes = assigned.groupBy(KEY).agg(*[weight_in(camp).alias(f"size_{camp}") for camp in numbers])
+    def mean_of(camp: int) -> list[Column]:
+        votes, is_size = F.col(f"votes_{camp}"), F.col("choice") == EVERYONE
+        return [
+            F.sum(F.when(is_size, votes)).alias(f"size_{camp}"),
+            F.sum(F.when(~is_size, votes**2)).alias(f"squares_{camp}"),
+        ]
+
+    tallies = [weight_in(camp).alias(f"votes_{camp}") for camp in numbers]
+    votes = _choices(assigned, EVERYONE).groupBy(KEY, "choice").agg(*tallies)
+    means = votes.groupBy(KEY).agg(*[part for camp in numbers for part in mean_of(camp)])
     shared = (
-        join_lookup(choices, votes, [KEY, "choice"])
+        join_lookup(_choices(assigned), votes, [KEY, "choice"], keys_like=census)
         .groupBy("pattern")
         .agg(*[F.sum(f"votes_{camp}").alias(f"shared_{camp}") for camp in numbers])
     )
-    with_means = join_lookup(assigned, sizes.join(squares, KEY), [KEY]).join(shared, "pattern")
+    with_means = join_lookup(assigned, means, [KEY], keys_like=census).join(shared, "pattern")
     return with_means.select(*assigned.columns, F.array(*map(distance_to, numbers)).alias("distances"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pollferry.operators import components
 from pollferry.operators.components import connected_components
-from pollferry.operators.joins import FAN_OUT, fan_out_join, join_lookup, salted_join
+from pollferry.operators.joins import FAN_OUT, fan_out_join, join_lookup, narrowed, salted_join
 from pollferry.operators.ordered import with_successors, with_total_before
 from pollferry.operators.selection import newest, top_list
 from pollferry.operators.sizing import fits_broadcast, stored_bytes
@@ -174,3 +174,13 @@ class TestConnectedComponents:
 
     def test_no_edges_give_no_components(self, spark):
         assert self.groups(spark, []) == set()
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_key_filter_keeps_all_wanted_rows_and_few_others(request, spark, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    kept = narrowed(spark.range(100_000), materialize(spark.range(0, 100_000, 50)), "id")
+    assert kept.where("id % 50 = 0").count() == 2_000
+    assert kept.count() < 2_020
+    assert "SortMergeJoin" not in plan_of(kept)

@@ -1,13 +1,17 @@
 """What the physical plans must keep to, for the jobs to stay cheap on large exports."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
 from pollferry.jobs import JOBS
+from pollferry.operators import joins
+from pollferry.plans.documents.feedbacks import nest_feedbacks
 from pollferry.plans.migrations.restart import TARGETS
 from pollferry.sources.export import Export
+from pollferry.sources.storage import shared_folder
 from tests.support import plan_of
 
 
@@ -90,3 +94,30 @@ def test_a_job_that_needs_no_answer_text_reads_none(spark, source, job):
     read = fields_read(JOBS[job](spark, source))
     assert read
     assert not read & {"answer_text", "translated_answer", "question_text"}
+
+
+@pytest.fixture
+def hot_key_searches(monkeypatch) -> list[tuple[str, ...]]:
+    """The key columns of each search for hot keys from now on."""
+    searches, search = [], joins._hot_key_grids
+    monkeypatch.setattr(joins, "_hot_key_grids", lambda inputs, on: searches.append(tuple(on)) or search(inputs, on))
+    return searches
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_opinion_groups_count_each_key_set_once_and_free_their_working_tables(spark, source, hot_key_searches):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    JOBS["learn_opinion_groups"](spark, source)
+    assert len(hot_key_searches) == len(set(hot_key_searches)) == 4
+    assert len(set(shared.iterdir()) - before) == 2
+
+
+@pytest.mark.parametrize(("large", "scans", "searches"), [(False, 1, 0), (True, 2, 1)])
+def test_feedback_documents_read_the_responses_at_most_twice(request, spark, source, large, scans, searches):
+    found = request.getfixturevalue("hot_key_searches")
+    if large:
+        request.getfixturevalue("as_if_large")
+    export = Export(spark, source)
+    plan = plan_of(nest_feedbacks(export.cores, export.responses, export.questions))
+    assert (len(re.findall(r"FileScan.*user_total_answers", plan)), len(found)) == (scans, searches)
