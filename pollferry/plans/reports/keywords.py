@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollferry.functions.answers import NEGATIVE, POSITIVE
-from pollferry.functions.lists import count_where, present
+from pollferry.functions.lists import present
 from pollferry.functions.text import folded, words
 from pollferry.operators.current import answer_keys, current_statistics, english_answers
 from pollferry.operators.joins import join_lookup
@@ -65,21 +65,12 @@ def count_mentions(responses: DataFrame, statistics: DataFrame) -> DataFrame:
     """
     listed = F.array_distinct(present(F.transform(f"{KEYWORDS}.lemmatized", folded)))
     keyword_lists = current_statistics(statistics, listed.alias("keywords"))
-
-    def mention(keyword: Column) -> Column:
-        occurrences = count_where("words", lambda word: word == keyword)
-        return F.struct(keyword.alias("keyword"), occurrences.alias("occurrences"))
-
     mentions = (
         join_lookup(english_answers(responses), keyword_lists, QUESTION_KEY, keys_like=answer_keys(responses))
         .withColumn("words", words(F.col("text")))
-        .select(
-            "_id",
-            "answer_pos",
-            *QUESTION_KEY,
-            "sentiment",
-            F.inline(F.transform(F.array_intersect("words", "keywords"), mention)),
-        )
+        .withColumn("matched", F.array_intersect("words", "keywords"))
+        .withColumn("marks", _marks_around_matches())
+        .select("_id", "answer_pos", *QUESTION_KEY, "sentiment", F.inline(_occurrences_between_marks()))
         .distinct()
     )
     measures = {
@@ -108,3 +99,25 @@ def keyword_mentions(spark: SparkSession, source: str) -> DataFrame:
     """Link each stored key phrase to the answers that use it, and show their sentiment."""
     export = Export(spark, source)
     return count_mentions(export.responses, export.statistics)
+
+
+def _marks_around_matches() -> Column:
+    """Sort the ``words`` with a mark before and after each ``matched`` keyword, and keep the marks with their places.
+
+    One sort counts all keywords, where a search for each would cost the words times the keywords.
+    """
+
+    def entries(name: str, side: int) -> Column:
+        return F.transform(name, lambda word: F.struct(word.alias("keyword"), F.lit(side).alias("side")))
+
+    ordered = F.sort_array(F.concat(entries("matched", -1), entries("words", 0), entries("matched", 1)))
+    marks = F.transform(ordered, lambda entry, place: F.when(entry["side"] != 0, entry.withField("place", place)))
+    return F.when(F.size("matched") > 0, present(marks))
+
+
+def _occurrences_between_marks() -> Column:
+    def mention(before: Column, after: Column) -> Column:
+        return F.struct(before["keyword"].alias("keyword"), (after["place"] - before["place"] - 1).alias("occurrences"))
+
+    before, after = F.filter("marks", lambda mark: mark["side"] < 0), F.filter("marks", lambda mark: mark["side"] > 0)
+    return F.zip_with(before, after, mention)

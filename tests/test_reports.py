@@ -1,5 +1,7 @@
 """Cases that the comparisons with SQL do not reach: long chains, parameters and exact limits. All data is made up."""
 
+import time
+
 import pytest
 
 from pollferry.plans.audits.fanout import approx_hot_consultations
@@ -135,3 +137,14 @@ def test_answers_that_only_look_alike_once_joined_count_as_changed(spark, tmp_pa
     responses = [response(serial, answers=answers, email="a@example.org") for serial, answers in enumerate(versions)]
     found = superseded_submissions(spark, write_export(tmp_path, responses=responses))
     assert tuples_of(found, "changed_questions") == [(2,)]
+
+
+def test_many_keywords_in_a_long_answer_cost_about_as_much_as_a_few(spark, tmp_path):
+    text = " ".join(f"w{number % 2_000}" for number in range(200_000))
+    responses, seconds = [response(1, answers=[answer("1", text, source_language="en")])], {}
+    for count in (10, 2_000):
+        statistics = [analysis(1, "1", main_keywords_en=[{"lemmatized": f"w{number}"} for number in range(count)])]
+        source, started = write_export(tmp_path / str(count), responses=responses, statistics=statistics), time.time()
+        assert tuples_of(keyword_mentions(spark, source), "answers", "occurrences") == [(1, 100)] * count
+        seconds[count] = time.time() - started
+    assert seconds[2_000] < 3 * seconds[10] + 5
