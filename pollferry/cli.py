@@ -38,7 +38,7 @@ OPTION_HELP = {
     "targets": "the migrations to run",
     "top": "the length of each ranking",
     "topics": "the number of themes to look for",
-    "updates": "the number of mini-batches to learn from",
+    "updates": "the number of passes over the answers",
 }
 
 

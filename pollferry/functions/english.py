@@ -1,9 +1,8 @@
-"""Light analysis of English text: sentences, content words, base forms and names."""
+"""Light analysis of English text: sentences, content words, lemmas and names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pollferry.functions.lists import present
 from pollferry.functions.text import WORD, single_spaced
 
 # Function words, which say nothing about a text's subject. Words of one or two letters are dropped anyway.
@@ -19,14 +18,38 @@ STOP_WORDS = """
 # A whole run of three or more letters and digits that is not all digits.
 LONG_WORD = r"(?<![\p{L}\p{N}])(?=\p{N}*+\p{L})[\p{L}\p{N}]{3,}+"
 
-# Inflected endings and what a word's base form may have in their place, likeliest first.
+# Words that look inflected but are their own lemma.
+UNINFLECTED = """
+    always analytics anything atlas bias building ceiling chaos diabetes economics electronics ethics evening
+    everything housing hundred indeed lens logistics mathematics means morning news nothing ongoing perhaps physics
+    politics sacred series sibling something sometimes species statistics towards wedding wellbeing whereas
+""".split()
+
+# Inflections that follow no rule, each with its lemma.
+IRREGULAR = dict(
+    pair.split(":")
+    for pair in """
+    added:add adding:add agreed:agree analyses:analysis bought:buy brought:bring built:build buses:bus
+    children:child chose:choose chosen:choose created:create creating:create crises:crisis criteria:criterion
+    disagreed:disagree feet:foot felt:feel focused:focus found:find gases:gas gave:give given:give goes:go going:go
+    gone:go grew:grow grown:grow guaranteed:guarantee held:hold kept:keep knew:know known:know leaves:leave
+    lives:life lost:lose made:make meant:mean men:man met:meet paid:pay phenomena:phenomenon said:say seen:see
+    sent:send sold:sell spent:spend taken:take teeth:tooth thought:think told:tell took:take understood:understand
+    used:use using:use went:go wives:wife wolves:wolf women:woman written:write wrote:write
+    """.split()
+)
+
+# Regular inflections and their lemmas. The first that matches a whole word applies.
+_CONSONANT = "[b-df-hj-np-tv-z]"
 ENDINGS = (
-    (r"(\w{2,})ie[sd]", "$1y"),
-    (r"(\w{2,}[^isu])s", "$1"),
-    (r"(\w{2,}(?:s|x|z|ch|sh))es", "$1"),
-    (r"(\w{3,})(?:ed|ing)", "$1e"),
-    (r"(\w{3,})(?:ed|ing)", "$1"),
-    (r"(\w{2,}(\w))\2(?:ed|ing)", "$1"),
+    (r"(.{2,})ie[sd]", "$1y"),
+    (r"(.+(?:ss|x|zz|ch|sh))es", "$1"),
+    (r"(.{2,}[^isu])s", "$1"),
+    (rf"(.*eed|{_CONSONANT}*(?:ed|ing))", "$1"),
+    (r"(.+([bdgmnprt]))\2(?:ed|ing)", "$1"),
+    (rf"(.+(?:[cuv]|[^s]s|[^z]z|[adlr]g|[ae]ng|[bcdfgkptz]l|{_CONSONANT}(?:at|[aiu]r|[iu]d|in|ut)))(?:ed|ing)", "$1e"),
+    (rf"({_CONSONANT}+[aeiouy][b-df-hj-np-tv])(?:ed|ing)", "$1e"),
+    (r"(.{3,})(?:ed|ing)", "$1"),
 )
 
 SENTENCE_BREAK = r"(?<=[.!?])\s+|[\r\n]+"
@@ -45,11 +68,12 @@ def content_words(text: Column) -> Column:
     return F.filter(F.regexp_extract_all(F.lower(text), F.lit(LONG_WORD), 0), lambda word: ~word.isin(STOP_WORDS))
 
 
-def base_form_guesses(word: Column) -> Column:
-    """What a lower-case word may be an inflection of, likeliest first. Most guesses are not words."""
+def lemma(word: Column) -> Column:
+    """The dictionary form of a lower-case word, by fixed rules: it depends on no other word."""
+    irregular = F.try_element_at(F.map_from_arrays(F.lit(list(IRREGULAR)), F.lit(list(IRREGULAR.values()))), word)
     patterns = [(rf"\A{ending}\z", base) for ending, base in ENDINGS]
-    guesses = [F.when(word.rlike(whole), F.regexp_replace(word, whole, base)) for whole, base in patterns]
-    return present(F.array(*guesses))
+    regular = [F.when(word.rlike(whole), F.regexp_replace(word, whole, base)) for whole, base in patterns]
+    return F.coalesce(F.when(word.isin(UNINFLECTED), word), irregular, *regular, word)
 
 
 def names(sentence: Column) -> Column:

@@ -1,57 +1,26 @@
 """Suggestions for missing sentiment labels and user types, from classifiers trained on the labelled rows."""
 
-from pyspark.ml.classification import Classifier, LogisticRegression, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollferry.functions.answers import SENTIMENTS, answer_fields
 from pollferry.functions.english import content_words
 from pollferry.functions.lists import present
-from pollferry.functions.text import folded
+from pollferry.functions.text import fingerprint, folded
 from pollferry.operators.current import distinct_responses, english_answers
+from pollferry.operators.joins import join_lookup
+from pollferry.operators.naive_bayes import likeliest_labels
 from pollferry.operators.sizing import use_all_cores
-from pollferry.schemas import NUMBER, TEXT
+from pollferry.schemas import TEXT
 from pollferry.sources.export import Export
 from pollferry.sources.scratch import materialize
 
 # Responses whose id ends in one of these digits are held out, so that a user can measure the accuracy.
 HELD_OUT_DIGITS = ("0", "1", "2")
 
-# With the number of hashed features, this fixes a model's size. Any rarer labels are learned as one further
-# class, which lowers the confidence in the others but is never suggested itself.
-MAX_LABELS = 100
 WORD_FEATURES = 2**16
-PROFILE_FEATURES = 2**12
-
-
-def with_predictions(examples: DataFrame, classifier: Classifier, feature_count: int) -> DataFrame:
-    """Add ``split``, ``predicted`` and ``confidence`` to rows that have an ``_id``, a ``label`` and ``tokens``.
-
-    The classifier sees the train rows only, and a prediction depends on nothing but the row's tokens.
-    """
-    held_out = F.right("_id", F.lit(1)).isin(*HELD_OUT_DIGITS)
-    split = F.when(F.col("label").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
-    stored = materialize(examples.withColumn("split", split))
-    train = stored.where(F.col("split") == "train")
-    labels = [row.label for row in train.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_LABELS)]
-    if len(labels) < 2:
-        label, confidence = (labels[0], 1.0) if labels else (None, None)
-        return stored.withColumns({"predicted": F.lit(label).cast(TEXT), "confidence": F.lit(confidence).cast(NUMBER)})
-
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=feature_count)
-    place = F.array_position(F.lit(labels), F.col("label"))
-    classes = train.withColumn("class", F.when(place > 0, place - 1).otherwise(len(labels)))
-    model = classifier.setLabelCol("class").fit(hashing.transform(classes))
-    chances = F.slice(vector_to_array(F.col("probability")), 1, len(labels))
-    scored = model.transform(hashing.transform(stored)).withColumn("chances", chances)
-    likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
-    return scored.select(
-        *stored.columns,
-        F.element_at(F.lit(labels), likeliest).alias("predicted"),
-        F.array_max("chances").alias("confidence"),
-    )
 
 
 def predict_sentiments(responses: DataFrame) -> DataFrame:
@@ -62,15 +31,27 @@ def predict_sentiments(responses: DataFrame) -> DataFrame:
         .select("_id", "answer_pos", label.alias("label"), content_words(F.col("text")).alias("tokens"))
         .dropDuplicates(["_id", "answer_pos"])
     )
-    predictions = with_predictions(examples, NaiveBayes(), WORD_FEATURES)
+    stored = materialize(examples.withColumn("split", _split()))
+    hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=WORD_FEATURES).transform(stored)
+    train = hashed.where(F.col("split") == "train")
+    labels = sorted(row.label for row in train.select("label").distinct().collect())
+    if len(labels) < 2:
+        predictions = stored.withColumn("predicted", F.lit(labels[0] if labels else None).cast(TEXT))
+    else:
+        classes = train.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
+        scored = NaiveBayes(labelCol="class").fit(classes).transform(hashed)
+        predictions = scored.withColumn("predicted", F.get(F.lit(labels), F.col("prediction").cast("int")))
     return predictions.select(F.col("_id").alias("feedback_id"), "answer_pos", "label", "split", "predicted")
 
 
 def predict_user_types(responses: DataFrame) -> DataFrame:
-    """A user type and its probability for every response, by logistic regression on the response's traits."""
+    """A user type and its probability for every response, by naive Bayes on its traits. Every type is learned."""
     examples = distinct_responses(responses, F.col("user_info.ind_type").alias("label"), _traits().alias("tokens"))
-    classifier = LogisticRegression(family="multinomial", regParam=0.001, standardization=False, maxIter=20)
-    predictions = with_predictions(examples, classifier, PROFILE_FEATURES)
+    case = fingerprint(F.to_json(F.sort_array("tokens")))
+    stored = materialize(examples.withColumns({"split": _split(), "case": case}))
+    cases = stored.select("case", "tokens").dropDuplicates(["case"])
+    verdicts = materialize(likeliest_labels(stored.where(F.col("split") == "train"), cases))
+    predictions = join_lookup(stored, verdicts, ["case"], "left")
     return predictions.select(F.col("_id").alias("feedback_id"), "label", "split", "predicted", "confidence")
 
 
@@ -84,6 +65,11 @@ def learn_missing_user_type(spark: SparkSession, source: str) -> DataFrame:
     return predict_user_types(Export(spark, source).responses)
 
 
+def _split() -> Column:
+    held_out = F.right("_id", F.lit(1)).isin(*HELD_OUT_DIGITS)
+    return F.when(F.col("label").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
+
+
 def _traits() -> Column:
     """Company size and language, and from the answers their choices, sentiments and whether files came with them."""
 
@@ -91,7 +77,7 @@ def _traits() -> Column:
         return F.concat(F.lit(f"{name}="), value)
 
     def of_answer(answer: Column) -> Column:
-        choice = F.when(answer["source_language"].isNull(), folded(answer["answer_text"]))
+        choice = F.when(answer["source_language"].isNull(), fingerprint(folded(answer["answer_text"])))
         return F.array(
             trait("choice", choice),
             trait("sentiment", answer["main_sentiment_en"]["type"]),

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from pollferry.functions.answers import answer_values
 from pollferry.functions.consultations import is_open_question
 from pollferry.functions.dates import created_second
-from pollferry.functions.english import base_form_guesses, content_words, names, sentences
+from pollferry.functions.english import content_words, lemma, names, sentences
 from pollferry.functions.lists import list_length, or_empty
 from pollferry.functions.text import words
 from pollferry.operators.current import answer_keys, current_questions, current_statistics, english_answers, key_of
 from pollferry.operators.joins import join_lookup
-from pollferry.operators.selection import top_list
+from pollferry.operators.selection import stack, top_list
 from pollferry.operators.sizing import use_all_cores
 from pollferry.schemas import KEY, QUESTION_KEY, RESPONSES, STATISTICS
 from pollferry.sources.export import Export, write_documents
@@ -55,9 +55,9 @@ def stale_questions(responses: DataFrame, questions: DataFrame, statistics: Data
 def rebuild_statistics(responses: DataFrame, questions: DataFrame, statistics: DataFrame) -> DataFrame:
     """A statistics document for each stale question, from the English text of all its answers, and the ``reason``.
 
-    A question without such answers gets empty lists. Names are only found by their capitals, so where there are
-    none the entities of the last analysis are kept. The document's id carries the time of its newest input, so
-    once added to the collection it is the question's newest analysis.
+    A question without such answers gets empty lists. Entities are the names that its answers mention. Only if they
+    mention none do those of the last analysis stay, marked as ``carried_over``. The document's id carries the time
+    of its newest input, so once added to the collection it is the question's newest analysis.
     """
     stale = materialize(stale_questions(responses, questions, statistics))
     answers = join_lookup(
@@ -66,10 +66,11 @@ def rebuild_statistics(responses: DataFrame, questions: DataFrame, statistics: D
     stated = use_all_cores(materialize(_distinct_sentences(answers.dropDuplicates(["_id", "answer_pos"]))))
     keywords = materialize(_keywords(stated))
     with_keywords = stale.join(keywords, list(QUESTION_KEY), "left")
+    carried_over = F.transform("earlier_entities", lambda entity: entity.withField("carried_over", F.lit(True)))
     lists = F.struct(
         or_empty("summary").alias("main_sentences_edmundson_classical"),
         or_empty(F.transform("keywords", lambda keyword: keyword.dropFields("forms"))).alias("main_keywords_en"),
-        or_empty(F.coalesce("entities", "earlier_entities")).alias("main_entities_en"),
+        or_empty(F.coalesce("entities", carried_over)).alias("main_entities_en"),
     )
     document_id = F.format_string("%08x%016x", "as_of", F.xxhash64(*QUESTION_KEY))
     return (
@@ -111,25 +112,12 @@ def _distinct_sentences(answers: DataFrame) -> DataFrame:
 
 
 def _keywords(stated: DataFrame) -> DataFrame:
-    """Each question's commonest lemmas, with the word ``forms`` in which they occur.
-
-    The answers are their own dictionary: a word is an inflection only if its base form occurs in them too.
-    """
-    word_counts = materialize(
+    """Each question's commonest lemmas, with the word ``forms`` in which they occur."""
+    lemma_counts = (
         stated.withColumn("word", F.explode(content_words(F.col("sentence"))))
         .groupBy(*QUESTION_KEY, "word")
         .agg(F.sum("copies").alias("uses"))
-    )
-    vocabulary = word_counts.select("word").distinct()
-    lemmas = (
-        vocabulary.select("word", F.posexplode(base_form_guesses(F.col("word"))).alias("preference", "lemma"))
-        .join(vocabulary.select(F.col("word").alias("lemma")), "lemma", "left_semi")
-        .groupBy("word")
-        .agg(F.min_by("lemma", "preference").alias("lemma"))
-    )
-    lemma_counts = (
-        join_lookup(word_counts, lemmas, ["word"], "left")
-        .groupBy(*QUESTION_KEY, F.coalesce("lemma", "word").alias("lemmatized"))
+        .groupBy(*QUESTION_KEY, lemma(F.col("word")).alias("lemmatized"))
         .agg(F.sum("uses").alias("lemma_count"), F.collect_list("word").alias("forms"))
     )
     keyword = F.struct("lemma_count", "lemmatized", "forms")
@@ -164,29 +152,45 @@ def _summaries(stated: DataFrame, questions: DataFrame) -> DataFrame:
 def _entities(stated: DataFrame, statistics: DataFrame) -> DataFrame:
     """Each question's most mentioned names, scored against the most mentioned one.
 
-    A name takes the type that the stored statistics most often give to names with the same last word, if any.
+    A name is a run of capitalised words, or any name of the stored statistics in whatever case it is written. It takes
+    the type that the statistics most often give to it, or else to names with the same last word.
     """
-    head_word = F.substring_index("text", " ", -1).alias("head_word")
-    known_types = (
-        statistics.select("_id", F.inline("total_answers.main_entities_en"))
-        .dropna(subset=["type", "text"])
-        .groupBy(head_word, "type")
-        .agg(F.count_distinct("_id").alias("votes"))
-        .groupBy("head_word")
-        .agg(F.min(F.struct(-F.col("votes"), "type"))["type"].alias("type"))
-    )
-    mentioned = (
-        stated.withColumn("text", F.explode(names(F.col("sentence"))))
-        .groupBy(*QUESTION_KEY, "text")
-        .agg(F.sum("copies").alias("mentions"))
-    )
-    typed = join_lookup(mentioned.select("*", head_word), known_types, ["head_word"], "left")
+    listed = statistics.select("_id", F.inline("total_answers.main_entities_en")).distinct()
+    votes = listed.groupBy("text", "type").count().withColumn("phrase", words(F.col("text")))
+    gazetteer = materialize(votes.where(F.size("phrase") > 0))
+    usual = F.min(F.struct(F.col("type").isNull(), -F.col("count"), "type", "text"))
+    known = gazetteer.groupBy("phrase").agg(usual.alias("usual")).select("phrase", "usual.type", "usual.text")
+    head_word = F.try_element_at("phrase", F.lit(-1)).alias("head_word")
+    by_head = gazetteer.groupBy(head_word, "type").agg(F.sum("count").alias("count"), F.min("text").alias("text"))
+    head_types = by_head.groupBy("head_word").agg(usual["type"].alias("type"))
+
+    lengths = gazetteer.agg(F.collect_set(F.size("phrase"))).first()[0]
+    phrases = stated.withColumn("words", words(F.col("sentence"))).withColumn("phrase", F.explode(_phrases(lengths)))
+    recognised = join_lookup(phrases.select(*QUESTION_KEY, "copies", "phrase"), known, ["phrase"])
+    capitalised = stated.select(*QUESTION_KEY, "copies", F.explode(names(F.col("sentence"))).alias("text"))
+    unknown = capitalised.withColumn("phrase", words(F.col("text"))).join(gazetteer, "phrase", "left_anti")
+    guessed = join_lookup(unknown.select("*", head_word), head_types, ["head_word"], "left")
+    typed = stack([recognised, guessed]).groupBy(*QUESTION_KEY, "type", "text").agg(F.sum("copies").alias("mentions"))
     leading = top_list(
         typed, QUESTION_KEY, [F.desc("mentions"), "text"], ENTITIES, F.struct("mentions", "type", "text"), "leading"
     )
 
     def entity(name: Column) -> Column:
         score = name["mentions"] / F.array_max("leading.mentions")
-        return F.struct(score.alias("score"), name["type"].alias("type"), name["text"].alias("text"))
+        fields = {"score": score, "type": name["type"], "text": name["text"], "carried_over": F.lit(False)}
+        return F.struct(*[value.alias(field) for field, value in fields.items()])
 
     return leading.select(*QUESTION_KEY, F.transform("leading", entity).alias("entities"))
+
+
+def _phrases(lengths: list[int]) -> Column:
+    """All runs of the ``words`` that have one of these lengths."""
+
+    def from_place(_: Column, place: Column) -> Column:
+        fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda length: place + length <= F.size("words"))
+        return F.transform(fitting, lambda length: F.transform(F.sequence(place, place + length - 1), word_at))
+
+    def word_at(place: Column) -> Column:
+        return F.col("words")[place]
+
+    return F.flatten(F.transform("words", from_place))

@@ -1,9 +1,15 @@
-"""Themes in the free-text answers."""
+"""Themes in the free-text answers.
+
+The model is probabilistic latent semantic analysis with smoothing (Hofmann, UAI 1999), fitted by full passes of
+expectation-maximisation: every answer takes part in every pass. Words are hashed into a fixed number of buckets, so
+none is dropped and the model has the same size for any vocabulary.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,46 +20,55 @@ from pollferry.schemas import QUESTION_KEY
 from pollferry.sources.export import Export
 from pollferry.sources.scratch import materialize
 
-# With the number of topics, this fixes the model's size whatever the size of the corpus.
-VOCABULARY_SIZE = 20_000
+WORD_BUCKETS = 2**16
 TERMS_PER_TOPIC = 8
-MIN_BATCH_ANSWERS = 5_000
 SEED = 7
 
+_SHARE_STEPS = 5
+_SHARE_PRIOR, _WORD_PRIOR = 0.2, 1e-6
+# This part of every topic is the wording of all answers together, so that no topic is spent on common words.
+_BACKGROUND = 0.3
+_ANSWERS_AT_ONCE = 500
+# Expected counts are added up as whole thousandths, so that no sum depends on the order of its terms.
+_COUNT_UNITS = 1_000
+
 
 def tag_topics(responses: DataFrame, topics: int, updates: int) -> DataFrame:
     """Each answer with English text, its main ``topic`` from 1, that topic's share of it and the topic's terms.
 
-    The topics come from online latent Dirichlet allocation, in ``updates`` mini-batches that add up to the size of
-    the corpus, or to several times that if it is small. An answer that shares no word with any other has no topic.
+    The model takes ``updates`` passes over the answers. Only an answer without any content word has no topic.
     """
+    if min(topics, updates) < 1:
+        raise ValueError("It takes at least one topic and one update.")
     identity = ["feedback_id", "answer_pos"]
-    answers = materialize(
+    worded = (
         english_answers(use_all_cores(responses))
         .withColumnRenamed("_id", "feedback_id")
         .select(*identity, *QUESTION_KEY, content_words(F.col("text")).alias("words"))
         .dropDuplicates(identity)
     )
-    vocabulary = _vocabulary(answers)
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        counted = counter.transform(use_all_cores(answers))
-        batch_share = min(1.0, max(1 / updates, MIN_BATCH_ANSWERS / answers.count()))
-        model = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=2, seed=SEED).fit(counted)
-        terms = _telling_terms(model, vocabulary)
-        mixed = model.transform(counted).withColumn("shares", vector_to_array(F.col("topicDistribution")))
-    else:
-        terms = []
-        mixed = answers.withColumn("shares", F.array(F.lit(0.0)))
-
-    share = F.nullifzero(F.array_max("shares"))
+    buckets = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(WORD_BUCKETS)))
+    answers = materialize(use_all_cores(worded).withColumn("buckets", buckets))
+    # Nearly equal topics to start with, so that the data parts them rather than chance.
+    counts = np.random.default_rng(SEED).gamma(100, size=(WORD_BUCKETS, topics))
+    for _ in range(updates):
+        counts = _expected_counts(answers, _likelihoods(counts))
+    likelihoods = _likelihoods(counts)
+
+    @F.arrow_udf("array<double>")
+    def shares_of(buckets: pa.Array) -> pa.Array:
+        rows = [row for _, _, shares in _explained(buckets, likelihoods) for row in shares.tolist()]
+        return pa.array(rows, pa.list_(pa.float64()))
+
+    share = F.when(F.size("words") > 0, F.array_max("shares"))
     topic = F.array_position("shares", share).cast("int")
-    return mixed.select(
+    terms = F.lit(_telling_terms(answers, counts)).cast("array<array<string>>")
+    return answers.withColumn("shares", shares_of("buckets")).select(
         *identity,
         *QUESTION_KEY,
         topic.alias("topic"),
         share.alias("topic_share"),
-        F.try_element_at(F.lit(terms).cast("array<array<string>>"), topic).alias("topic_terms"),
+        F.try_element_at(terms, topic).alias("topic_terms"),
     )
 
 
@@ -62,15 +77,52 @@ def learn_answer_topics(spark: SparkSession, source: str, topics: int = 12, upda
     return tag_topics(Export(spark, source).responses, topics, updates)
 
 
-def _vocabulary(answers: DataFrame) -> list[str]:
-    """The words that the most answers use, and at least two. Ties go by spelling, so that runs are repeatable."""
-    uses = answers.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    return [row.word for row in uses.where(F.col("count") > 1).orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+def _likelihoods(counts: np.ndarray) -> np.ndarray:
+    """For each bucket and topic, the chance that a word of the topic falls into the bucket."""
+    own = counts + _WORD_PRIOR
+    background = own.sum(axis=1, keepdims=True) / own.sum()
+    return ((1 - _BACKGROUND) * own / own.sum(axis=0) + _BACKGROUND * background).astype(np.float32)
+
+
+def _explained(buckets: pa.Array, likelihoods: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some answers at a time: each word's bucket, each topic's part in that word, and its share of each answer."""
+    for first in range(0, len(buckets), _ANSWERS_AT_ONCE):
+        answers = buckets[first : first + _ANSWERS_AT_ONCE]
+        words, lengths = answers.flatten().to_numpy(), pc.list_value_length(answers).to_numpy()
+        starts, chances = (np.cumsum(lengths) - lengths)[lengths > 0], likelihoods[words]
+        shares = np.ones((len(answers), likelihoods.shape[1]), np.float32)
+        for _ in range(_SHARE_STEPS):
+            parts = chances * np.repeat(shares, lengths, axis=0)
+            parts /= parts.sum(axis=1, keepdims=True)
+            shares[lengths > 0] = np.add.reduceat(parts, starts) + _SHARE_PRIOR
+        yield words, parts, shares / shares.sum(axis=1, keepdims=True)
+
+
+def _expected_counts(answers: DataFrame, likelihoods: np.ndarray) -> np.ndarray:
+    """How often each topic is expected to have produced each bucket. A task adds up its own answers first."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(likelihoods.shape[::-1])
+        for words, parts, _ in (found for batch in batches for found in _explained(batch["buckets"], likelihoods)):
+            for total, part in zip(totals, (parts * _COUNT_UNITS).round().T):
+                total += np.bincount(words, part, WORD_BUCKETS)
+        seen = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([seen, *np.ascontiguousarray(totals[:, seen], np.int64)], names=names)
+
+    names = ["bucket", *(f"topic_{topic}" for topic in range(likelihoods.shape[1]))]
+    tallies = answers.select("buckets").mapInArrow(tally, ", ".join(f"{name} long" for name in names))
+    buckets, *sums = tallies.groupBy("bucket").sum(*names[1:]).toArrow().columns
+    counts = np.zeros(likelihoods.shape)
+    counts[buckets.to_numpy()] = np.column_stack(sums) / _COUNT_UNITS
+    return counts
 
 
-def _telling_terms(model: LDAModel, vocabulary: list[str]) -> list[list[str]]:
+def _telling_terms(answers: DataFrame, counts: np.ndarray) -> list[list[str]]:
     """For each topic the words that set it apart from the others; its likeliest words are mostly common to all."""
-    weights = model.topicsMatrix().toArray()
-    likelihood = weights / weights.sum(axis=0)
-    contrast = likelihood * np.log(likelihood / likelihood.mean(axis=1, keepdims=True))
-    return [[vocabulary[index] for index in np.argsort(-column)[:TERMS_PER_TOPIC]] for column in contrast.T]
+    likelihoods, seen = _likelihoods(counts), np.flatnonzero(counts.any(axis=1))
+    contrast = likelihoods * np.log(likelihoods / likelihoods.mean(axis=1, keepdims=True))
+    telling = [seen[np.argsort(-column, kind="stable")[:TERMS_PER_TOPIC]].tolist() for column in contrast[seen].T]
+    uses = answers.select(F.inline(F.arrays_zip("buckets", "words"))).where(F.col("buckets").isin(sum(telling, [])))
+    per_word = uses.groupBy("buckets", "words").count()
+    commonest = dict(per_word.groupBy("buckets").agg(F.max(F.struct("count", "words"))["words"]).collect())
+    return [[commonest[bucket] for bucket in buckets] for buckets in telling]

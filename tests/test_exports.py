@@ -72,7 +72,8 @@ class TestLoading:
         assert tuples_of(loaded, "name", "owners", "totalFeedbacks", "links", "sets") == [expected]
 
     def test_both_user_migrations_read_a_json_file_alike(self, spark, tmp_path):
-        sound = '{"public_consultation_id":"k","questions_answers_list":[{"question_number":1.10,"answer_text":"u"},""]}'
+        answers = '[{"question_number": 1.10, "answer_text": "u"}, ""]'
+        sound = f'{{"public_consultation_id": "k", "questions_answers_list": {answers}}}'
         lines = [sound, f"[{sound}]", f"{sound} junk", sound + sound, sound[:-1]]
         (tmp_path / "user_total_answers.json").write_text("\n".join(lines))
         (tmp_path / "cores.json").write_text(as_json(core(1, questions_metadata={"caseId": "1.10"})))

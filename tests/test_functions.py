@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pollferry.functions.dates import created_day, created_month, created_second, written_day
-from pollferry.functions.english import base_form_guesses, content_words, names, sentences
+from pollferry.functions.english import content_words, lemma, names, sentences
 from pollferry.functions.json_text import is_json, is_json_object, member_text, parse_object
 from pollferry.functions.lists import values_by_rank
 from pollferry.functions.text import fingerprint, folded, single_spaced, words
@@ -73,6 +73,14 @@ def test_only_a_whole_object_gives_up_its_members(evaluate):
     assert evaluate(lambda text: parse_object(text, record(a=TEXT))["a"], expected) == expected
 
 
+def test_a_number_in_a_text_member_keeps_its_spelling(evaluate):
+    numbers = ["1.10", "1e3", "12345678.5", "-0", "-0.0E+1", "7", "1" * 1200]
+    expected = {f'{{"b": 2.50, "a" :\n{number}}}': number for number in numbers}
+    expected |= {'{"\\u0061":1.0}': "1.0", '{"a":"{\\"a\\":1.0}"}': '{"a":1.0}', '{"a":1.}': None, '{"a":01.5}': None}
+    assert evaluate(lambda text: member_text(text, "a"), expected) == expected
+    assert evaluate(lambda text: parse_object(text, record(a=TEXT))["a"], expected) == expected
+
+
 def test_dates_must_be_real_and_in_a_known_form(evaluate):
     valid = ["2020-02-29", "2020-02-29T23:59:59Z", "2020/02/29 00:00:00", "29/02/2020"]
     invalid = [
@@ -97,7 +105,9 @@ def test_an_id_holds_its_time_in_utc(evaluate):
         (words, {"CO2-tax, Ελλάδα!": ["co2", "tax", "ελλάδα"], "...": []}),
         (content_words, {"We should tax the 100 CO2 emitters": ["tax", "co2", "emitters"]}),
         (sentences, {"It is 2.5  km. Why?\n\n - \nNo end": ["It is 2.5 km.", "Why?", "No end"]}),
-        (base_form_guesses, {"policies": ["policy", "policie"], "stopped": ["stoppe", "stopp", "stop"], "class": []}),
+        (lemma, {"policies": "policy", "taxes": "tax", "children": "child", "rules": "rule", "class": "class"}),
+        (lemma, {"news": "news", "evening": "evening", "thing": "thing", "need": "need", "crisis": "crisis"}),
+        (lemma, {"stopped": "stop", "regulated": "regulate", "making": "make", "opened": "open", "taxed": "tax"}),
         (
             names,
             {

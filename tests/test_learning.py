@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from pollferry.plans.learning import missing_labels
 from pollferry.plans.learning.missing_labels import learn_missing_sentiment, learn_missing_user_type
 from pollferry.plans.learning.opinion_groups import learn_opinion_groups
 from pollferry.plans.learning.text_statistics import rebuild_question_text_stats
@@ -103,13 +102,20 @@ class TestUserType:
         assert suggestions[object_id(0)] == suggestions[object_id(9)] == suggestions[object_id(3)]
         assert [suggestions[object_id(serial)][0] for serial in (9, 10)] == ["COMPANY", "CITIZEN"]
 
-    def test_labels_beyond_the_models_size_still_lower_the_confidence(self, spark, monkeypatch, tmp_path):
-        monkeypatch.setattr(missing_labels, "MAX_LABELS", 2)
+    def test_the_confidence_without_any_telling_trait_is_the_labels_share(self, spark, tmp_path):
         labels = ["CITIZEN"] * 3 + ["NGO"] * 2 + list("ABCDE")
         responses = [response(serial, ind_type=label) for serial, label in enumerate(labels, 3)]
         result = learn_missing_user_type(spark, write_export(tmp_path, responses=responses))
         assert tuples_of(result, "predicted", "confidence") == [("CITIZEN", pytest.approx(0.3, abs=0.02))] * 10
 
+    def test_every_one_of_many_types_can_be_predicted(self, spark, tmp_path):
+        kinds = [f"TYPE_{number}" for number in range(130)]
+        responses = [response(16 * n + 3, ind_type=kind, companySize=kind) for n, kind in enumerate(kinds)]
+        responses += [response(16 * n + 4, companySize=kind) for n, kind in enumerate(kinds)]
+        result = learn_missing_user_type(spark, write_export(tmp_path, responses=responses))
+        suggested = tuples_of(result.where("split = 'unlabelled'"), "feedback_id", "predicted")
+        assert [kind for _, kind in suggested] == kinds
+
 
 class TestOpinionGroups:
     CHOICES = """
@@ -187,13 +193,19 @@ class TestTopics:
         assert all(set(row.topic_terms) == set(themes[row.feedback_id]) for row in rows)
         assert {row.topic for row in rows} == {1, 2, 3}
 
-    @pytest.mark.parametrize("others", [[], ["river water", "river water"]])
-    def test_an_answer_that_shares_no_word_has_no_topic(self, spark, tmp_path, others):
-        source = write_export(tmp_path, responses=[response(1, answers=list(map(english, ["the zebra", *others])))])
+    @pytest.mark.parametrize("others", [[], ["river water", "a zebra"]])
+    def test_an_answer_without_a_content_word_has_no_topic(self, spark, tmp_path, others):
+        source = write_export(tmp_path, responses=[response(1, answers=list(map(english, ["it is so", *others])))])
         rows = {row.answer_pos: row for row in learn_answer_topics(spark, source).collect()}
         assert (rows[1].topic, rows[1].topic_share, rows[1].topic_terms) == (None, None, None)
         assert [row.topic is not None for row in rows.values()].count(True) == len(others)
 
+    def test_every_answer_has_a_topic_however_many_words_there_are(self, spark, tmp_path):
+        texts = [" ".join(f"word{number}" for number in range(first, first + 100)) for first in range(0, 21_000, 100)]
+        responses = [response(serial, answers=[english(text)] * 2) for serial, text in enumerate(texts)]
+        tagged = learn_answer_topics(spark, write_export(tmp_path, responses=responses), updates=2)
+        assert tagged.dropna(subset="topic").count() == 420
+
 
 class TestTextStatistics:
     @pytest.fixture
@@ -221,7 +233,8 @@ class TestTextStatistics:
         reasons = {number: row["reason"] for number, row in rows.items()}
         assert reasons == {"1": "missing", "2": "outdated", "3": "missing"}
         assert list(rows["3"]["total_answers"].values()) == [[], [], []]
-        assert [entity["text"] for entity in rows["2"]["total_answers"]["main_entities_en"]] == ["Town Council"]
+        unconfirmed = rows["2"]["total_answers"]["main_entities_en"]
+        assert [(entity["text"], entity["carried_over"]) for entity in unconfirmed] == [("Town Council", True)]
 
         summary, keywords, entities = rows["1"]["total_answers"].values()
         assert set(summary) < {
@@ -238,10 +251,25 @@ class TestTextStatistics:
             (2, "water"),
         ]
         assert entities == [
-            {"score": 1.0, "type": "Organization", "text": "Water Council"},
-            {"score": 0.5, "type": None, "text": "Elm Valley"},
+            {"score": 1.0, "type": "Organization", "text": "Water Council", "carried_over": False},
+            {"score": 0.5, "type": None, "text": "Elm Valley", "carried_over": False},
         ]
 
+    def test_stored_names_are_found_in_any_case_and_scored_anew(self, spark, tmp_path):
+        stored = [{"score": 0.1, "type": "Place", "text": name} for name in ("Elm Valley", "Oak", "Ash Hill")]
+        texts = ["the elm valley needs policies, say children of the ELM VALLEY", "news of an oak near oakham"]
+        source = write_export(
+            tmp_path,
+            responses=[response(1, answers=list(map(english, texts)), second=MARCH_2019 + 60)],
+            questions=[question(1, "1")],
+            statistics=[analysis(1, "1", main_entities_en=stored)],
+        )
+        (row,) = rows_of(rebuild_question_text_stats(spark, source))
+        _, keywords, entities = row["total_answers"].values()
+        found = [tuple(entity.values()) for entity in entities]
+        assert found == [(1.0, "Place", "Elm Valley", False), (0.5, "Place", "Oak", False)]
+        assert {"policy", "child", "news", "need"} <= {keyword["lemmatized"] for keyword in keywords}
+
     def test_nothing_is_stale_once_the_documents_join_the_collection(self, spark, source):
         add_file(source, "statistics", rows_of(rebuild_question_text_stats(spark, source)))
         assert rebuild_question_text_stats(spark, source).collect() == []
