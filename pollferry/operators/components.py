@@ -31,10 +31,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
-    """A node counts as its own neighbour in every other pass: pairs merge only then, a hub's leaves only otherwise."""
+    """A node counts as its own neighbour in every other pass: pairs merge only then, a hub's leaves only otherwise.
+
+    The first pass follows the edges as they are given, which merges a star at once if its edges point to the hub.
+    """
 
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(pass_no), end).alias("hash"), F.col(end).alias("node"))
+        rank = F.xxhash64(F.lit(pass_no), end) if pass_no else F.lit(end == "one")
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     one, other = ranked("one"), ranked("other")
     offered = [F.least(one, other)] * 2 if pass_no % 2 == 0 else [other, one]
