@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pollferry.llm.batches import joined_codes, over_texts
-from pollferry.llm.pii_patterns import KINDS, Span, pattern_spans
+from pollferry.llm.pii_patterns import KINDS, Span, is_valid, pattern_spans
 from pollferry.llm.rows import ROW, keyed_texts, text_or_empty
 from pollferry.llm.tagger import Tagger, symbols_of, train_tagger
 from pollferry.operators.selection import top_rows
@@ -29,8 +29,6 @@ _TRAINING_WINDOW = 72
 _WINDOWS_PER_EXAMPLE = 4
 # The tagger reads many windows at once, and needs larger chunks than other operators to have enough of them.
 _CHUNK_BYTES = 2**21
-# No value of any kind is shorter than this.
-_MIN_SPAN = 6
 
 # Numbers and symbols that are no personal data. Each 9 stands for any digit.
 _HARMLESS_SHAPES = (
@@ -43,8 +41,9 @@ def find_personal_data(documents: DataFrame, tagger: Tagger | None) -> DataFrame
     """For each row its ``doc_id``, its ``spans`` and its ``masked`` text, with the kind in place of each span.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and tells whether it was found
-    ``by_pattern``. All pattern spans stay, and the tagger's are added where they overlap none of them. They are
-    ordered as ``KINDS`` and then by start. Without a tagger, only the patterns apply.
+    ``by_pattern``. All pattern spans stay. One of the tagger's is added if it overlaps none of them, cuts no word
+    and passes the check of its kind. They are ordered as ``KINDS`` and then by start. Without a tagger, only the
+    patterns apply.
 
     A null text counts as empty and has no spans. Texts may be of any length. Every row is read on its own, so null
     ids and repeated rows pass through. Other columns are ignored. No rows give no rows.
@@ -99,13 +98,18 @@ def _findings(text: str, tagged: Sequence[tuple[int, int, int]]) -> dict:
     taken = bytearray(len(text) if tagged else 0)
     for span in certain if tagged else ():
         taken[span.start : span.end] = b"\1" * (span.end - span.start)
-    proposed = [Span(tag - 1, start, end) for tag, start, end in tagged if end - start >= _MIN_SPAN]
-    added = {span for span in proposed if 1 not in taken[span.start : span.end]}
+    proposed = [Span(tag - 1, start, end) for tag, start, end in tagged]
+    added = {span for span in proposed if 1 not in taken[span.start : span.end] and _is_credible(text, span)}
     spans = sorted([*certain, *added])
     listed = [{**span._asdict(), "kind": KINDS[span.kind], "by_pattern": span not in added} for span in spans]
     return {"spans": listed, "masked": _masked(text, spans)}
 
 
+def _is_credible(text: str, span: Span) -> bool:
+    cuts_a_word = any(0 < edge < len(text) and text[edge - 1 : edge + 1].isalnum() for edge in (span.start, span.end))
+    return not cuts_a_word and is_valid(KINDS[span.kind], text[span.start : span.end])
+
+
 def _masked(text: str, spans: list[Span]) -> str:
     pieces, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):

@@ -33,17 +33,19 @@ def pattern_spans(text: str) -> list[Span]:
         for kind, (pattern, telltales) in enumerate(zip(_PATTERNS, _TELLTALES))
         if any(telltale in text for telltale in telltales)
         for match in pattern.finditer(text)
-        if match["rest"] and _is_valid(KINDS[kind], match[0])
+        if match["rest"] and is_valid(KINDS[kind], match[0])
     ]
 
 
-def _is_valid(kind: str, value: str) -> bool:
+def is_valid(kind: str, value: str) -> bool:
+    """Whether a value, in whatever notation, passes the check of its kind."""
+    if kind == "email":
+        return bool(re.search(r"@|\Wat\W", value, re.IGNORECASE))
+    numbers = re.findall("[0-9]+", value)
     if kind == "ip":
-        return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in value.split("."))
-    digits = [int(character) for character in value if character.isdigit()]
-    if kind == "card":
-        return 16 <= len(digits) <= 19 and _passes_luhn(digits)
-    return kind != "phone" or 8 <= len(digits) <= 15
+        return len(numbers) == 4 and all(int(number.lstrip("0")[:4] or 0) <= 255 for number in numbers)
+    digits = [int(digit) for number in numbers for digit in number]
+    return 16 <= len(digits) <= 19 and _passes_luhn(digits) if kind == "card" else 8 <= len(digits) <= 15
 
 
 def _passes_luhn(digits: list[int]) -> bool:
