@@ -207,7 +207,8 @@ def _calibration(predictions: DataFrame) -> tuple[float, float]:
     tried = predictions.select("label", vector_to_array("rawPrediction").alias("raw"))
     tried = tried.withColumn("temperature", F.explode(F.lit(list(_TEMPERATURES))))
     tried = tried.withColumn("offset", F.explode(F.lit(list(_UNKNOWN_OFFSETS))))
-    logits = F.transform("raw", lambda raw, at: (raw + F.when(at == 0, F.col("offset")).otherwise(0)) / F.col("temperature"))
+    offset, temperature = F.col("offset"), F.col("temperature")
+    logits = F.transform("raw", lambda raw, number: (raw + F.when(number == 0, offset).otherwise(0)) / temperature)
     loss = -F.log(_probability(F.col("logits"), (F.col("label") + 1).cast("int")))
     losses = tried.withColumn("logits", logits).groupBy("temperature", "offset").agg(F.avg(loss).alias("loss"))
     best = losses.orderBy(F.round("loss", 9), "temperature", "offset").first()

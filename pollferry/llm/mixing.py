@@ -132,8 +132,8 @@ class Curriculum:
         most = F.col("source_size") * float(self.max_epochs)
         target = F.when(F.col("weight") > 0, F.least(most, F.col("weight") * self._level(sources))).otherwise(0.0)
         rates = F.array(*[F.zeroifnull(F.try_divide(weight * target, "weight")) for weight in curve])
-        quota = F.least(F.round(target), F.floor(most)).cast("long")
-        return sources.select("origin", "source_size", target.alias("target"), quota.alias("quota"), rates.alias("rates"))
+        quota = F.least(F.round(target), F.floor(most)).cast("long").alias("quota")
+        return sources.select("origin", "source_size", target.alias("target"), quota, rates.alias("rates"))
 
     def _level(self, sources: DataFrame) -> float:
         """The words for one unit of weight, raised until the sources that are not exhausted make up for the others."""

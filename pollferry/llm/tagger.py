@@ -6,6 +6,7 @@ step of many windows is one small matrix product. Tag 0 means outside any span.
 """
 
 import math
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -110,14 +111,15 @@ def train_tagger(
 
 def initial_tagger(n_tags: int, units: int, random: np.random.Generator) -> Tagger:
     """Random parameters that tag nothing. All letters start with one embedding, and all digits with another."""
-    characters = [*map(chr, range(_SYMBOLS - 1)), "a"]
-    like = [ord("a") if c.isalpha() else ord("0") if c.isdigit() else SPACE if c.isspace() else ord(c) for c in characters]
+    characters = "".join(map(chr, range(_SYMBOLS - 1))) + "a"
+    like = list(re.sub(r"\s", " ", re.sub(r"\d", "0", re.sub("[A-Za-z]", "a", characters))).encode())
     cells = random.normal(0, 0.08, (2, _GATES * units, units + _EMBEDDING + 1))
     cells[:, :, -1] = np.repeat([0.5, 0.8, 0.6, 0], units)
     bias = np.zeros((n_tags, 1))
     bias[0] = 3
-    parameters = [random.normal(0, 1, (_EMBEDDING, _SYMBOLS))[:, like], cells, random.normal(0, 0.1, (2, n_tags, units))]
-    return Tagger(*(np.ascontiguousarray(array, np.float32) for array in [*parameters, bias, 2 * np.eye(n_tags)]))
+    embedding, output = random.normal(0, 1, (_EMBEDDING, _SYMBOLS))[:, like], random.normal(0, 0.1, (2, n_tags, units))
+    parameters = [embedding, cells, output, bias, 2 * np.eye(n_tags)]
+    return Tagger(*(np.ascontiguousarray(array, np.float32) for array in parameters))
 
 
 def loss_and_gradients(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, list[np.ndarray]]:

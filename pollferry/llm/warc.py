@@ -15,7 +15,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -89,8 +89,8 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 2**28)
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     archives = files.load(escape_glob(path)).select("path")
     records = archives.mapInArrow(lambda batches: _read(batches, max_record_bytes), from_arrow_schema(_RECORDS))
-    numbers: dict[str, Column] = {name: F.col(name).try_cast("long") for name in ("page_id", "refers_to", "payload_bytes")}
-    return records.withColumns(numbers)
+    numbers = ("page_id", "refers_to", "payload_bytes")
+    return records.withColumns({name: F.col(name).try_cast("long") for name in numbers})
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
@@ -98,7 +98,7 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str, level: int) -> Iterator[pa.RecordBatch]:
-    slices = (batch[first : first + _ROWS_AT_ONCE] for batch in batches for first in range(0, len(batch), _ROWS_AT_ONCE))
+    slices = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
     pages = chain.from_iterable(rows.to_pylist() for rows in slices)
     if (first := next(pages, None)) is None:
         return
@@ -155,4 +155,5 @@ def _row(uri: str, record: Record) -> dict:
     row = {column: record.fields.get(name) for column, name in _FIELD_COLUMNS.items()}
     size = record.http.get("content-length") if row["record_type"] == "revisit" else str(len(record.payload))
     place = {"archive": uri, "offset": record.offset, "problem": record.problem}
-    return place | row | {"content_type": record.http.get("content-type"), "payload_bytes": size, "payload": record.payload}
+    content = {"content_type": record.http.get("content-type"), "payload_bytes": size, "payload": record.payload}
+    return place | row | content

@@ -96,12 +96,14 @@ def _parsed(offset: int, content: bytes) -> Record:
         http_head, _, payload = block.partition(_BLANK_LINE)
         http = _fields(http_head)
     # A revisit states the digest of a payload that it does not repeat.
+    stated = None if fields.get("warc-type") == "revisit" else fields.get("warc-payload-digest")
     checks = {
         "bad_length": rest[int(length) :] == _BLANK_LINE,
         "bad_block_digest": _agrees(fields.get("warc-block-digest"), block),
-        "bad_payload_digest": fields.get("warc-type") == "revisit" or _agrees(fields.get("warc-payload-digest"), payload),
+        "bad_payload_digest": _agrees(stated, payload),
     }
-    return Record(offset, next((problem for problem, passed in checks.items() if not passed), None), fields, http, payload)
+    problem = next((name for name, passed in checks.items() if not passed), None)
+    return Record(offset, problem, fields, http, payload)
 
 
 def _fields(head: bytes) -> dict[str, str]:

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 from pollferry.llm.decontamination import LeakSearch
 from pollferry.llm.edit_distance import best_match_edits
@@ -15,7 +16,8 @@ def benchmark(spark, rows):
 def test_edited_items_are_found_at_the_target_recall_and_nothing_else_is(spark):
     chance, search = random.Random(8), LeakSearch(edit_rate=0.05, recall=0.95, block_chars=1_200)
     items = [prose(chance, words) for words in (8, 12, 16, 22, 30, 40, 55, 70)]
-    planted = [edited(chance, item, search.allowed_edits(len(item)) + extra) for extra in (0, 0, 0, 3) * 12 for item in items]
+    cases = product((0, 0, 0, 3) * 12, items)
+    planted = [edited(chance, item, search.allowed_edits(len(item)) + too_many) for too_many, item in cases]
     texts = [" ".join(f"{prose(chance, chance.randrange(20))} {leak} {prose(chance, 9)}".split()) for leak in planted]
     distances = [(n, i, best_match_edits(item, text)) for n, text in enumerate(texts) for i, item in enumerate(items)]
     expected = {(n, i, edits) for n, i, edits in distances if edits <= search.allowed_edits(len(items[i]))}
@@ -35,7 +37,8 @@ def test_an_unchanged_item_is_found_at_every_offset(spark):
 def test_odd_rows(spark):
     chance = random.Random(0)
     nameless, long_item = prose(chance, 20), prose(chance, 3_000)
-    items = benchmark(spark, [(1, ITEM), (1, ITEM), (2, ITEM), (3, None), (4, ""), (5, "ba"), (None, nameless), (6, long_item)])
+    no_evidence = [(3, None), (4, ""), (5, "ba")]
+    items = benchmark(spark, [(1, ITEM), (1, ITEM), (2, ITEM), *no_evidence, (None, nameless), (6, long_item)])
     rows = [
         (1, None),
         (2, ""),

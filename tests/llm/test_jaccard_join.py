@@ -51,7 +51,8 @@ def test_agrees_when_wide_regions_are_split_recursively(spark, monkeypatch):
     bases = [chance.sample(VOCABULARY[:14], chance.randint(2, 12)) for _ in range(500)]
     texts = [" ".join(words) for base in bases for words in (base, base[1:])]
     monkeypatch.setattr(JaccardJoin, "_subregions", lambda *arguments: levels.append(1) or subregions(*arguments))
-    found = JaccardJoin(width=1, percent=90, pivots=16, block_load=25_000).components(documents(spark, enumerate(texts)))
+    join = JaccardJoin(width=1, percent=90, pivots=16, block_load=25_000)
+    found = join.components(documents(spark, enumerate(texts)))
     assert tuples_of(found, *COLUMNS) == by_brute_force(texts, 1, 90)
     assert len(levels) > 1
 

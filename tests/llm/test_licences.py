@@ -54,7 +54,8 @@ def test_a_prediction_without_its_template_is_not_confirmed(spark, model):
 
 def test_odd_rows(spark, model):
     long = prose(random.Random(0), 100_000)
-    rows = [(1, None), (2, ""), (3, f"{MIT}\n{MIT}"), (3, f"{MIT}\n{MIT}"), (4, f"{long} {MIT}"), (None, f"{MIT}\n{RESERVED}")]
+    repeated = (3, f"{MIT}\n{MIT}")
+    rows = [(1, None), (2, ""), repeated, repeated, (4, f"{long} {MIT}"), (None, f"{MIT}\n{RESERVED}")]
     found = tuples_of(scan_licences(documents(spark, rows), model), "doc_id", "families", "n_confirmed", "probability")
     assert [row[:3] for row in found] == [
         (1, [], 0),

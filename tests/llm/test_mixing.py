@@ -30,8 +30,9 @@ def test_what_a_source_cannot_give_is_shared_again_until_none_is_over(spark):
 
     targets = {source: 1.5 * sizes.total() * weight / 12 for source, weight in weights.items()}
     while excess := sum(max(targets[source] - 2 * sizes[source], 0) for source in weights):
-        open_weight = sum(weights[source] for source in weights if targets[source] < 2 * sizes[source])
-        targets = {s: 2 * sizes[s] if t >= 2 * sizes[s] else t + excess * weights[s] / open_weight for s, t in targets.items()}
+        open_weights = Counter({source: weights[source] for source in weights if targets[source] < 2 * sizes[source]})
+        for source, target in targets.items():
+            targets[source] = min(target, 2 * sizes[source]) + excess * open_weights[source] / open_weights.total()
     assert sum(targets[source] == 2 * sizes[source] for source in weights) >= 3
     assert {row["source"]: row["target"] for row in plan} == pytest.approx(targets)
     assert dict(taken) == pytest.approx(targets, abs=0.5)
@@ -55,7 +56,8 @@ def test_the_training_order_follows_the_schedule(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "a"), (2, " \n", "a"), (3, "x\xa0y\x0bz", None), (3, "x\xa0y\x0bz", None), (None, "w " * 99_996, "b")]
+    repeated = (3, "x\xa0y\x0bz", None)
+    rows = [(1, None, "a"), (2, " \n", "a"), repeated, repeated, (None, "w " * 99_996, "b")]
     mix, table = Curriculum(FLAT, 1.5, 2), documents(spark, rows)
     assert tuples_of(mix.plan(table), "doc_id", "size", "source_size", "target", "taken") == [
         (1, 0, 0, 0, 0),

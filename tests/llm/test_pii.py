@@ -113,7 +113,7 @@ def test_odd_rows(spark, tagger):
 
 
 def test_overlapping_kinds_both_stay_and_are_masked_once(spark):
-    [(spans, masked)] = tuples_of(find_personal_data(documents(spark, [(1, "at me@10.0.0.1!")]), None), "spans", "masked")
+    [(_, spans, masked)] = tuples_of(find_personal_data(documents(spark, [(1, "at me@10.0.0.1!")]), None))
     assert ([span[:3] for span in spans], masked) == ([("email", 3, 14), ("ip", 6, 14)], "at <email>!")
 
 

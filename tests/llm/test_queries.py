@@ -11,7 +11,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 import corpus_pipeline
 from pollferry.llm import queries
+from pollferry.llm.__main__ import JOBS, main
 from pollferry.llm.pii_patterns import KINDS, pattern_spans
+from pollferry.session import PREFERRED_SETTINGS
 from pollferry.sources.scratch import materialize
 from tests.llm.corpus import prose, with_clashing_columns, write_corpus
 from tests.support import assert_same_rows, rows_of, tuples_of
@@ -45,7 +47,7 @@ def test_agrees_with_its_sql(spark, sample, query, sql):
     ("query", "label", "folds", "fold", "threshold"),
     [(queries.toxicity, "toxic", 5, 0, 0.5), (queries.quality, "quality", 4, 2, 0.7)],
 )
-def test_held_out_labels_are_predicted_and_have_no_influence(spark, sample, tmp_path, query, label, folds, fold, threshold):
+def test_held_out_labels_are_predicted_but_not_learnt(spark, sample, tmp_path, query, label, folds, fold, threshold):
     rows = {row["doc_id"]: row for row in rows_of(query(spark, sample))}
     for doc_id, row in rows.items():
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % folds == fold)
@@ -71,26 +73,20 @@ def test_personal_data_is_counted_and_digested(spark, sample):
         assert not row["spans"] or any(map(str.isdigit, texts[row["doc_id"]]))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.line_dedup,
-        queries.toxicity,
-        queries.licence_scan,
-        queries.decontamination,
-        queries.exact_dedup,
-        queries.jaccard_join,
-        queries.personal_data,
-        queries.warc_round_trip,
-        queries.source_mixing,
-        queries.quality,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert rows_of(query(spark, write_corpus(tmp_path, [], [], []))) == []
 
 
+def test_the_command_line_stores_a_result_and_refuses_to_replace_it(spark, configure, tmp_path, output):
+    configure(dict.fromkeys(PREFERRED_SETTINGS))
+    arguments = ["exact_dedup", write_corpus(tmp_path, [(1, "a"), (2, "a")], [], []), output]
+    main(arguments)
+    assert tuples_of(spark.read.parquet(output), "doc_id", "kept") == [(1, False), (2, True)]
+    with pytest.raises(SystemExit):
+        main(arguments)
+
+
 def test_each_stage_of_the_pipeline_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     chance = random.Random(11)
     clean, item = [prose(chance, chance.randint(80, 300)) for _ in range(60)], prose(chance, 30)

@@ -66,7 +66,7 @@ def test_chunks_hold_whole_texts_in_order_and_survive_bad_bytes():
     texts = pa.array([b"skipped", b"ab", None, b"c" * 30, b"", b"d\xff"]).view(pa.string())[1:]
     chunks = list(text_chunks(texts, 8))
     assert len(chunks) > 1
-    assert sum(chunks, []) == ["ab", "", "c" * 30, "", "d�"]
+    assert sum(chunks, []) == ["ab", "", "c" * 30, "", "d\ufffd"]
     assert list(text_chunks(texts[:0])) == []
 
 
@@ -75,5 +75,5 @@ def test_folding_keeps_texts_apart_and_undoes_disguises():
         codes, bounds = folded(texts, table)
         return [decoded(codes[start:end]).strip() for start, end in zip(bounds, bounds[1:])]
 
-    assert fold(["Año  2,\n ok! ", "", "...", "x​y"], plain_table()) == ["año 2 ok", "", "", "xy"]
+    assert fold(["Año  2,\n ok! ", "", "...", "x\u200by"], plain_table()) == ["año 2 ok", "", "", "xy"]
     assert fold(["$CUM!! m0r0n", "ѕсum ｓcúm 𝐬cum", "@"], undisguising_table()) == ["scum moron", "scum scum scum", ""]

@@ -16,7 +16,7 @@ def test_disguised_terms_match_but_not_inside_words_or_exceptions(spark):
     expected = {
         "you 1d10t": 1,
         "IDIOTS!!": 1,
-        "ѕсum and $cum and s​cum": 3,
+        "ѕсum and $cum and s\u200bcum": 3,
         "a 1oser, a l0ser": 2,
         "Shut\n up.": 1,
         "come closer, scummy": 0,
