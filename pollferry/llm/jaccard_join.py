@@ -22,7 +22,7 @@ from pollferry.llm.rows import ROW, keyed_texts, only_rows
 from pollferry.llm.shingles import isolated_sets, rare_shingles, shingle_set, sketch
 from pollferry.llm.tiles import Tile, compare_in_tiles, pair_count
 from pollferry.operators.components import connected_components
-from pollferry.operators.joins import join_lookup
+from pollferry.operators.joins import join_lookup, narrowed
 from pollferry.operators.selection import stack, top_rows
 from pollferry.sources.scratch import Workspace, materialize
 
@@ -99,7 +99,7 @@ class JaccardJoin:
     def _whole_sets(self, texts: DataFrame, classes: DataFrame) -> DataFrame:
         """The ``node``, number of ``copies`` and all ``shingles`` of each class, from the text of its first row."""
         firsts = classes.select(f"first.{ROW}", "node", "copies")
-        chosen = texts.join(firsts, ROW).dropDuplicates([ROW])
+        chosen = narrowed(texts, firsts, ROW).join(firsts, ROW).dropDuplicates([ROW])
         return chosen.select("node", "copies", shingle_set("text", self.width)["shingles"].alias("shingles"))
 
     def _links(self, sets: DataFrame, work: Workspace) -> DataFrame:
@@ -126,14 +126,14 @@ class JaccardJoin:
         pivots = nominated.select(F.col("pivot").alias("node"), "pivot").distinct()
 
         nearest = F.min(F.struct("distance", "pivot", "core", "load")).alias("home")
-        measured = self._measured(_reach(index, pivots, work), sets)
+        measured = self._measured(work.store(_reach(index, pivots, work)), sets)
         residents = work.store(measured.groupBy("node").agg(nearest).select("node", "home.*"))
 
         # Of two regions only the lower is visited, so that a pair meets once.
         homes = residents.select("node", F.col("pivot").alias("home"))
         neighbours = _reach(index, residents, work).join(homes, "node").where(F.col("pivot") < F.col("home"))
         extents = work.store(residents.groupBy("pivot").agg(F.max("distance").alias("extent")))
-        visitors = self._measured(neighbours.join(extents, "pivot"), sets)
+        visitors = self._measured(work.store(neighbours.join(extents, "pivot")), sets)
         in_window = visitors.where(F.col("distance") <= F.col("extent") + self._radius)
         flags = F.when(F.col("core"), _CORE).otherwise(0).alias("flags")
         return residents.select("pivot", "node", flags, "load").unionByName(
@@ -141,9 +141,10 @@ class JaccardJoin:
         )
 
     def _measured(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """Add to pairs of ``node`` and ``pivot`` their ``distance``, whether it is within the ``core``, and ``load``."""
+        """Add to pairs of ``node`` and ``pivot`` their ``distance``, whether it is in the ``core``, and ``load``."""
         pivot_sets = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("centre"))
-        both = pairs.join(sets.select("node", "shingles"), "node").join(pivot_sets, "pivot")
+        own_sets = narrowed(sets.select("node", "shingles"), pairs, "node")
+        both = pairs.join(own_sets, "node").join(narrowed(pivot_sets, pairs, "pivot"), "pivot")
         common, either = _overlap(F.col("shingles"), F.col("centre"))
         return both.select(
             *pairs.columns,
@@ -161,8 +162,9 @@ class JaccardJoin:
             large, count = work.store_counted(sizes.where((F.col("load") > self.block_load) & (F.col("effort") > 0)))
             if count:
                 parts = work.store(self._subregions(members.join(large, "group", "left_semi"), sets, work))
-                left = parts.groupBy("parent", "group").agg(effort).groupBy(F.col("parent").alias("group")).sum("effort")
-                useful = large.join(left, "group").where(F.col("sum(effort)") <= F.col("effort") * _USEFUL_SPLIT)
+                efforts = parts.groupBy("parent", "group").agg(effort)
+                left = efforts.groupBy(F.col("parent").alias("group")).agg(F.sum("effort").alias("left"))
+                useful = large.join(left, "group").where(F.col("left") <= F.col("effort") * _USEFUL_SPLIT)
                 split, count = work.store_counted(useful.select("group"))
             if not count:
                 return stack([*leaves, members])
@@ -264,6 +266,7 @@ def _outcomes(classes: DataFrame, links: DataFrame, work: Workspace) -> DataFram
     labelled = counts.join(connected_components(links), "node")
     touched = classes.join(labelled, "node", "left").where((F.col("copies") > 1) | F.col("links").isNotNull())
     n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-    members = work.store(touched.select("set_key", "first", n_links, F.coalesce("component", "node").alias("component")))
+    component = F.coalesce("component", "node").alias("component")
+    members = work.store(touched.select("set_key", "first", n_links, component))
     firsts = work.store(members.groupBy("component").agg(F.min("first").alias("first")))
     return join_lookup(members.drop("first"), firsts, ["component"]).drop("component")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollferry.operators.joins import narrowed
 from pollferry.operators.sizing import shuffle_partitions
 from pollferry.sources.scratch import Workspace
 
@@ -50,9 +51,10 @@ def compare_in_tiles(
     ``members`` has ``group``, ``node``, ``flags`` and the ``load`` that the node puts on a task. ``values`` has one
     row per ``node`` with whatever ``compare`` reads. A tile carries at most about twice ``block_load``.
     """
-    placed = _placed(members, work.store(_block_counts(members, block_load)))
+    placed = work.store(_placed(members, work.store(_block_counts(members, block_load))))
+    loaded = placed.join(narrowed(values, placed, "node"), "node")
     # Asked for by number, so that Spark does not merge partitions of little input and much work.
-    tiles = placed.join(values, "node").repartition(shuffle_partitions(members), *_TILE).sortWithinPartitions(*_TILE)
+    tiles = loaded.repartition(shuffle_partitions(members), *_TILE).sortWithinPartitions(*_TILE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
