@@ -75,12 +75,11 @@ def test_a_stream_resumes_with_its_state_kept_off_the_heap(source, output, capsy
     assert capsys.readouterr().out.count("pc_k") == 3
 
 
-def test_preferred_settings_give_way_to_the_deployments(spark, configure):
-    chosen, left_open, *_ = PREFERRED_SETTINGS
-    configure(PREFERRED_SETTINGS | {chosen: "false"})
-    spark.conf.unset(left_open)
+@pytest.mark.parametrize("chosen", [None, "false"])
+def test_preferred_settings_give_way_to_the_deployments(spark, configure, chosen):
+    configure(dict.fromkeys(PREFERRED_SETTINGS, chosen))
     session = build_session("test")
-    assert (session.conf.get(chosen), session.conf.get(left_open)) == ("false", PREFERRED_SETTINGS[left_open])
+    assert all(session.conf.get(name) == (chosen or preferred) for name, preferred in PREFERRED_SETTINGS.items())
 
 
 @pytest.mark.parametrize(
