@@ -81,12 +81,12 @@ def _near_groups(lines: DataFrame, max_edits: int, min_chars: int, block_load: i
     """The ``digest`` and ``component`` of each distinct line that is near another."""
     with Workspace() as join:
         distinct = lines.where(F.length("line") >= min_chars).distinct()
-        measured = distinct.select(F.monotonically_increasing_id().alias("node"), "line", F.length("line").alias("size"))
+        measured = distinct.withColumns({"node": F.monotonically_increasing_id(), "size": F.length("line")})
         indexed = join.store(measured.withColumn("segments", _segment_keys(max_edits)))
         members = join.store(_bucket_members(indexed, max_edits, join))
         edges = compare_in_tiles(
             members,
-            indexed.select("node", "line"),
+            indexed.select("node", F.col("line").cast("binary")),
             lambda tile: _spanning_edges(tile, max_edits),
             ["one", "other"],
             block_load,
@@ -138,9 +138,9 @@ def _bucket_members(indexed: DataFrame, max_edits: int, work: Workspace) -> Data
 
 
 def _spanning_edges(tile: Tile, max_edits: int) -> list[tuple[int, int]]:
-    """Enough verified pairs to connect the tile's near lines. Lines that are already connected are not compared."""
-    lines, nodes = tile.values["line"].to_pylist(), tile.nodes.tolist()
-    parents = list(range(len(lines)))
+    """An edge from each line to the lowest that verified pairs connect it with. Connected lines are not compared."""
+    lines = [line.decode(errors="replace") for line in tile.values["line"].to_pylist()]
+    nodes, parents = tile.nodes.tolist(), list(range(len(lines)))
 
     def root(member: int) -> int:
         while parents[member] != member:
@@ -148,12 +148,11 @@ def _spanning_edges(tile: Tile, max_edits: int) -> list[tuple[int, int]]:
             member = parents[member]
         return member
 
-    edges = []
     for one, other in np.argwhere(tile.wanted() & _similar_letters(lines, max_edits)).tolist():
         if root(one) != root(other) and within_edits(lines[one], lines[other], max_edits):
-            parents[root(other)] = root(one)
-            edges.append((nodes[one], nodes[other]))
-    return edges
+            low, high = sorted((root(one), root(other)), key=nodes.__getitem__)
+            parents[high] = low
+    return [(node, nodes[root(member)]) for member, node in enumerate(nodes) if root(member) != member]
 
 
 def _similar_letters(lines: list[str], max_edits: int) -> np.ndarray:
