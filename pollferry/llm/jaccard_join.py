@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollferry.llm.rows import ROW, keyed_texts, only_rows
-from pollferry.llm.shingles import isolated_sets, rare_shingles, shingle_set, sketch
+from pollferry.llm.shingles import linkable, rare_shingles, shingle_set, sketch
 from pollferry.llm.tiles import Tile, compare_in_tiles, pair_count
 from pollferry.operators.components import connected_components
 from pollferry.operators.joins import join_lookup, narrowed
@@ -73,7 +73,7 @@ class JaccardJoin:
             sketches = work.store(sketched.select(F.monotonically_increasing_id().alias("node"), ROW, "set.*"))
             rows = materialize(sketches.select(ROW, "set_key", "size"))
             classes = work.store(_classes(sketches))
-            candidates = work.store(classes.join(isolated_sets(sketches, self.percent), "node", "left_anti"))
+            candidates = work.store(linkable(classes, sketches, self.percent, work))
             work.drop(sketches)
             links = work.store(self._links(work.store(self._whole_sets(texts, candidates)), work))
             outcomes = materialize(_outcomes(classes, links, work))
@@ -161,7 +161,8 @@ class JaccardJoin:
             sizes = members.groupBy("group").agg(F.sum("load").alias("load"), effort)
             large, count = work.store_counted(sizes.where((F.col("load") > self.block_load) & (F.col("effort") > 0)))
             if count:
-                parts = work.store(self._subregions(members.join(large, "group", "left_semi"), sets, work))
+                crowded = work.store(members.join(large, "group", "left_semi"))
+                parts = work.store(self._subregions(crowded, sets, work))
                 efforts = parts.groupBy("parent", "group").agg(effort)
                 left = efforts.groupBy(F.col("parent").alias("group")).agg(F.sum("effort").alias("left"))
                 useful = large.join(left, "group").where(F.col("left") <= F.col("effort") * _USEFUL_SPLIT)
@@ -216,7 +217,7 @@ def _classes(sketches: DataFrame) -> DataFrame:
     """One row per distinct non-empty set, with its number of ``copies`` and its ``first`` row by id."""
     first = F.min(F.struct(F.col(f"{ROW}.doc_id").isNull().alias("anonymous"), ROW)).alias("first")
     filled = sketches.where(F.col("size") > 0)
-    return filled.groupBy("set_key").agg(F.min("node").alias("node"), F.count("*").alias("copies"), first)
+    return filled.groupBy("set_key", "size").agg(F.min("node").alias("node"), F.count("*").alias("copies"), first)
 
 
 def _reach(index: DataFrame, owners: DataFrame, work: Workspace) -> DataFrame:

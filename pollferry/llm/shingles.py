@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from pollferry.llm.batches import over_texts
 from pollferry.llm.hashing import hashed_words, sequence_hashes, sorted_distinct
+from pollferry.operators.selection import stack
 from pollferry.sources.scratch import Workspace
 
 # A sketch reaches this many percent of a set beyond the part that a similar set may lack.
 _SKETCH_MARGIN = 10
+# Sketches make the largest shuffle of a join. It runs in this many parts, so that only one is on disk at a time.
+_SKETCH_PARTS = 2
 _SET = pa.struct({"set_key": pa.binary(), "size": pa.int64(), "shingles": pa.list_(pa.int64())})
 
 
@@ -48,26 +51,28 @@ def shingle_set(text: Column | str, width: int, lowest_percent: int = 100) -> Co
 
 
 def sketch(text: Column | str, width: int, percent: int) -> Column:
-    """A ``shingle_set`` with just as many shingles as ``isolated_sets`` needs."""
-    return shingle_set(text, width, min(100 - percent + _SKETCH_MARGIN, 100))
+    """A ``shingle_set`` with just as many shingles as ``linkable`` needs."""
+    return shingle_set(text, width, 100 - percent + min(_SKETCH_MARGIN, percent))
 
 
-def isolated_sets(sketches: DataFrame, percent: int) -> DataFrame:
-    """The ``node`` of sets that provably have no similar set. Of sketches of one set, the lowest node stands for it.
+def linkable(sets: DataFrame, sketches: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Those ``sets`` that may have a similar set. Each has its ``size``, and the lowest ``node`` of its sketches.
 
     A set has at most ``100 - percent`` percent of shingles that a similar set lacks, and its sketch is longer than
     that by a margin. So the sketches of similar sets share at least that margin. A set with too many shingles that
     are in no other sketch cannot reach it. This rules out most of a corpus for a third of its shingles.
     """
+    postings = sketches.select("node", F.hash("set_key").alias("mark"), F.explode("shingles").alias("shingle"))
+
+    def own_shingles(part: int) -> DataFrame:
+        lists = postings.where(F.pmod("shingle", F.lit(_SKETCH_PARTS)) == part).groupBy("shingle")
+        owners = lists.agg(F.min("node").alias("node"), (F.min("mark") == F.max("mark")).alias("one_set"))
+        return work.store(owners.where("one_set").groupBy("node").count())
+
+    counts = stack(map(own_shingles, range(_SKETCH_PARTS))).groupBy("node").agg(F.sum("count").alias("own"))
     margin = min(_SKETCH_MARGIN, percent)
-    spare = F.size("shingles") - F.ceil(F.col("size") * margin / 100).cast("int")
-    postings = sketches.select("node", F.hash("set_key").alias("mark"), spare.alias("spare"), "shingles")
-    postings = postings.select("node", "mark", "spare", F.explode("shingles").alias("shingle"))
-    owners = postings.groupBy("shingle").agg(
-        F.min("node").alias("node"), F.min("spare").alias("spare"), (F.min("mark") == F.max("mark")).alias("own")
-    )
-    counted = owners.where("own").groupBy("node", "spare").count()
-    return counted.where(F.col("count") > F.col("spare")).select("node")
+    sketched, needed = (F.ceil(F.col("size") * part / 100) for part in (100 - percent + margin, margin))
+    return sets.join(counts, "node", "left").where(sketched - F.zeroifnull("own") >= needed).drop("own")
 
 
 def rare_shingles(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
