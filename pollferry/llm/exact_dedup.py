@@ -1,15 +1,14 @@
 """Find identical texts by merging sorted runs of their digests in a tree.
 
-Each input partition sorts its digests into runs. In every round, ``fan_in`` neighbouring holders cut their runs
-into ``fan_in`` digest ranges and exchange them, so that each merges one range from all of them. With a fan-in of
-two this is the binomial exchange. A holder's range shrinks as fast as its set of partitions grows, so no run is
-ever much longer than one partition's; and a text with any number of copies is a single entry of a run.
+Each input partition sorts its digests into runs. The rounds follow a binomial tree of radix ``fan_in``: that many
+neighbouring holders cut their runs into as many digest ranges and exchange them, so that each merges one range from
+all of them. A holder's range shrinks as fast as its set of partitions grows, so no run is ever much longer than one
+partition's; and a text with any number of copies is a single entry of a run.
 
 Entries are merged only once verified: the SHA-256, the length and an independent 64-bit checksum must all agree.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ _LAST_RANK = np.iinfo(np.int64).max
 _RANGE_BYTES = 4
 
 
-def exact_copies(documents: DataFrame, keep: str = "smallest", fan_in: int = 8) -> DataFrame:
+def exact_copies(documents: DataFrame, keep: str = "smallest", fan_in: int = 4) -> DataFrame:
     """Group identical texts, and name the document of each group that stays: the ``smallest`` or ``largest`` id.
 
     Returns for each row its key ``row``, ``doc_id``, the ``keep_id`` and the number of rows ``group_size`` of its
