@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollferry.llm.rows import ROW, keyed_texts, only_rows
+from pollferry.llm.rows import ROW, keyed_texts, one_row_per, only_rows
 from pollferry.llm.shingles import linkable, rare_shingles, shingle_set, sketch
 from pollferry.llm.tiles import Tile, compare_in_tiles, pair_count
 from pollferry.operators.components import connected_components
@@ -99,7 +99,7 @@ class JaccardJoin:
     def _whole_sets(self, texts: DataFrame, classes: DataFrame) -> DataFrame:
         """The ``node``, number of ``copies`` and all ``shingles`` of each class, from the text of its first row."""
         firsts = classes.select(f"first.{ROW}", "node", "copies")
-        chosen = narrowed(texts, firsts, ROW).join(firsts, ROW).dropDuplicates([ROW])
+        chosen = one_row_per(narrowed(texts, firsts, ROW), ROW).join(firsts, ROW)
         return chosen.select("node", "copies", shingle_set("text", self.width)["shingles"].alias("shingles"))
 
     def _links(self, sets: DataFrame, work: Workspace) -> DataFrame:
