@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pollferry.llm.licence_notices import FUNCTION_WORDS, LOOKALIKES, NOTICES
 from pollferry.llm.rows import ROW, keyed_texts, row_key, text_or_empty
+from pollferry.llm.training import bounded_sample
 from pollferry.sources.scratch import Workspace
 
 UNKNOWN = "unknown"
@@ -64,7 +65,7 @@ def notice_examples(documents: DataFrame, background_rows: int = 1_000) -> DataF
     shortened = F.array_join(F.filter(F.split("text", " "), stays), " ").alias("text")
     paragraphs = F.split(text_or_empty(), "\n")
     drawn = documents.select(F.get(paragraphs, F.pmod(F.hash("text"), F.size(paragraphs))).alias("text"))
-    background = drawn.orderBy(F.xxhash64("text")).limit(background_rows).where(~F.col("text").rlike(_LICENCE_CUES))
+    background = bounded_sample(drawn, background_rows).where(~F.col("text").rlike(_LICENCE_CUES))
     variants = built_in.select("*", variant).select("family", shortened)
     return variants.union(background.select(F.lit(UNKNOWN), "text"))
 
@@ -83,7 +84,8 @@ def fit_licence_model(
     spark = examples.sparkSession
     labelled = examples.select(F.coalesce("family", F.lit(UNKNOWN)).alias("family"), text_or_empty().alias("text"))
     with Workspace() as work:
-        bounded = labelled.orderBy(F.xxhash64("text", "family")).limit(max_rows)
+        # In one fixed order, so that the fit and the calibration fold are the same in every run.
+        bounded = bounded_sample(labelled, max_rows).orderBy(F.xxhash64("text", "family")).limit(max_rows)
         rows = work.store(bounded.select("family", _gram_set("text"), F.monotonically_increasing_id().alias("number")))
         known = rows.where(F.col("family") != UNKNOWN)
         classes = [UNKNOWN, *sorted(row.family for row in known.select("family").distinct().collect())]

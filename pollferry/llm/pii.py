@@ -18,7 +18,7 @@ from pollferry.llm.batches import joined_codes, over_texts
 from pollferry.llm.pii_patterns import KINDS, Span, is_valid, pattern_spans
 from pollferry.llm.rows import ROW, keyed_texts, text_or_empty
 from pollferry.llm.tagger import Tagger, symbols_of, train_tagger
-from pollferry.operators.selection import top_rows
+from pollferry.llm.training import bounded_sample
 
 _SPAN_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
 _FINDINGS = pa.struct({"spans": pa.list_(pa.struct(_SPAN_FIELDS | {"by_pattern": pa.bool_()})), "masked": pa.string()})
@@ -62,7 +62,7 @@ def fit_tagger(examples: DataFrame, max_rows: int = 8_000, steps: int = 500, see
     Null texts and lists count as empty. Without any span there is nothing to learn, and the result is ``None``.
     """
     passages = examples.select(text_or_empty().alias("text"), F.array_compact("spans").alias("spans")).distinct()
-    rows = passages.orderBy(F.xxhash64("text", "spans"), "text").limit(max_rows).collect()
+    rows = bounded_sample(passages, max_rows).orderBy(F.xxhash64("text", "spans"), "text").take(max_rows)
     return _trained(rows, steps, seed) if any(row.spans for row in rows) else None
 
 
@@ -75,7 +75,7 @@ def pattern_examples(documents: DataFrame, per_topic: int = 1_000) -> DataFrame:
     """
     examples = over_texts(lambda texts: list(map(_examples, texts)), _EXAMPLES, "text")
     drawn = keyed_texts(documents).select(F.inline(examples))
-    return top_rows(drawn, ["topic"], [F.xxhash64("text")], per_topic, "rank").select("text", "spans")
+    return bounded_sample(drawn, per_topic, "topic").drop("topic")
 
 
 def _trained(rows: list[Row], steps: int, seed: int) -> Tagger:

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollferry.llm.rows import text_or_empty
+from pollferry.operators.selection import top_rows
+
+_ROWS_PER_SLOT = 10
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -14,6 +17,16 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def bounded_sample(rows: DataFrame, max_rows: int, *strata: str) -> DataFrame:
+    """At most ``max_rows`` rows of each stratum, chosen by their hash, so the same ones in every run.
+
+    Rows are hashed into many slots that each keep a few. A plain limit would bring every task's best rows to one task.
+    """
+    per_slot = min(max_rows, _ROWS_PER_SLOT)
+    slotted = rows.withColumn("_slot", F.pmod(F.hash(*rows.columns), F.lit(max_rows // per_slot)))
+    return top_rows(slotted, [*strata, "_slot"], [F.xxhash64(*rows.columns)], per_slot, "_rank").select(*rows.columns)
+
+
 def label_sample(labels: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` of the ``(doc_id, label)`` rows, the same in every run, each id once.
 
@@ -22,7 +35,7 @@ def label_sample(labels: DataFrame, max_rows: int) -> DataFrame:
     known = labels.select("doc_id", F.col("label").cast("int")).dropna()
     per_id = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     agreed = per_id.where(F.col("label") == F.col("highest")).drop("highest")
-    return agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return bounded_sample(agreed, max_rows)
 
 
 def with_texts(sample: DataFrame, documents: DataFrame) -> DataFrame:
