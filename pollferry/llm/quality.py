@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pollferry.llm.batches import character_table, joined_codes, look_up, over_texts
 from pollferry.llm.hashing import hashed_words, sequence_hashes
 from pollferry.llm.rows import ROW, keyed_texts
-from pollferry.llm.training import label_sample, sigmoid, with_texts
+from pollferry.llm.training import bounded_sample, label_sample, sigmoid, with_texts
 from pollferry.operators.sizing import use_all_cores
 from pollferry.sources.scratch import Workspace, materialize
 
@@ -46,12 +46,11 @@ _UTILITY_STEP, _UTILITY_LIMIT = 1 / 64, 512
 
 @dataclass(frozen=True)
 class Ranker:
-    """A weight for each of ``FEATURES``, and the utilities of the two sides of the pairs that it learnt from."""
+    """A weight for each of ``FEATURES``, and the ``boundary`` utility that parts the most winners from losers."""
 
     weights: np.ndarray
     centre: np.ndarray
-    winners: np.ndarray
-    losers: np.ndarray
+    boundary: float
 
     def utility(self, text: Column | str) -> Column:
         """How good each text is; null for one without words."""
@@ -87,8 +86,7 @@ def fit_ranker(documents: DataFrame, preferences: DataFrame, max_pairs: int = 50
     table, sides = _class_table(), ("winner_id", "loser_id")
     vector = over_texts(lambda texts: list(_features(texts, table)), pa.list_(pa.float64()), "text")
     with Workspace() as work:
-        distinct = preferences.select(*sides).dropna().distinct()
-        pairs = work.store(distinct.orderBy(F.xxhash64(*sides), *sides).limit(max_pairs))
+        pairs = work.store(bounded_sample(preferences.select(*sides).dropna().distinct(), max_pairs))
         ids = pairs.select(F.explode(F.array(*sides)).alias("doc_id")).distinct()
         vectors = use_all_cores(with_texts(ids, documents)).select("doc_id", vector.alias("features"))
         worded = vectors.where(F.element_at("features", -1) > 0)
@@ -99,10 +97,10 @@ def fit_ranker(documents: DataFrame, preferences: DataFrame, max_pairs: int = 50
     places = pa.table({side: pc.index_in(chosen[side], known["doc_id"]) for side in sides}).drop_null()
     winners, losers = (features[places[side].to_numpy()] for side in sides)
     if not len(places):
-        return Ranker(np.zeros(len(FEATURES)), np.zeros(len(FEATURES)), np.empty(0), np.empty(0))
+        return Ranker(np.zeros(len(FEATURES)), np.zeros(len(FEATURES)), -np.inf)
     centre, scale = features.mean(0), features.std(0) + 0.01
     weights = _bradley_terry((winners - losers) / scale) / scale
-    return Ranker(weights, centre, _utilities(winners, weights, centre), _utilities(losers, weights, centre))
+    return Ranker(weights, centre, _boundary(_utilities(winners, weights, centre), _utilities(losers, weights, centre)))
 
 
 def score_quality(
@@ -111,8 +109,8 @@ def score_quality(
     """For each row its key ``row``, ``doc_id``, its ``utility`` and a ``score`` from 0 to 1 that rises with it.
 
     The score reaches ``pass_score`` at the ``reject_share`` quantile of the utilities of all rows. By default that
-    is the quantile which parts the most winners from their losers among the ranker's pairs. Texts that tie with the
-    quantile pass together.
+    share is the part of the rows below the ranker's boundary, so a clean corpus loses nothing. Texts that tie with
+    the quantile pass together.
 
     A null or blank text has no utility and the score 0, and takes no part in the quantile. Texts may be of any
     length. Null ids and repeated rows are scored like others. Other columns are ignored. No rows give no rows.
@@ -136,12 +134,16 @@ def _threshold(utilities: DataFrame, ranker: Ranker, reject_share: float | None)
     if not len(values):
         return 0.0
     borders = np.r_[values[0] - _UTILITY_STEP / 2, (values[:-1] + values[1:]) / 2, values[-1] + _UTILITY_STEP / 2]
-    if reject_share is not None:
-        return borders[np.searchsorted(totals, round(reject_share * totals[-1], 6), "right")].item()
-    parted = np.searchsorted(np.sort(ranker.losers), borders) - np.searchsorted(np.sort(ranker.winners), borders)
-    # Of equally good quantiles, the one in the widest gap between documents.
-    gaps = np.diff(np.r_[min(ranker.losers.max(initial=-np.inf), values[0]), values, ranker.winners.min(initial=0)])
-    return borders[np.where(parted == parted.max(), gaps, -np.inf).argmax()].item()
+    if reject_share is None:
+        reject_share = totals[values < ranker.boundary].max(initial=0) / totals[-1]
+    return borders[np.searchsorted(totals / totals[-1], reject_share, "right")].item()
+
+
+def _boundary(winners: np.ndarray, losers: np.ndarray) -> float:
+    values = np.unique(np.r_[winners, losers])
+    between = np.r_[-np.inf, (values[:-1] + values[1:]) / 2]
+    parted = np.searchsorted(np.sort(losers), between) - np.searchsorted(np.sort(winners), between)
+    return between[parted.argmax()].item()
 
 
 def _bradley_terry(differences: np.ndarray) -> np.ndarray:

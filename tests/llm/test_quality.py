@@ -1,10 +1,12 @@
 import random
+import re
 
 import pytest
 
 from pollferry.llm.quality import drop_low_quality, fit_ranker, preferences_from_labels, score_quality
+from pollferry.llm.training import bounded_sample
 from tests.llm.corpus import documents, labels, prose
-from tests.support import tuples_of
+from tests.support import plan_of, tuples_of
 
 # Ways to corrupt a text, made up for the tests.
 SPOILERS = [
@@ -67,3 +69,11 @@ def test_without_pairs_every_text_with_words_passes(spark):
     corpus = documents(spark, [(1, "one"), (2, "###"), (3, "")])
     ranker = fit_ranker(corpus, preferences_from_labels(labels(spark, [(1, 1)])))
     assert tuples_of(drop_low_quality(corpus, ranker), "doc_id") == [(1,), (2,)]
+
+
+def test_a_training_sample_is_bounded_repeatable_and_drawn_by_many_tasks(spark):
+    rows = spark.range(50_000).selectExpr("id", "id < 100 AS rare")
+    sample = bounded_sample(rows, 1_000, "rare")
+    assert dict(sample.groupBy("rare").count().collect()) == {True: 100, False: 1_000}
+    assert tuples_of(sample) == tuples_of(bounded_sample(rows.repartition(3), 1_000, "rare"))
+    assert not re.search("SinglePartition|TakeOrdered", plan_of(sample))
