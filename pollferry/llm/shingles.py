@@ -62,7 +62,7 @@ def linkable(sets: DataFrame, sketches: DataFrame, percent: int, work: Workspace
     that by a margin. So the sketches of similar sets share at least that margin. A set with too many shingles that
     are in no other sketch cannot reach it. This rules out most of a corpus for a third of its shingles.
     """
-    postings = sketches.select("node", F.hash("set_key").alias("mark"), F.explode("shingles").alias("shingle"))
+    postings = sketches.select("node", F.xxhash64("set_key").alias("mark"), F.explode("shingles").alias("shingle"))
 
     def own_shingles(part: int) -> DataFrame:
         lists = postings.where(F.pmod("shingle", F.lit(_SKETCH_PARTS)) == part).groupBy("shingle")
