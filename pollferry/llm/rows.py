@@ -50,8 +50,10 @@ def only_rows(documents: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def one_row_per(rows: DataFrame, key: str) -> DataFrame:
-    """Of the rows that share ``key`` and their ``text`` the same one in every run, whatever their other columns."""
+    """Of the rows that share the struct ``key`` and their ``text``, the same one in every run."""
     rank = unused_name(rows, "rank")
     order = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(order)))
+    # With the type of a key that was stored, a later join on it needs no cast, and so no second shuffle.
+    keyed = rows.withColumn(key, F.col(key).cast(rows.schema[key].dataType.toNullable()))
+    ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(order)))
     return ranked.where(F.col(rank) == 1).drop(rank)

@@ -4,8 +4,10 @@ import random
 import pytest
 
 from pollferry.llm.exact_dedup import drop_exact_copies, exact_copies
+from pollferry.llm.rows import keyed_texts, only_rows
+from pollferry.sources.scratch import materialize
 from tests.llm.corpus import documents, in_order
-from tests.support import tuples_of
+from tests.support import plan_of, tuples_of
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept")
 LONG = "word " * 200_000
@@ -64,3 +66,9 @@ def test_one_whole_row_of_each_text_stays(spark):
     kept = drop_exact_copies(rows)
     assert kept.columns == rows.columns
     assert tuples_of(kept, "doc_id", "text") == in_order(ODD_ROWS[at] for at in (0, 2, 4, 6, 8, 10, 11))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_keeping_chosen_rows_shuffles_each_side_once(spark):
+    rows = documents(spark, [(1, "a")])
+    assert plan_of(only_rows(rows, materialize(keyed_texts(rows)))).count("Exchange") == 2
