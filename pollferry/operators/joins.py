@@ -104,7 +104,7 @@ def fan_out_join(facts: DataFrame, lookups: Sequence[DataFrame], on: Sequence[st
     else:
         (placed, *others), salts = _tiled(unweighted, _hot_key_grids(inputs, on), on)
         # Asked for by number, so that Spark neither merges the tiles by their small input nor skips the shuffle.
-        placed = placed.repartition(shuffle_partitions(facts), *on, *salts)
+        placed = placed.repartition(shuffle_partitions(*inputs), *on, *salts)
     return reduce(lambda joined, lookup: joined.join(lookup, [*on, *salts]), others, placed).drop(*salts)
 
 
@@ -136,7 +136,7 @@ def _hot_key_grids(inputs: Sequence[DataFrame], on: Sequence[str]) -> Grids:
     produced = accumulate([F.zeroifnull(F.sum(name)) for name in names], operator.mul)
     keys = weighted.groupBy("key_hash").agg(F.array(*read).alias("rows"), (sum(read) + sum(produced)).alias("work"))
     share = F.col("work") / keys.agg(F.sum("work")).scalar()
-    tiles = F.ceil(share * TILES_PER_PARTITION * shuffle_partitions(keys))
+    tiles = F.ceil(share * TILES_PER_PARTITION * shuffle_partitions(*inputs))
     hot = keys.withColumn("tiles", tiles).where(F.col("tiles") > 1).collect()
     return {key.key_hash: _cuts(key.rows, key.tiles) for key in hot}
 

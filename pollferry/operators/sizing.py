@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from pollferry.session import partitions_for
+
 # The input for one task whose output is many times as large, and up to how many such tasks a core is dealt.
 FAN_OUT_TASK_BYTES = 16 * 2**20
 MAX_FAN_OUT_WAVES = 32
@@ -24,9 +26,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return stored_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    """The number of partitions that a shuffle of ``frame`` starts out with."""
-    return _settings(frame).numShufflePartitions()
+def shuffle_partitions(*frames: DataFrame) -> int:
+    """The number of partitions to ask for in a shuffle of ``frames``.
+
+    It is the session's, or more for large files where the session has chosen none. Inputs of unknown size add nothing.
+    """
+    settings = _settings(frames[0])
+    known = sum(size for size in map(stored_bytes, frames) if size < settings.defaultSizeInBytes())
+    return partitions_for(frames[0].sparkSession, known) or settings.numShufflePartitions()
 
 
 def use_all_cores(frame: DataFrame) -> DataFrame:

@@ -40,12 +40,17 @@ def preferring(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def partitions_for(spark: SparkSession, input_bytes: int) -> int | None:
+    """The partitions that an input needs; ``None`` if the default is enough or the deployment has chosen a number."""
+    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    chosen = any(spark.conf.get(name, None) is not None for name in (SHUFFLE_PARTITIONS, INITIAL_PARTITIONS))
+    return needed if not chosen and needed > int(spark.conf.get(SHUFFLE_PARTITIONS)) else None
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Start batch shuffles with enough partitions for the input, unless the deployment has chosen a number.
 
     Spark merges partitions that turn out too small, but never adds any to an aggregation.
     """
-    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
-    chosen = any(spark.conf.get(name, None) is not None for name in (SHUFFLE_PARTITIONS, INITIAL_PARTITIONS))
-    if not chosen and needed > int(spark.conf.get(SHUFFLE_PARTITIONS)):
+    if needed := partitions_for(spark, input_bytes):
         spark.conf.set(INITIAL_PARTITIONS, needed)

@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from pollferry import session
 from pollferry.jobs import JOBS
 from pollferry.operators import joins
+from pollferry.operators.sizing import shuffle_partitions, stored_bytes
 from pollferry.plans.documents.feedbacks import nest_feedbacks
 from pollferry.plans.migrations.restart import TARGETS
 from pollferry.sources.export import Export
@@ -121,3 +123,21 @@ def test_feedback_documents_read_the_responses_at_most_twice(request, spark, sou
     export = Export(spark, source)
     plan = plan_of(nest_feedbacks(export.cores, export.responses, export.questions))
     assert (len(re.findall(r"FileScan.*user_total_answers", plan)), len(found)) == (scans, searches)
+
+
+@pytest.mark.parametrize("chosen", [None, "12"])
+def test_a_multiplying_join_gets_partitions_for_its_files_unless_a_number_was_chosen(
+    spark, source, configure, as_if_large, monkeypatch, chosen
+):
+    export, key = Export(spark, source), "public_consultation_id"
+    responses, questions = export.responses.select(key, "_id"), export.questions.select(key, "question_number")
+    needed = (stored_bytes(responses) + stored_bytes(questions)) // 256
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 256)
+    configure({session.SHUFFLE_PARTITIONS: chosen, session.INITIAL_PARTITIONS: None})
+    assert needed > 200
+    assert f", {chosen or needed}), REPARTITION_BY_NUM" in plan_of(joins.fan_out_join(responses, [questions], [key]))
+
+
+def test_an_input_of_unknown_size_gets_the_default_partitions(spark, configure):
+    configure({session.SHUFFLE_PARTITIONS: None, session.INITIAL_PARTITIONS: None})
+    assert shuffle_partitions(spark.createDataFrame([(1,)], "id long")) == 200
