@@ -11,17 +11,23 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     distance = len(longer) - len(shorter)
     if distance > limit:
         return False
+    if len(longer) <= limit:
+        return True
     width = 2 * limit + 1
     band, last_diagonal = (1 << width) - 1, 1 << (limit + distance)
     # Bit b of column j stands for row j - limit + b. Rows above the first mirror those below it, and match nothing.
     falling = (1 << limit) - 1
     rising = band ^ falling
-    for column, letter in enumerate(shorter):
-        top, equal = column - limit, 0
-        row = longer.find(letter, max(top, 0), top + width)
-        while row >= 0:
-            equal |= 1 << (row - top)
-            row = longer.find(letter, row + 1, top + width)
+    # For each letter, the rows of the band that had it when it last entered, and the column in which that was.
+    entered: dict[str, tuple[int, int]] = {}
+    for column in range(-limit, len(shorter)):
+        entering = longer[column + limit : column + limit + 1]
+        rows, since = entered.get(entering, (0, column))
+        entered[entering] = (rows >> (column - since) | 1 << (width - 1), column)
+        if column < 0:
+            continue
+        rows, since = entered.get(shorter[column], (0, column))
+        equal = rows >> (column - since)
         free = ((((equal & rising) + rising) ^ rising) | equal | falling) & band
         if not free & last_diagonal:
             distance += 1

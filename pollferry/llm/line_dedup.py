@@ -1,21 +1,26 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
 Near lines are found by a segment-partition edit join (Pass-Join; Li, Deng, Wang and Feng, VLDB 2011). A line is cut
-into ``max_edits + 1`` segments. That many edits cannot touch them all, so a near line holds one segment unchanged,
-close to its old place. The segments are indexed under the line's length; every line probes the index with the few
-substrings that could be such a segment; and the lines that meet are verified with a banded edit distance.
+into one segment more than it is allowed edits. Those cannot touch them all, so a near line holds one segment unchanged,
+close to its old place. The segments are indexed under the line's class of lengths; every line probes the index with
+the substrings that could be such a segment; and the lines that meet are verified with a banded edit distance.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollferry.llm.batches import joined_codes
+from pollferry.llm.batches import joined_codes, text_chunks
 from pollferry.llm.edit_distance import within_edits
+from pollferry.llm.key_filter import key_filter, may_hold
 from pollferry.llm.rows import ROW, keyed_texts, row_key
+from pollferry.llm.segments import Nearness
 from pollferry.llm.tiles import Tile, compare_in_tiles
 from pollferry.operators.components import connected_components
-from pollferry.operators.joins import join_lookup
+from pollferry.operators.joins import join_lookup, narrowed
 from pollferry.sources.scratch import Workspace, materialize
 
 # The flag of a line that only probes a bucket. Two such lines are compared elsewhere, if they can be near at all.
@@ -23,15 +28,18 @@ _PROBE = 1
 # A line weighs this much besides its characters, which bounds the number of lines in a tile.
 _LINE_LOAD = 1000
 _LETTER_BINS = 64
+# Probing takes several numbers for each character, so its chunks must be small to stay in the processor's cache.
+_CHUNK_BYTES = 2**15
 
 
 def dedup_lines(
-    documents: DataFrame, max_edits: int = 2, min_chars: int = 20, block_load: int = 1_000_000
+    documents: DataFrame, max_edits: int = 2, min_chars: int = 20, block_load: int = 1_000_000, edit_rate: float = 0.05
 ) -> DataFrame:
     """Keep the first occurrence of each group of equal or near lines, and remove all others.
 
-    Lines end at line feeds. Two lines are near if at most ``max_edits`` character edits lie between them and both
-    have ``min_chars`` characters; shorter lines, which two edits could change beyond recognition, must be equal.
+    Lines end at line feeds. Two lines are near if both have ``min_chars`` characters, and the character edits between
+    them are at most ``edit_rate`` of the shorter one's length, or at most ``max_edits``. Lines below ``min_chars``,
+    which two edits could change beyond recognition, must be equal.
     Groups are connected through near lines. First means smallest ``doc_id``, then earliest in the document.
     ``block_load`` bounds a task's work on a crowded bucket, and does not change the result.
 
@@ -44,9 +52,11 @@ def dedup_lines(
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and below min_chars.")
+    if not 0 <= edit_rate < 0.5:
+        raise ValueError("edit_rate must lie in [0, 0.5).")
     lines = _lines(documents)
     with Workspace() as work:
-        groups = _near_groups(lines.select("line"), max_edits, min_chars, block_load, work)
+        groups = _near_groups(lines.select("line"), Nearness(max_edits, edit_rate, min_chars), block_load, work)
         occurrences = work.store(lines.select(ROW, "position", _digest("line").alias("digest")))
         removals = materialize(_removals(occurrences, groups, work))
 
@@ -77,17 +87,17 @@ def _digest(line: str) -> Column:
     return F.unhex(F.md5(line))
 
 
-def _near_groups(lines: DataFrame, max_edits: int, min_chars: int, block_load: int, work: Workspace) -> DataFrame:
+def _near_groups(lines: DataFrame, nearness: Nearness, block_load: int, work: Workspace) -> DataFrame:
     """The ``digest`` and ``component`` of each distinct line that is near another."""
     with Workspace() as join:
-        distinct = lines.where(F.length("line") >= min_chars).distinct()
-        measured = distinct.withColumns({"node": F.monotonically_increasing_id(), "size": F.length("line")})
-        indexed = join.store(measured.withColumn("segments", _segment_keys(max_edits)))
-        members = join.store(_bucket_members(indexed, max_edits, join))
+        distinct = lines.where(F.length("line") >= nearness.min_chars).distinct()
+        indexed = join.store(distinct.withColumns({"node": F.monotonically_increasing_id(), "size": F.length("line")}))
+        with Workspace() as search:
+            members = join.store(_merged_buckets(search.store(_bucket_members(indexed, nearness, search)), search))
         edges = compare_in_tiles(
             members,
             indexed.select("node", F.col("line").cast("binary")),
-            lambda tile: _spanning_edges(tile, max_edits),
+            lambda tile: _spanning_edges(tile, nearness),
             ["one", "other"],
             block_load,
             join,
@@ -96,66 +106,75 @@ def _near_groups(lines: DataFrame, max_edits: int, min_chars: int, block_load: i
         return work.store(digests.join(connected_components(edges), "node").select("digest", "component"))
 
 
-def _substring_key(size: Column, segment: int, shift: int, segments: int) -> Column:
-    """The bucket of the line's substring that lies ``shift`` places from a segment of a line of length ``size``."""
-    start, end = ((size * bound / segments).cast("int") for bound in (segment, segment + 1))
-    return F.xxhash64(size, F.lit(segment), F.substring("line", start + shift + 1, end - start))
+def _entries(indexed: DataFrame, keys_of: Callable[[list[str]], tuple[np.ndarray, ...]], flags: int) -> DataFrame:
+    """Each line as a member of the buckets that ``keys_of`` names for it."""
 
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for lines in text_chunks(batch["line"], _CHUNK_BYTES):
+                owners, keys = keys_of(lines)
+                yield batch.select(["node", "size"]).take(owners + done).append_column("group", pa.array(keys))
+                done += len(lines)
 
-def _segment_keys(max_edits: int) -> Column:
-    return F.array(*[_substring_key(F.col("size"), segment, 0, max_edits + 1) for segment in range(max_edits + 1)])
+    entered = indexed.mapInArrow(enter, "node long, size int, group long")
+    return entered.select("group", "node", F.lit(flags).alias("flags"), (F.col("size") + _LINE_LOAD).alias("load"))
 
 
-def _probe_keys(max_edits: int) -> Column:
-    """The buckets, other than those of its own segments, where a line may find near lines that are no longer.
+def _bucket_members(indexed: DataFrame, nearness: Nearness, work: Workspace) -> DataFrame:
+    """The indexed and the probing lines of every bucket in which two lines meet, and of some other buckets."""
+    index = _entries(indexed, nearness.segment_keys, 0)
+    segments = F.greatest(F.col("size") * nearness.edit_rate, F.lit(nearness.max_edits)) + 1
+    words, shared = key_filter(index.select("group"), int(indexed.agg(F.sum(segments)).first()[0] or 0), work)
+    occupied = indexed.sparkSession.sparkContext.broadcast(words)
+    del words
 
-    Some unchanged segment has no more edits before it than segments, and likewise after it. That bounds its shift
-    as seen from the line's start and from its end.
-    """
-    keys = [
-        _substring_key(F.col("size") - shorter_by, segment, shift, max_edits + 1)
-        for shorter_by in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment and (shorter_by or shift)
-    ]
-    return F.array(*keys).cast("array<long>")
+    def likely_hits(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        owners, keys = nearness.probe_keys(lines)
+        passing = np.flatnonzero(may_hold(occupied.value, keys))
+        # A line that repeats itself makes the same probe many times.
+        passing = passing[np.argsort(keys[passing], kind="stable")]
+        passing = passing[(np.diff(keys[passing], prepend=0) != 0) | (np.diff(owners[passing], prepend=-1) != 0)]
+        return owners[passing], keys[passing]
 
+    try:
+        hits = work.store(_entries(indexed, likely_hits, _PROBE))
+    finally:
+        occupied.destroy()
+    met = work.store(narrowed(index, shared.union(hits.select("group")), "group"))
+    return met.unionByName(narrowed(hits, met, "group"))
 
-def _bucket_members(indexed: DataFrame, max_edits: int, work: Workspace) -> DataFrame:
-    """The indexed and the probing lines of every bucket in which two lines meet."""
 
-    def entries(keys: Column, flags: int) -> DataFrame:
-        load = F.col("size") + _LINE_LOAD
-        return indexed.select(F.explode(keys).alias("group"), "node", F.lit(flags).alias("flags"), load.alias("load"))
+def _merged_buckets(members: DataFrame, work: Workspace) -> DataFrame:
+    """Unite buckets whose first lines have the same lowest neighbour. Lines that shared a bucket still share one.
 
-    index = entries(F.col("segments"), 0)
+    Variants of a line meet in most of their segments, and would otherwise be shuffled and compared once for each.
+    """
+    buckets = members.groupBy("group").agg(
+        F.min("node").alias("first"), ((F.min("node") < F.max("node")) & (F.min("flags") == 0)).alias("met")
+    )
     # Stored lookups with one row per key, so that Spark can split the other side's hot keys.
-    buckets = work.store(index.groupBy("group").agg((F.count("*") > 1).alias("shared")))
-    hits = work.store(entries(_probe_keys(max_edits), _PROBE).join(buckets, "group", "left_semi"))
-    met = work.store(buckets.where("shared").select("group").union(hits.select("group")).distinct())
-    return index.join(met, "group", "left_semi").unionByName(hits)
+    firsts = work.store(buckets.where("met").drop("met"))
+    led = work.store(members.join(firsts, "group").groupBy("first", "node", "load").agg(F.min("flags").alias("flags")))
+    lowest = led.groupBy("node").agg(F.min("first").alias("group")).withColumnRenamed("node", "first")
+    return led.join(work.store(lowest), "first").groupBy("group", "node", "load").agg(F.min("flags").alias("flags"))
 
 
-def _spanning_edges(tile: Tile, max_edits: int) -> list[tuple[int, int]]:
+def _spanning_edges(tile: Tile, nearness: Nearness) -> list[tuple[int, int]]:
     """An edge from each line to the lowest that verified pairs connect it with. Connected lines are not compared."""
     lines = [line.decode(errors="replace") for line in tile.values["line"].to_pylist()]
-    nodes, parents = tile.nodes.tolist(), list(range(len(lines)))
-
-    def root(member: int) -> int:
-        while parents[member] != member:
-            parents[member] = parents[parents[member]]
-            member = parents[member]
-        return member
-
-    for one, other in np.argwhere(tile.wanted() & _similar_letters(lines, max_edits)).tolist():
-        if root(one) != root(other) and within_edits(lines[one], lines[other], max_edits):
-            low, high = sorted((root(one), root(other)), key=nodes.__getitem__)
-            parents[high] = low
-    return [(node, nodes[root(member)]) for member, node in enumerate(nodes) if root(member) != member]
-
-
-def _similar_letters(lines: list[str], max_edits: int) -> np.ndarray:
+    allowed = nearness.allowed_edits(np.array(list(map(len, lines)))).astype(np.int32)
+    limits, roots = np.minimum(allowed[:, None], allowed), tile.nodes.copy()
+    candidates = tile.wanted() & _similar_letters(lines, limits)
+    for one in np.flatnonzero(candidates.any(1)).tolist():
+        for other in np.flatnonzero(candidates[one] & (roots != roots[one])).tolist():
+            if roots[one] != roots[other] and within_edits(lines[one], lines[other], int(limits[one, other])):
+                low, high = sorted((roots[one], roots[other]))
+                roots[roots == high] = low
+    return [(node, root) for node, root in zip(tile.nodes.tolist(), roots.tolist()) if root != node]
+
+
+def _similar_letters(lines: list[str], limits: np.ndarray) -> np.ndarray:
     """Which pairs may be near, judging by letter counts: an edit changes at most two of them, by one."""
     codes, bounds = joined_codes(lines)
     cells = np.repeat(np.arange(len(lines)), np.diff(bounds)) * _LETTER_BINS + codes[:-1] % _LETTER_BINS
@@ -163,7 +182,7 @@ def _similar_letters(lines: list[str], max_edits: int) -> np.ndarray:
     apart = np.zeros((len(lines), len(lines)), np.int32)
     for letter in counts.T[counts.min(0) < counts.max(0)].astype(np.int32):
         apart += np.abs(letter[:, None] - letter)
-    return apart <= 2 * max_edits
+    return apart <= 2 * limits
 
 
 def _removals(occurrences: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:

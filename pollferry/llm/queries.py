@@ -40,7 +40,7 @@ def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier line of the corpus within two edits."""
+    """Each document without the lines that repeat an earlier line within edits of 5% of their length, or two."""
     return dedup_lines(read_table(spark, corpus, "documents"))
 
 

@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 
 from pollferry.llm.line_dedup import dedup_lines
+from pollferry.llm.segments import Nearness
 from tests.llm.corpus import connected, documents, edit_distance, edited, in_order, prose
 from tests.support import tuples_of
 
@@ -41,6 +42,43 @@ def test_agrees_with_comparing_all_lines(request, spark, max_edits, block_load,
     assert tuples_of(dedup_lines(documents(spark, enumerate(texts)), max_edits, 12, block_load)) == expected
 
 
+def test_a_line_with_one_other_word_is_removed(spark):
+    chance, rows = random.Random(1), []
+    for number, n_words in enumerate((40, 60, 120, 500, 3_000)):
+        words = prose(chance, n_words).split()
+        at = chance.randrange(n_words)
+        rows += [(number, " ".join(words)), (number + 5, " ".join([*words[:at], "WXYZWXYZ", *words[at + 1 :]]))]
+    assert tuples_of(dedup_lines(documents(spark, rows)), "doc_id", "n_near") == [(n, n // 5) for n in range(10)]
+
+
+def test_the_allowed_edits_end_at_a_twentieth_of_the_shorter_line(spark):
+    chance, rows, expected = random.Random(2), [], []
+    for size in (59, 60, 79, 80, 99, 162, 399, 400, 1_500):
+        for too_many in (0, 1):
+            line = chance.choices("abcdefghé𝄞", k=size)
+            variant = line.copy()
+            for _ in range(size // 20 + too_many):
+                variant.insert(chance.randint(0, len(variant)), "#")
+            expected.append((len(rows), 1 - too_many))
+            rows.append((len(rows), "".join([*line, "\n", *variant])))
+    assert tuples_of(dedup_lines(documents(spark, rows)), "doc_id", "n_near") == in_order(expected)
+
+
+@pytest.mark.parametrize("nearness", [Nearness(2, 0.05, 20), Nearness(3, 0.0, 12), Nearness(0, 0.2, 5)])
+def test_near_lines_share_a_bucket_wherever_their_edits_lie(nearness):
+    chance = random.Random(3)
+    for size in [*range(nearness.min_chars, 700), 5_000]:
+        line = "".join(chr(0x4E00 + chance.randrange(5_000)) for _ in range(size))
+        edits = max(nearness.max_edits, int(size * nearness.edit_rate))
+        places = {size * edit // (edits + 1) + 1 for edit in range(edits)}
+        spread = "".join("#" * (at in places) + letter for at, letter in enumerate(line))
+        moved = [line[edits // 2 :] + "#" * (edits // 2), ("#" * (edits // 2) + line)[:size]]
+        index = set(nearness.segment_keys([line])[1].tolist())
+        for variant in ("#" * edits + line, line + "#" * edits, spread, *moved, edited(chance, line, edits)):
+            keys = [*nearness.segment_keys([variant])[1].tolist(), *nearness.probe_keys([variant])[1].tolist()]
+            assert len(variant) < size or index.intersection(keys)
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(0), 40_000)
     rows = [
