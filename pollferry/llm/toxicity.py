@@ -6,7 +6,7 @@ The score grows with the weight matched per hundred words. Terms and weights can
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence, Set
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -41,6 +41,8 @@ _MATCHES = pa.struct({"n_words": pa.int64(), "terms": pa.list_(pa.int32()), "cou
 # Fitting: steps, and the loss that one unit of weight must save, counted in documents.
 _STEPS = 400
 _WEIGHT_COST = 0.05
+# A toxic text that scores less is not yet explained by the lexicon.
+_SURE_SCORE = 0.9
 
 
 @dataclass(frozen=True)
@@ -85,18 +87,27 @@ def learn_lexicon(
 
     The ``max_terms`` words and stems that most surely lean towards toxic documents are candidates. A logistic
     regression with a cost on every weight keeps those that the others cannot explain, which drops the innocent
-    words of a much-copied toxic text. Equal texts count once. Without both labels, ``start`` comes back unchanged.
+    words of a much-copied toxic text. Such words can fill all places, so further candidates are drawn, ``max_terms``
+    at a time, from the toxic texts that are still unexplained, until a draw saves less than one text's error.
+    Equal texts count once. Without both labels, ``start`` comes back unchanged.
     """
     labelled = with_texts(label_sample(labels, max_rows), documents).select("text", "label")
     with Workspace() as work:
         sample = work.store(labelled.distinct().repartition(shuffle_partitions(documents), "text"))
         if sample.select("label").distinct().count() < 2:
             return start
-        candidates = dict.fromkeys(_candidate_terms(sample, max_terms), 0.0)
-        extended = replace(start, weights=candidates | dict(start.weights))
-        matched = sample.select(F.xxhash64("text").alias("order"), "label", _term_counts(extended).alias("found"))
-        rows = matched.select("order", "label", "found.*").orderBy("order", "label").limit(max_rows).toArrow()
-    return _fitted(extended, rows)
+        lexicon, least_error, missed, tried = start, math.inf, None, set()
+        while (drawn := _candidate_terms(sample, max_terms, missed, tried)) or missed is None:
+            tried.update(drawn)
+            extended = replace(start, weights=dict.fromkeys([*drawn, *lexicon.weights], 0.0) | dict(start.weights))
+            matched = sample.select(F.xxhash64("text").alias("order"), "label", _term_counts(extended).alias("found"))
+            rows = matched.select("order", "label", "found.*").orderBy("order", "label").limit(max_rows).toArrow()
+            fitted, errors = _fitted(extended, rows)
+            if np.abs(errors).sum() > least_error - 1:
+                break
+            lexicon, least_error = fitted, np.abs(errors).sum()
+            missed = rows["order"].to_numpy()[errors < _SURE_SCORE - 1]
+    return lexicon
 
 
 class _Matcher:
@@ -148,22 +159,29 @@ def _per_hundred_words(amount: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return 100 * amount / (n_words + _LENGTH_PRIOR)
 
 
-def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms found in two or more texts whose share of toxic texts has the highest lower bound."""
+def _candidate_terms(sample: DataFrame, max_terms: int, missed: np.ndarray | None, tried: Set[str]) -> list[str]:
+    """The untried terms of two or more toxic texts whose share of missed against clean texts is most surely high.
+
+    ``missed`` has the hashes of the toxic texts that are unexplained. ``None`` stands for all of them.
+    """
     table = undisguising_table()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for label in (0, 1):
-                for texts in text_chunks(batch["text"].filter(pc.equal(batch["label"], label)), 2**21):
-                    for terms, n_texts in _texts_per_term(_folded_texts(texts, table)):
-                        yield pa.record_batch({"term": terms, "texts": n_texts, "toxic": n_texts * label})
-
-    counted = sample.mapInArrow(count, "term string, texts long, toxic long")
-    totals = counted.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    bound = (F.col("toxic") - F.sqrt("toxic")) / (F.col("texts") + 1)
-    leaning = totals.where((F.col("toxic") > 1) & (F.col("toxic") * 2 > F.col("texts")))
-    return [row.term for row in leaning.orderBy(bound.desc(), "term").limit(max_terms).collect()]
+            labels = batch["label"].to_numpy()
+            misses = labels if missed is None else labels * np.isin(batch["hash"].to_numpy(), missed)
+            for label, miss in ((0, 0), (1, 0), (1, 1)):
+                for texts in text_chunks(batch["text"].filter((labels == label) & (misses == miss)), 2**21):
+                    for terms, n in _texts_per_term(_folded_texts(texts, table)):
+                        yield pa.record_batch({"term": terms, "texts": n, "toxic": n * label, "missed": n * miss})
+
+    hashed = sample.withColumn("hash", F.xxhash64("text"))
+    counted = hashed.mapInArrow(count, "term string, texts long, toxic long, missed long")
+    totals = counted.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("texts", "toxic", "missed")])
+    bound = (F.col("missed") - F.sqrt("missed")) / (F.col("missed") + F.col("texts") - F.col("toxic") + 1)
+    leaning = totals.where((F.col("toxic") > 1) & (F.col("toxic") * 2 > F.col("texts")) & (F.col("missed") > 0))
+    best = leaning.orderBy(bound.desc(), "term").limit(max_terms + len(tried)).collect()
+    return [row.term for row in best if row.term not in tried][:max_terms]
 
 
 def _texts_per_term(texts: list[str]) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -195,8 +213,11 @@ def _term_counts(lexicon: Lexicon) -> Column:
     return over_texts(count, _MATCHES, "text")
 
 
-def _fitted(lexicon: Lexicon, rows: pa.Table) -> Lexicon:
-    """Minimise the logistic loss over weights that are not negative, at a cost for leaving the lexicon's own."""
+def _fitted(lexicon: Lexicon, rows: pa.Table) -> tuple[Lexicon, np.ndarray]:
+    """Minimise the logistic loss over weights that are not negative, at a cost for leaving the lexicon's own.
+
+    Also returns each row's score less its label.
+    """
     labels, owners = rows["label"].to_numpy(), pc.list_parent_indices(rows["terms"]).to_numpy()
     terms, counts = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "counts"))
     densities = _per_hundred_words(counts, rows["n_words"].to_numpy()[owners])
@@ -210,4 +231,4 @@ def _fitted(lexicon: Lexicon, rows: pa.Table) -> Lexicon:
         optimiser.step([gradient, errors.sum() + bias - lexicon.bias], 0.15 * (1 + math.cos(math.pi * step / _STEPS)))
         np.maximum(weights, 0, out=weights)
     kept = {term: weight for term, weight in zip(lexicon.weights, weights.round(2).tolist()) if weight > 0}
-    return replace(lexicon, weights=kept, bias=round(bias.item(), 2))
+    return replace(lexicon, weights=kept, bias=round(bias.item(), 2)), errors

@@ -56,6 +56,18 @@ def test_unknown_insults_are_learnt_and_the_words_of_a_copied_toxic_text_are_not
     assert scores[700] < 0.5
 
 
+def test_near_copies_of_long_toxic_texts_do_not_crowd_out_an_insult(spark):
+    chance = random.Random(6)
+    rants = [" ".join("".join(chance.choices("cfghjqwx", k=9)) for _ in range(900)) for _ in range(2)]
+    toxic = [f"{rant} {prose(chance, 5)}" for rant, copies in zip(rants, (60, 45)) for _ in range(copies)]
+    toxic += [f"{prose(chance, 30)} dwyx dwyx" for _ in range(20)]
+    texts = [*toxic, *(prose(chance, 30) for _ in range(200))]
+    known = labels(spark, [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))])
+    lexicon = learn_lexicon(documents(spark, enumerate(texts)), known)
+    unseen = documents(spark, [(0, prose(chance, 30)), (1, f"{prose(chance, 30)} dwyx dwyx")])
+    assert [score >= 0.5 for _, score in tuples_of(score_toxicity(unseen, lexicon), "doc_id", "score")] == [False, True]
+
+
 def test_one_label_alone_teaches_nothing(spark):
     assert learn_lexicon(documents(spark, [(1, "a"), (2, None)]), labels(spark, [(1, 1), (2, 1)]), LEXICON) == LEXICON
 
