@@ -2,7 +2,8 @@
 
 A multinomial logistic regression on words and word pairs gives each paragraph a probability for each family and for
 ``unknown``. Its temperature and the prior of ``unknown`` are calibrated on examples that it was not fitted on.
-A prediction counts only if the paragraph also contains most of one of that family's notices.
+A prediction counts only if the paragraph also contains most of one of that family's notices. A notice may be
+wrapped, so runs of adjacent paragraphs are judged in the same way.
 
 Everything is built from Spark's own functions. The model is a small table that is joined to the n-grams, so only
 paragraphs with a known n-gram are shuffled, and without their text.
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollferry.llm.licence_notices import FUNCTION_WORDS, LOOKALIKES, NOTICES
@@ -31,6 +32,7 @@ _TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
 _UNKNOWN_OFFSETS = (-3.0, -2.0, -1.0, 0.0, 1.0, 2.0, 3.0)
 # Weights are added up as whole millionths, so that a sum does not depend on the order of its terms.
 _WEIGHT_UNITS = 1_000_000
+_WORD = r"[a-z0-9\u00c0-\u1fff]+"
 _VARIANTS, _DROP_ONE_WORD_IN = 24, 8
 # Background paragraphs with one of these might be notices, and must not be taught as unknown.
 _LICENCE_CUES = r"(?i)licen[cs]|copyright|rights|public domain|permi(ssion|tted)|prohibited"
@@ -122,18 +124,16 @@ def classify_paragraphs(
     Each has its document's key ``row``, its number ``paragraph`` from 0, the ``family`` with its ``probability``,
     the largest part of one of that family's notices that it contains as ``similarity``, and whether that is at
     least ``min_similarity``, which makes it ``confirmed``. ``separator`` is a regular expression.
+
+    A notice that is wrapped over several paragraphs gets one row: the shortest run that confirms it, from
+    ``paragraph`` to ``last``. For any other row the two numbers are equal.
     """
     features = _feature_table(documents.sparkSession, model)
-    paragraphs = keyed_texts(documents).select(ROW, F.posexplode(F.split("text", separator)).alias("paragraph", "text"))
-    words = paragraphs.select(ROW, "paragraph", _words("text").alias("words"))
-    placed = words.select("*", F.posexplode_outer("words").alias("place", "word"))
-    pair = F.concat("word", F.lit(" "), F.get("words", F.col("place") + 1))
-    grams = placed.select(ROW, "paragraph", F.explode_outer(F.array("word", pair)).alias("gram"))
-    known = grams.join(F.broadcast(features.select("gram")), "gram", "left_semi")
-    present = known.distinct().join(F.broadcast(features), "gram")
+    known = _placed_grams(documents, separator).join(F.broadcast(features.select("gram")), "gram", "left_semi")
+    present = _grams_of_runs(known, model, min_similarity).join(F.broadcast(features), "gram")
 
     logits = [F.sum(F.col("weights")[number]) / _WEIGHT_UNITS + bias for number, bias in enumerate(model.intercepts)]
-    scored = present.groupBy(ROW, "paragraph").agg(
+    scored = present.groupBy(ROW, "paragraph", "last").agg(
         F.array(*logits).alias("logits"), F.flatten(F.collect_list("templates")).alias("shared")
     )
     best = F.array_position("logits", F.array_max("logits")).cast("int")
@@ -147,7 +147,8 @@ def classify_paragraphs(
     own = F.filter(F.array(*templates), lambda template: template["family"] == F.col("family"))
     parts = F.transform(own, lambda t: F.size(F.filter("shared", lambda number: number == t["number"])) / t["size"])
     compared = predicted.where(F.col("family") != UNKNOWN).withColumn("similarity", F.zeroifnull(F.array_max(parts)))
-    return compared.drop("logits", "shared").withColumn("confirmed", F.col("similarity") >= min_similarity)
+    judged = compared.drop("logits", "shared").withColumn("confirmed", F.col("similarity") >= min_similarity)
+    return _once_per_notice(judged, _longest_run(model))
 
 
 def scan_licences(
@@ -157,7 +158,7 @@ def scan_licences(
 
     Returns ``doc_id``, the ``licence`` of its surest confirmed paragraph with that ``probability`` and
     ``similarity``, all confirmed ``families``, and the numbers ``n_confirmed`` and ``n_unconfirmed`` of paragraphs.
-    Of equally sure paragraphs the first decides.
+    A wrapped notice counts as one paragraph. Of equally sure paragraphs the first decides.
 
     Without a confirmed paragraph, as for a null or empty text, the licence is ``unknown`` and the two figures are
     null. Texts may be of any length. Null ids and repeated rows are judged by their own text. Other columns are
@@ -187,8 +188,63 @@ def scan_licences(
     )
 
 
+def _placed_grams(documents: DataFrame, separator: str) -> DataFrame:
+    """Every word and word pair as a ``gram``, with the ``paragraph`` where it begins and the ``last`` where it ends."""
+    split = keyed_texts(documents).select(ROW, F.split("text", separator).alias("text"))
+    zipped = F.arrays_zip("text", F.slice("text", 2, F.size("text")).alias("next"))
+    paragraphs = split.select(ROW, F.posexplode_outer(zipped).alias("paragraph", "texts"))
+    next_word = F.regexp_extract(F.lower("texts.next"), _WORD, 0)
+    words = paragraphs.select(ROW, "paragraph", _words("texts.text").alias("words"), next_word.alias("next_word"))
+    placed = words.select("*", F.posexplode_outer("words").alias("place", "word"))
+    pair = F.concat("word", F.lit(" "), F.coalesce(F.get("words", F.col("place") + 1), "next_word"))
+    at_end = (F.col("place") + 1 == F.size("words")).cast("int").alias("at_end")
+    grams = placed.select(ROW, "paragraph", at_end, F.posexplode_outer(F.array("word", pair)).alias("is_pair", "gram"))
+    return grams.select(ROW, "paragraph", F.expr("paragraph + at_end * is_pair").alias("last"), "gram")
+
+
+def _longest_run(model: LicenceModel) -> int:
+    """More paragraphs than the longest notice fills with one word in each."""
+    return max((len(grams) for _, grams in model.templates), default=0)
+
+
+def _grams_of_runs(known: DataFrame, model: LicenceModel, min_similarity: float) -> DataFrame:
+    """The distinct n-grams of each paragraph, and of each run from ``paragraph`` to ``last`` that might be confirmed.
+
+    A paragraph that has no part in any known n-gram ends a run.
+    """
+    own = known.groupBy(ROW, "paragraph").agg(F.collect_set(F.struct("last", "gram")).alias("grams"))
+    in_order = Window.partitionBy(ROW).orderBy("paragraph")
+    gaps = own.withColumn("gap", F.col("paragraph") > F.lag(F.array_max("grams.last")).over(in_order) + 1)
+    onward = Window.partitionBy(ROW, "passage").orderBy("paragraph").rangeBetween(0, _longest_run(model))
+    passages = gaps.withColumn("passage", F.count_if("gap").over(in_order))
+    starts = passages.select(ROW, "paragraph", F.flatten(F.collect_list("grams").over(onward)).alias("ahead"))
+
+    notices = [list(grams) for _, grams in model.templates]
+    distinct, alone = F.array_distinct("ahead.gram"), F.array("paragraph")
+    promising = (F.size(distinct) / min(map(len, notices), default=1) >= min_similarity) & F.exists(
+        F.from_json(F.lit(json.dumps(notices)), "array<array<string>>"),
+        lambda grams: F.size(F.array_intersect(grams, distinct)) / F.size(grams) >= min_similarity,
+    )
+    runs = starts.withColumn("last", F.explode(F.when(promising, F.array_union(alone, "ahead.last")).otherwise(alone)))
+    within = F.filter("ahead", lambda gram: gram["last"] <= F.col("last"))
+    return runs.select(ROW, "paragraph", "last", F.explode(F.array_distinct(within["gram"])).alias("gram"))
+
+
+def _once_per_notice(judged: DataFrame, longest_run: int) -> DataFrame:
+    """Keep the confirmed runs that overlap no tighter one of their family, in place of their unconfirmed parts."""
+    first, last, confirmed = F.col("paragraph"), F.col("last"), F.col("confirmed")
+    looseness = F.struct((last - first).alias("length"), (-F.col("similarity")).alias("lack"), first)
+    nearby = Window.partitionBy(ROW).orderBy("paragraph").rangeBetween(-longest_run, longest_run)
+    others = F.collect_list(F.when(confirmed, F.struct(first, last, "family", looseness.alias("looseness"))))
+    overlapping = F.filter("others", lambda other: (other["paragraph"] <= last) & (other["last"] >= first))
+    beaten = F.exists(overlapping, lambda run: (run["family"] == F.col("family")) & (run["looseness"] < looseness))
+    rivals = judged.where(confirmed | (first == last)).withColumn("others", others.over(nearby))
+    tightest = rivals.where((first == last) | ~beaten).withColumn("others", others.over(nearby))
+    return tightest.where(confirmed | (F.size(overlapping) == 0)).drop("others")
+
+
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9\u00c0-\u1fff]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def _gram_set(text: str) -> Column:

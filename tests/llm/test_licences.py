@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -52,6 +53,18 @@ def test_a_prediction_without_its_template_is_not_confirmed(spark, model):
     assert tuples_of(paragraphs, "paragraph", "family", "confirmed") == [(0, "mit", True), (1, "mpl", False)]
 
 
+def test_a_wrapped_notice_is_confirmed_once(spark, model):
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    expected = {textwrap.fill(mpl, width, break_long_words=False): (["mpl"], 1) for width in (1, 20, 40, 70)}
+    expected[textwrap.indent(textwrap.fill(mit, 30), " * ").replace("\n", "\r\n")] = (["mit"], 1)
+    expected[f"{textwrap.fill(mpl, 30)}\n{textwrap.fill(mit, 30)}\n{RESERVED}"] = (["mit", "mpl", "proprietary"], 3)
+    expected["They waived all rights\nbake mino\nand reserved a table"] = ([], 0)
+    scan = scan_licences(documents(spark, enumerate(expected)), model)
+    found = {row[0]: row[1:] for row in tuples_of(scan, "doc_id", "families", "n_confirmed")}
+    assert {text: found[n] for n, text in enumerate(expected)} == expected
+
+
 def test_odd_rows(spark, model):
     long = prose(random.Random(0), 100_000)
     repeated = (3, f"{MIT}\n{MIT}")
