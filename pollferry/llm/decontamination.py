@@ -3,7 +3,8 @@
 Items are grouped by size. For each size, documents are cut into windows such that any stretch of that size holds
 a whole window, and the items are indexed by their windows at every offset. Windows meet through repeated
 bit-sampling of their CGK embeddings. The repetitions are as many as trials on edited items show to be needed for
-the target recall. Every meeting is verified by the exact edit distance of the whole item, so no match is false.
+the target recall. Every meeting is verified, by the exact edit distance of the whole item or by a long part of it
+that is quoted unchanged, so no match is false.
 
 The corpus is never shuffled. The benchmark goes to the tasks in blocks of bounded size, with one scan for each.
 """
@@ -47,23 +48,32 @@ _FILTER_SLOTS_PER_KEY = 16
 class LeakSearch:
     """Finds stretches of documents that differ from an item in at most ``edit_rate`` of its characters.
 
-    Both are compared as lower-case words, without punctuation. An unchanged item is always found, and one with all
-    allowed edits at random places with a probability of ``recall`` or more. Items of fewer than ``min_chars``
+    An unchanged quotation of ``quote_share`` of an item, or of ``quote_chars`` of its characters, counts as well.
+
+    Both are compared as lower-case words, without punctuation. An unchanged item or quotation is always found, and an
+    item with all allowed edits at random places with a probability of ``recall`` or more. Fewer than ``min_chars``
     characters occur in any text by chance, and are no evidence. A task holds about ``block_chars`` of items.
     """
 
-    edit_rate: float = 0.04
+    edit_rate: float = 0.1
     recall: float = 0.95
     min_chars: int = 20
     block_chars: int = 1_000_000
     seed: int = 0
+    quote_share: float = 0.75
+    quote_chars: int = 160
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_rate < 0.5 and 0 < self.recall < 1 and self.min_chars >= 4):
             raise ValueError("edit_rate must lie in [0, 0.5), recall in (0, 1), and min_chars be at least 4.")
+        if not 0 < self.quote_share <= 1:
+            raise ValueError("quote_share must lie in (0, 1].")
 
     def leaks(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The key ``row`` of a document with the ``item_id`` and fewest ``edits`` of each item found in it."""
+        """The key ``row`` of a document with the ``item_id`` and fewest ``edits`` of each item found in it.
+
+        The edits are those of the whole item, so for a quotation they include what it leaves out.
+        """
         texts, table = keyed_texts(documents), plain_table()
         found = [
             materialize(texts.select(ROW, F.inline(over_texts(_Block(items, table, self).search, _LEAKS, "text"))))
@@ -99,9 +109,14 @@ class LeakSearch:
         """The most edits by which a match may differ from an item of ``size`` characters."""
         return math.floor(size * self.edit_rate + 1e-9)
 
+    def shortest_quote(self, size: int) -> int:
+        """The fewest characters in a row that give away an item of ``size`` characters."""
+        return max(min(math.ceil(size * self.quote_share - 1e-9), self.quote_chars), self.min_chars)
+
     def window(self, size: int) -> int:
         """The length of windows of which every match of an item of ``size`` characters or more covers a whole one."""
-        return min((size - self.allowed_edits(size) + 1) // 2, round(_EDITS_PER_WINDOW / max(self.edit_rate, 0.01)))
+        shortest = min(size - self.allowed_edits(size), self.shortest_quote(size))
+        return min((shortest + 1) // 2, round(_EDITS_PER_WINDOW / max(self.edit_rate, 0.01)))
 
     def _blocks(self, benchmark: DataFrame) -> Iterator[list[tuple[str, int | None]]]:
         items = benchmark.select(text_or_empty().alias("text"), F.col("item_id").cast("long")).distinct()
@@ -120,6 +135,7 @@ class _Block:
         self._ids = [item_id for _, item_id in items]
         self._texts = [decoded(codes[start:end]).strip(" ") for start, end in zip(bounds, bounds[1:])]
         self._limits = [settings.allowed_edits(len(text)) for text in self._texts]
+        self._quotes = [settings.shortest_quote(len(text)) for text in self._texts]
         sizes = np.array([len(text) for text in self._texts], np.int64)
         usable = np.flatnonzero(sizes >= settings.min_chars)
         windows = np.array([settings.window(size) for size in sizes[usable].tolist()], np.int64)
@@ -140,8 +156,9 @@ class _Block:
             for (item, owner), met in groupby(zip(items.tolist(), owners.tolist(), places.tolist()), lambda m: m[:2]):
                 text, reach = codes[bounds[owner] : bounds[owner + 1]], len(self._texts[item]) + self._limits[item]
                 stretches = _stretches([place - bounds[owner] for *_, place in met], reach - index.window, reach)
-                edits = min(best_match_edits(self._texts[item], decoded(text[start:end])) for start, end in stretches)
-                if edits <= self._limits[item]:
+                passages = [decoded(text[start:end]) for start, end in stretches]
+                edits = min(best_match_edits(self._texts[item], passage) for passage in passages)
+                if edits <= self._limits[item] or _is_quoted(self._texts[item], self._quotes[item], passages):
                     leaks[owner].append({"item_id": self._ids[item], "edits": edits})
         return leaks
 
@@ -208,6 +225,11 @@ class _HashTable:
         return self._items[entries].astype(np.int64), np.repeat(windows, ends - firsts)
 
 
+def _is_quoted(item: str, size: int, passages: list[str]) -> bool:
+    """Whether some passage has ``size`` characters of the item in a row."""
+    return any(item[start : start + size] in passage for passage in passages for start in range(len(item) - size + 1))
+
+
 def _symbols(codes: np.ndarray) -> np.ndarray:
     return (codes % SYMBOLS).astype(np.uint8)
 

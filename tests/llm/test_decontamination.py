@@ -34,6 +34,24 @@ def test_an_unchanged_item_is_found_at_every_offset(spark):
     assert tuples_of(report, "contaminated", "item_ids", "fewest_edits") == [(True, [7], 0)] * 100
 
 
+def test_a_short_item_with_one_other_word_is_found(spark):
+    changes = [("Which", "Name a"), ("river", "canal"), ("through", "past"), ("where", "at last"), ("reach", "join")]
+    texts = [f"{'x' * offset} {ITEM.replace(*change)} {'x' * 40}" for change in changes for offset in range(40)]
+    report = LeakSearch().report(documents(spark, enumerate(texts)), benchmark(spark, [(7, ITEM)]))
+    assert report.where("contaminated").count() >= 0.95 * len(texts)
+
+
+def test_a_long_quotation_is_found_at_every_offset_and_a_shorter_one_is_not(spark):
+    chance, rows, expected = random.Random(4), [], []
+    items = ["".join(chance.choices("abcdefghijklmnop", k=size)) for size in (80, 200, 2_000)]
+    for (item_id, size), offset, lacking in product(enumerate((60, 150, 160)), range(80), (0, 1)):
+        start = chance.randint(0, len(items[item_id]) - size)
+        expected.append((len(rows), [] if lacking else [item_id]))
+        rows.append((len(rows), "x" * offset + items[item_id][start : start + size - lacking]))
+    report = LeakSearch().report(documents(spark, rows), benchmark(spark, enumerate(items)))
+    assert tuples_of(report, "doc_id", "item_ids") == in_order(expected)
+
+
 def test_odd_rows(spark):
     chance = random.Random(0)
     nameless, long_item = prose(chance, 20), prose(chance, 3_000)
