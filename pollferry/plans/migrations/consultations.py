@@ -20,7 +20,7 @@ from pollferry.operators.current import key_of
 from pollferry.operators.joins import FAN_OUT, fan_out_join
 from pollferry.schemas import CORES, KEY, QUESTIONS, RESPONSES
 from pollferry.sources.export import Export
-from pollferry.sources.formats import write_json
+from pollferry.sources.formats import write_bulk_json
 from pollferry.sources.storage import output_path
 
 log = logging.getLogger(__name__)
@@ -88,4 +88,4 @@ def migrate_consultations(
     export = Export(spark, source)
     records = consultation_records(export.cores, export.responses, export.questions)
     log.info("schema of the consultation records:\n%s", records.schema.treeString())
-    return write_json(records, output_path(spark, source, output), replace=True, files=files)
+    return write_bulk_json(records, output_path(spark, source, output), replace=True, files=files)
