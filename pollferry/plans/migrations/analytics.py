@@ -10,7 +10,7 @@ from pollferry.operators.current import key_of
 from pollferry.operators.joins import FAN_OUT, fan_out_join
 from pollferry.schemas import CORES, KEY, QUESTIONS, RESPONSES, STATISTICS
 from pollferry.sources.export import Export
-from pollferry.sources.formats import write_json
+from pollferry.sources.formats import write_bulk_json
 from pollferry.sources.storage import output_path
 
 
@@ -88,4 +88,4 @@ def migrate_analytics(
     """Migrate sentiment and text statistics into analytics records, as JSON lines. Fails if ``output`` exists."""
     export = Export(spark, source)
     records = analytics_records(export.cores, export.responses, export.questions, export.statistics)
-    return write_json(records, output_path(spark, source, output), files=files)
+    return write_bulk_json(records, output_path(spark, source, output), files=files)

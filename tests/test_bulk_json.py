@@ -40,3 +40,8 @@ def test_a_session_may_ask_for_plain_files(spark, configure, bulky, output):
     configure({"mapreduce.output.fileoutputformat.compress": "false"})
     assert JOBS["migrate_consultations"](spark, bulky, output, files=1).count() == 9_600
     assert [path.suffix for path in data_files(output)] == [".json"]
+
+
+def test_analytics_records_are_compressed(spark, bulky, output):
+    assert_matches_sql(JOBS["migrate_analytics"](spark, bulky, output), "migrate_analytics", bulky)
+    assert_compressed_json_lines(output, records=4_800, factor=10)
