@@ -13,7 +13,7 @@ from pollferry.plans.migrations.feedbacks import feedback_records
 from pollferry.plans.migrations.users import user_records
 from pollferry.schemas import CORES, INTEGER, QUESTIONS, RESPONSES, STATISTICS, TEXT, Collection, record
 from pollferry.sources.export import Export
-from pollferry.sources.formats import read_parquet, write_json, write_parquet
+from pollferry.sources.formats import read_parquet, write_bulk_json, write_parquet
 from pollferry.sources.storage import child, is_finished, output_path, tie_to_source
 
 log = logging.getLogger(__name__)
@@ -32,10 +32,10 @@ class Target:
 
 
 TARGETS = {
-    "consultations": Target(consultation_records, (CORES, RESPONSES, QUESTIONS), write_json),
+    "consultations": Target(consultation_records, (CORES, RESPONSES, QUESTIONS), write_bulk_json),
     "feedbacks": Target(feedback_records, (CORES, RESPONSES, QUESTIONS), write_parquet),
-    "users": Target(user_records, (CORES, RESPONSES), write_json),
-    "analytics": Target(analytics_records, (CORES, RESPONSES, QUESTIONS, STATISTICS), write_json),
+    "users": Target(user_records, (CORES, RESPONSES), write_bulk_json),
+    "analytics": Target(analytics_records, (CORES, RESPONSES, QUESTIONS, STATISTICS), write_bulk_json),
 }
 
 

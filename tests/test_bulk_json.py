@@ -45,3 +45,9 @@ def test_a_session_may_ask_for_plain_files(spark, configure, bulky, output):
 def test_analytics_records_are_compressed(spark, bulky, output):
     assert_matches_sql(JOBS["migrate_analytics"](spark, bulky, output), "migrate_analytics", bulky)
     assert_compressed_json_lines(output, records=4_800, factor=10)
+
+
+def test_every_json_target_of_a_full_migration_is_compressed(spark, bulky, output):
+    assert_matches_sql(JOBS["migrate_all_with_restart"](spark, bulky, output), "migrate_all_with_restart", bulky)
+    for target, records in {"consultations": 9_600, "analytics": 4_800, "users": 600}.items():
+        assert_compressed_json_lines(Path(output, target), records, factor=5)
