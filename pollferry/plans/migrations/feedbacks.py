@@ -14,7 +14,7 @@ from pollferry.operators.joins import FAN_OUT, fan_out_join, join_lookup
 from pollferry.plans.migrations.link_groups import link_groups, link_lists, unnest_link_lists
 from pollferry.schemas import ANSWERS, INTEGER, QUESTIONS, RESPONSES, TEXT, record
 from pollferry.sources.export import Export
-from pollferry.sources.formats import read_json, write_json, write_parquet
+from pollferry.sources.formats import read_json, write_bulk_json, write_json, write_parquet
 from pollferry.sources.storage import child, exists, is_finished, output_path, tie_to_source
 
 LINK_STAGE = record(
@@ -71,17 +71,18 @@ def join_in_stages(export: Export, folder: str) -> DataFrame:
     def add_questions(responses: DataFrame) -> DataFrame:
         return join_lookup(responses, _question_types(export.questions), ["joinId"], unique=False)
 
-    stages: list[tuple[str, Callable[[DataFrame], DataFrame], StructType]] = [
-        ("1_link_groups", link_groups, LINK_STAGE),
-        ("2_with_responses", add_responses, RESPONSE_STAGE),
-        ("3_with_questions", add_questions, QUESTION_STAGE),
+    # The first stage is narrow, and stays plain because its size on disk decides whether it is broadcast.
+    stages: list[tuple[str, Callable[[DataFrame], DataFrame], StructType, Callable[..., DataFrame]]] = [
+        ("1_link_groups", link_groups, LINK_STAGE, write_json),
+        ("2_with_responses", add_responses, RESPONSE_STAGE, write_bulk_json),
+        ("3_with_questions", add_questions, QUESTION_STAGE, write_bulk_json),
     ]
     stored, resuming = export.cores, True
-    for name, step, schema in stages:
+    for name, step, schema, write in stages:
         path = child(folder, name)
         resuming = resuming and is_finished(export.spark, path)
         if not resuming:
-            write_json(step(stored).select(*schema.names), path, replace=True)
+            write(step(stored).select(*schema.names), path, replace=True)
         stored = read_json(export.spark, path, schema)
     return stored
 

@@ -51,3 +51,11 @@ def test_every_json_target_of_a_full_migration_is_compressed(spark, bulky, outpu
     assert_matches_sql(JOBS["migrate_all_with_restart"](spark, bulky, output), "migrate_all_with_restart", bulky)
     for target, records in {"consultations": 9_600, "analytics": 4_800, "users": 600}.items():
         assert_compressed_json_lines(Path(output, target), records, factor=5)
+
+
+def test_the_wide_stages_are_compressed_and_can_be_resumed_from(spark, bulky, output):
+    JOBS["staged_feedback_join"](spark, bulky, output)
+    Path(output, "3_with_questions", "_SUCCESS").unlink()
+    assert_matches_sql(JOBS["staged_feedback_join"](spark, bulky, output), "staged_feedback_join", bulky)
+    assert_compressed_json_lines(Path(output, "2_with_responses"), records=1_200, factor=2)
+    assert_compressed_json_lines(Path(output, "3_with_questions"), records=4_800, factor=8)
