@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -124,11 +125,18 @@ def output_path(spark: SparkSession, source: str, output: str | None) -> str:
     return output
 
 
+def noted(spark: SparkSession, note: str, first_value: Callable[[], str]) -> str:
+    """The line of text kept in the folder ``note``. The first run works it out, and later ones get the same."""
+    if is_finished(spark, note):
+        return spark.read.text(child(escape_glob(note), "part-*")).first().value
+    value = first_value()
+    writer = spark.range(0, 1, 1, 1).select(F.lit(value)).write.mode("overwrite")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").text(note)
+    return value
+
+
 def tie_to_source(spark: SparkSession, folder: str, source: str) -> None:
     """Note in ``folder`` that its work comes from ``source``, and refuse to go on with work from another."""
-    note, uri = child(folder, "_source"), qualified(spark, source)
-    if not is_finished(spark, note):
-        writer = spark.range(0, 1, 1, 1).select(F.lit(uri)).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").text(note)
-    elif (earlier := spark.read.text(child(escape_glob(note), "part-*")).first().value) != uri:
+    uri = qualified(spark, source)
+    if (earlier := noted(spark, child(folder, "_source"), lambda: uri)) != uri:
         raise ValueError(f"The folder {folder} holds work on {earlier}, and cannot be resumed from {uri}.")

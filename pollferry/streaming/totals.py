@@ -1,32 +1,38 @@
 """Response totals that follow the change log."""
 
+import json
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from pollferry.functions.answers import answer_count
 from pollferry.operators.current import DELETE, key_of
 from pollferry.operators.selection import thinned
 from pollferry.schemas import INTEGER, KEY, RESPONSES, TEXT, record
 from pollferry.sources.export import Export
-from pollferry.sources.storage import output_path
+from pollferry.sources.storage import child, noted, output_path
 from pollferry.streaming.runner import keep_current
 
 # A version of a response. The first two fields order the versions, with the exported one before every change.
 VERSION = record(changed=INTEGER, change_id=INTEGER, consultation_key=TEXT, live=INTEGER, answers=INTEGER)
-STATE = StructType([*record(exported=INTEGER), *VERSION])
+# A bucket's responses as JSON: for each its id, whether it was exported, and its latest version.
+STATE = record(responses=TEXT)
 TOTALS = record(consultation_key=TEXT, exported=INTEGER, live=INTEGER, live_answers=INTEGER)
 
+# A call of the state function costs as much as the work on some hundred ids, so ids share their entry in the state.
+IDS_PER_BUCKET = 128
+MIN_BUCKETS = 2**12
 
-def live_totals(responses: DataFrame, changes: DataFrame) -> DataFrame:
+
+def live_totals(responses: DataFrame, changes: DataFrame, buckets: int = MIN_BUCKETS) -> DataFrame:
     """The totals of each consultation, from a stream of exported responses and one of changes.
 
-    The state holds each response's latest version. A newer one takes that out of the totals and puts itself in,
-    so a batch reads and writes the state of its own ids only.
+    The state holds each response's latest version. A newer one takes that out of the totals and puts itself in.
+    Ids are hashed into ``buckets``, and a batch reads and writes the buckets of its own ids only. A checkpoint must be
+    resumed with the same number.
     """
     document = ["_id", key_of(RESPONSES), answer_count().alias("answers")]
     exported = responses.select(*document, F.lit(0).alias("change_id"), F.lit(1).alias("live"))
@@ -34,7 +40,8 @@ def live_totals(responses: DataFrame, changes: DataFrame) -> DataFrame:
     changed = changes.select(*document, "change_id", live)
     versions = thinned(exported, "_id").withColumn("changed", F.lit(0))
     versions = versions.unionByName(thinned(changed, "_id", "change_id").withColumn("changed", F.lit(1)))
-    steps = versions.select("_id", *VERSION.names).groupBy("_id")
+    bucket = F.pmod(F.xxhash64("_id"), F.lit(buckets)).alias("bucket")
+    steps = versions.select(bucket, "_id", *VERSION.names).groupBy("bucket")
     steps = steps.applyInPandasWithState(_signed_steps, TOTALS, STATE, "append", GroupStateTimeout.NoTimeout)
     return steps.groupBy(KEY).agg(*[F.sum(name).alias(name) for name in TOTALS.names if name != KEY])
 
@@ -48,28 +55,38 @@ def stream_live_response_totals(
 ) -> DataFrame:
     """Keep each consultation's response total current from the change stream, through deletes, moves and lateness.
 
-    ``output/table`` holds the totals. The first run also takes in the exported responses.
+    ``output/table`` holds the totals. The first run also takes in the exported responses, and sizes the state.
     """
-    export = Export(spark, source)
-    totals = live_totals(export.stream_responses(), export.stream_changes(files_per_batch))
-    stored = keep_current(totals, [KEY], output_path(spark, source, output), every_seconds)
+    export, folder = Export(spark, source), output_path(spark, source, output)
+    responses, changes = export.stream_responses(), export.stream_changes(files_per_batch)
+    buckets = int(noted(spark, child(folder, "_buckets"), lambda: str(_buckets_for(export))))
+    stored = keep_current(live_totals(responses, changes, buckets), [KEY], folder, every_seconds)
     return stored.where((F.col("exported") > 0) | (F.col("live") > 0))
 
 
+def _buckets_for(export: Export) -> int:
+    """Enough buckets for the ids that have arrived so far, were they all different."""
+    responses = export.responses if export.has_table(RESPONSES.name) else export.file_lines(RESPONSES)
+    return max(MIN_BUCKETS, (responses.count() + export.changes.count()) // IDS_PER_BUCKET)
+
+
 def _signed_steps(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the arriving versions of one response add to the totals, and take from them."""
-    exported, *before = state.getOption or (0,)
-    latest, steps = before, []
-    for _, *version in (row for rows in arrivals for row in rows.to_numpy().tolist()):
+    """What the arriving versions of one bucket's responses add to the totals, and take from them."""
+    known = {_id: entry for _id, *entry in json.loads(state.get[0])} if state.exists else {}
+    before, steps = {}, []
+    for _, _id, *version in (row for rows in arrivals for row in rows.to_numpy().tolist()):
+        exported, *latest = known.get(_id, (0,))
         changed, _, key, _, _ = version
         if not changed and not exported:
             exported = 1
             steps.append((key, 1, 0, 0))
         if version[:2] > latest[:2]:
+            before.setdefault(_id, latest)
             latest = version
-    if latest is not before:
-        signed = [(latest, 1), (before, -1)] if before else [(latest, 1)]
+        known[_id] = (exported, *latest)
+    for _id, replaced in before.items():
+        signed = [(known[_id][1:], 1), (replaced, -1)] if replaced else [(known[_id][1:], 1)]
         steps += [(key, 0, sign, sign * answers) for (_, _, key, live, answers), sign in signed if live]
-    state.update((exported, *latest))
+    state.update((json.dumps([(_id, *entry) for _id, entry in known.items()], separators=(",", ":")),))
     if steps:
         yield pd.DataFrame(steps, columns=TOTALS.names)

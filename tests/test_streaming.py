@@ -10,6 +10,7 @@ from pollferry.jobs import JOBS
 from pollferry.operators.current import distinct_responses
 from pollferry.sources import export as export_module
 from pollferry.sources.export import Export
+from pollferry.streaming import totals as totals_module
 from pollferry.streaming.activity import current_bursts, stream_daily_responses, stream_submission_bursts
 from pollferry.streaming.feedbacks import stream_feedbacks
 from pollferry.streaming.routing import stream_export_routing
@@ -179,6 +180,18 @@ def test_a_small_batch_of_changes_touches_only_its_own_ids(spark, tmp_path, outp
     assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == [1, 1]
 
 
+def test_responses_share_entries_of_the_state_whose_number_a_resumed_run_keeps(spark, monkeypatch, tmp_path, output):
+    monkeypatch.setattr(totals_module, "MIN_BUCKETS", 1)
+    source = write_export(tmp_path, responses=[response(serial) for serial in range(1_000)])
+    stream_live_response_totals(spark, source, output)
+    moved = [change(serial, "replace", response(serial, None, answers=[None])) for serial in range(500, 1_500)]
+    withdrawn = [change(2**62 + 1, "delete", response(0)), change(2**62, "insert", response(0))]
+    add_file(source, "changes", moved + withdrawn)
+    totals = stream_live_response_totals(spark, source, output)
+    assert tuples_of(totals) == [("k", 1_000, 499, 0), (None, 0, 1_000, 1_000)]
+    assert spark.read.format("statestore").option("operatorId", 1).load(f"{output}/checkpoint").count() == 7
+
+
 def test_a_continuous_run_takes_in_files_and_shows_bursts_until_it_is_stopped(spark, tmp_path, output):
     source = write_export(tmp_path, responses=[response(1)])
 
