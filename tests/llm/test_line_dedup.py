@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from pollferry.llm import line_dedup
 from pollferry.llm.line_dedup import dedup_lines
 from pollferry.llm.segments import Nearness
 from tests.llm.corpus import connected, documents, edit_distance, edited, in_order, prose
@@ -106,3 +107,33 @@ def test_odd_rows(spark):
 def test_segments_must_not_be_empty(spark):
     with pytest.raises(ValueError, match="max_edits"):
         dedup_lines(documents(spark, []), max_edits=5, min_chars=5)
+
+
+def test_lines_that_share_only_one_segment_do_not_meet():
+    chance, nearness = random.Random(4), Nearness(2, 0.05, 20)
+    lines = [LINE[:20] + "".join(chr(0x4E00 + chance.randrange(5_000)) for _ in range(380)) for _ in range(50)]
+    index = nearness.segment_keys(lines)[1].tolist()
+    assert len(set(index)) == len(index)
+    assert not set(index).intersection(nearness.probe_keys(lines)[1].tolist())
+
+
+@pytest.mark.parametrize("nearness", [Nearness(2, 0.05, 20), Nearness(4, 0.0, 5), Nearness(0, 0.3, 5)])
+def test_near_lines_share_a_bucket_when_all_allowed_edits_are_used(nearness):
+    chance = random.Random(5)
+    for _ in range(3_000):
+        line = "".join(map(chr, chance.sample(range(0x4E00, 0x6000), chance.randint(nearness.min_chars, 130))))
+        variant = edited(chance, line, max(nearness.max_edits, int(len(line) * nearness.edit_rate)))
+        keys = [*nearness.segment_keys([variant])[1].tolist(), *nearness.probe_keys([variant])[1].tolist()]
+        assert len(variant) < len(line) or set(nearness.segment_keys([line])[1].tolist()).intersection(keys)
+
+
+def test_an_index_too_large_for_one_filter_is_searched_in_parts(spark, monkeypatch):
+    chance, filtered = random.Random(6), []
+    originals = ["".join(chance.choices("abcé𝄞", k=size)) for size in [34] * 6 + [37] * 6 + [38] * 20]
+    texts = [edited(chance, chance.choice(originals), chance.randrange(3), "abcé𝄞") for _ in range(150)]
+    search = line_dedup._bucket_members
+    monkeypatch.setattr(line_dedup, "MAX_KEYS", 250)
+    monkeypatch.setattr(line_dedup, "_bucket_members", lambda *given: filtered.append(given[2]) or search(*given))
+    assert tuples_of(dedup_lines(documents(spark, enumerate(texts)))) == by_brute_force(texts, 2, 20)
+    assert max(part.n_keys for part in filtered) <= 250
+    assert {part.slices for part in filtered} == {1, 2}

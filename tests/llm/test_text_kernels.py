@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -27,6 +28,16 @@ def test_the_banded_distance_agrees_with_the_full_table():
         assert [within_edits(one, other, limit) for limit in range(6)] == [distance <= limit for limit in range(6)]
 
 
+@pytest.mark.parametrize("letters", ["ab", "abcdefgh ", "aaaaaaaaaaaab"])
+def test_the_distance_of_long_texts_with_scattered_edits_is_exact(letters):
+    chance = random.Random(2)
+    for _ in range(100):
+        one = "".join(chance.choices(letters, k=chance.randrange(40, 160)))
+        other = edited(chance, one, chance.randrange(1, 9), letters)
+        distance = edit_distance(one, other)
+        assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
+
+
 @thorough
 @given(st.text("abc", min_size=1, max_size=80), st.text("abc", max_size=120))
 def test_the_best_match_agrees_with_the_full_table(pattern, text):
