@@ -6,6 +6,7 @@ import pytest
 from pollferry.llm import line_dedup
 from pollferry.llm.line_dedup import dedup_lines
 from pollferry.llm.segments import Nearness
+from pollferry.sources.scratch import Workspace
 from tests.llm.corpus import connected, documents, edit_distance, edited, in_order, prose
 from tests.support import tuples_of
 
@@ -137,3 +138,19 @@ def test_an_index_too_large_for_one_filter_is_searched_in_parts(spark, monkeypat
     assert tuples_of(dedup_lines(documents(spark, enumerate(texts)))) == by_brute_force(texts, 2, 20)
     assert max(part.n_keys for part in filtered) <= 250
     assert {part.slices for part in filtered} == {1, 2}
+
+
+def test_no_working_table_has_a_row_for_each_segment(spark, monkeypatch):
+    chance, store, sizes = random.Random(7), Workspace.store, []
+    line = prose(chance, 2_000)
+    texts = [f"{line} {number}" for number in range(40)]
+
+    def counting(work, rows):
+        table = store(work, rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(Workspace, "store", counting)
+    cleaned = dedup_lines(documents(spark, enumerate(texts)))
+    assert tuples_of(cleaned, "doc_id", "n_near") == in_order([(number, min(number, 1)) for number in range(40)])
+    assert max(sizes) < len(texts) * (len(line) // 20) / 4

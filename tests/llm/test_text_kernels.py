@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pollferry.llm.batches import decoded, text_chunks
 from pollferry.llm.cgk import SYMBOLS, Walk, window_columns, window_keys
 from pollferry.llm.edit_distance import best_match_edits, within_edits
+from pollferry.llm.edit_pairs import EditPairs
 from pollferry.llm.folding import folded, plain_table, undisguising_table
 from pollferry.llm.shingles import shingle_sets
 from tests.llm.corpus import edit_distance, edited
@@ -38,6 +39,19 @@ def test_the_distance_of_long_texts_with_scattered_edits_is_exact(letters):
         assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
 
 
+@pytest.mark.parametrize("letters", ["ab", "abcdefé𝄞 ", "aaaaaaaaaaaab "])
+def test_the_distances_of_many_pairs_at_once_agree_with_the_full_table(letters):
+    chance, texts = random.Random(3), []
+    for size in [*range(100), *range(8)]:
+        one = "".join(chance.choices(letters, k=size))
+        texts += [one, edited(chance, one, chance.randrange(14), letters)]
+    distances = np.array([edit_distance(one, other) for one, other in zip(texts[::2], texts[1::2])])
+    ones, shared = np.arange(0, len(texts), 2), "".join(chance.choices(letters, k=1_500))
+    for pairs in (EditPairs(texts), EditPairs([shared + text + shared for text in texts])):
+        for limits in (distances, np.maximum(distances - 1, 0), np.full(len(ones), 5), distances[::-1]):
+            assert pairs.within(ones, ones + 1, limits).tolist() == (distances <= limits).tolist()
+
+
 @thorough
 @given(st.text("abc", min_size=1, max_size=80), st.text("abc", max_size=120))
 def test_the_best_match_agrees_with_the_full_table(pattern, text):
