@@ -1,10 +1,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from pollferry.llm import line_dedup
 from pollferry.llm.line_dedup import dedup_lines
+from pollferry.llm.postings import meetings, postings
 from pollferry.llm.segments import Nearness
 from pollferry.sources.scratch import Workspace
 from tests.llm.corpus import connected, documents, edit_distance, edited, in_order, prose
@@ -154,3 +156,35 @@ def test_no_working_table_has_a_row_for_each_segment(spark, monkeypatch):
     cleaned = dedup_lines(documents(spark, enumerate(texts)))
     assert tuples_of(cleaned, "doc_id", "n_near") == in_order([(number, min(number, 1)) for number in range(40)])
     assert max(sizes) < len(texts) * (len(line) // 20) / 4
+
+
+def test_the_two_keys_of_a_segment_share_a_posting(spark):
+    chance = random.Random(8)
+    owners, keys = Nearness(2, 0.05, 20).segment_keys([prose(chance, 100) for _ in range(50)])
+    posted = postings(spark.range(50, numPartitions=1).toDF("node"), lambda _: (owners, keys), 0).collect()
+    assert sum(len(field) for row in posted for field in row if not isinstance(field, int)) < 7.5 * len(keys)
+
+
+def test_nodes_meet_under_any_of_their_keys_with_one_stem_and_are_listed_once(spark):
+    keys_of_nodes = [[1, 2, 3, 4, 5], [2], [6, 3], [4, 4], [7, 8], [9, 10], [9, 10], [5]]
+    owners = np.array([node for node, keys in enumerate(keys_of_nodes) for _ in keys])
+    keys = np.concatenate(keys_of_nodes) - 2**60
+    posted = postings(spark.range(8, numPartitions=1).toDF("node"), lambda _: (owners, keys), 0)
+    assert tuples_of(meetings(posted), "first", "node") == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 7), (5, 5), (5, 6)]
+
+
+def test_lines_are_found_whose_only_unchanged_segment_has_a_shifted_sequel(spark):
+    chance, rows = random.Random(9), []
+    for number in range(100):
+        # Lines of 54 to 56 characters have three segments of 18.
+        line = "".join(chance.choices("abcdefghé𝄞", k=55))
+        start = line[:20] + ("#" + line[20:45] if number % 2 else line[21:45])
+        rows.append((number, f"{line}\n{start}#{line[46:]}"))
+    assert tuples_of(dedup_lines(documents(spark, rows)), "n_near") == [(1,)] * 100
+
+
+def test_repeated_phrases_and_letters_with_equal_low_bytes_agree_with_comparing_all_lines(spark):
+    chance, letters = random.Random(10), "ab\u0161\u0162"
+    phrases = ["".join(chance.choices(letters, k=chance.randint(1, 5))) for _ in range(12)]
+    texts = [edited(chance, (chance.choice(phrases) * 45)[:45], chance.randrange(4), letters) for _ in range(80)]
+    assert tuples_of(dedup_lines(documents(spark, enumerate(texts)))) == by_brute_force(texts, 2, 20)

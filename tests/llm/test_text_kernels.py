@@ -14,6 +14,7 @@ from pollferry.llm.cgk import SYMBOLS, Walk, window_columns, window_keys
 from pollferry.llm.edit_distance import best_match_edits, within_edits
 from pollferry.llm.edit_pairs import EditPairs
 from pollferry.llm.folding import folded, plain_table, undisguising_table
+from pollferry.llm.hashing import distinct_rows
 from pollferry.llm.shingles import shingle_sets
 from tests.llm.corpus import edit_distance, edited
 
@@ -102,3 +103,10 @@ def test_folding_keeps_texts_apart_and_undoes_disguises():
 
     assert fold(["Año  2,\n ok! ", "", "...", "x\u200by"], plain_table()) == ["año 2 ok", "", "", "xy"]
     assert fold(["$CUM!! m0r0n", "ѕсum ｓcúm 𝐬cum", "@"], undisguising_table()) == ["scum moron", "scum scum scum", ""]
+
+
+@thorough
+@given(st.lists(st.tuples(st.integers(-3, 3), st.sampled_from([0, 1, 2**32, 2**62, -(2**63)]))))
+def test_one_of_each_distinct_row_is_kept(rows):
+    kept = distinct_rows(*np.array(rows, np.int64).reshape(-1, 2).T)
+    assert sorted(rows[place] for place in kept) == sorted(set(rows))
