@@ -10,7 +10,7 @@ as a join to "the newest document per key" does, and it weighs a key by its inpu
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 
@@ -56,6 +56,7 @@ def join_lookup(
     how: str = "inner",
     keys_like: DataFrame | KeyCensus | None = None,
     unique: bool = True,
+    grids: Grids | None = None,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join that broadcasts ``lookup`` if its size allows, and is a ``salted_join`` if not.
 
@@ -63,7 +64,7 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how, keys_like, unique)
+    return salted_join(facts, lookup, on, how, keys_like, unique, grids)
 
 
 def salted_join(
@@ -73,18 +74,19 @@ def salted_join(
     how: str = "inner",
     keys_like: DataFrame | KeyCensus | None = None,
     unique: bool = False,
+    grids: Grids | None = None,
 ) -> DataFrame:
     """An ``inner`` or ``left`` shuffle join that cuts each hot key into tiles.
 
     Finding the hot keys takes a pass over both sides' key columns. Two hints make that cheaper; they affect balance,
     never the result. ``keys_like`` is a frame with about the keys of ``left``, to count in its place. ``unique``
-    says that ``right`` has one row per key, and need not be counted.
+    says that ``right`` has one row per key, and need not be counted. With ``grids`` found earlier, nothing is counted.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
     if isinstance(keys_like, KeyCensus):
         grids = keys_like.grids(on)
-    else:
+    elif grids is None:
         counted = [left if keys_like is None else keys_like]
         # A left join keeps the right side whole, or an empty tile would make a matched row look unmatched.
         grids = _hot_key_grids([*counted, right] if how == "inner" and not unique else counted, on)
@@ -92,17 +94,20 @@ def salted_join(
     return left.join(right, [*on, *salts], how).drop(*salts)
 
 
-def fan_out_join(facts: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+def fan_out_join(
+    facts: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str], grids: Grids | None = None
+) -> DataFrame:
     """Inner joins on one key to lookups that may each have many rows for it.
 
     Every input is shuffled at most once, before anything multiplies, and a key without facts multiplies nothing.
+    A shuffle first takes a pass over the inputs' keys, unless its ``grids`` were found earlier.
     """
     inputs = [facts, *lookups]
     unweighted = [rows.drop(FAN_OUT) for rows in inputs]
     if all(map(fits_broadcast, lookups)):
         placed, others, salts = spread_for_fan_out(unweighted[0]), map(F.broadcast, unweighted[1:]), []
     else:
-        (placed, *others), salts = _tiled(unweighted, _hot_key_grids(inputs, on), on)
+        (placed, *others), salts = _tiled(unweighted, _hot_key_grids(inputs, on) if grids is None else grids, on)
         # Asked for by number, so that Spark neither merges the tiles by their small input nor skips the shuffle.
         placed = placed.repartition(shuffle_partitions(*inputs), *on, *salts)
     return reduce(lambda joined, lookup: joined.join(lookup, [*on, *salts]), others, placed).drop(*salts)
@@ -121,28 +126,61 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
 
 
-def _hot_key_grids(inputs: Sequence[DataFrame], on: Sequence[str]) -> Grids:
-    """How to cut the inputs for each key whose rows, read and produced, are more work than a tile holds.
+def weighted_keys(rows: DataFrame, on: Sequence[str], weights: Mapping[str, Column]) -> DataFrame:
+    """An input of ``grids_for_joins``: the hash of each row's key, and its ``weights`` under their names.
+
+    A weight says into how many records a row will be unnested after a join. It is null if the row is not in that join.
+    """
+    named = [weight.cast("double").alias(name) for name, weight in weights.items()]
+    return rows.select(F.xxhash64(*on).alias("key_hash"), *named)
+
 
-    There are fewer such keys than tiles, whatever the size of the data, so they are safe to fetch and broadcast.
+def grids_for_joins(inputs: Sequence[DataFrame], joins: Mapping[str, Sequence[str]]) -> dict[str, Grids]:
+    """The grids of several joins, from a single pass over ``inputs`` that ``weighted_keys`` made.
+
+    ``joins`` names, for each join, the weight of its facts and then those of its lookups.
     """
+    keys = _work_per_key(inputs, joins)
+    totals = keys.agg(F.struct(*[F.sum(f"{join}_work").alias(join) for join in joins])).scalar()
+    return _cut_hot_keys(keys, {join: totals[join] for join in joins}, shuffle_partitions(*inputs))
+
+
+def _hot_key_grids(inputs: Sequence[DataFrame], on: Sequence[str]) -> Grids:
+    """The grids of one join of ``inputs``."""
     names = [f"input_{index}" for index in range(len(inputs))]
     matchable = [inputs[0], *[rows.dropna(subset=on) for rows in inputs[1:]]]
-    weighted = stack(
-        rows.select(F.xxhash64(*on).alias("key_hash"), _weight(rows).alias(name))
-        for rows, name in zip(matchable, names)
-    )
-    read = [F.count(name) for name in names]
-    produced = accumulate([F.zeroifnull(F.sum(name)) for name in names], operator.mul)
-    keys = weighted.groupBy("key_hash").agg(F.array(*read).alias("rows"), (sum(read) + sum(produced)).alias("work"))
-    share = F.col("work") / keys.agg(F.sum("work")).scalar()
-    tiles = F.ceil(share * TILES_PER_PARTITION * shuffle_partitions(*inputs))
-    hot = keys.withColumn("tiles", tiles).where(F.col("tiles") > 1).collect()
-    return {key.key_hash: _cuts(key.rows, key.tiles) for key in hot}
+    weighted = [weighted_keys(rows, on, {name: _weight(rows)}) for rows, name in zip(matchable, names)]
+    return grids_for_joins(weighted, {"join": names})["join"]
+
+
+def _work_per_key(inputs: Sequence[DataFrame], joins: Mapping[str, Sequence[str]]) -> DataFrame:
+    """For each key and join, the rows of each input, and the work: all rows that are read and produced."""
+    measures = []
+    for join, weights in joins.items():
+        read = [F.count(name) for name in weights]
+        produced = accumulate([F.zeroifnull(F.sum(name)) for name in weights], operator.mul)
+        measures += [F.array(*read).alias(f"{join}_rows"), (sum(read) + sum(produced)).alias(f"{join}_work")]
+    return stack(inputs).groupBy("key_hash").agg(*measures)
+
+
+def _cut_hot_keys(keys: DataFrame, total_work: Mapping[str, Column], partitions: int) -> dict[str, Grids]:
+    """For each join, how to cut the inputs for each key that is more work than a tile holds.
+
+    A join has fewer such keys than tiles, whatever the size of the data, so they are safe to fetch and broadcast.
+    """
+    tiles = {
+        f"{join}_tiles": F.ceil(F.try_divide(f"{join}_work", total) * TILES_PER_PARTITION * partitions)
+        for join, total in total_work.items()
+    }
+    hot = keys.withColumns(tiles).where(reduce(operator.or_, [F.col(name) > 1 for name in tiles])).collect()
+    return {
+        join: {key.key_hash: _cuts(key[f"{join}_rows"], key[name]) for key in hot if (key[name] or 0) > 1}
+        for join, name in zip(total_work, tiles)
+    }
 
 
 def _weight(rows: DataFrame) -> Column:
-    return (F.col(FAN_OUT) if FAN_OUT in rows.columns else F.lit(1)).cast("double")
+    return F.col(FAN_OUT) if FAN_OUT in rows.columns else F.lit(1)
 
 
 def _cuts(rows: Sequence[int], tiles: int) -> list[int]:

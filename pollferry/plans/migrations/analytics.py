@@ -7,7 +7,7 @@ from pollferry.functions.answers import answer_count, answer_fields
 from pollferry.functions.consultations import consultation_id, kind, list_factor, question_type
 from pollferry.functions.respondents import language, user_type
 from pollferry.operators.current import key_of
-from pollferry.operators.joins import FAN_OUT, fan_out_join
+from pollferry.operators.joins import FAN_OUT, Grids, fan_out_join
 from pollferry.schemas import CORES, KEY, QUESTIONS, RESPONSES, STATISTICS
 from pollferry.sources.export import Export
 from pollferry.sources.formats import write_bulk_json
@@ -60,7 +60,9 @@ def analytics_fields() -> list[Column | str]:
     ]
 
 
-def analytics_records(cores: DataFrame, responses: DataFrame, questions: DataFrame, statistics: DataFrame) -> DataFrame:
+def analytics_records(
+    cores: DataFrame, responses: DataFrame, questions: DataFrame, statistics: DataFrame, grids: Grids | None = None
+) -> DataFrame:
     """One record per core, owner, link, question, statistics row and answer of a consultation.
 
     A link adds no field: it repeats the record, and a consultation without links has none. No answer text is read.
@@ -74,7 +76,7 @@ def analytics_records(cores: DataFrame, responses: DataFrame, questions: DataFra
     answers = answer_fields("question_number", "main_sentiment_en")
     answered = responses.select("_id", key_of(RESPONSES), *stakeholder(), answers, answer_count().alias(FAN_OUT))
     return (
-        fan_out_join(answered, lookups, [KEY])
+        fan_out_join(answered, lookups, [KEY], grids)
         .select("*", F.inline("answers"))
         .withColumn("owner", F.explode("owners"))
         .withColumn("parent_id", F.explode("parent_ids"))

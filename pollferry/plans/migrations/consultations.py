@@ -17,7 +17,7 @@ from pollferry.functions.consultations import (
     question_type,
 )
 from pollferry.operators.current import key_of
-from pollferry.operators.joins import FAN_OUT, fan_out_join
+from pollferry.operators.joins import FAN_OUT, Grids, fan_out_join
 from pollferry.schemas import CORES, KEY, QUESTIONS, RESPONSES
 from pollferry.sources.export import Export
 from pollferry.sources.formats import write_bulk_json
@@ -29,7 +29,9 @@ log = logging.getLogger(__name__)
 QUESTION_ORDER = "question_number"
 
 
-def consultation_records(cores: DataFrame, responses: DataFrame, questions: DataFrame) -> DataFrame:
+def consultation_records(
+    cores: DataFrame, responses: DataFrame, questions: DataFrame, grids: Grids | None = None
+) -> DataFrame:
     """One record per core, owner, set, question and answer of a consultation.
 
     The lists are unnested only after the joins, so the fan-out is never shuffled.
@@ -56,7 +58,7 @@ def consultation_records(cores: DataFrame, responses: DataFrame, questions: Data
     answers = answer_fields("question_number", "answer_text")
     answered = responses.select("_id", key_of(RESPONSES), answers, answer_count().alias(FAN_OUT))
     combinations = (
-        fan_out_join(answered, [described, asked], [KEY])
+        fan_out_join(answered, [described, asked], [KEY], grids)
         .select("*", F.inline("answers"))
         .withColumn("owner", F.explode("owners"))
         .withColumn("group_id", F.explode("group_ids"))

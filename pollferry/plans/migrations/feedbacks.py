@@ -10,7 +10,7 @@ from pollferry.functions.answers import answer_count, answer_fields, case_answer
 from pollferry.functions.attachments import attachment_paths
 from pollferry.functions.consultations import kind, list_factor, question_type
 from pollferry.functions.respondents import feedback_details, user
-from pollferry.operators.joins import FAN_OUT, fan_out_join, join_lookup
+from pollferry.operators.joins import FAN_OUT, Grids, fan_out_join, join_lookup
 from pollferry.plans.migrations.link_groups import link_groups, link_lists, unnest_link_lists
 from pollferry.schemas import ANSWERS, INTEGER, QUESTIONS, RESPONSES, TEXT, record
 from pollferry.sources.export import Export
@@ -30,14 +30,16 @@ RESPONSE_STAGE = StructType([*LINK_STAGE, *RESPONSES.schema])
 QUESTION_STAGE = StructType([*RESPONSE_STAGE, *record(questionType=TEXT)])
 
 
-def feedback_records(cores: DataFrame, responses: DataFrame, questions: DataFrame) -> DataFrame:
+def feedback_records(
+    cores: DataFrame, responses: DataFrame, questions: DataFrame, grids: Grids | None = None
+) -> DataFrame:
     """One record per core, set, link, question and answer of a consultation.
 
     A response's country is parsed once, before the joins, and the lists are unnested only after them.
     """
     answered = responses.withColumn(FAN_OUT, answer_count()).withColumnRenamed(RESPONSES.key, "joinId")
     linked = link_lists(cores, list_factor("feedbacks").alias(FAN_OUT))
-    joined = fan_out_join(_prepare_responses(answered), [linked, _question_types(questions)], ["joinId"])
+    joined = fan_out_join(_prepare_responses(answered), [linked, _question_types(questions)], ["joinId"], grids)
     return _shape_records(unnest_link_lists(joined))
 
 

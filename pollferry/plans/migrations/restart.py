@@ -4,9 +4,13 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pollferry.functions.answers import answer_count
+from pollferry.functions.consultations import list_factor
+from pollferry.operators.joins import Grids, grids_for_joins, weighted_keys
+from pollferry.operators.sizing import fits_broadcast
 from pollferry.plans.migrations.analytics import analytics_records
 from pollferry.plans.migrations.consultations import consultation_records
 from pollferry.plans.migrations.feedbacks import feedback_records
@@ -24,18 +28,31 @@ LEDGER = record(target=TEXT, consultationId=TEXT, rows_written=INTEGER)
 
 @dataclass(frozen=True)
 class Target:
-    """How a target's records are built, from which collections, and how they are written."""
+    """How a target's records are built, from which collections, and how they are written.
+
+    ``weights`` names what the inputs of its join count as, in the join's order; ``_weighted_keys`` defines them.
+    """
 
     build: Callable[..., DataFrame]
     reads: Sequence[Collection]
     write: Callable[..., DataFrame]
+    weights: Sequence[str]
 
 
 TARGETS = {
-    "consultations": Target(consultation_records, (CORES, RESPONSES, QUESTIONS), write_bulk_json),
-    "feedbacks": Target(feedback_records, (CORES, RESPONSES, QUESTIONS), write_parquet),
-    "users": Target(user_records, (CORES, RESPONSES), write_bulk_json),
-    "analytics": Target(analytics_records, (CORES, RESPONSES, QUESTIONS, STATISTICS), write_bulk_json),
+    "consultations": Target(
+        consultation_records, (CORES, RESPONSES, QUESTIONS), write_bulk_json, ("answers", "owners_by_sets", "questions")
+    ),
+    "feedbacks": Target(
+        feedback_records, (CORES, RESPONSES, QUESTIONS), write_parquet, ("answers", "sets_by_links", "questions")
+    ),
+    "users": Target(user_records, (CORES, RESPONSES), write_bulk_json, ("responses", "cores")),
+    "analytics": Target(
+        analytics_records,
+        (CORES, RESPONSES, QUESTIONS, STATISTICS),
+        write_bulk_json,
+        ("answers", "owners_by_links", "questions", "statistics"),
+    ),
 }
 
 
@@ -54,19 +71,51 @@ def migrate_all_with_restart(
     folder = output_path(spark, source, output)
     tie_to_source(spark, folder, source)
     ledgers = {name: child(folder, LEDGER_FOLDER, name) for name in chosen}
+    export = Export(spark, source)
+    pending = [name for name, ledger in ledgers.items() if not is_finished(spark, ledger)]
+    grids = _hot_consultations(export, pending)
     for name, ledger in ledgers.items():
-        if is_finished(spark, ledger):
+        if name not in pending:
             log.info("%s: finished by an earlier run", name)
         else:
-            written = _migrate(Export(spark, source), name, child(folder, name), ledger)
+            written = _migrate(export, name, child(folder, name), ledger, grids.get(name))
             log.info("%s: finished with %d records", name, written)
     return read_parquet(spark, list(ledgers.values()), LEDGER)
 
 
-def _migrate(export: Export, name: str, path: str, ledger: str) -> int:
+def _hot_consultations(export: Export, names: Sequence[str]) -> dict[str, Grids]:
+    """The grids of those targets whose join has to shuffle, from one pass over the keys of their collections."""
+    collections = dict.fromkeys(collection for name in names for collection in TARGETS[name].reads)
+    keys = {collection: _weighted_keys(export.read(collection), collection) for collection in collections}
+    large_lookups = {collection for collection, rows in keys.items() if not fits_broadcast(rows)} - {RESPONSES}
+    joins = {name: TARGETS[name].weights for name in names if large_lookups.intersection(TARGETS[name].reads)}
+    return grids_for_joins(list(keys.values()), joins) if joins else {}
+
+
+def _weighted_keys(documents: DataFrame, collection: Collection) -> DataFrame:
+    """A collection's consultation keys, with every weight that a target gives its documents."""
+    one = F.lit(1)
+    weights = {
+        RESPONSES: {"responses": one, "answers": answer_count()},
+        CORES: {
+            "cores": one,
+            "owners_by_sets": list_factor("consultations"),
+            "sets_by_links": F.when(F.col("links.parentId").isNotNull(), list_factor("feedbacks")),
+            "owners_by_links": list_factor("analytics"),
+        },
+        QUESTIONS: {"questions": one},
+        STATISTICS: {"statistics": one},
+    }
+    matchable = documents if collection is RESPONSES else documents.dropna(subset=collection.key)
+    return weighted_keys(matchable, [collection.key], weights[collection])
+
+
+def _migrate(export: Export, name: str, path: str, ledger: str, grids: Grids | None) -> int:
     """Write one target, record it as finished, and return its number of records."""
     target = TARGETS[name]
-    stored = target.write(target.build(*map(export.read, target.reads)), path, replace=True)
+    stored = target.write(target.build(*map(export.read, target.reads), grids=grids), path, replace=True)
     counts = stored.groupBy("consultationId").agg(F.count("*").alias("rows_written"))
-    recorded = write_parquet(counts.select(F.lit(name).alias("target"), "*"), ledger, replace=True)
-    return recorded.agg(F.sum("rows_written")).first()[0] or 0
+    total = Observation()
+    entries = counts.select(F.lit(name).alias("target"), "*").observe(total, F.sum("rows_written").alias("records"))
+    write_parquet(entries, ledger, replace=True)
+    return total.get["records"] or 0

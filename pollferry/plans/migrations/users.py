@@ -9,7 +9,7 @@ from pollferry.functions.answers import answer_fields, case_answer
 from pollferry.functions.consultations import case_question, consultation_id
 from pollferry.functions.respondents import country, user_type
 from pollferry.operators.current import key_of, response_keys
-from pollferry.operators.joins import join_lookup
+from pollferry.operators.joins import Grids, join_lookup
 from pollferry.operators.sizing import use_all_cores
 from pollferry.schemas import CORES, KEY, RESPONSES
 from pollferry.sources.export import Export, parse_documents
@@ -43,11 +43,13 @@ def user_fields() -> list[Column | str]:
     ]
 
 
-def user_records(cores: DataFrame, responses: DataFrame) -> DataFrame:
+def user_records(cores: DataFrame, responses: DataFrame, grids: Grids | None = None) -> DataFrame:
     """One record per answer and matching core. Only the record of the case-id answer has a ``userId``."""
     respondents = use_all_cores(responses).select("_id", key_of(RESPONSES), *respondent_details(), numbers_and_texts())
     consultations = cores.select(key_of(CORES), consultation_id(), case_question())
-    joined = join_lookup(respondents, consultations, [KEY], keys_like=response_keys(responses), unique=False)
+    joined = join_lookup(
+        respondents, consultations, [KEY], keys_like=response_keys(responses), unique=False, grids=grids
+    )
     return joined.select("*", F.inline("answers")).select(*user_fields())
 
 

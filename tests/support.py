@@ -3,13 +3,14 @@
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 import pollferry
@@ -138,6 +139,23 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, once the block has ended, Spark's figures for each stage that ran in it."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def completed() -> dict:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+        listed = context.statusStore().stageList(None, False, False, no_quantiles, jvm.java.util.ArrayList())
+        found = jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed)
+        return {stage.stageId(): stage for stage in found if stage.status().name() == "COMPLETE"}
+
+    stages, last = [], max(completed(), default=-1)
+    yield stages
+    stages += [stage for number, stage in completed().items() if number > last]
+
+
 def run_sql(sql: str, export: str) -> pa.Table:
     """Run a DuckDB statement over a Parquet export."""
     with duckdb.connect() as database:
