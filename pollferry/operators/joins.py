stream_feedbacks: work out a batch's lookups from one count of its keys

Symptom: With lookups too large to broadcast, every micro-batch was deduplicated three times, read from its cache five times and shuffled for two joins.
Evidence: On ten times sf0.1, the subqueries of both hot-key searches missed the cache and ran the stateful step again, so 373 MB of shuffle were read for 232 MB written.
Fix: Count the batch's answers per question once, and take the needed lookup rows and the hot keys from those counts; cores too large to broadcast are joined to the counted keys, so the answers are shuffled for one join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 748 -> 841 s, shuffle 0.91 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.06 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 2802 -> 1979 s, shuffle 15.30 -> 11.29 GB, spill 0.00 -> 0.00 GB, read 40.68 -> 12.88 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 728 -> 724 s, shuffle 0.88 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 2.04 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -49,6 +49,23 @@ class KeyCensus:
         return self._grids[tuple(on)]
 
 
+class BatchCensus(KeyCensus):
+    """A ``KeyCensus`` of cached rows that stem from a micro-batch.
+
+    Where a plan names such rows twice, Spark misses the cache and runs the stream's stateful steps again. So the
+    total work is fetched by a query of its own, and not by a subquery.
+    """
+
+    def grids(self, on: Sequence[str]) -> Grids:
+        """How to cut the rows of each hot key, for a join to a side that stays whole."""
+        if tuple(on) not in self._grids:
+            weighted = weighted_keys(self._rows, on, {"facts": _weight(self._rows)})
+            total = weighted.agg(F.count("facts") + F.zeroifnull(F.sum("facts"))).first()[0]
+            keys = _work_per_key([weighted], {"join": ["facts"]})
+            self._grids[tuple(on)] = _cut_hot_keys(keys, {"join": F.lit(total)}, shuffle_partitions(weighted))["join"]
+        return self._grids[tuple(on)]
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,

@@ -9,7 +9,7 @@ from pollferry.functions.attachments import attachment_path
 from pollferry.functions.consultations import case_question, consultation_id, kind, question_type
 from pollferry.functions.respondents import country, language
 from pollferry.operators.current import current_cores, current_questions, distinct_responses
-from pollferry.operators.joins import join_lookup
+from pollferry.operators.joins import FAN_OUT, BatchCensus, join_lookup
 from pollferry.operators.sizing import fits_broadcast
 from pollferry.schemas import KEY, QUESTION_KEY, TEXT, record
 from pollferry.sources.export import Export
@@ -60,25 +60,49 @@ def stream_feedbacks(
         def store(batch: DataFrame, number: int) -> None:
             path = batch_folder(records, number)
             if fits_broadcast(cores) and fits_broadcast(questions):
-                write_parquet(_records(batch, cores, questions), path, replace=True)
+                write_parquet(_records(_join_in_turn(batch, cores, questions)), path, replace=True)
                 return
-            with cached(batch) as responses:
-                own_cores = _needed_part(cores, responses.select(KEY), child(folder, "lookups", "cores"))
-                own_questions = _needed_part(questions, _answer_keys(responses), child(folder, "lookups", "questions"))
-                write_parquet(_records(responses, own_cores, own_questions), path, replace=True)
+            with cached(batch) as responses, cached(_answer_counts(responses)) as counts:
+                joined = _join_large_lookups(responses, counts, cores, questions, child(folder, "lookups"))
+                write_parquet(_records(joined), path, replace=True)
 
         run_stream(arrivals, folder, store, every_seconds)
     return read_parquet(spark, records, RECORD).select(*RECORD.names)
 
 
-def _needed_part(lookup: DataFrame, keys: DataFrame, path: str) -> DataFrame:
-    """Store the rows of a large lookup that match one batch's ``keys``. They are often few enough to broadcast."""
-    return write_parquet(lookup.join(keys.distinct(), keys.columns, "left_semi"), path, replace=True)
+def _join_large_lookups(
+    responses: DataFrame, counts: DataFrame, cores: DataFrame, questions: DataFrame, folder: str
+) -> DataFrame:
+    """Give each answer its core and question, with at most one shuffle of the batch.
+
+    The ``counts`` of its answers say which lookup rows it needs and which keys are hot. Cores that are too many to
+    broadcast are joined to those keys, of which a consultation has one per question number, and not to the responses.
+    """
+    own_cores = _needed_part(cores, counts.select(KEY).distinct(), child(folder, "cores"))
+    keys = counts.select(*QUESTION_KEY)
+    if fits_broadcast(own_cores):
+        own_questions = _needed_part(questions, keys, child(folder, "questions"))
+        return _join_in_turn(responses, own_cores, own_questions, BatchCensus(counts))
+    described = cores.join(keys.join(questions, list(QUESTION_KEY), "left"), KEY)
+    per_key = write_parquet(_with_number_key(described).drop("question_number"), child(folder, "keys"), replace=True)
+    answers, census = _with_number_key(_unnested(responses)), BatchCensus(_with_number_key(counts))
+    return join_lookup(answers, per_key, [KEY, "number_key"], keys_like=census)
 
 
-def _records(responses: DataFrame, cores: DataFrame, questions: DataFrame) -> DataFrame:
+def _join_in_turn(
+    responses: DataFrame, cores: DataFrame, questions: DataFrame, census: BatchCensus | None = None
+) -> DataFrame:
     """Joined per batch rather than in the stream, where a hot consultation could not be salted."""
-    answers = join_lookup(responses, cores, [KEY]).select("*", F.inline("answers")).drop("answers")
+    answers = _unnested(join_lookup(responses, cores, [KEY]))
+    return join_lookup(answers, questions, QUESTION_KEY, "left", keys_like=census or _answer_keys(responses))
+
+
+def _needed_part(lookup: DataFrame, keys: DataFrame, path: str) -> DataFrame:
+    """Store the rows of a large lookup that match a batch's distinct ``keys``: often few enough to broadcast."""
+    return write_parquet(lookup.join(keys, keys.columns, "left_semi"), path, replace=True)
+
+
+def _records(answers: DataFrame) -> DataFrame:
     fields = {
         "feedbackId": F.col("_id"),
         "questionId": F.col("question_number"),
@@ -86,8 +110,20 @@ def _records(responses: DataFrame, cores: DataFrame, questions: DataFrame) -> Da
         "userId": case_answer(F.col("question_number"), F.col("answer_text")),
         "originalFilePath": attachment_path(KEY, "nameAttachment"),
     }
-    typed = join_lookup(answers, questions, QUESTION_KEY, "left", keys_like=_answer_keys(responses))
-    return typed.withColumns(fields).select(*RECORD.names)
+    return answers.withColumns(fields).select(*RECORD.names)
+
+
+def _unnested(responses: DataFrame) -> DataFrame:
+    return responses.select("*", F.inline("answers")).drop("answers")
+
+
+def _with_number_key(rows: DataFrame) -> DataFrame:
+    """Add the question number as a key that is never null, since an answer without a number still has a core."""
+    return rows.withColumn("number_key", F.coalesce(F.concat(F.lit("#"), "question_number"), F.lit("")))
+
+
+def _answer_counts(responses: DataFrame) -> DataFrame:
+    return _answer_keys(responses).groupBy(*QUESTION_KEY).agg(F.count("*").alias(FAN_OUT))
 
 
 def _answer_keys(responses: DataFrame) -> DataFrame:

@@ -1,15 +1,29 @@
 """Jobs with several joins share their passes over the input. All consultations and answers are made up."""
 
 import logging
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from pollferry.jobs import JOBS
 from pollferry.operators import joins
 from pollferry.plans.migrations.restart import TARGETS, migrate_all_with_restart
 from pollferry.sources.export import Export
+from pollferry.streaming import feedbacks
 from tests.awkward import AwkwardExport
-from tests.support import analysis, answer, assert_matches_sql, core, question, response, stages_run, write_export
+from tests.support import (
+    add_file,
+    analysis,
+    answer,
+    assert_matches_sql,
+    core,
+    data_files,
+    question,
+    response,
+    stages_run,
+    write_export,
+)
 
 RESPONSE_ROWS = 1_000
 
@@ -72,3 +86,37 @@ class TestFullMigration:
         with stages_run(spark) as stages:
             migrate_all_with_restart(spark, lopsided, output, ["users"])
         assert passes_over_responses(stages) == 0
+
+
+@pytest.mark.usefixtures("as_if_large", "lookups_to_broadcast")
+class TestFeedbackStream:
+    @pytest.fixture(params=["none", "cores"])
+    def lookups_to_broadcast(self, request, monkeypatch) -> None:
+        if request.param == "cores":
+            for module in (feedbacks, joins):
+                monkeypatch.setattr(module, "fits_broadcast", lambda lookup: "questionType" not in lookup.columns)
+
+    def test_a_batch_is_deduplicated_once_and_keeps_its_odd_answers(self, spark, lopsided):
+        with stages_run(spark) as stages:
+            records = JOBS["stream_feedbacks"](spark, lopsided)
+        assert_matches_sql(records, "stream_feedbacks", lopsided)
+        assert passes_over_responses(stages) == 1
+        assert sum(stage.shuffleReadRecords() > RESPONSE_ROWS / 2 for stage in stages) == 1
+
+    def test_a_batch_is_shuffled_for_one_join_which_spreads_a_hot_question(self, spark, tmp_path, output):
+        responses = [response(serial, answers=[answer("1")]) for serial in range(RESPONSE_ROWS)]
+        source = write_export(tmp_path, cores=[core(1)], responses=responses, questions=[question(1, "1")])
+        with stages_run(spark) as stages:
+            JOBS["stream_feedbacks"](spark, source, output)
+        assert sum(stage.shuffleWriteRecords() == RESPONSE_ROWS for stage in stages) == 2
+        sizes = [pq.read_metadata(path).num_rows for path in data_files(Path(output, "records"))]
+        assert sum(sizes) == RESPONSE_ROWS > 3 * max(sizes)
+
+    def test_a_batch_of_copies_adds_nothing_and_later_batches_go_on(self, spark, tmp_path, output):
+        first = [response(1, answers=[answer("1")])]
+        source = write_export(tmp_path, cores=[core(1), core(2, "m")], responses=first, questions=[question(1, "1")])
+        JOBS["stream_feedbacks"](spark, source, output)
+        add_file(source, "responses", first)
+        add_file(source, "responses", [response(2, "m", [answer("1"), answer(None)])])
+        records = JOBS["stream_feedbacks"](spark, source, output, files_per_batch=1)
+        assert_matches_sql(records, "stream_feedbacks", source)
