@@ -1,6 +1,6 @@
 """The migrations with exactly one record per answer."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pollferry.functions.answers import case_answers, numbered_answers
@@ -27,9 +27,10 @@ from pollferry.operators.current import (
     key_of,
     response_keys,
 )
-from pollferry.operators.joins import join_lookup
+from pollferry.operators.joins import TILES_PER_PARTITION, Grids, join_lookup
+from pollferry.operators.sizing import fits_broadcast, shuffle_partitions
 from pollferry.plans.migrations.analytics import analytics_fields, core_details, stakeholder, text_statistics
-from pollferry.schemas import KEY, QUESTION_KEY, QUESTIONS, STATISTICS, responses_with
+from pollferry.schemas import KEY, QUESTION_KEY, STATISTICS, responses_with
 from pollferry.sources.export import Export
 from pollferry.sources.formats import write_json, write_parquet
 from pollferry.sources.scratch import materialize
@@ -48,8 +49,13 @@ def keyed_consultation_records(cores: DataFrame, responses: DataFrame, questions
     asked = current_questions(questions, "question_text", question_type(CLOSED_IN_CONSULTATIONS))
     number = F.col("question_number")
     grouping = {"groupId": group_of(number, "sets"), "groupType": group_type("sets", F.col("questionType"))}
-    with_core = join_lookup(asked, described, [KEY], keys_like=questions.select(key_of(QUESTIONS)))
-    per_question = with_core.withColumns(grouping).drop("sets")
+    grids = None
+    if not fits_broadcast(described):
+        asked, grids = _stored_with_grids(asked)
+    per_question = join_lookup(asked, described, [KEY], grids=grids).withColumns(grouping).drop("sets")
+    # Stored to see whether it can be broadcast, which is not worth trying if both its sides are too large.
+    if fits_broadcast(described) or fits_broadcast(asked):
+        per_question = materialize(per_question)
     return _join_own_question(responses, per_question, numbered_answers(*CONSULTATION_ANSWER)).select(
         *_answer_identity(),
         "consultationId",
@@ -104,7 +110,7 @@ def keyed_analytics_records(
     described = current_cores(cores, *core_details(), _authors())
     per_question = join_lookup(analysed, described, [KEY], keys_like=statistics.select(key_of(STATISTICS)))
     answers = numbered_answers(*ANALYTICS_ANSWER)
-    joined = _join_own_question(responses, per_question, answers, *stakeholder())
+    joined = _join_own_question(responses, materialize(per_question), answers, *stakeholder())
     return joined.select(*_answer_identity(), *analytics_fields(), "authors")
 
 
@@ -151,10 +157,22 @@ def _feedback_questions(cores: DataFrame, questions: DataFrame) -> DataFrame:
     return placed.join(current_questions(questions, question_type()), list(QUESTION_KEY), "full")
 
 
+def _stored_with_grids(asked: DataFrame) -> tuple[DataFrame, Grids | None]:
+    """Store the current questions, with empty grids if no consultation can be hot and ``None`` if a search must tell.
+
+    A consultation has each question number once, so it has no more questions than there are different numbers.
+    """
+    seen = Observation()
+    measures = [F.count("*").alias("questions"), F.approx_count_distinct("question_number").alias("numbers")]
+    stored = materialize(asked.observe(seen, *measures))
+    per_tile = seen.get["questions"] / (TILES_PER_PARTITION * shuffle_partitions(stored))
+    return stored, ({} if seen.get["numbers"] <= per_tile else None)
+
+
 def _join_own_question(responses: DataFrame, per_question: DataFrame, *columns: Column | str) -> DataFrame:
     """Unnest the ``answers`` among ``columns`` and give each all that is known of its question, in a single join."""
     answers = distinct_responses(responses, *columns).select("*", F.inline("answers")).drop("answers")
-    return join_lookup(answers, materialize(per_question), QUESTION_KEY, keys_like=answer_keys(responses))
+    return join_lookup(answers, per_question, QUESTION_KEY, keys_like=answer_keys(responses))
 
 
 def _answer_identity() -> list[Column | str]:

@@ -120,3 +120,36 @@ class TestFeedbackStream:
         add_file(source, "responses", [response(2, "m", [answer("1"), answer(None)])])
         records = JOBS["stream_feedbacks"](spark, source, output, files_per_batch=1)
         assert_matches_sql(records, "stream_feedbacks", source)
+
+
+@pytest.mark.usefixtures("as_if_large")
+class TestKeyedConsultations:
+    def test_ordinary_questionnaires_are_not_searched_for_hot_keys(self, spark, tmp_path):
+        questions = [question(serial, str(serial % 2), f"k{serial // 2}") for serial in range(1_000)]
+        cores = [core(serial, f"k{serial}") for serial in range(500)]
+        responses = [response(1, "k0", [answer("1")])]
+        source = write_export(tmp_path, cores=cores, responses=responses, questions=questions)
+        with stages_run(spark) as stages:
+            records = JOBS["keyed_consultations"](spark, source)
+        assert_matches_sql(records, "keyed_consultations", source)
+        assert sum(stage.inputRecords() == len(questions) for stage in stages) == 2
+
+    def test_a_consultation_with_very_many_questions_is_still_cut_into_tiles(self, spark, tmp_path, grids_used):
+        questions = [question(serial, str(serial)) for serial in range(1_000)]
+        responses = [response(1, answers=[answer("7")])]
+        source = write_export(tmp_path, cores=[core(1)], responses=responses, questions=questions)
+        assert_matches_sql(JOBS["keyed_consultations"](spark, source), "keyed_consultations", source)
+        [[tiles]] = grids_used[0].values()
+        assert tiles >= joins.TILES_PER_PARTITION
+
+    def test_few_questions_are_still_broadcast_beside_many_cores(self, spark, configure, tmp_path, grids_used):
+        configure({"spark.sql.autoBroadcastJoinThreshold": "32k"})
+        cores = [core(serial, f"k{serial}") for serial in range(10_000)]
+        responses = [response(1, "k0", [answer("1")])]
+        source = write_export(tmp_path, cores=cores, responses=responses, questions=[question(1, "1", "k0")])
+        assert_matches_sql(JOBS["keyed_consultations"](spark, source), "keyed_consultations", source)
+        assert len(grids_used) == 1
+
+    def test_odd_rows_and_empty_tables_give_the_same_records(self, spark, tmp_path, lopsided):
+        for source in (lopsided, write_export(tmp_path)):
+            assert_matches_sql(JOBS["keyed_consultations"](spark, source), "keyed_consultations", source)
